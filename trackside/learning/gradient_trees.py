@@ -1,0 +1,157 @@
+"""One step of gradient boosting for multiclass log loss: a tree per class, from histograms.
+
+The method is Newton boosting on binned features (Friedman, Hastie and Tibshirani 2000; Chen and
+Guestrin 2016). A tree needs nothing of the data but sums of gradients per node and bin, and those
+sums can be added up over any number of partitions.
+"""
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+
+from trackside.learning.grid import Grid
+from trackside.learning.trees import LEAF, Trees, normalized
+
+# Added to a leaf's curvature, which shrinks the values of light leaves.
+L2_PENALTY = 1.0
+
+# A split has to leave this much curvature on either side, and to gain more than rounding noise.
+MIN_CURVATURE = 1.0
+MIN_GAIN = 1e-6
+
+
+class Boosting(NamedTuple):
+    """How many trees to grow per class, how far to trust each, and how large they may get."""
+
+    n_rounds: int
+    learning_rate: float
+    max_depth: int
+    max_leaves: int
+
+
+class CellBlock:
+    """Some cells of the grid, with the weight and the current log odds of each class in them."""
+
+    def __init__(
+        self, grid: Grid, cells: np.ndarray, weights: np.ndarray, log_odds: np.ndarray, unit: float
+    ):
+        self._inputs = grid.encode(cells)
+        self._slots = np.column_stack(np.unravel_index(cells, grid.shape)) + _first_slots(grid)
+        self._n_slots = sum(grid.shape)
+        self._weights, self._unit = weights, unit
+        self._move_to(log_odds)
+
+    def add(self, trees: Trees) -> None:
+        """Take a finished step into the log odds."""
+        self._move_to(self.log_odds + trees.total(self._inputs))
+
+    def _move_to(self, log_odds: np.ndarray) -> None:
+        probability = normalized(log_odds, as_log_odds=True)
+        expected = probability * self._weights.sum(axis=1, keepdims=True)
+        derivatives = np.stack([(expected - self._weights).T, (2 * expected * (1 - probability)).T])
+        # Whole multiples of a power of two add up exactly, in whatever order tasks finish.
+        self._derivatives = (np.round(derivatives / self._unit) * self._unit).reshape(2, -1)
+        self.log_odds, self._nodes = log_odds, None
+
+    def histograms(self, growing: Trees, frontier: np.ndarray) -> np.ndarray:
+        """The summed gradient and curvature per frontier node and per code of each feature."""
+        self._nodes = growing.descend(self._inputs, self._nodes)
+        # The frontier is the newest nodes, which are numbered consecutively.
+        place = self._nodes.ravel() - frontier[0]
+        counted = np.flatnonzero(place >= 0)
+        slots = self._slots.take(counted, axis=0, mode="wrap")
+        entries = (place[counted, None] * self._n_slots + slots).ravel()
+        sums = [
+            np.bincount(entries, d[counted].repeat(slots.shape[1]), len(frontier) * self._n_slots)
+            for d in self._derivatives
+        ]
+        return np.reshape(sums, (2, len(frontier), self._n_slots))
+
+
+class TreeGrower:
+    """Chooses splits from histograms, a level of all the classes' trees at a time.
+
+    Under a limit on leaves a tree keeps the splits that growing the best leaf first would reach:
+    those whose path from the root has the highest smallest gain.
+    """
+
+    def __init__(self, grid: Grid, n_classes: int, boosting: Boosting):
+        self._n_classes, self._boosting = n_classes, boosting
+        # A candidate is an encoded feature, a threshold, and the histogram slots above it.
+        first, n_numbers = _first_slots(grid), len(grid.cuts)
+        candidates = [
+            (feature, code, first[feature] + code + 1, first[feature] + size)
+            for feature, size in enumerate(grid.shape[:n_numbers])
+            for code in range(size)
+        ]
+        countries = np.setdiff1d(np.arange(first[n_numbers], sum(grid.shape)), first)
+        candidates += [(n_numbers + n, 0, slot, slot + 1) for n, slot in enumerate(countries)]
+        self._feature, self._threshold, self._start, self._stop = np.transpose(candidates)
+        self._first_size = grid.shape[0]
+
+    def grow(self, histograms: Callable[[Trees, np.ndarray], np.ndarray]) -> Trees:
+        """One tree per class; `histograms` is called once per level."""
+        frontier = label = np.arange(self._n_classes)
+        trees = self._with_leaves(None, label, np.zeros((2, len(label))))
+        priority, ceiling = np.zeros(len(label)), np.full(len(label), np.inf)
+        for _ in range(self._boosting.max_depth):
+            best, gain, total, above = self._best_splits(histograms(trees, frontier))
+            trees.value[frontier, label[frontier]] = self._step(total)
+            priority[frontier] = np.minimum(ceiling, gain)
+            kept = self._within_leaf_limit(priority, label)
+            chosen = kept[frontier]
+            if not chosen.any():
+                break
+            parents = frontier[chosen]
+            frontier = len(label) + np.arange(2 * len(parents))
+            trees.feature[parents] = self._feature[best[chosen]]
+            trees.threshold[parents] = self._threshold[best[chosen]]
+            trees.children[parents] = frontier.reshape(-1, 2)
+            trees.gain[parents] = gain[chosen]
+
+            sides = np.stack([total - above, above], axis=2)[:, chosen].reshape(2, -1)
+            trees = self._with_leaves(trees, label[parents].repeat(2), sides)
+            ceiling = priority[parents].repeat(2)
+            label = np.concatenate([label, label[parents].repeat(2)])
+            priority = np.concatenate([priority, np.zeros(len(frontier))])
+        return trees.pruned(self._within_leaf_limit(priority, label))
+
+    def _best_splits(self, sums: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per node: its best candidate and that one's gain, its own sums, and those above."""
+        running = np.zeros((2, sums.shape[1], sums.shape[2] + 1))
+        np.cumsum(sums, axis=2, out=running[:, :, 1:])
+        total = running[:, :, self._first_size, None]
+        above = running.take(self._stop, axis=2) - running.take(self._start, axis=2)
+        below = total - above
+        gain = _loss_drop(above) + _loss_drop(below) - _loss_drop(total)
+        gain *= (np.minimum(above[1], below[1]) >= MIN_CURVATURE) & (gain > MIN_GAIN)
+        nodes, best = np.arange(len(gain)), gain.argmax(axis=1)
+        return best, gain[nodes, best], total[:, :, 0], above[:, nodes, best]
+
+    def _within_leaf_limit(self, priority: np.ndarray, label: np.ndarray) -> np.ndarray:
+        order = np.lexsort((-priority, label))
+        rank = np.empty(len(order), int)
+        rank[order] = np.arange(len(order)) - np.searchsorted(label[order], label[order])
+        return (priority > 0) & (rank < self._boosting.max_leaves - 1)
+
+    def _step(self, sums: np.ndarray) -> np.ndarray:
+        return -self._boosting.learning_rate * sums[0] / (sums[1] + L2_PENALTY)
+
+    def _with_leaves(self, trees: Trees | None, label: np.ndarray, sums: np.ndarray) -> Trees:
+        """The trees with further leaves at the end of their arrays; at first, these are roots."""
+        n = len(label)
+        value = np.eye(self._n_classes)[label] * self._step(sums)[:, None]
+        leaves = np.full(n, LEAF), np.zeros(n, np.uint8), np.zeros((n, 2), int), value, np.zeros(n)
+        if trees is None:
+            return Trees(np.arange(n), *leaves)
+        return Trees(trees.roots, *map(np.concatenate, zip(trees[1:], leaves, strict=True)))
+
+
+def _loss_drop(sums: np.ndarray) -> np.ndarray:
+    return sums[0] ** 2 / (sums[1] + L2_PENALTY)
+
+
+def _first_slots(grid: Grid) -> np.ndarray:
+    """Where each feature's codes start when all of them are laid end to end."""
+    return np.cumsum([0, *grid.shape[:-1]])
