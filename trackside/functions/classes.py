@@ -1,31 +1,20 @@
-"""Going between class names, class numbers, scores and probabilities."""
+"""Going between names, their numbers and their probabilities."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from trackside.functions import ColumnOrName, as_column
+from trackside.functions.literals import texts
 
 
 def position_in(value: ColumnOrName, names: Sequence[str]) -> Column:
     """Where the value stands in `names`, from 0; -1 if it is not there, null for null."""
-    listed = F.lit(list(names)).cast("array<string>")
-    return (F.array_position(listed, as_column(value)) - 1).cast("int")
-
-
-def softmax(scores: Sequence[Column]) -> list[Column]:
-    """Probabilities from scores. The top score is taken off first so that nothing overflows."""
-    top = F.greatest(*scores) if len(scores) > 1 else scores[0]
-    odds = [F.exp(score - top) for score in scores]
-    total = reduce(add, odds)
-    return [odd / total for odd in odds]
+    return (F.array_position(texts(names), as_column(value)) - 1).cast("int")
 
 
 def likeliest(probabilities: Sequence[ColumnOrName], names: Sequence[str]) -> Column:
     """The name with the highest probability; the first of them on ties."""
     listed = F.array(*probabilities)
-    position = F.array_position(listed, F.array_max(listed)).cast("int")
-    return F.element_at(F.lit(list(names)), position)
+    return F.element_at(texts(names), F.array_position(listed, F.array_max(listed)).cast("int"))

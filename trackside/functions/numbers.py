@@ -4,7 +4,6 @@ Spark orders NaN above every number, so an unguarded `distance >= 500` would hol
 """
 
 import math
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,11 +39,6 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(as_column(part) * 100.0, as_column(whole))
 
 
-def doubles(values: Iterable[float]) -> Column:
-    """A literal array of finite doubles, built in one call however long it is."""
-    return F.expr(f"cast(array({', '.join(f'{float(v)!r}D' for v in values)}) as array<double>)")
-
-
 def magnitude_bucket(value: ColumnOrName, resolution: int) -> Column:
     """Number finite values by ranges about `1 / resolution` of their magnitude wide.
 

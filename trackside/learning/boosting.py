@@ -75,7 +75,7 @@ def fit_boosted(
         fitted = concurrently(
             cells.sparkSession, lambda fit: fit.boost(_PartitionedCells(cells, fit, n_tasks)), fits
         )
-    return [TreeScorer(trees, fit.grid, True) for trees, fit in zip(fitted, fits, strict=True)]
+    return [TreeScorer(t, fit.grid, boosted=True) for t, fit in zip(fitted, fits, strict=True)]
 
 
 def _count_cells(sample: Sample) -> DataFrame:

@@ -13,10 +13,11 @@ runs no stored code.
 import io
 import json
 import zipfile
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.domain import CATEGORICAL_FEATURES, CLASSES, NUMERIC_FEATURES, PROBABILITIES
@@ -42,22 +43,20 @@ class Classifier:
     preparation: Preparation
     scorer: LinearScorer | TreeScorer
 
-    def with_probabilities(self, rows: DataFrame, columns: dict[str, str]) -> DataFrame:
-        """Add, under each given column name, the probability of the class given with it."""
-        listed = self.scorer.probabilities(rows.sparkSession, self.preparation)
-        scored = self.preparation.apply(rows).select(*rows.columns, listed.alias("_listed"))
-        picked = {name: self.pick(F.col("_listed"), label) for name, label in columns.items()}
-        return scored.withColumns(picked).drop("_listed")
+    def with_probabilities(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+        """Add to raw rows the probability of each given class, in the column given with it."""
+        scored = self.score_prepared(self.preparation.apply(rows), columns)
+        return scored.select(*rows.columns, *columns.values())
 
-    def pick(self, listed: Column, class_name: str) -> Column:
-        """A class's entry in the scorer's array; 0 for a class that the model never saw."""
-        if class_name not in self.class_names:
-            return F.lit(0.0)
-        return listed[self.class_names.index(class_name)]
+    def score_prepared(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+        """`with_probabilities` for prepared rows. A class that the model never saw gets 0."""
+        own = [columns.get(name, f"_class_{label}") for label, name in enumerate(self.class_names)]
+        unseen = {column: F.lit(0.0) for column in columns.values() if column not in own}
+        return self.scorer.apply(rows, self.preparation, own).withColumns(unseen)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the likeliest class as `prediction`, and one probability column per class."""
-        scored = self.with_probabilities(rows, dict(zip(PROBABILITIES, CLASSES, strict=True)))
+        scored = self.with_probabilities(rows, dict(zip(CLASSES, PROBABILITIES, strict=True)))
         prediction = likeliest(PROBABILITIES, CLASSES).alias("prediction")
         return scored.select(*rows.columns, prediction, *PROBABILITIES)
 
@@ -128,7 +127,7 @@ def _read_linear(artifact: bytes) -> Classifier:
         categorical[name] = Encoding(tuple(entry["coef"]), entry["mode"])
         rows.extend(entry["coef"].values())
     numbers = np.array(rows, dtype=float)
-    if not class_names or numbers.shape[1:] != (len(class_names),) or not np.isfinite(numbers).all():
+    if numbers.shape[1:] != (max(1, len(class_names)),) or not np.isfinite(numbers).all():
         raise ValueError("every intercept and coefficient needs one number per class")
     scorer = LinearScorer(numbers[0], numbers[1:])
     return Classifier(class_names, Preparation(numeric, categorical), scorer)

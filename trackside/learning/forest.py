@@ -52,10 +52,11 @@ def fit_forests(samples: Sequence[Sample], settings: Sequence[Mapping]) -> list[
         for first_tree in _first_trees(setting)
     ]
     grown = iter(concurrently(spark, lambda grove: _grow(*grove), groves))
-    return [
-        TreeScorer(Trees.joined(list(islice(grown, len(_first_trees(setting))))), sample.grid, False)
-        for setting, (sample, _) in fits
-    ]
+    forests = []
+    for setting, (sample, _) in fits:
+        own_groves = list(islice(grown, len(_first_trees(setting))))
+        forests.append(TreeScorer(Trees.joined(own_groves), sample.grid, boosted=False))
+    return forests
 
 
 def _first_trees(setting: Mapping) -> range:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackside.domain import NUMERIC_FEATURES
+from trackside.functions.literals import sql_double
 from trackside.functions.numbers import finite, magnitude_bucket
 from trackside.learning.preparation import LEVEL, SCALED, Preparation
 
@@ -44,18 +45,18 @@ class Grid:
 
     def bins(self) -> list[Column]:
         """Of prepared rows: the bin of each number."""
-        return [
-            F.expr(" + ".join(["0", *(f"int({column} > {cut!r}D)" for cut in cuts)]))
-            for column, cuts in zip(SCALED.values(), self.cuts, strict=True)
-        ]
+        return [F.expr(code) for code in self._bin_sql()]
 
     def cell(self) -> Column:
         """Of prepared rows: the number of their cell."""
-        codes = [*self.bins(), *(F.col(level) + 1 for level in LEVEL.values())]
-        number = F.lit(0).cast("long")
+        codes = [*self._bin_sql(), *(f"{level} + 1" for level in LEVEL.values())]
+        number = "0L"
         for code, size in zip(codes, self.shape, strict=True):
-            number = number * size + code
-        return number
+            number = f"({number}) * {size} + {code}"
+        return F.expr(number)
+
+    def _bin_sql(self) -> list[str]:
+        return [_bisect_sql(*number) for number in zip(SCALED.values(), self.cuts, strict=True)]
 
     def encode(self, cells: np.ndarray) -> np.ndarray:
         """One row per cell with the model's inputs: the bins, then the country indicators."""
@@ -68,6 +69,16 @@ class Grid:
         return np.column_stack([*(code.astype(np.uint8) for code in bins), *indicators])
 
 
+def _bisect_sql(column: str, cuts: list[float], below: int = 0) -> str:
+    """SQL for the number of cuts below a column's value, found by halving."""
+    if not cuts:
+        return str(below)
+    middle = len(cuts) // 2
+    lower = _bisect_sql(column, cuts[:middle], below)
+    upper = _bisect_sql(column, cuts[middle + 1 :], below + middle + 1)
+    return f"if({column} > {sql_double(cuts[middle])}, {upper}, {lower})"
+
+
 def fit_cuts(rows: DataFrame, scope: str, weight: str) -> dict[int, dict[str, list[float]]]:
     """For each scope and number, the values that cut it into bins of about equal weight.
 
@@ -77,7 +88,8 @@ def fit_cuts(rows: DataFrame, scope: str, weight: str) -> dict[int, dict[str, li
     numbers = [finite(F.col(name).cast("double")).alias(name) for name in NUMERIC_FEATURES]
     feature = Window.partitionBy(scope, "feature")
     ascending = feature.orderBy("top")
-    share_below = (F.sum("weight").over(ascending) - F.col("weight")) / F.sum("weight").over(feature)
+    weight_below = F.sum("weight").over(ascending) - F.col("weight")
+    share_below = weight_below / F.sum("weight").over(feature)
     # Rounding keeps the order in which weights were added from moving a value across a cut.
     by_weight = F.least(F.floor(F.round(share_below * MAX_BINS, 6)), F.lit(MAX_BINS - 1))
     has_few_values = F.count("*").over(feature) <= MAX_BINS

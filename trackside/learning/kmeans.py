@@ -20,7 +20,10 @@ SEEDING_POINTS = 4_000
 _SEEDING_STEPS = 30
 
 # A start has settled when its centres' squared moves add up to this share of the cloud's spread.
-_TOLERANCE = 1e-5
+_TOLERANCE = 2e-5
+
+# A start is given up if, at its present pace, it would need more passes to reach the cheapest one.
+_PASSES_TO_CATCH_UP = 50
 
 
 class Clustering(NamedTuple):
@@ -46,31 +49,30 @@ def fit_kmeans(
     """
     sample = cloud.sample(SEEDING_POINTS)
     starts = [(k, start) for k in ks if k <= len(sample[0]) for start in range(n_starts)]
-    moving = {run: _seed(*sample, run[0], np.random.default_rng([SEED, *run])) for run in starts}
-    measured = {}
+    moving = [_seed(*sample, k, np.random.default_rng([SEED, k, start])) for k, start in starts]
+    best: dict[int, Clustering] = {}
     for _ in range(max_passes):
         if not moving:
             break
-        runs, moving = moving, {}
-        for (run, centres), sums in zip(runs.items(), _one_pass(cloud, runs.values()), strict=True):
-            sizes, costs, moments = sums[:, 0], sums[:, 1], sums[:, 2:]
+        measured = zip(moving, _one_pass(cloud, moving), strict=True)
+        moving = []
+        for centres, sums in sorted(measured, key=lambda run: run[1][:, 1].sum()):
+            k, sizes, cost = len(centres), sums[:, 0], sums[:, 1].sum()
             if not sizes.all():
                 continue
-            measured[run] = Clustering(centres, sizes, costs.sum())
-            means = moments / sizes[:, None]
-            if ((means - centres) ** 2).sum() > _TOLERANCE * cloud.spread:
-                moving[run] = means
-
-    best = {}
-    for (k, _), found in sorted(measured.items(), key=lambda item: item[1].cost):
-        order = np.lexsort(found.centres.T[::-1])
-        best.setdefault(k, Clustering(found.centres[order], found.sizes[order], found.cost))
+            if k not in best or cost < best[k].cost:
+                order = np.lexsort(centres.T[::-1])
+                best[k] = Clustering(centres[order], sizes[order], cost)
+            means = sums[:, 2:] / sizes[:, None]
+            moves = ((means - centres) ** 2).sum(axis=1)
+            can_catch_up = cost - best[k].cost <= _PASSES_TO_CATCH_UP * (sizes @ moves)
+            if can_catch_up and moves.sum() > _TOLERANCE * cloud.spread:
+                moving.append(means)
     return dict(sorted(best.items()))
 
 
-def _one_pass(cloud: PointCloud, runs: Iterable[np.ndarray]) -> Sequence[np.ndarray]:
+def _one_pass(cloud: PointCloud, runs: Sequence[np.ndarray]) -> Sequence[np.ndarray]:
     """The `_cluster_sums` of several sets of centres over the whole cloud."""
-    runs = list(runs)
     ends = np.cumsum([len(centres) for centres in runs])
     sums = cloud.total(
         lambda points, weights: np.vstack([_cluster_sums(points, weights, run) for run in runs]),

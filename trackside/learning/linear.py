@@ -7,10 +7,10 @@ from itertools import product
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackside.functions.classes import softmax
+from trackside.functions.literals import sql_double
 from trackside.learning.preparation import LEVEL, SCALED, Preparation
 from trackside.learning.samples import Sample
 from trackside.session import concurrently
@@ -35,24 +35,27 @@ class LinearScorer:
         blocks = np.split(self.coefficients, np.cumsum(list(widths.values()))[:-1])
         return dict(zip(widths, blocks, strict=True))
 
-    def probabilities(self, spark: SparkSession, preparation: Preparation) -> Column:
-        """Of prepared rows: an array with the probability of each class."""
+    def apply(self, rows: DataFrame, preparation: Preparation, names: Sequence[str]) -> DataFrame:
+        """Add to prepared rows the probability of each class, under the given names."""
         blocks = self.by_feature(preparation)
-
-        def score(label: int) -> Column:
-            def numbers(name: str) -> list[str]:
-                return [f"{value!r}D" for value in blocks[name][:, label].tolist()]
-
-            terms = [f"{float(self.intercept[label])!r}D"]
-            terms += [f"{column} * {numbers(name)[0]}" for name, column in SCALED.items()]
+        scores = {name: self._score_sql(blocks, label) for label, name in enumerate(names)}
+        # The softmax, with the top score taken off first so that nothing overflows.
+        top = f"greatest({', '.join(names)}, {names[0]})"
+        odds = {name: f"exp({name} - {top})" for name in names}
+        shares = {name: f"{name} / ({' + '.join(names)})" for name in names}
+        for step in (scores, odds, shares):
+            rows = rows.withColumns({name: F.expr(sql) for name, sql in step.items()})
+        return rows
+
+    def _score_sql(self, blocks: Mapping[str, np.ndarray], label: int) -> str:
+        terms = [sql_double(self.intercept[label])]
+        for name, column in SCALED.items():
+            terms.append(f"{column} * {sql_double(blocks[name][0, label])}")
+        for name, column in LEVEL.items():
             # An unknown country has level -1, which picks the leading zero.
-            terms += [
-                f"array({', '.join(['0D', *numbers(name)])})[{column} + 1]"
-                for name, column in LEVEL.items()
-            ]
-            return F.expr(" + ".join(terms))
-
-        return F.array(*softmax([score(label) for label in range(len(self.intercept))]))
+            by_level = ", ".join(map(sql_double, [0.0, *blocks[name][:, label]]))
+            terms.append(f"array({by_level})[{column} + 1]")
+        return " + ".join(terms)
 
     def importances(self, n_features: int) -> np.ndarray:
         """The mean absolute coefficient of each encoded feature."""

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackside.domain import SEED
+from trackside.functions.literals import sql_double
 from trackside.learning.sums import sum_over_batches
 from trackside.sources.scratch import checkpoint
 
@@ -40,7 +41,9 @@ class PointCloud:
 
         most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_tasks = min(most_tasks, math.ceil(self.n_distinct / _POINTS_PER_TASK))
-        self._points = checkpoint(points.repartition(n_tasks, *coordinates)) if n_tasks > 1 else points
+        if n_tasks > 1:
+            points = checkpoint(points.repartition(n_tasks, *coordinates))
+        self._points = points
 
     def total(
         self, statistic: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple[int, ...]
@@ -77,7 +80,7 @@ def _unpack(batch: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def squared_distance(coordinates: Sequence[str], centre: Sequence[float]) -> Column:
     """A row's squared Euclidean distance from a fixed point."""
-    gaps = [f"({name} - {float(at)!r}D)" for name, at in zip(coordinates, centre, strict=True)]
+    gaps = [f"({name} - {sql_double(at)})" for name, at in zip(coordinates, centre, strict=True)]
     return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
 

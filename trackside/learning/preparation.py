@@ -7,7 +7,7 @@ scaler divides by the sample deviation. Registered models also store these value
 import json
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, astuple, dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -17,6 +17,7 @@ from trackside.domain import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from trackside.errors import UnusableDataError
 from trackside.functions import ColumnOrName
 from trackside.functions.classes import position_in
+from trackside.functions.literals import sql_double
 from trackside.functions.numbers import finite
 from trackside.operators.quantiles import exact_medians
 from trackside.sources.schemas import require_columns
@@ -42,9 +43,9 @@ class Scaling:
     scale: float = 1.0
 
     def apply(self, name: str) -> Column:
-        value = F.coalesce(finite(F.col(name).cast("double")), F.lit(self.median))
-        scaled = (value - self.mean) / self.scale
-        return F.least(F.greatest(scaled, F.lit(-_LARGEST_SCALED)), F.lit(_LARGEST_SCALED))
+        median, mean, scale, bound = map(sql_double, (*astuple(self), _LARGEST_SCALED))
+        value = f"if(abs(double({name})) < double('inf'), {name}, {median})"
+        return F.expr(f"least(greatest(({value} - {mean}) / {scale}, -{bound}), {bound})")
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trackside.domain import TARGET
 from trackside.errors import UnusableDataError
 from trackside.functions.classes import position_in
-from trackside.functions.numbers import doubles
+from trackside.functions.literals import doubles
 from trackside.learning.grid import Grid, fit_cuts
 from trackside.learning.preparation import Preparation, fit_preparations
 from trackside.session import concurrently
@@ -21,9 +21,13 @@ FOLD = "fold"
 
 @dataclass(frozen=True)
 class Sample:
-    """Prepared rows with a class number `label` and a `weight`, and what was learned from them."""
+    """Prepared rows with a class number `label` and a `weight`, and what was learned from them.
+
+    `left_out` are the rows of the fold that the sample lacks, prepared in the same way.
+    """
 
     rows: DataFrame
+    left_out: DataFrame
     class_names: tuple[str, ...]
     class_sizes: tuple[int, ...]
     class_weights: tuple[float, ...]
@@ -77,19 +81,20 @@ def fold_samples(rows: DataFrame, n_folds: int) -> list[Sample]:
         ],
     )
 
-    def sample(left_out: int) -> Sample:
-        names, preparation = tuple(sorted(sizes[left_out])), preparations[left_out]
-        prepared = preparation.apply(rows.where(F.col(FOLD) != left_out))
+    def sample(fold: int) -> Sample:
+        names, preparation = tuple(sorted(sizes[fold])), preparations[fold]
+        prepared = preparation.apply(rows).withColumn("label", position_in(TARGET, names))
         return Sample(
-            rows=prepared.withColumn("label", position_in(TARGET, names)),
+            rows=prepared.where(f"{FOLD} != {fold}"),
+            left_out=prepared.where(f"{FOLD} = {fold}"),
             class_names=names,
-            class_sizes=tuple(sizes[left_out][name] for name in names),
+            class_sizes=tuple(sizes[fold][name] for name in names),
             class_weights=tuple(weights[name] for name in names),
             preparation=preparation,
-            grid=Grid.of(preparation, cuts[left_out]),
+            grid=Grid.of(preparation, cuts[fold]),
         )
 
-    return [sample(left_out) for left_out in range(n_folds + 1)]
+    return [sample(fold) for fold in range(n_folds + 1)]
 
 
 def _by_class(values: Mapping[str, float]) -> Column:

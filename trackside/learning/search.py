@@ -17,6 +17,7 @@ from trackside.learning.classifier import Classifier
 from trackside.learning.samples import FOLD, fold_samples
 from trackside.operators.metrics import overall_measures
 from trackside.operators.splits import stratified_fold
+from trackside.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -48,8 +49,8 @@ class CrossValidation:
         """`rows` are stored rows with the six features, the target and a lottery ticket."""
         if n_folds < 2:
             raise UnusableDataError("cross-validation needs at least two folds")
-        self._rows = rows.withColumn(FOLD, stratified_fold(rows, TARGET, n_folds))
-        *self._without_fold, self._whole = fold_samples(self._rows, n_folds)
+        dealt = rows.withColumn(FOLD, stratified_fold(rows, TARGET, n_folds))
+        *self._without_fold, self._whole = fold_samples(materialize(dealt), n_folds)
         if self._whole.n_rows < n_folds:
             raise UnusableDataError(f"{self._whole.n_rows} rows cannot fill {n_folds} folds")
 
@@ -65,27 +66,26 @@ class CrossValidation:
         """Fit the settings without each fold, and measure them all on their folds in one job."""
         n_folds = len(self._without_fold)
         models = candidate.fit_all(self._without_fold, settings)
-        scored = (self._score_fold(fold, models[fold::n_folds]) for fold in range(n_folds))
-        measured = overall_measures(reduce(DataFrame.unionByName, scored), ["trial", FOLD]).collect()
+        scored = (
+            _score_fold(sample.left_out, models[fold::n_folds])
+            for fold, sample in enumerate(self._without_fold)
+        )
+        by_fold = overall_measures(reduce(DataFrame.unionByName, scored), ["trial", FOLD]).collect()
         return [
-            _mean_over_folds(setting, [row for row in measured if row.trial == number])
+            _mean_over_folds(setting, [row for row in by_fold if row.trial == number])
             for number, setting in enumerate(settings)
         ]
 
-    def _score_fold(self, fold: int, models: Sequence[Classifier]) -> DataFrame:
-        """The fold's rows once per model, numbered as `trial`. The models share a preparation."""
-        preparation, spark = models[0].preparation, self._rows.sparkSession
-        listed = F.array(*(model.scorer.probabilities(spark, preparation) for model in models))
-        probabilities = (
-            models[0].pick(F.col("listed"), name).alias(column)
-            for name, column in zip(CLASSES, PROBABILITIES, strict=True)
-        )
-        return (
-            preparation.apply(self._rows.where(F.col(FOLD) == fold))
-            .select(FOLD, TARGET, listed.alias("by_trial"))
-            .select(FOLD, TARGET, F.posexplode_outer("by_trial").alias("trial", "listed"))
-            .select("trial", FOLD, TARGET, *probabilities)
-        )
+
+def _score_fold(prepared: DataFrame, models: Sequence[Classifier]) -> DataFrame:
+    """A fold's rows once per model, numbered as `trial`, from a single scan."""
+    cells = []
+    for trial, model in enumerate(models):
+        columns = {name: f"_{name}_{trial}" for name in CLASSES}
+        prepared = model.score_prepared(prepared, columns)
+        cells += [str(trial), *columns.values()]
+    stacked = f"stack({len(models)}, {', '.join(cells)}) as (trial, {', '.join(PROBABILITIES)})"
+    return prepared.selectExpr(FOLD, TARGET, stacked)
 
 
 def _mean_over_folds(setting: Setting, folds: list[Row]) -> Trial:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackside.errors import ModelError
@@ -96,8 +96,8 @@ class TreeScorer:
     grid: Grid
     boosted: bool
 
-    def probabilities(self, spark: SparkSession, preparation: Preparation) -> Column:
-        """Of prepared rows: an array with the probability of each class.
+    def apply(self, rows: DataFrame, preparation: Preparation, names: Sequence[str]) -> DataFrame:
+        """Add to prepared rows the probability of each class, under the given names.
 
         Only the row's cell number crosses into Python, and a task walks the trees once for each
         cell that it meets, so on a large table nearly every row is a lookup.
@@ -105,7 +105,7 @@ class TreeScorer:
         size = sum(array.nbytes for array in self.trees)
         if size > MAX_MODEL_BYTES:
             raise ModelError(f"the trees take {size} bytes; use fewer or shallower ones")
-        arrays = spark.sparkContext.broadcast(tuple(self.trees))
+        arrays = rows.sparkSession.sparkContext.broadcast(tuple(self.trees))
         grid, boosted = self.grid, self.boosted
 
         @F.arrow_udf("array<double>")
@@ -122,7 +122,9 @@ class TreeScorer:
                 offsets = np.arange(len(cells) + 1, dtype=np.int32) * n_classes
                 yield pa.ListArray.from_arrays(offsets, scores[known.searchsorted(cells)].ravel())
 
-        return score_cells(grid.cell())
+        listed = rows.withColumn("_listed", score_cells(grid.cell()))
+        by_class = {name: F.expr(f"_listed[{label}]") for label, name in enumerate(names)}
+        return listed.withColumns(by_class).drop("_listed")
 
     def importances(self, n_features: int) -> np.ndarray:
         """Each encoded feature's share of the gain of all splits."""

@@ -1,7 +1,7 @@
 """Classification measures of scored rows, per group.
 
-Scored rows have the true class and one probability column per class. A row counts if its class is
-known and it has all its probabilities; its prediction is its likeliest class.
+Scored rows have their true class and a probability for every class, none of them null. A row's
+prediction is its likeliest class.
 """
 
 from collections.abc import Sequence
@@ -77,8 +77,7 @@ def roc_auc(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def _predicted(scored: DataFrame) -> DataFrame:
-    usable = scored.where(F.col(TARGET).isin(*CLASSES)).dropna(subset=list(PROBABILITIES))
-    return usable.withColumn("prediction", likeliest(PROBABILITIES, CLASSES))
+    return scored.withColumn("prediction", likeliest(PROBABILITIES, CLASSES))
 
 
 def _one_against_rest(scored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,7 +13,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackside.functions.numbers import doubles, magnitude_bucket
+from trackside.functions.literals import sql_double
+from trackside.functions.numbers import magnitude_bucket
 from trackside.sources.scratch import checkpoint
 
 # A bucket of the first resolution spans about a million of the second, and one of the second
@@ -23,6 +24,11 @@ BUCKET_RESOLUTIONS = (2**13, 2**33)
 # Up to this many eight-byte fingerprints are broadcast to skip the rows of settled buckets.
 _MAX_BROADCAST_BUCKETS = 1_000_000
 
+# A bucket has `_size` values from `_low` to `_high`, after `_before` of its group's `_total`. It
+# need not be opened for its first and last ranks, since those hold its lowest and highest values.
+_HOLDS_RANK = "exists(_ranks, r -> r >= _before and r < _before + _size)"
+_IS_OPEN = "_low < _high and exists(_ranks, r -> r > _before and r < _before + _size - 1)"
+
 
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], fractions: Sequence[float]
@@ -57,8 +63,7 @@ def _settled_buckets(values: DataFrame, group: list[str], fractions: Sequence[fl
     """The buckets that hold the wanted ranks, each narrow enough to tell their values."""
     levels = [magnitude_bucket("_value", resolution) for resolution in BUCKET_RESOLUTIONS]
     levels.append(F.col("_value"))
-    # A bucket's first and last ranks hold its lowest and highest values.
-    is_open = F.expr("_low < _high and exists(_ranks, r -> r > _before and r < _before + _size - 1)")
+    is_open = F.expr(_IS_OPEN)
 
     passes = [checkpoint(_first_buckets(values, group, levels[0], fractions))]
     for coarse, fine in pairwise(levels):
@@ -79,11 +84,8 @@ def _first_buckets(
     values: DataFrame, group: list[str], bucket: Column, fractions: Sequence[float]
 ) -> DataFrame:
     whole_group = Window.partitionBy(*group)
-    positions = F.transform(doubles(fractions), lambda fraction: fraction * (F.col("_total") - 1))
-    ranks = F.array_union(
-        F.transform(positions, lambda position: F.floor(position)),
-        F.transform(positions, lambda position: F.ceil(position)),
-    )
+    positions = [f"{sql_double(fraction)} * (_total - 1)" for fraction in fractions]
+    ranks = F.expr(f"array({', '.join(f'floor({p}), ceil({p})' for p in positions)})")
     buckets = _count_buckets(values, group, bucket).withColumns(
         {
             "n_rows": F.sum("_rows").over(whole_group),
@@ -126,8 +128,7 @@ def _values_before(within: list[str]) -> Column:
 
 def _holding_ranks(buckets: DataFrame, group: list[str]) -> DataFrame:
     """The buckets with a wanted rank. A group without values keeps its bucket of nulls."""
-    wanted = buckets.where("_total = 0 or exists(_ranks, r -> r >= _before and r < _before + _size)")
-    return wanted.select(
+    return buckets.where(f"_total = 0 or {_HOLDS_RANK}").select(
         *group, "n_rows", "_total", "_ranks", "_bucket", "_before", "_size", "_low", "_high"
     )
 
@@ -140,7 +141,7 @@ def _interpolated(column: int, fractions: Sequence[float]) -> Column:
         holding = f"filter({buckets}, b -> {rank} >= b._before and {rank} < b._before + b._size)"
         return f"get(transform({holding}, b -> if({rank} = b._before, b._low, b._high)), 0)"
 
-    listed = ", ".join(f"{float(fraction)!r}D" for fraction in fractions)
+    listed = ", ".join(map(sql_double, fractions))
     positions = f"transform(array({listed}), f -> f * (get({buckets}, 0)._total - 1))"
     below, above = value_at("floor(p)"), value_at("ceil(p)")
     return F.expr(f"transform({positions}, p -> {below} + ({above} - {below}) * (p - floor(p)))")

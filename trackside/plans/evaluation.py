@@ -5,7 +5,9 @@ a known class or without all three probabilities are left out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trackside.domain import CLASSES, PROBABILITIES, TARGET
 from trackside.operators import metrics
 from trackside.sources.tables import read_single_input
 
@@ -13,7 +15,8 @@ _PER_MODEL = ["id_model"]
 
 
 def _holdout(spark: SparkSession, source: str) -> DataFrame:
-    return read_single_input(spark, source, "scored_holdout")
+    scored = read_single_input(spark, source, "scored_holdout")
+    return scored.where(F.col(TARGET).isin(*CLASSES)).dropna(subset=list(PROBABILITIES))
 
 
 def confusion_matrix(spark: SparkSession, source: str) -> DataFrame:

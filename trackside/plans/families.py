@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.domain import SPLITS, TRAIN
-from trackside.functions.numbers import doubles, percent
+from trackside.functions.literals import doubles
+from trackside.functions.numbers import percent
 from trackside.learning.hierarchy import fit_hierarchy
 from trackside.learning.kmeans import fit_centres, fit_kmeans
 from trackside.learning.points import PointCloud, with_family

@@ -73,7 +73,7 @@ def train_binary_substitution(
     """Learn whether a service can replace a flight at all, and score the held-out rows."""
     data = TrainingData.read(spark, source, target=replaces_flights(TARGET).cast("string"))
     model = _fit_and_save(data, LOGISTIC, LOGISTIC_SETTING, output)
-    return model.with_probabilities(data.rows(VAL, TEST), {"probability": "1"}).select(
+    return model.with_probabilities(data.rows(VAL, TEST), {"1": "probability"}).select(
         *data.identifiers,
         SPLIT,
         F.col(TARGET).cast("int").alias("target"),
