@@ -51,11 +51,8 @@ def logistic_probabilities(
 
 def macro_f1(actual: pd.Series, predicted: pd.Series) -> float:
     actual, predicted = np.asarray(actual), np.asarray(predicted)
-    scores = [
-        2 * np.sum((actual == c) & (predicted == c)) / (np.sum(actual == c) + np.sum(predicted == c))
-        for c in {*actual, *predicted}
-    ]
-    return float(np.mean(scores))
+    marks = [(actual == name, predicted == name) for name in {*actual, *predicted}]
+    return float(np.mean([2 * (a & p).sum() / (a.sum() + p.sum()) for a, p in marks]))
 
 
 def area_under_curve(is_positive: pd.Series, scores: pd.Series) -> float | None:

@@ -22,8 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackside.functions.literals import sql_double
 from trackside.learning.gradient_trees import Boosting, CellBlock, TreeGrower
 from trackside.learning.grid import Grid
+from trackside.learning.preparation import COPIES
 from trackside.learning.samples import Sample
 from trackside.learning.sums import as_matrix, sum_over_batches
 from trackside.learning.trees import Trees, TreeScorer
@@ -80,10 +82,10 @@ def fit_boosted(
 
 def _count_cells(sample: Sample) -> DataFrame:
     weights = [
-        F.count_if(F.col("label") == label) * weight
+        F.expr(f"sum(if(label = {label}, {COPIES}, 0)) * {sql_double(weight)}")
         for label, weight in enumerate(sample.class_weights)
     ]
-    return sample.rows.groupBy(sample.grid.cell().alias("cell")).agg(
+    return sample.rows.groupBy("cell").agg(
         F.array(*weights).alias("weights"),
         F.array_repeat(F.lit(0.0), len(weights)).alias("log_odds"),
     )

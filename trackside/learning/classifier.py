@@ -45,8 +45,10 @@ class Classifier:
 
     def with_probabilities(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         """Add to raw rows the probability of each given class, in the column given with it."""
-        scored = self.score_prepared(self.preparation.apply(rows), columns)
-        return scored.select(*rows.columns, *columns.values())
+        prepared = self.preparation.apply(rows)
+        if isinstance(self.scorer, TreeScorer):
+            prepared = self.scorer.grid.apply(prepared)
+        return self.score_prepared(prepared, columns).select(*rows.columns, *columns.values())
 
     def score_prepared(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         """`with_probabilities` for prepared rows. A class that the model never saw gets 0."""

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.domain import SEED
-from trackside.learning.grid import MAX_BINS
+from trackside.functions.literals import doubles
+from trackside.learning.grid import BIN, MAX_BINS
+from trackside.learning.preparation import COPIES, LEVEL
 from trackside.learning.samples import Sample
 from trackside.learning.sums import as_matrix
 from trackside.learning.trees import Trees, TreeScorer
-from trackside.operators.lottery import TICKET
 from trackside.session import concurrently
 from trackside.sources.scratch import checkpoint, temporary_path
 
@@ -25,7 +26,10 @@ _DEEPEST = 30
 # Trees are independent, so a forest is grown as groves side by side. That overlaps the pauses
 # between the levels of each grove, and keeps the bootstrap counts held per row few.
 _TREES_PER_GROVE = 100
-_ROWS_PER_TASK = 50_000
+_ROWS_PER_TASK = 20_000
+
+# Well above any `min_split`, so that a bundled cell is still drawn often enough to be split off.
+_MAX_BUNDLES = 32
 
 # What is read of the node table of a saved Spark ML forest.
 _SAVED_NODES = """
@@ -64,14 +68,27 @@ def _first_trees(setting: Mapping) -> range:
 
 
 def _binned_vectors(sample: Sample) -> DataFrame:
-    """The rows in an order fixed by their tickets, because the bootstrap follows that order."""
+    """The rows that the bootstrap draws from, in an order that depends on nothing but their values.
+
+    The rows of one cell and class are alike to the trees. Where they are many, they are handed to
+    Spark ML as equal bundles of the same total weight, so the grid bounds a forest's input too.
+    """
+    codes = ["cell", "label", *BIN.values(), *LEVEL.values()]
+    groups = checkpoint(
+        sample.rows.groupBy(*codes)
+        .agg(F.sum(COPIES).alias(COPIES))
+        .withColumn("bundles", F.least(COPIES, F.lit(_MAX_BUNDLES)))
+    )
+    n_tasks = math.ceil(groups.agg(F.sum("bundles")).first()[0] / _ROWS_PER_TASK)
     classes = {"ml_attr": {"type": "nominal", "num_vals": len(sample.class_names)}}
-    ordered = sample.rows.repartition(math.ceil(sample.n_rows / _ROWS_PER_TASK), TICKET)
+    weight = doubles(sample.class_weights)[F.col("label")] * F.col(COPIES) / F.col("bundles")
     return checkpoint(
-        ordered.sortWithinPartitions(TICKET).select(
-            sample.preparation.vector(sample.grid.bins()).alias("features"),
+        groups.repartition(n_tasks, "cell")
+        .sortWithinPartitions("cell", "label")
+        .select(
+            sample.preparation.vector(list(BIN.values())).alias("features"),
             F.col("label").cast("double").alias("label", metadata=classes),
-            "weight",
+            F.explode(F.array_repeat(weight, F.col("bundles").cast("int"))).alias("weight"),
         )
     )
 

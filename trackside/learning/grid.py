@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from trackside.domain import NUMERIC_FEATURES
 from trackside.functions.literals import sql_double
-from trackside.functions.numbers import finite, magnitude_bucket
+from trackside.functions.numbers import magnitude_bucket
 from trackside.learning.preparation import LEVEL, SCALED, Preparation
 
 MAX_BINS = 32
 
+# The columns that `Grid.apply` adds for each number.
+BIN = {name: f"{name}_bin" for name in NUMERIC_FEATURES}
+
 # Values closer than about one part in this many are never separated by a cut.
 _CUT_RESOLUTION = 512
 
@@ -43,20 +46,14 @@ class Grid:
         """The number of codes of each feature. Code 0 of a country stands for an unknown one."""
         return (*(len(cuts) + 1 for cuts in self.cuts), *(n + 1 for n in self.n_levels))
 
-    def bins(self) -> list[Column]:
-        """Of prepared rows: the bin of each number."""
-        return [F.expr(code) for code in self._bin_sql()]
-
-    def cell(self) -> Column:
-        """Of prepared rows: the number of their cell."""
-        codes = [*self._bin_sql(), *(f"{level} + 1" for level in LEVEL.values())]
-        number = "0L"
+    def apply(self, prepared: DataFrame) -> DataFrame:
+        """Add to prepared rows the `BIN` of each number and the number of their `cell`."""
+        numbers = zip(BIN.values(), SCALED.values(), self.cuts, strict=True)
+        bins = {name: F.expr(_bisect_sql(scaled, cuts)) for name, scaled, cuts in numbers}
+        cell, codes = "0L", [*bins, *(f"{level} + 1" for level in LEVEL.values())]
         for code, size in zip(codes, self.shape, strict=True):
-            number = f"({number}) * {size} + {code}"
-        return F.expr(number)
-
-    def _bin_sql(self) -> list[str]:
-        return [_bisect_sql(*number) for number in zip(SCALED.values(), self.cuts, strict=True)]
+            cell = f"({cell}) * {size} + {code}"
+        return prepared.withColumns(bins).withColumn("cell", F.expr(cell))
 
     def encode(self, cells: np.ndarray) -> np.ndarray:
         """One row per cell with the model's inputs: the bins, then the country indicators."""
@@ -79,14 +76,13 @@ def _bisect_sql(column: str, cuts: list[float], below: int = 0) -> str:
     return f"if({column} > {sql_double(cuts[middle])}, {upper}, {lower})"
 
 
-def fit_cuts(rows: DataFrame, scope: str, weight: str) -> dict[int, dict[str, list[float]]]:
-    """For each scope and number, the values that cut it into bins of about equal weight.
+def fit_cuts(counted: DataFrame) -> dict[int, dict[str, list[float]]]:
+    """For each `scope` and number, the values that cut it into bins of about equal `weight`.
 
     Class weights give the rare long journeys bins of their own. A number with few different
     values has one bin for each.
     """
-    numbers = [finite(F.col(name).cast("double")).alias(name) for name in NUMERIC_FEATURES]
-    feature = Window.partitionBy(scope, "feature")
+    feature = Window.partitionBy("scope", "feature")
     ascending = feature.orderBy("top")
     weight_below = F.sum("weight").over(ascending) - F.col("weight")
     share_below = weight_below / F.sum("weight").over(feature)
@@ -94,18 +90,17 @@ def fit_cuts(rows: DataFrame, scope: str, weight: str) -> dict[int, dict[str, li
     by_weight = F.least(F.floor(F.round(share_below * MAX_BINS, 6)), F.lit(MAX_BINS - 1))
     has_few_values = F.count("*").over(feature) <= MAX_BINS
     tops = (
-        rows.select(scope, weight, *numbers)
-        .unpivot([scope, weight], list(NUMERIC_FEATURES), "feature", "value")
+        counted.unpivot(["scope", "weight"], list(NUMERIC_FEATURES), "feature", "value")
         .dropna()
-        .groupBy(scope, "feature", magnitude_bucket("value", _CUT_RESOLUTION))
-        .agg(F.sum(weight).alias("weight"), F.max("value").alias("top"))
+        .groupBy("scope", "feature", magnitude_bucket("value", _CUT_RESOLUTION))
+        .agg(F.sum("weight").alias("weight"), F.max("value").alias("top"))
         .withColumn("bin", F.when(has_few_values, F.rank().over(ascending)).otherwise(by_weight))
-        .groupBy(scope, "feature", "bin")
+        .groupBy("scope", "feature", "bin")
         .agg(F.max("top").alias("top"))
-        .groupBy(scope, "feature")
+        .groupBy("scope", "feature")
         .agg(F.sort_array(F.collect_list("top")))
     )
     cuts = defaultdict(dict)
-    for number, name, ends in tops.collect():
-        cuts[number][name] = ends[:-1]
+    for scope, name, ends in tops.collect():
+        cuts[scope][name] = ends[:-1]
     return cuts

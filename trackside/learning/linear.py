@@ -1,6 +1,5 @@
 """Multinomial logistic regression: fitted by Spark ML, applied as plain column arithmetic."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -17,8 +16,7 @@ from trackside.session import concurrently
 from trackside.sources.scratch import checkpoint
 
 MAX_ITERATIONS = 2_000
-_TOLERANCE = 1e-9
-_ROWS_PER_TASK = 100_000
+_TOLERANCE = 1e-7
 
 
 @dataclass(frozen=True)
@@ -68,25 +66,13 @@ def fit_logistic(samples: Sequence[Sample], settings: Sequence[Mapping]) -> list
     A setting's `c` weighs the sum of the rows' weighted log losses against half the sum of the
     squared coefficients.
     """
-    spark = samples[0].rows.sparkSession
-    inputs = zip(samples, concurrently(spark, _weighted_vectors, samples), strict=True)
-    fits = product(settings, inputs)
-    return concurrently(spark, lambda fit: _fit(*fit[1], **fit[0]), fits)
-
-
-def _weighted_vectors(sample: Sample) -> DataFrame:
-    """Equal rows merged into one of their total weight, which leaves the optimum as it is."""
-    columns = [*SCALED.values(), *LEVEL.values(), "label"]
-    spark = sample.rows.sparkSession
-    most_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    merged = (
-        sample.rows.groupBy(*columns)
-        .agg((F.count("*") * F.max("weight")).alias("weight"))
-        .repartition(min(most_tasks, math.ceil(sample.n_rows / _ROWS_PER_TASK)), *columns)
-        .sortWithinPartitions(*columns)
-    )
-    vector = sample.preparation.vector()
-    return checkpoint(merged.select(vector.alias("features"), "label", "weight"))
+    vectors = [
+        sample.rows.select(sample.preparation.vector().alias("features"), "label", "weight")
+        for sample in samples
+    ]
+    spark = vectors[0].sparkSession
+    inputs = zip(samples, concurrently(spark, checkpoint, vectors), strict=True)
+    return concurrently(spark, lambda fit: _fit(*fit[1], **fit[0]), product(settings, inputs))
 
 
 def _fit(sample: Sample, vectors: DataFrame, c: float) -> LinearScorer:

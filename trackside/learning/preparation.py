@@ -5,28 +5,33 @@ scaler divides by the sample deviation. Registered models also store these value
 """
 
 import json
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, astuple, dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.domain import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from trackside.errors import UnusableDataError
 from trackside.functions import ColumnOrName
 from trackside.functions.classes import position_in
-from trackside.functions.literals import sql_double
+from trackside.functions.literals import doubles, sql_double
 from trackside.functions.numbers import finite
-from trackside.operators.quantiles import exact_medians
+from trackside.operators.quantiles import exact_quantiles
 from trackside.sources.schemas import require_columns
+from trackside.sources.scratch import checkpoint
 from trackside.sources.versioned import publish_json, read_published_file
 
 # The columns that `Preparation.apply` adds for each feature.
 SCALED = {name: f"{name}_s" for name in NUMERIC_FEATURES}
 LEVEL = {name: f"{name}_level" for name in CATEGORICAL_FEATURES}
 
+# In counted rows, the number of equal rows that one stands for.
+COPIES = "copies"
+
 # Every level becomes a model input. A column with more than this does not hold country codes.
 MAX_LEVELS = 2_000
 
@@ -112,65 +117,67 @@ class Preparation:
         return array_to_vector(F.concat(*(part.cast("array<double>") for part in parts)))
 
 
+def count_copies(rows: DataFrame, *others: str) -> DataFrame:
+    """The distinct combinations of the features and the other columns, with their `COPIES`.
+
+    Timetables repeat the same durations and departure times, so on a large table this is a small
+    fraction of the rows, and it is all that learning needs to know of them.
+    """
+    numbers = (finite(F.col(name).cast("double")).alias(name) for name in NUMERIC_FEATURES)
+    return rows.groupBy(*others, *numbers, *CATEGORICAL_FEATURES).agg(F.count("*").alias(COPIES))
+
+
 def fit_preparation(rows: DataFrame) -> Preparation:
     """Learn the preparation from all the rows."""
-    return fit_preparations(rows.withColumn("_scope", F.lit(0)), "_scope", 1)[0]
+    counted = checkpoint(count_copies(rows))
+    return fit_preparations(counted.withColumn("scope", F.lit(0)), 1)[0]
 
 
-def fit_preparations(rows: DataFrame, scope: str, n_scopes: int) -> list[Preparation]:
-    """Learn a preparation for each value from 0 of the `scope` column, all in the same passes."""
-    numbers = rows.select(
-        scope, *(finite(F.col(name).cast("double")).alias(name) for name in NUMERIC_FEATURES)
-    )
-    scalings = _fit_scalings(numbers, scope)
-    encodings = _fit_encodings(rows, scope, n_scopes)
+def fit_preparations(counted: DataFrame, n_scopes: int) -> list[Preparation]:
+    """Learn from counted rows a preparation for each `scope` from 0, all in the same passes."""
+    scalings, encodings = _fit_scalings(counted, n_scopes), _fit_encodings(counted, n_scopes)
     return [
         Preparation(
-            {name: scalings.get((number, name), Scaling()) for name in NUMERIC_FEATURES},
-            {name: encodings.get((number, name), Encoding()) for name in CATEGORICAL_FEATURES},
+            {name: scalings.get((scope, name), Scaling()) for name in NUMERIC_FEATURES},
+            {name: encodings.get((scope, name), Encoding()) for name in CATEGORICAL_FEATURES},
         )
-        for number in range(n_scopes)
+        for scope in range(n_scopes)
     ]
 
 
-def _fit_scalings(numbers: DataFrame, scope: str) -> dict[tuple[int, str], Scaling]:
-    medians = exact_medians(numbers, [scope], {name: name for name in NUMERIC_FEATURES})
-    by_scope = {row[scope]: row for row in medians.collect()}
-    moments = numbers.groupBy(scope).agg(
-        *(F.struct(F.count(n), F.avg(n), F.var_pop(n)).alias(n) for n in NUMERIC_FEATURES)
-    )
-    return {
-        (row[scope], name): _scaling(row[name], by_scope[row[scope]], name)
-        for row in moments.collect()
-        for name in NUMERIC_FEATURES
-    }
-
-
-def _scaling(moments: Row, medians: Row, name: str) -> Scaling:
-    """Pool the moments of the present values with those of the missing ones, all at the median."""
-    (n_present, mean, variance), median = moments, medians[name]
-    if n_present == 0:
-        return Scaling()
-    if variance == 0:
-        return Scaling(median, median, 1.0)
-    present = n_present / medians.n_rows
-    pooled_variance = present * (variance + (1 - present) * (mean - median) ** 2)
-    return Scaling(median, median + present * (mean - median), pooled_variance**0.5)
-
-
-def _fit_encodings(rows: DataFrame, scope: str, n_scopes: int) -> dict[tuple[int, str], Encoding]:
+def _fit_scalings(counted: DataFrame, n_scopes: int) -> dict[tuple[int, str], Scaling]:
+    medians = defaultdict(float)
+    for row in exact_quantiles(counted, ["scope"], NUMERIC_FEATURES, [0.5], COPIES).collect():
+        medians.update({(row.scope, name): row[name][0] or 0.0 for name in NUMERIC_FEATURES})
+
+    def moments(name: str) -> Column:
+        """The first two moments about the median, to which imputed values add nothing."""
+        gap = F.col(name) - doubles(medians[s, name] for s in range(n_scopes))[F.col("scope")]
+        sums = (F.coalesce(F.sum(g * F.col(COPIES)), F.lit(0.0)) for g in (gap, gap * gap))
+        return F.array(*(total / F.sum(COPIES) for total in sums)).alias(name)
+
+    scalings = {}
+    for row in counted.groupBy("scope").agg(*map(moments, NUMERIC_FEATURES)).collect():
+        for name in NUMERIC_FEATURES:
+            median, (shift, square) = medians[row.scope, name], row[name]
+            deviation = math.sqrt(max(0.0, square - shift**2))
+            scalings[row.scope, name] = Scaling(median, median + shift, deviation or 1.0)
+    return scalings
+
+
+def _fit_encodings(counted: DataFrame, n_scopes: int) -> dict[tuple[int, str], Encoding]:
     most = MAX_LEVELS * len(CATEGORICAL_FEATURES) * n_scopes
     found = (
-        rows.unpivot(scope, list(CATEGORICAL_FEATURES), "feature", "level")
+        counted.unpivot(["scope", COPIES], list(CATEGORICAL_FEATURES), "feature", "level")
         .dropna()
-        .groupBy(scope, "feature", "level")
-        .count()
+        .groupBy("scope", "feature", "level")
+        .sum(COPIES)
         .orderBy("level")
         .take(most + 1)
     )
     if len(found) > most:
         raise UnusableDataError(f"a country column has more than {MAX_LEVELS} different values")
     counts = defaultdict(dict)
-    for number, name, level, count in found:
-        counts[number, name][level] = count
+    for scope, name, level, count in found:
+        counts[scope, name][level] = count
     return {key: Encoding(tuple(seen), max(seen, key=seen.get)) for key, seen in counts.items()}

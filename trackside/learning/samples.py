@@ -3,45 +3,41 @@
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial, reduce
 from operator import call
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackside.domain import TARGET
+from trackside.domain import FEATURES, TARGET
 from trackside.errors import UnusableDataError
 from trackside.functions.classes import position_in
 from trackside.functions.literals import doubles
 from trackside.learning.grid import Grid, fit_cuts
-from trackside.learning.preparation import Preparation, fit_preparations
+from trackside.learning.preparation import COPIES, Preparation, count_copies, fit_preparations
 from trackside.session import concurrently
+from trackside.sources.scratch import materialize
 
 FOLD = "fold"
 
 
 @dataclass(frozen=True)
 class Sample:
-    """Prepared rows with a class number `label` and a `weight`, and what was learned from them.
+    """Counted rows, prepared and placed on the grid, and what was learned from them to do so.
 
-    `left_out` are the rows of the fold that the sample lacks, prepared in the same way.
+    A row has its class number as `label`, and the `weight` of all its copies together. `left_out`
+    are the rows of the fold that the sample lacks, in the same form.
     """
 
     rows: DataFrame
     left_out: DataFrame
     class_names: tuple[str, ...]
-    class_sizes: tuple[int, ...]
     class_weights: tuple[float, ...]
+    n_rows: int
+    total_weight: float
     preparation: Preparation
     grid: Grid
 
-    @property
-    def n_rows(self) -> int:
-        return sum(self.class_sizes)
-
-    @property
-    def total_weight(self) -> float:
-        return sum(n * w for n, w in zip(self.class_sizes, self.class_weights, strict=True))
-
 
 def balanced_weights(class_sizes: Mapping[str, int]) -> dict[str, float]:
     """A row's weight by class, such that every class weighs the same and the mean weight is 1."""
@@ -50,52 +46,57 @@ def balanced_weights(class_sizes: Mapping[str, int]) -> dict[str, float]:
 
 
 def whole_sample(rows: DataFrame) -> Sample:
-    """All the rows, which need the six features, the target and a lottery ticket."""
+    """All the rows, which need the six features and the target."""
     return fold_samples(rows.withColumn(FOLD, F.lit(-1)), 0)[0]
 
 
 def fold_samples(rows: DataFrame, n_folds: int) -> list[Sample]:
-    """For each fold the rows outside it, and last all rows.
+    """For each fold the rows outside it, and last all rows. The rows are read only once.
 
     Each sample is prepared from its own rows only, though all are measured in the same passes. The
     class weights are those of all rows.
     """
-    counts = rows.groupBy(FOLD, TARGET).count().collect()
-    sizes = [Counter() for _ in range(n_folds + 1)]
-    for fold, name, count in counts:
-        for left_out in set(range(n_folds + 1)) - {fold}:
-            sizes[left_out][name] += count
-    if not all(sizes):
-        raise UnusableDataError("there are too few labelled rows to fit a model on")
-
+    counted = materialize(count_copies(rows, FOLD, TARGET))
+    sizes = _class_sizes(counted, n_folds)
     weights = balanced_weights(sizes[-1])
-    rows = rows.withColumn("weight", _by_class(weights))
-    scopes = F.array_remove(F.sequence(F.lit(0), F.lit(n_folds)), F.col(FOLD))
-    scoped = rows.withColumn("_scope", F.explode(scopes))
-    preparations, cuts = concurrently(
-        rows.sparkSession,
-        call,
-        [
-            lambda: fit_preparations(scoped, "_scope", n_folds + 1),
-            lambda: fit_cuts(scoped, "_scope", "weight"),
-        ],
-    )
-
-    def sample(fold: int) -> Sample:
-        names, preparation = tuple(sorted(sizes[fold])), preparations[fold]
-        prepared = preparation.apply(rows).withColumn("label", position_in(TARGET, names))
-        return Sample(
-            rows=prepared.where(f"{FOLD} != {fold}"),
-            left_out=prepared.where(f"{FOLD} = {fold}"),
-            class_names=names,
-            class_sizes=tuple(sizes[fold][name] for name in names),
-            class_weights=tuple(weights[name] for name in names),
-            preparation=preparation,
-            grid=Grid.of(preparation, cuts[fold]),
+    row_weight = doubles(weights.values())[position_in(TARGET, list(weights))]
+    counted = counted.withColumn("weight", F.col(COPIES) * row_weight)
+
+    scoped = counted.selectExpr("*", f"explode(array_remove(sequence(0, {n_folds}), {FOLD})) scope")
+    measurements = [partial(fit_preparations, scoped, len(sizes)), partial(fit_cuts, scoped)]
+    preparations, cuts = concurrently(rows.sparkSession, call, measurements)
+    grids = [Grid.of(preparation, cuts[scope]) for scope, preparation in enumerate(preparations)]
+
+    def prepared(scope: int) -> DataFrame:
+        added = {
+            "label": position_in(TARGET, sorted(sizes[scope])),
+            "is_left_out": F.expr(f"{FOLD} = {scope}"),
+            "scope": F.lit(scope),
+        }
+        placed = grids[scope].apply(preparations[scope].apply(counted))
+        return placed.withColumns(added).drop(*FEATURES)
+
+    stored = materialize(reduce(DataFrame.unionByName, map(prepared, range(len(sizes)))), "scope")
+    return [
+        Sample(
+            rows=stored.where(f"scope = {scope} and not is_left_out"),
+            left_out=stored.where(f"scope = {scope} and is_left_out"),
+            class_names=tuple(sorted(own)),
+            class_weights=tuple(weights[name] for name in sorted(own)),
+            n_rows=own.total(),
+            total_weight=sum(own[name] * weights[name] for name in sorted(own)),
+            preparation=preparations[scope],
+            grid=grids[scope],
         )
-
-    return [sample(fold) for fold in range(n_folds + 1)]
+        for scope, own in enumerate(sizes)
+    ]
 
 
-def _by_class(values: Mapping[str, float]) -> Column:
-    return doubles(values.values())[position_in(TARGET, list(values))]
+def _class_sizes(counted: DataFrame, n_folds: int) -> list[Counter]:
+    sizes = [Counter() for _ in range(n_folds + 1)]
+    for fold, name, count in counted.groupBy(FOLD, TARGET).sum(COPIES).collect():
+        for scope in set(range(n_folds + 1)) - {fold}:
+            sizes[scope][name] += count
+    if not all(sizes):
+        raise UnusableDataError("there are too few labelled rows to fit a model on")
+    return sizes

@@ -8,16 +8,15 @@ from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from trackside.domain import CLASSES, PROBABILITIES, TARGET
 from trackside.errors import UnusableDataError
 from trackside.learning.candidates import Candidate, Setting
 from trackside.learning.classifier import Classifier
+from trackside.learning.preparation import COPIES
 from trackside.learning.samples import FOLD, fold_samples
 from trackside.operators.metrics import overall_measures
 from trackside.operators.splits import stratified_fold
-from trackside.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +49,7 @@ class CrossValidation:
         if n_folds < 2:
             raise UnusableDataError("cross-validation needs at least two folds")
         dealt = rows.withColumn(FOLD, stratified_fold(rows, TARGET, n_folds))
-        *self._without_fold, self._whole = fold_samples(materialize(dealt), n_folds)
+        *self._without_fold, self._whole = fold_samples(dealt, n_folds)
         if self._whole.n_rows < n_folds:
             raise UnusableDataError(f"{self._whole.n_rows} rows cannot fill {n_folds} folds")
 
@@ -70,7 +69,8 @@ class CrossValidation:
             _score_fold(sample.left_out, models[fold::n_folds])
             for fold, sample in enumerate(self._without_fold)
         )
-        by_fold = overall_measures(reduce(DataFrame.unionByName, scored), ["trial", FOLD]).collect()
+        measures = overall_measures(reduce(DataFrame.unionByName, scored), ["trial", FOLD], COPIES)
+        by_fold = measures.collect()
         return [
             _mean_over_folds(setting, [row for row in by_fold if row.trial == number])
             for number, setting in enumerate(settings)
@@ -85,7 +85,7 @@ def _score_fold(prepared: DataFrame, models: Sequence[Classifier]) -> DataFrame:
         prepared = model.score_prepared(prepared, columns)
         cells += [str(trial), *columns.values()]
     stacked = f"stack({len(models)}, {', '.join(cells)}) as (trial, {', '.join(PROBABILITIES)})"
-    return prepared.selectExpr(FOLD, TARGET, stacked)
+    return prepared.selectExpr(FOLD, TARGET, COPIES, stacked)
 
 
 def _mean_over_folds(setting: Setting, folds: list[Row]) -> Trial:

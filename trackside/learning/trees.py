@@ -97,7 +97,7 @@ class TreeScorer:
     boosted: bool
 
     def apply(self, rows: DataFrame, preparation: Preparation, names: Sequence[str]) -> DataFrame:
-        """Add to prepared rows the probability of each class, under the given names.
+        """Add to rows placed on the grid the probability of each class, under the given names.
 
         Only the row's cell number crosses into Python, and a task walks the trees once for each
         cell that it meets, so on a large table nearly every row is a lookup.
@@ -122,7 +122,7 @@ class TreeScorer:
                 offsets = np.arange(len(cells) + 1, dtype=np.int32) * n_classes
                 yield pa.ListArray.from_arrays(offsets, scores[known.searchsorted(cells)].ravel())
 
-        listed = rows.withColumn("_listed", score_cells(grid.cell()))
+        listed = rows.withColumn("_listed", score_cells("cell"))
         by_class = {name: F.expr(f"_listed[{label}]") for label, name in enumerate(names)}
         return listed.withColumns(by_class).drop("_listed")
 

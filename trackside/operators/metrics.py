@@ -17,7 +17,12 @@ from trackside.operators.quantiles import BUCKET_RESOLUTIONS
 from trackside.operators.reports import fixed_report, rows_of
 
 # What is counted per class: its own rows, the other rows, its predictions and the right ones.
-_TALLIES = ("support", "others", "predicted", "correct")
+_TALLIES = {
+    "support": f"{TARGET} = label",
+    "others": f"{TARGET} != label",
+    "predicted": "prediction = label",
+    "correct": f"prediction = label and {TARGET} = label",
+}
 
 
 def confusion_counts(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -38,10 +43,15 @@ def accuracy_and_f1(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return _class_tallies(scored, keys).groupBy(*keys).agg(*_headline_measures())
 
 
-def overall_measures(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The measures of `accuracy_and_f1` and `roc_auc_ovr_weighted`, from one pass over the rows."""
+def overall_measures(
+    scored: DataFrame, keys: Sequence[str] = (), copies: str | None = None
+) -> DataFrame:
+    """The measures of `accuracy_and_f1` and `roc_auc_ovr_weighted`, from one pass over the rows.
+
+    If `copies` names a column, each row stands for that many.
+    """
     measures = [*_headline_measures(), _weighted_auc().alias("roc_auc_ovr_weighted")]
-    return _class_areas(scored, keys).groupBy(*keys).agg(*measures)
+    return _class_areas(scored, keys, copies).groupBy(*keys).agg(*measures)
 
 
 def class_report(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -80,19 +90,16 @@ def _predicted(scored: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", likeliest(PROBABILITIES, CLASSES))
 
 
-def _one_against_rest(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _one_against_rest(scored: DataFrame, keys: Sequence[str], copies: str | None) -> DataFrame:
     """Each row as every class sees it: that class's probability and what the row adds to it."""
     views = rows_of(
         {"label": name, "score": F.col(column)}
         for name, column in zip(CLASSES, PROBABILITIES, strict=True)
     )
-    is_actual, is_predicted = F.col(TARGET) == F.col("label"), F.col("prediction") == F.col("label")
-    flags = (is_actual, ~is_actual, is_predicted, is_actual & is_predicted)
-    return (
-        _predicted(scored)
-        .select(*keys, TARGET, "prediction", F.inline(views))
-        .withColumns({name: flag.cast("long") for name, flag in zip(_TALLIES, flags, strict=True)})
-    )
+    tallies = (f"if({holds}, {copies or 1}, 0) as {name}" for name, holds in _TALLIES.items())
+    carried = [*keys, TARGET, "prediction", *([copies] if copies else [])]
+    seen = _predicted(scored).select(*carried, F.inline(views))
+    return seen.selectExpr(*keys, "label", "score", *tallies)
 
 
 def _summed_tallies() -> list[Column]:
@@ -100,10 +107,10 @@ def _summed_tallies() -> list[Column]:
 
 
 def _class_tallies(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return _one_against_rest(scored, keys).groupBy(*keys, "label").agg(*_summed_tallies())
+    return _one_against_rest(scored, keys, None).groupBy(*keys, "label").agg(*_summed_tallies())
 
 
-def _class_areas(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _class_areas(scored: DataFrame, keys: Sequence[str], copies: str | None = None) -> DataFrame:
     """The tallies of each class with its `auc`.
 
     The area is the share of (own row, other row) pairs that the own row wins. Wins are counted
@@ -113,7 +120,7 @@ def _class_areas(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     buckets = {f"_range_{r}": magnitude_bucket("score", r) for r in BUCKET_RESOLUTIONS}
     group, nesting = [*keys, "label"], [*buckets, "score"]
     ranges = (
-        _one_against_rest(scored, keys)
+        _one_against_rest(scored, keys, copies)
         .groupBy(*group, "score")
         .agg(*_summed_tallies())
         .withColumns({**buckets, "wins": F.col("support") * 0.5 * F.col("others")})

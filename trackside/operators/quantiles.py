@@ -31,16 +31,21 @@ _IS_OPEN = "_low < _high and exists(_ranks, r -> r > _before and r < _before + _
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], fractions: Sequence[float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    fractions: Sequence[float],
+    copies: str | None = None,
 ) -> DataFrame:
     """One row per group: its keys, `n_rows`, and for each column an array of its quantiles.
 
     A quantile is the value at position `fraction * (n - 1)` among the column's non-null values,
     interpolated linearly, or null if there are none. Values must be finite. Without keys the
-    result is always one row.
+    result is always one row. If `copies` names a column, each row stands for that many.
     """
     listed = F.array(*(F.col(name).cast("double") for name in columns))
-    values = rows.select(*keys, F.posexplode(listed).alias("_column", "_value"))
+    n_copies = (F.col(copies) if copies else F.lit(1)).alias("_copies")
+    values = rows.select(*keys, n_copies, F.posexplode(listed).alias("_column", "_value"))
     settled = _settled_buckets(values, [*keys, "_column"], fractions)
     # At most two buckets per column and fraction are left of a group.
     bucket = F.struct("_column", "_total", "_before", "_size", "_low", "_high")
@@ -52,9 +57,11 @@ def exact_quantiles(
     return groups.select(*keys, "n_rows", *quantiles)
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], medians: Mapping[str, str]) -> DataFrame:
+def exact_medians(
+    rows: DataFrame, keys: Sequence[str], medians: Mapping[str, str], copies: str | None = None
+) -> DataFrame:
     """One row per group: its keys, `n_rows`, and under each name the median of a column."""
-    groups = exact_quantiles(rows, keys, list(medians.values()), [0.5])
+    groups = exact_quantiles(rows, keys, list(medians.values()), [0.5], copies)
     named = (F.col(column)[0].alias(name) for name, column in medians.items())
     return groups.select(*keys, "n_rows", *named)
 
@@ -115,8 +122,8 @@ def _finer_buckets(
 
 def _count_buckets(values: DataFrame, within: list[str], bucket: Column) -> DataFrame:
     return values.groupBy(*within, bucket.alias("_bucket")).agg(
-        F.count("*").alias("_rows"),
-        F.count("_value").alias("_size"),
+        F.sum("_copies").alias("_rows"),
+        F.sum(F.nvl2("_value", "_copies", F.lit(0))).alias("_size"),
         F.min("_value").alias("_low"),
         F.max("_value").alias("_high"),
     )

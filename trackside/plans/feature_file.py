@@ -90,19 +90,19 @@ def prepare_clustering_features(
 
 def add_labels(
     spark: SparkSession,
-    path: str,
+    source: str,
     output: str | None = None,
     *,
     model_features: Collection[str] = FEATURES,
     strict: bool = False,
 ) -> DataFrame:
-    """Replace the feature file at `path`, or write `output`, with the 16-column labelled version.
+    """Add the target and a stratified split to a feature file, in place unless given an output.
 
     The old version stays readable until the new one is complete, and labelling twice changes
     nothing. A split that lacks a class is logged; with `strict`, it fails the job before any write.
     """
     refuse_leaks(model_features)
-    labelled = labelled_features(read_file(spark, path, FEATURE_FILE))
+    labelled = labelled_features(read_file(spark, source, FEATURE_FILE))
     for share in class_shares(labelled).collect():
         log.info("%s: %d rows (%.1f %%)", share[TARGET], share.n, share.pct_of_valid or 0)
     present = _split_class_counts(labelled)
@@ -111,7 +111,7 @@ def add_labels(
         raise UnusableDataError(", ".join(gaps))
     for gap in gaps:
         log.warning("Too few labelled services: %s", gap)
-    return publish(labelled, output or path, "csv")
+    return publish(labelled, output or source, "csv")
 
 
 def label_feature_file(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

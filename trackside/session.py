@@ -23,10 +23,10 @@ _SETTINGS = {
 }
 
 
-def build_session(name: str = "trackside", settings: Mapping[str, str] | None = None):
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partition counts are left to spark-submit."""
     options = {**_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    return SparkSession.builder.appName("trackside").config(map=options).getOrCreate()
 
 
 def concurrently(

@@ -40,10 +40,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into Parquet, so that later passes read only the columns they use."""
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute the rows once into Parquet, so that later passes read only what they use."""
     path = temporary_path(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

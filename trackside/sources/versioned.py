@@ -8,6 +8,7 @@ replace the very table that it reads.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -25,6 +26,8 @@ from trackside.sources.literals import literal_table
 from trackside.sources.locations import Location
 from trackside.sources.schemas import require_columns
 
+log = logging.getLogger(__name__)
+
 # Every read of a keyed table lays its upserts over its base, so they are folded in at this number.
 _MAX_PARTS = 16
 
@@ -80,6 +83,7 @@ class VersionedFolder:
         version = Version(number, [*kept, part], {**self.notes, **notes})
         (self._log / f"{number:012d}.json").create(json.dumps(asdict(version)).encode())
         self.version = version
+        log.info("Published %s", self.paths[-1])
 
 
 class VersionedTable(VersionedFolder):
