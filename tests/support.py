@@ -11,8 +11,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from trackside.learning.candidates import DEPTHWISE
 from trackside.sources.schemas import TABLES
 
+# One cheap candidate, for tests of what happens around a search.
+TINY_SEARCH = (DEPTHWISE.narrowed(1, n_rounds=(15,), learning_rate=(0.3,), tree_size=(2,)),)
+
 
 def sample_source(size: str = "sf0.001") -> str:
     """The folder of sample tables of the given size."""

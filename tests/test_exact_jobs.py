@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, against DuckDB: on sample, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.odd_network import model_row
@@ -98,24 +100,20 @@ def check(spark, job, source):
     assert_matches_sql(job(spark, source), duckdb_sql(job.__name__), source)
 
 
-@pytest.fixture(scope="module")
-def empty_source(tmp_path_factory):
-    return write_source(tmp_path_factory.mktemp("empty"), model_artifact=[model_row(1)])
-
-
-@each(JOBS)
-def test_on_the_sample_tables(spark, job):
-    check(spark, job, sample_source())
-
-
-@each(JOBS)
-def test_on_odd_rows(spark, job, odd_source):
-    check(spark, job, odd_source)
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def comparisons(request, spark, odd_source, tmp_path_factory):
+    """Each job's comparison on one source. They are tiny, so several run at a time."""
+    if request.param == "empty":
+        source = write_source(tmp_path_factory.mktemp("empty"), model_artifact=[model_row(1)])
+    else:
+        source = odd_source if request.param == "odd" else sample_source()
+    with ThreadPoolExecutor(6) as pool:
+        yield {job: pool.submit(check, spark, job, source) for job in JOBS}
 
 
 @each(JOBS)
-def test_on_empty_tables(spark, job, empty_source):
-    check(spark, job, empty_source)
+def test_job_returns_what_its_sql_states(comparisons, job):
+    comparisons[job].result()
 
 
 @each(JOINING_JOBS)

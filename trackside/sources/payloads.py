@@ -11,6 +11,7 @@ import json
 from collections.abc import Collection, Iterator
 from functools import reduce
 from operator import or_
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,22 +33,27 @@ _SPLIT_FILE = schema(
     id_file=BIGINT, file_name=TEXT, status=TEXT, missing=TEXT, records=ArrayType(_RECORD)
 )
 
+_SCHEME_AND_HOST = r"^[^/:]+:(//[^/]*)?"
+
 # Put after the last line of a CSV file: only an unclosed quote keeps it from being a record.
 _END_MARK = "end of file"
 
 
 def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
-    """The `payload_file` table of a source folder; without one, the file or files at `source`."""
+    """The `payload_file` table of a source folder; without one, the file or files at `source`.
+
+    A file that is empty or is not UTF-8 has null content.
+    """
     if find_table(spark, source, "payload_file"):
         return read_table(spark, source, "payload_file")
     if not Location(spark, source).exists():
         raise StorageError(f"{source} does not exist")
-    return as_deliveries(spark.read.format("binaryFile").load(str(source)))
-
-
-def as_deliveries(files: DataFrame) -> DataFrame:
-    """Rows of Spark's `binaryFile` source as deliveries. Bytes that are not UTF-8 become null."""
-    return files.select(
+    files = spark.read.format("binaryFile").load(str(source))
+    # Spark lists files of zero bytes but gives no row for them, and they have to be rejected too.
+    listed = ([unquote(urlsplit(uri).path)] for uri in files.inputFiles())
+    scanned = files.withColumn("path", F.regexp_replace("path", _SCHEME_AND_HOST, ""))
+    empty = literal_table(spark, listed, "path string").join(scanned, "path", "left_anti")
+    return scanned.unionByName(empty, allowMissingColumns=True).select(
         F.xxhash64("path").alias("id_file"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
