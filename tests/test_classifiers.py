@@ -16,6 +16,8 @@ from trackside.learning.samples import whole_sample
 from trackside.plans import single_models
 from trackside.plans.training_data import TrainingData, fit_preprocessor
 from trackside.session import concurrently
+from trackside.sources.literals import literal_table
+from trackside.sources.schemas import TRAINING_INPUT
 
 SMALL_FOREST = {"n_trees": 10, "max_depth": 6, "min_split": 2, "min_leaf": 1}
 
@@ -50,7 +52,7 @@ def test_logistic_regression_finds_the_exact_optimum(spark, odd_source, data):
         single_models.train_boosted_leafwise,
     ],
 )
-def test_a_model_predicts_held_out_rows_and_reloads_unchanged(spark, odd_source, data, tmp_path, job):
+def test_a_model_predicts_well_and_reloads_unchanged(spark, odd_source, data, tmp_path, job):
     scored = job(spark, odd_source, str(tmp_path))
     rows = scored.toPandas()
     shares = rows[list(PROBABILITIES)].to_numpy()
@@ -115,33 +117,29 @@ def test_a_forest_does_not_depend_on_the_order_of_its_rows(data, sample):
 def test_many_equal_rows_reach_a_forest_as_bundles_of_the_same_weight(data):
     copies = data.rows(TRAIN).selectExpr("*", "explode(sequence(1, 200))")
     repeated = whole_sample(copies)
-    n_bundles, weight = forest._binned_vectors(repeated).selectExpr("count(*)", "sum(weight)").first()
+    bundles = forest._binned_vectors(repeated)
+    n_bundles, weight = bundles.selectExpr("count(*)", "sum(weight)").first()
     assert n_bundles < repeated.n_rows / 5
     assert weight == pytest.approx(repeated.n_rows)
 
 
 def test_every_kind_of_model_bears_one_class_and_empty_features(spark, data):
-    nothing = "null + 0D duree_minutes", "null + 0D heure_decimale", "0 is_nuit", "0D is_transfrontalier"
-    rows = spark.range(4).selectExpr(
-        *nothing, "string(null) code_pays_dep", "'FR' code_pays_arr", f"'{POSSIBLE}' {TARGET}"
-    )
-    bare = whole_sample(rows)
+    rows = [(None, None, 0, 0.0, None, "FR", POSSIBLE, TRAIN)] * 4
+    bare = whole_sample(literal_table(spark, rows, TRAINING_INPUT))
     for model in concurrently(spark, lambda c: c.fit(bare, c.settings()[0]), QUICK_SEARCH):
         assert (probabilities(model.predict(data.rows(VAL))) == [0, 0, 1]).all()
 
 
 def test_the_saved_preparation_loads_again(spark, odd_source, data, tmp_path):
     fit_preprocessor(spark, odd_source, str(tmp_path))
-    saved, fitted = Preparation.load(spark, str(tmp_path)), fit_preparation(data.rows(TRAIN))
-    assert saved.categorical == fitted.categorical
-    assert vars(saved.numeric["duree_minutes"]) == pytest.approx(vars(fitted.numeric["duree_minutes"]))
+    assert Preparation.load(spark, str(tmp_path)) == fit_preparation(data.rows(TRAIN))
 
 
 @pytest.mark.parametrize(
     ("is_dropped", "complaint"),
     [
         (lambda row: row[SPLIT] == VAL, "empty splits: val"),
-        (lambda row: (row[SPLIT], row[TARGET]) == (TRAIN, POSSIBLE), f"unseen in train: {POSSIBLE}"),
+        (lambda row: (row[SPLIT], row[TARGET]) == (TRAIN, POSSIBLE), f"unseen.*: {POSSIBLE}"),
     ],
 )
 def test_training_refuses_unfit_rows(spark, tmp_path, is_dropped, complaint):

@@ -4,7 +4,7 @@ import json
 import pytest
 
 from tests.odd_network import HEADER, linear_artifact
-from tests.support import sample_source
+from tests.support import sample_source, write_source
 from trackside.cli import build_parser, main
 from trackside.domain import FEATURES
 from trackside.plans.profiling import STUDY_REPORTS
@@ -65,16 +65,25 @@ def test_payload_files_on_disk_are_scored_with_a_model_file(spark, tmp_path, cap
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     (inbox / "a.csv").write_text(f"{HEADER}\n30\n600\n")
-    (inbox / "b.json").write_text(json.dumps(dict.fromkeys(FEATURES)))
+    (inbox / "b é%20.json").write_text(json.dumps(dict.fromkeys(FEATURES)))
     (inbox / "latin.csv").write_bytes(f"{HEADER},durée\n".encode("latin-1"))
     (inbox / "empty.csv").touch()
 
-    assert run(f"score --model {tmp_path}/model.json --payload {inbox} --output {tmp_path}/out") == 0
+    score = f"score --model {tmp_path}/model.json --payload"
+    assert run(f"{score} {inbox} --output {tmp_path}/out") == 0
     predictions, rejected = (
         sorted(row.file_name for row in VersionedTable(spark, tmp_path / name).read().collect())
         for name in ("out/predictions", "out/rejected")
     )
-    assert (predictions, rejected) == (["a.csv", "a.csv", "b.json"], ["empty.csv", "latin.csv"])
+    assert predictions == ["a.csv", "a.csv", "b é%20.json"]
+    assert rejected == ["empty.csv", "latin.csv"]
 
-    assert run(f"score --model {tmp_path}/model.json --payload {inbox}/a.csv") == 0
+    assert run(f"{score} {inbox}/a.csv") == 0
     assert "|substitution_possible" in capsys.readouterr().out
+
+
+def test_a_report_is_shown_rounded_half_to_even(tmp_path, capsys):
+    rows = [{"id_trajet": n, "distance_km": 900.0 * (n == 0)} for n in range(16)]
+    source = write_source(tmp_path, service_export=rows)
+    assert run(f"report distance_thresholds --source {source} --decimals 1") == 0
+    assert "|6.2|" in capsys.readouterr().out

@@ -7,9 +7,8 @@ from trackside.domain import SPLITS, TRAIN
 from trackside.learning import kmeans, silhouette
 from trackside.learning.points import PointCloud
 from trackside.plans import families, family_names, family_reports
-from trackside.plans.family_reports import SERVICE_AXES, STANDARD_CENTRES, service_points
+from trackside.plans.family_reports import SERVICE_AXES, STANDARD_CENTRES, read_service_points
 from trackside.sources.literals import literal_table
-from trackside.sources.tables import read_working_file
 from trackside.sources.versioned import VersionedTable
 from trackside.sql_texts import duckdb_sql
 
@@ -18,7 +17,7 @@ AXES = list(SERVICE_AXES)
 
 @pytest.fixture(scope="module")
 def points(spark, odd_source):
-    return service_points(read_working_file(spark, odd_source)).toPandas()[AXES].to_numpy()
+    return read_service_points(spark, odd_source).toPandas()[AXES].to_numpy()
 
 
 def assert_good_kmeans(points, family, fitted=slice(None)):

@@ -9,7 +9,7 @@ from trackside.operators.corrections import accepted_messages
 from trackside.operators.splits import class_quotas, split_sizes
 from trackside.plans import feature_file, imports, profiling, services
 from trackside.sources.schemas import FEATURE_FILE
-from trackside.sources.tables import read_tables, read_working_file
+from trackside.sources.tables import read_table, read_tables, read_working_file
 from trackside.sources.versioned import VersionedTable
 from trackside.sql_texts import duckdb_sql
 
@@ -42,14 +42,14 @@ def test_the_feature_file_is_cleaned_standardised_and_split(spark, odd_source):
     counts = Counter(row.split for row in features.collect())
     assert tuple(counts[split] for split in SPLITS) == split_sizes(counts.total())
 
-    reordered = read_working_file(spark, odd_source).repartition(5)
+    reordered = feature_file.read_cleaned(spark, odd_source).repartition(5)
     assert_same_rows(feature_file.clustering_features(reordered).collect(), features.collect())
 
 
 def test_labelling_keeps_the_file_and_changes_nothing_the_second_time(spark, odd_source, tmp_path):
     path = str(tmp_path)
     labelled = feature_file.label_feature_file(spark, odd_source, path).collect()
-    prepared = feature_file.clustering_features(read_working_file(spark, odd_source))
+    prepared = feature_file.clustering_features(feature_file.read_cleaned(spark, odd_source))
     assert_same_rows([row[:14] for row in labelled], prepared.collect())
     assert_stratified(labelled)
     assert Counter(feature_file.add_labels(spark, path).collect()) == Counter(labelled)
@@ -96,8 +96,9 @@ def test_merging_again_changes_nothing(spark, odd_source, tmp_path):
     version = VersionedTable(spark, tmp_path).version
     merged = imports.merge_imported_services(spark, odd_source, str(tmp_path))
     assert VersionedTable(spark, tmp_path).version == version
-    assert version.notes["inserted"] == merged.count() - 900
-    assert version.notes["updated"] == merged.where("id_message > -1").count() - merged.count() + 900
+    n_stored = read_table(spark, odd_source, "trajet").count()
+    assert version.notes["inserted"] == merged.count() - n_stored
+    assert version.notes["updated"] == n_stored - merged.where("id_message is null").count()
 
 
 def test_a_refresh_resumes_and_does_not_depend_on_its_instalments(spark, odd_source, tmp_path):
@@ -114,3 +115,10 @@ def test_a_refresh_resumes_and_does_not_depend_on_its_instalments(spark, odd_sou
     version = VersionedTable(spark, tmp_path).version
     imports.refresh_features_incrementally(spark, odd_source, str(tmp_path))
     assert VersionedTable(spark, tmp_path).version == version
+
+
+def test_variable_decisions_carry_the_measured_missing_shares(spark, odd_source):
+    missing = 100 * read_working_file(spark, odd_source).toPandas().isna().mean()
+    decisions = profiling.variable_decisions(spark, odd_source).toPandas()
+    assert decisions.pct_missing.tolist() == pytest.approx(missing[decisions.variable].tolist())
+    assert set(decisions.variable[decisions.decision == "kept"]) <= set(FEATURES)

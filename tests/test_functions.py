@@ -1,4 +1,5 @@
 import math
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,9 +26,9 @@ def evaluate(request, spark, setting):
 
 def test_only_plain_decimal_text_is_a_number(evaluate):
     readable = {"95": 95, " 95.5 ": 95.5, "-3": -3, "+.5": 0.5, "7.": 7, "1E2": 100}
-    unreadable = ["95,5", "95 min", "95d", "0x1p3", "nan", "Infinity", "1e999", "9\n", ".", "", None]
+    others = ["95,5", "95 min", "95d", "0x1p3", "nan", "Infinity", "1e999", "9\n", ".", "", None]
     assert evaluate(numbers.decimal_number, "string", readable) == list(readable.values())
-    assert set(evaluate(numbers.decimal_number, "string", unreadable)) == {None}
+    assert set(evaluate(numbers.decimal_number, "string", others)) == {None}
 
 
 def test_a_percentage_of_nothing_is_null(evaluate):
@@ -37,7 +38,8 @@ def test_a_percentage_of_nothing_is_null(evaluate):
 def test_magnitude_buckets_keep_the_order_of_values(evaluate):
     ascending = [-1.7e308, -2.0, -1.0, -5e-324, 0.0, 5e-324, 0.5, 1.0, 1.001, 1.7e308]
     for resolution in (2**13, 2**33):
-        buckets = evaluate(lambda c, r=resolution: numbers.magnitude_bucket(c, r), "double", ascending)
+        bucket = partial(numbers.magnitude_bucket, resolution=resolution)
+        buckets = evaluate(bucket, "double", ascending)
         assert buckets == sorted(set(buckets))
 
 
@@ -76,7 +78,8 @@ def test_distance_bands_include_their_lower_edge(evaluate):
 
 
 def test_speed_needs_a_distance_and_a_positive_duration(evaluate):
-    assert evaluate(geography.speed_kmh, "double", [(50, 30), (50, 0), (None, 5)]) == [100, None, None]
+    journeys = [(50, 30), (50, 0), (None, 5)]
+    assert evaluate(geography.speed_kmh, "double", journeys) == [100, None, None]
 
 
 def test_borders_need_both_countries(evaluate):

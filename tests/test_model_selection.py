@@ -95,8 +95,9 @@ def test_training_writes_the_winner_with_reports_that_agree(spark, odd_source, d
 
     metrics = summary["test_metrics"]
     assert np.sum(metrics["confusion_matrix"]) == len(scored) == data.size(TEST)
-    assert brute_force.macro_f1(scored[TARGET], scored.prediction) == pytest.approx(metrics["f1_macro"])
-    assert metrics["f1_macro"] > 0.8
+    f1_macro = brute_force.macro_f1(scored[TARGET], scored.prediction)
+    assert metrics["f1_macro"] == pytest.approx(f1_macro)
+    assert f1_macro > 0.8
     importance = VersionedTable(spark, tmp_path / "feature_importance").read()
     assert importance.where("rank = 1").first().feature == "duree_minutes"
 

@@ -41,7 +41,7 @@ VERDICTS = [
     ("a.json", "[" * 100_000, "unreadable", None),
     ("a.json", "[]", "missing_columns", HEADER),
     ("a.csv", f"{HEADER}\n{LINE}".replace(",", ";"), "missing_columns", HEADER),
-    ("a.csv", HEADER.replace("is_", "IS_") + "\nx", "missing_columns", "is_nuit,is_transfrontalier"),
+    ("a.csv", HEADER.replace("co", "CO") + "\nx", "missing_columns", "code_pays_dep,code_pays_arr"),
     ("a.csv", f"{HEADER}\n{LINE}\ntwo hours", "bad_value", None),
     ("a.csv", f"{HEADER}\nnan", "bad_value", None),
     ("a.json", OBJECT.replace("120", "1e999"), "bad_value", None),
@@ -59,7 +59,8 @@ def source_with(folder, files, **tables):
 def test_each_file_gets_the_first_status_that_applies(spark, tmp_path):
     source = source_with(tmp_path, [verdict[:2] for verdict in VERDICTS])
     found = sorted(scoring.validate_payload_files(spark, source, str(tmp_path)).collect())
-    assert [(row.status, row.missing or row.n_records) for row in found] == [v[2:] for v in VERDICTS]
+    verdicts = [(row.status, row.missing or row.n_records) for row in found]
+    assert verdicts == [verdict[2:] for verdict in VERDICTS]
     rejected = VersionedTable(spark, tmp_path / "rejected").read().select("id_file", "status")
     assert sorted(rejected.collect()) == [row[:2] for row in found if row.status != "ok"]
 
@@ -79,7 +80,8 @@ def test_csv_and_json_give_the_same_records(spark, tmp_path):
 
 
 def test_a_record_is_scored_by_the_softmax_of_its_terms(spark, tmp_path):
-    source = source_with(tmp_path, [("a.csv", f"{HEADER}\n165,,0.1,0.1,,XX")], model_artifact=[model_row(7)])
+    files = [("a.csv", f"{HEADER}\n165,,0.1,0.1,,XX")]
+    source = source_with(tmp_path, files, model_artifact=[model_row(7)])
     [scored] = scoring.score_payload_files(spark, source).collect()
     # The intercept, one standard deviation of duration, and the commonest departure country.
     odds = [math.exp(s) for s in (1.5 - 2 + 0.3, -0.25 + 0.75 - 0.3, -1.25 + 1.25)]
@@ -102,7 +104,7 @@ def test_nulls_and_absurd_numbers_still_give_probabilities(spark, odd_source):
         (model_row(1, artifact=b"\x80opaque"), "not a usable model"),
         (model_row(1, artifact=linear_artifact().replace(b"is_nuit", b"x")), "lacks 'is_nuit'"),
         (model_row(1, artifact=linear_artifact().replace(b"[1.5, ", b"[")), "not a usable model"),
-        (model_row(1, artifact=linear_artifact().replace(b"non_p", b"p")), "not the distance bands"),
+        (model_row(1, artifact=linear_artifact().replace(b"non_", b"")), "not the distance bands"),
     ],
 )
 def test_scoring_refuses_an_unusable_model(spark, tmp_path, model, complaint):

@@ -47,7 +47,8 @@ def test_a_group_without_values_keeps_its_row(spark):
 
 
 def test_counted_rows_stand_for_their_copies(spark):
-    table = literal_table(spark, [(1.0, 3 * 10**9), (2.0, 1), (9.0, 3 * 10**9 + 1)], "x double, n long")
+    counted = [(1.0, 3 * 10**9), (2.0, 1), (9.0, 3 * 10**9 + 1)]
+    table = literal_table(spark, counted, "x double, n long")
     assert exact_medians(table, [], {"m": "x"}, "n").collect() == [(6 * 10**9 + 2, 5.5)]
 
 

@@ -61,8 +61,10 @@ def test_the_nightly_job_registers_one_loadable_model_per_new_import(spark, tmp_
     source, registry = sample_source(), str(tmp_path / "registry")
 
     def run():
-        job = retraining.retrain_from_database
-        return sorted(job(spark, source, str(tmp_path), candidates=TINY_SEARCH, n_folds=2).collect())
+        models = retraining.retrain_from_database(
+            spark, source, str(tmp_path), candidates=TINY_SEARCH, n_folds=2
+        )
+        return sorted(models.collect())
 
     *earlier, added = run()
 

@@ -27,7 +27,8 @@ from trackside.sources.literals import literal_table
 
 def labelled(spark, sizes, unlabelled=0):
     labels = [name for name, size in sizes.items() for _ in range(size)] + [None] * unlabelled
-    return with_tickets(literal_table(spark, enumerate(labels), "id long, label string"), "test", "id")
+    rows = literal_table(spark, enumerate(labels), "id long, label string")
+    return with_tickets(rows, "test", "id")
 
 
 def test_quotas_of_a_realistic_network():
@@ -106,5 +107,6 @@ def test_a_sample_is_exact_in_size_and_fair_to_copies(spark):
     others = [value for value in drawn if value != 2_999]
     assert len(drawn) == 3_000
     assert len(set(others)) == len(others) == pytest.approx(2_000, abs=80)
-    assert sorted(drawn) == sorted(r.value for r in uniform_sample(rows.coalesce(1), 3_000).collect())
+    again = uniform_sample(rows.coalesce(1), 3_000)
+    assert sorted(drawn) == sorted(row.value for row in again.collect())
     assert uniform_sample(rows, 10_000).count() == 9_000

@@ -87,7 +87,7 @@ def test_a_plain_file_is_never_replaced(spark, tmp_path):
     assert path.read_text() == "id,text\n"
 
 
-def test_upserts_give_the_same_rows_before_and_after_they_are_folded_in(spark, tmp_path, monkeypatch):
+def test_upserts_read_the_same_before_and_after_they_are_folded_in(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "_MAX_PARTS", 3)
     table, expected = VersionedTable(spark, tmp_path, PAIRS, key="id"), {}
     for step in range(5):

@@ -38,7 +38,7 @@ def stopped_and_resumed(job_class, spark, source, output):
         (RetrainSignalStream, "retrain_trigger_stream"),
     ],
 )
-def test_a_restart_neither_loses_nor_doubles_rows(spark, odd_source, tmp_path, job_class, statement):
+def test_a_restart_loses_and_doubles_no_row(spark, odd_source, tmp_path, job_class, statement):
     job = stopped_and_resumed(job_class, spark, odd_source, str(tmp_path))
     assert_matches_sql(job.result(), duckdb_sql(statement), odd_source)
 

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from trackside.errors import TracksideError
 from trackside.learning.candidates import FULL_SEARCH, QUICK_SEARCH
 from trackside.learning.search import N_FOLDS
+from trackside.operators.reports import rounded
 from trackside.plans import (
     estimates,
     evaluation,
@@ -109,11 +110,11 @@ def _score(spark: SparkSession, source: str, model: str, output: str | None) ->
         predictions.orderBy("id_file", "record_no").show(_ROWS_SHOWN, truncate=False)
 
 
-def _report(spark: SparkSession, name: str, source: str, output: str | None) -> None:
+def _report(spark: SparkSession, name: str, source: str, output: str | None, decimals: int) -> None:
     """Run one report; without an output folder, show its first rows."""
     result = REPORTS[name](spark, source)
     if output is None:
-        result.show(_ROWS_SHOWN, truncate=False)
+        rounded(result, decimals).show(_ROWS_SHOWN, truncate=False)
     else:
         publish(result, output)
 
@@ -205,6 +206,7 @@ def build_parser() -> argparse.ArgumentParser:
     report = add("report", _report, _add_source)
     report.add_argument("name", choices=sorted(REPORTS))
     report.add_argument("--output", help="folder to write to")
+    report.add_argument("--decimals", type=int, default=3, help="decimals of the numbers shown")
     stream = add("stream", _stream, _add_source, _add_output)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which the files arrive")

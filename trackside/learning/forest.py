@@ -101,6 +101,9 @@ def _grow(vectors: DataFrame, setting: Mapping, first_tree: int) -> Trees:
         featureSubsetStrategy="sqrt",
         maxBins=MAX_BINS,
         weightCol="weight",
+        # Remembering each row's node spares sending the growing trees out with every level.
+        cacheNodeIds=True,
+        checkpointInterval=-1,
         seed=SEED + first_tree,
     ).fit(vectors)
     return _flatten(vectors.sparkSession, model, setting["min_split"])

@@ -8,9 +8,13 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trackside.learning.kmeans import fit_kmeans
-from trackside.learning.points import PointCloud, squared_distances
+from trackside.learning.points import PointCloud, nearest_centre, squared_distances
+from trackside.learning.sums import as_matrix
 
 N_LEAVES = 48
 _PASSES = 3
@@ -22,6 +26,22 @@ class Hierarchy(NamedTuple):
     leaves: np.ndarray
     cuts: dict[int, list[int]]
 
+    def with_families(self, rows: DataFrame, coordinates: Sequence[str]) -> DataFrame:
+        """Add `family_<count>` for each cut, by the small cluster that a row is nearest to."""
+        leaves = self.leaves
+
+        # Written out as columns, this many distances make a method too long for the JVM to compile.
+        @F.arrow_udf("bigint")
+        def nearest_leaf(points: pa.Array) -> pa.Array:
+            return pa.array(nearest_centre(as_matrix(points), leaves))
+
+        families = {
+            f"family_{count}": F.lit(of_leaf).cast("array<int>")[F.col("_leaf").cast("int")]
+            for count, of_leaf in self.cuts.items()
+        }
+        placed = rows.withColumn("_leaf", nearest_leaf(F.array(*coordinates)))
+        return placed.withColumns(families).drop("_leaf")
+
 
 def fit_hierarchy(cloud: PointCloud, family_counts: Sequence[int]) -> Hierarchy:
     """Nested families at each count. With too few distinct points, a cut has one per point."""

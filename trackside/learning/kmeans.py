@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 from trackside.domain import SEED
-from trackside.learning.points import PointCloud, squared_distances
+from trackside.learning.points import PointCloud, nearest_centre, squared_distances
 
 N_STARTS = 10
 MAX_PASSES = 300
@@ -83,14 +83,14 @@ def _one_pass(cloud: PointCloud, runs: Sequence[np.ndarray]) -> Sequence[np.ndar
 
 def _cluster_sums(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Per centre, over its nearest points: the weight, the cost, and each weighted coordinate."""
-    squared = squared_distances(points, centres)
-    nearest = squared.argmin(axis=0)
-    measures = (1.0, squared.min(axis=0), *points.T)
+    nearest = nearest_centre(points, centres)
+    gaps = points - centres.take(nearest, axis=0)
+    measures = (1.0, np.einsum("ij,ij->i", gaps, gaps), *points.T)
     return np.column_stack([np.bincount(nearest, weights * m, len(centres)) for m in measures])
 
 
 def _seed(points: np.ndarray, weights: np.ndarray, k: int, dice: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii 2007), then some of Lloyd's steps on the sample."""
+    """Greedy k-means++ (Arthur and Vassilvitskii 2007), then Lloyd's steps on the same sample."""
     centres = points[[dice.choice(len(points), p=weights / weights.sum())]]
     gaps = squared_distances(points, centres)[0]
     while len(centres) < k:

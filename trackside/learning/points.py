@@ -89,6 +89,11 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return sum((axis - at[:, None]) ** 2 for axis, at in zip(points.T, centres.T, strict=True))
 
 
+def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of each point's nearest centre, from a single matrix product."""
+    return (points @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
+
+
 def with_family(
     rows: DataFrame, coordinates: Sequence[str], centres: Sequence[Sequence[float]]
 ) -> DataFrame:

@@ -121,10 +121,12 @@ def count_copies(rows: DataFrame, *others: str) -> DataFrame:
     """The distinct combinations of the features and the other columns, with their `COPIES`.
 
     Timetables repeat the same durations and departure times, so on a large table this is a small
-    fraction of the rows, and it is all that learning needs to know of them.
+    fraction of the rows, and it is all that learning needs to know of them. They are sorted so
+    that sums over them do not depend on the order of the input.
     """
     numbers = (finite(F.col(name).cast("double")).alias(name) for name in NUMERIC_FEATURES)
-    return rows.groupBy(*others, *numbers, *CATEGORICAL_FEATURES).agg(F.count("*").alias(COPIES))
+    groups = rows.groupBy(*others, *numbers, *CATEGORICAL_FEATURES)
+    return groups.agg(F.count("*").alias(COPIES)).sortWithinPartitions(*others, *FEATURES)
 
 
 def fit_preparation(rows: DataFrame) -> Preparation:

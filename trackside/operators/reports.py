@@ -41,3 +41,9 @@ def top_per_group(rows: DataFrame, key: str, n: int, order: Sequence[ColumnOrNam
     """
     rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= n)
+
+
+def rounded(rows: DataFrame, decimals: int) -> DataFrame:
+    """The rows with every double rounded half to even, for display."""
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    return rows.withColumns({name: F.bround(name, decimals) for name in doubles})

@@ -19,9 +19,10 @@ HELD_OUT_PERCENT = 30
 
 
 class Split(NamedTuple):
-    """A split column, and whether every stage of it could keep the class proportions."""
+    """A split column, the rows it covers, and whether every stage kept the class proportions."""
 
     column: Column
+    n_labelled: int
     stratified: bool
 
 
@@ -72,7 +73,7 @@ def stratified_split(rows: DataFrame, label: str) -> Split:
     lottery = Lottery(rows, label)
     quotas = class_quotas(lottery.sizes)
     if quotas is not None:
-        return Split(lottery.deal(quotas, SPLITS), stratified=True)
+        return Split(lottery.deal(quotas, SPLITS), lottery.total, stratified=True)
 
     log.warning("A class is too rare to stratify every stage of the split: %s", lottery.sizes)
     n_train, n_val, _ = split_sizes(lottery.total)
@@ -80,7 +81,7 @@ def stratified_split(rows: DataFrame, label: str) -> Split:
     in_train = _draw(rows.where(is_labelled), label, n_train)
     in_val = _draw(rows.where(is_labelled & ~in_train), label, n_val)
     column = F.when(in_train, TRAIN).when(in_val, VAL).otherwise(TEST)
-    return Split(F.when(is_labelled, column), stratified=False)
+    return Split(F.when(is_labelled, column), lottery.total, stratified=False)
 
 
 def _draw(rows: DataFrame, label: str, places: int) -> Column:

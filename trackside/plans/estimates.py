@@ -7,9 +7,9 @@ from trackside.domain import MISSING
 from trackside.operators.reports import fixed_report
 from trackside.plans.network import LINK, between_known_stations
 from trackside.plans.profiling import MEASURES, TAIL_PERCENTILES
-from trackside.plans.services import read_service_features, valid_services
+from trackside.plans.services import read_service_features, read_valid_services
 from trackside.sources.literals import literal_table
-from trackside.sources.tables import read_table, read_tables
+from trackside.sources.tables import read_tables
 
 TOTAL = "(total)"
 
@@ -55,7 +55,7 @@ def approx_link_counts(spark: SparkSession, source: str) -> DataFrame:
 def approx_link_medians(spark: SparkSession, source: str) -> DataFrame:
     """The valid services of every link and their median duration, to 0.1 % in rank."""
     return (
-        valid_services(read_table(spark, source, "trajet"))
+        read_valid_services(spark, source)
         .dropna(subset=LINK)
         .groupBy(*LINK)
         .agg(

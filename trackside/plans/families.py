@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.domain import SPLITS, TRAIN
@@ -16,12 +16,11 @@ from trackside.learning.silhouette import silhouettes
 from trackside.operators.quantiles import exact_medians
 from trackside.operators.reports import fixed_report
 from trackside.operators.statistics import with_z_scores
-from trackside.plans.family_reports import SERVICE_AXES, profile_families, service_points
-from trackside.plans.feature_file import cleaned_features, clustering_features, enriched_feature_set
+from trackside.plans.family_reports import SERVICE_AXES, profile_families, read_service_points
+from trackside.plans.feature_file import clustering_features, enriched_feature_set, read_cleaned
 from trackside.plans.profiling import LINK_NAMES
 from trackside.sources.literals import literal_table
 from trackside.sources.scratch import materialize, run_folder
-from trackside.sources.tables import read_working_file
 from trackside.sources.versioned import publish, publish_json
 
 log = logging.getLogger(__name__)
@@ -32,8 +31,8 @@ N_FAMILIES = 4
 class ServiceFamilies:
     """K-means families fitted on the feature file's training split and applied to all its rows."""
 
-    def __init__(self, working: DataFrame, k: int = N_FAMILIES):
-        points = clustering_features(working).dropna(subset="heure_decimale")
+    def __init__(self, cleaned: DataFrame, k: int = N_FAMILIES):
+        points = clustering_features(cleaned).where(F.isnotnull("heure_decimale"))
         self._train = PointCloud(points.where(F.col("split") == TRAIN), SERVICE_AXES)
         self.centres = fit_centres(self._train, k)
         self.services = with_family(points, SERVICE_AXES, self.centres)
@@ -52,7 +51,7 @@ def discover_service_families(
 
     It writes the families' profiles, and a summary with the centres and the training silhouette.
     """
-    families = ServiceFamilies(read_working_file(spark, source), k)
+    families = ServiceFamilies(read_cleaned(spark, source), k)
     summary = {
         "axes": SERVICE_AXES,
         "centres": families.centres.tolist(),
@@ -67,31 +66,38 @@ def discover_service_families(
 
 def family_stability(spark: SparkSession, source: str, k: int = N_FAMILIES) -> DataFrame:
     """Each family's share and tightness in each split; a stable family looks alike in all three."""
-    families = ServiceFamilies(read_working_file(spark, source), k)
+    families = ServiceFamilies(read_cleaned(spark, source), k)
     centres = dict(enumerate(map(doubles, families.centres)))
+    cells = families.services.groupBy("split", "family").agg(
+        F.count("*").alias("n"), F.avg("centre_distance").alias("mean_distance")
+    )
+
+    def size(where: str) -> Column:
+        return F.expr(f"coalesce(sum(n) filter (where {where}), 0)")
+
+    def share(split: str, family: int) -> Column:
+        return percent(size(f"split = '{split}' and family = {family}"), size(f"split = '{split}'"))
 
     def line(split: str, family: int) -> dict:
-        is_member = F.col("family") == family
-        in_split, in_train = F.col("split") == split, F.col("split") == TRAIN
-        share = percent(F.count_if(in_split & is_member), F.count_if(in_split))
+        here = f"split = '{split}' and family = {family}"
         return {
             "split": split,
             "family": family,
             "centre": F.lit(centres.get(family)).cast("array<double>"),
-            "n": F.count_if(in_split & is_member),
-            "pct": share,
-            "mean_distance": F.avg(F.when(in_split & is_member, F.col("centre_distance"))),
-            "pct_shift": share - percent(F.count_if(in_train & is_member), F.count_if(in_train)),
+            "n": size(here),
+            "pct": share(split, family),
+            "mean_distance": F.expr(f"max(mean_distance) filter (where {here})"),
+            "pct_shift": share(split, family) - share(TRAIN, family),
         }
 
-    return fixed_report(families.services, (line(s, f) for s in SPLITS for f in range(k)))
+    return fixed_report(cells, (line(split, family) for split in SPLITS for family in range(k)))
 
 
 def choose_family_count(
     spark: SparkSession, source: str, ks: Iterable[int] = range(2, 11)
 ) -> DataFrame:
     """Cost and silhouette for each number of families. The best silhouette is `chosen`."""
-    cloud = PointCloud(service_points(read_working_file(spark, source)), SERVICE_AXES)
+    cloud = PointCloud(read_service_points(spark, source), SERVICE_AXES)
     fits = fit_kmeans(cloud, ks)
     separations = silhouettes(cloud, [fit.centres for fit in fits.values()])
     scores = {k: separation.silhouette for k, separation in zip(fits, separations, strict=True)}
@@ -123,19 +129,14 @@ def hierarchical_families(
     spark: SparkSession, source: str, family_counts: tuple[int, ...] = (2, 3, 4)
 ) -> DataFrame:
     """The family of every service at several nested levels, as `family_<count>`."""
-    points = service_points(read_working_file(spark, source))
+    points = read_service_points(spark, source)
     hierarchy = fit_hierarchy(PointCloud(points, SERVICE_AXES), family_counts)
-    levels = (
-        F.lit(families).cast("array<int>")[F.col("family")].alias(f"family_{count}")
-        for count, families in hierarchy.cuts.items()
-    )
-    by_leaf = with_family(points, SERVICE_AXES, hierarchy.leaves)
-    return by_leaf.select("id_trajet", *SERVICE_AXES, *levels)
+    return hierarchy.with_families(points.select("id_trajet", *SERVICE_AXES), SERVICE_AXES)
 
 
 def link_families(spark: SparkSession, source: str, k: int = N_FAMILIES) -> DataFrame:
     """Families of origin-destination links. Each link counts once, however many services it has."""
-    services = cleaned_features(read_working_file(spark, source))
+    services = read_cleaned(spark, source)
     services = services.dropna(subset=["heure_decimale", *LINK_NAMES])
     medians = {"duree_med": "duree_minutes", "heure_med": "heure_decimale"}
     night = services.groupBy(*LINK_NAMES).agg(F.avg("is_nuit").alias("night_share"))

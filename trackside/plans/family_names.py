@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackside.plans.families import N_FAMILIES, ServiceFamilies
-from trackside.sources.tables import read_working_file
+from trackside.plans.feature_file import read_cleaned
 
 # Median durations, in minutes, below which a family is regional or intercity. No train runs for
 # longer than the last: such durations come from arrivals dated a day late.
@@ -56,4 +56,4 @@ def name_profiles(profiles: DataFrame) -> DataFrame:
 
 def name_service_families(spark: SparkSession, source: str, k: int = N_FAMILIES) -> DataFrame:
     """The discovered families under names such as `dense regional morning`, with their profiles."""
-    return name_profiles(ServiceFamilies(read_working_file(spark, source), k).profiles())
+    return name_profiles(ServiceFamilies(read_cleaned(spark, source), k).profiles())

@@ -15,11 +15,10 @@ from trackside.learning.silhouette import silhouettes
 from trackside.operators.quantiles import exact_medians
 from trackside.operators.reports import top
 from trackside.operators.statistics import with_z_scores
-from trackside.plans.feature_file import COMPLETE_SET, cleaned_features
+from trackside.plans.feature_file import COMPLETE_SET, read_cleaned
 from trackside.plans.profiling import LINK_NAMES
 from trackside.sources.literals import literal_table
 from trackside.sources.scratch import run_folder
-from trackside.sources.tables import read_working_file
 from trackside.sources.versioned import publish
 
 Centres = Sequence[Sequence[float]]
@@ -37,13 +36,14 @@ _PROFILE_MEDIANS = {
 }
 
 
-def service_points(working: DataFrame) -> DataFrame:
+def read_service_points(spark: SparkSession, source: str) -> DataFrame:
     """The valid services that have a departure hour, standardised over all valid services."""
-    return with_z_scores(cleaned_features(working), COMPLETE_SET).dropna(subset="heure_decimale")
+    standardised = with_z_scores(read_cleaned(spark, source), COMPLETE_SET)
+    return standardised.where(F.isnotnull("heure_decimale"))
 
 
 def _assigned(spark: SparkSession, source: str, centres: Centres) -> DataFrame:
-    return with_family(service_points(read_working_file(spark, source)), SERVICE_AXES, centres)
+    return with_family(read_service_points(spark, source), SERVICE_AXES, centres)
 
 
 def profile_families(services: DataFrame, n_families: int) -> DataFrame:
@@ -75,7 +75,7 @@ def family_silhouette(
     spark: SparkSession, source: str, centres: Centres = STANDARD_CENTRES
 ) -> DataFrame:
     """One row with an estimate of how well separated the families are, from -1 to 1."""
-    cloud = PointCloud(service_points(read_working_file(spark, source)), SERVICE_AXES)
+    cloud = PointCloud(read_service_points(spark, source), SERVICE_AXES)
     [separation] = silhouettes(cloud, [np.array(centres, dtype=float)])
     return literal_table(
         spark, [(cloud.n_rows, *separation)], "n_points bigint, n_families int, silhouette double"

@@ -5,29 +5,23 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackside.functions.geography import speed_kmh
 from trackside.functions.numbers import finite, percent
-from trackside.functions.timetable import database_hour, night_by_hour, night_by_type
+from trackside.functions.timetable import database_hour, night_by_hour
 from trackside.operators.reports import fixed_report
 from trackside.operators.statistics import column_quantile, correlation
-from trackside.plans.services import is_valid
-from trackside.sources.tables import read_working_file
-
-
-def _valid_rows(spark: SparkSession, source: str) -> DataFrame:
-    return read_working_file(spark, source).where(is_valid())
+from trackside.plans.feature_file import read_cleaned
 
 
 def night_rule_consistency(spark: SparkSession, source: str) -> DataFrame:
     """The day or night label crossed with the rule by departure hour, which should agree."""
     rows = (
-        _valid_rows(spark, source)
+        read_cleaned(spark, source)
         .withColumn("hour", database_hour("heure_depart"))
-        .withColumns({"by_type": night_by_type("type_train"), "by_hour": night_by_hour("hour")})
+        .withColumn("by_hour", night_by_hour("hour"))
     )
 
     def line(by_type: int, by_hour: int) -> dict:
-        here = (F.col("by_type") == by_type) & (F.col("by_hour") == by_hour)
+        here = (F.col("is_nuit") == by_type) & (F.col("by_hour") == by_hour)
         return {
             "night_by_type": by_type,
             "night_by_hour": by_hour,
@@ -42,7 +36,7 @@ def night_rule_consistency(spark: SparkSession, source: str) -> DataFrame:
 def co2_redundancy_check(spark: SparkSession, source: str) -> DataFrame:
     """Whether emissions are merely a multiple of duration, and so add nothing as a feature."""
     per_minute = finite(F.try_divide("emission_co2_kg", "duree_minutes"))
-    rows = _valid_rows(spark, source).withColumn("ratio", per_minute)
+    rows = read_cleaned(spark, source).withColumn("ratio", per_minute)
     return rows.agg(
         F.count("*").alias("n_rows"),
         correlation("emission_co2_kg", "duree_minutes").alias("correlation"),
@@ -54,9 +48,8 @@ def co2_redundancy_check(spark: SparkSession, source: str) -> DataFrame:
 def leakage_check(spark: SparkSession, source: str) -> DataFrame:
     """Show that speed gives the distance away, while duration and emissions only follow it."""
     rows = (
-        _valid_rows(spark, source)
-        .dropna(subset="distance_km")
-        .withColumn("vitesse_kmh", speed_kmh("distance_km", "duree_minutes"))
+        read_cleaned(spark, source)
+        .where(F.isnotnull("distance_km"))
         .withColumn("distance_from_speed", F.col("vitesse_kmh") * F.col("duree_minutes") / 60)
         .withColumn("gap", finite(F.abs(F.col("distance_from_speed") - F.col("distance_km"))))
     )

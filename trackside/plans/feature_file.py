@@ -30,9 +30,9 @@ COMPLETE_SET = ("duree_minutes", "heure_decimale")
 ENRICHED_SET = (*COMPLETE_SET, "distance_km", "vitesse_kmh")
 
 
-def cleaned_features(working: DataFrame) -> DataFrame:
+def read_cleaned(spark: SparkSession, source: str) -> DataFrame:
     """The valid rows of the working file with hour, night flag, speed and border flag."""
-    return working.where(is_valid()).withColumns(
+    return read_working_file(spark, source, where=is_valid()).withColumns(
         {
             "heure_decimale": decimal_hour("heure_depart"),
             "is_nuit": night_by_type("type_train"),
@@ -42,9 +42,8 @@ def cleaned_features(working: DataFrame) -> DataFrame:
     )
 
 
-def clustering_features(working: DataFrame) -> DataFrame:
-    """The 14 columns of the feature file: cleaned, standardised and split 70/15/15 at random."""
-    cleaned = cleaned_features(working)
+def clustering_features(cleaned: DataFrame) -> DataFrame:
+    """Cleaned rows as the 14-column feature file: standardised, and split 70/15/15 at random."""
     carried = [name for name in FEATURE_FILE.names if name in cleaned.columns]
     rows = materialize(with_content_tickets(cleaned.select(*carried), "split"))
     split = random_split(rows)
@@ -78,10 +77,9 @@ def prepare_clustering_features(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Clean the working file and write it as the 14-column feature file, in CSV."""
-    working = read_working_file(spark, source)
-    features = clustering_features(working)
+    features = clustering_features(read_cleaned(spark, source))
     shares = shares_by_split(features).collect()
-    n_rows, n_kept = working.count(), sum(share.n_rows for share in shares)
+    n_rows, n_kept = read_working_file(spark, source).count(), sum(row.n_rows for row in shares)
     log.info("Cleaning removed %d of %d rows", n_rows - n_kept, n_rows)
     for name, n, pct in shares:
         log.info("%s: %d rows (%.1f %%)", name, n, pct or 0)
@@ -123,12 +121,12 @@ def label_feature_file(spark: SparkSession, source: str, output: str | None = No
 
 def stratified_split_sizes(spark: SparkSession, source: str) -> DataFrame:
     """How many labelled rows of each class labelling will put in train, validation and test."""
-    working = read_working_file(spark, source)
-    located = working.where(is_valid()).dropna(subset="distance_km")
+    cleaned = read_cleaned(spark, source)
+    located = cleaned.where(F.isnotnull("distance_km"))
     quotas = class_quotas(dict(located.groupBy(distance_band("distance_km")).count().collect()))
     if quotas is None:
         # A stage that ignores the classes leaves their counts to the draw.
-        counts = _split_class_counts(labelled_features(clustering_features(working)))
+        counts = _split_class_counts(labelled_features(clustering_features(cleaned)))
     else:
         counts = {(s, c): n for c, row in quotas.items() for s, n in zip(SPLITS, row, strict=True)}
     return literal_table(
@@ -150,7 +148,7 @@ def split_shares(spark: SparkSession, source: str) -> DataFrame:
 def describe_derived_features(spark: SparkSession, source: str) -> DataFrame:
     """The completeness and spread of each candidate clustering feature after cleaning."""
     candidates = (*COMPLETE_SET, "is_nuit", "is_transfrontalier", "distance_km", "vitesse_kmh")
-    summary = describe(cleaned_features(read_working_file(spark, source)), candidates, (25, 50, 75))
+    summary = describe(read_cleaned(spark, source), candidates, (25, 50, 75))
     return summary.select(
         F.col("column_name").alias("feature"),
         "n",
@@ -161,7 +159,7 @@ def describe_derived_features(spark: SparkSession, source: str) -> DataFrame:
 
 def enriched_feature_set(spark: SparkSession, source: str) -> DataFrame:
     """The richer clustering input, standardised over the services with an hour and a distance."""
-    complete = cleaned_features(read_working_file(spark, source)).dropna(subset=list(ENRICHED_SET))
+    complete = read_cleaned(spark, source).dropna(subset=list(ENRICHED_SET))
     return with_z_scores(complete, ENRICHED_SET).select(
         "id_trajet", *(f"{name}_z" for name in ENRICHED_SET), "is_nuit"
     )

@@ -8,9 +8,9 @@ from trackside.functions.timetable import database_hour
 from trackside.operators.lookup import with_dimensions
 from trackside.operators.statistics import column_quantile
 from trackside.plans.network import LINK
-from trackside.plans.services import STATION_KEYS, valid_services
+from trackside.plans.services import STATION_KEYS, read_valid_services
 from trackside.sources.scratch import materialize
-from trackside.sources.tables import read_tables
+from trackside.sources.tables import read_table
 
 # An area is a square of the map with sides of this many degrees, numbered row by row.
 AREA_DEGREES = 0.5
@@ -38,7 +38,7 @@ def _area_service(services: DataFrame, stations: DataFrame) -> DataFrame:
     calls = services.select(F.explode(F.array(*LINK)).alias("id_gare")).groupBy("id_gare").count()
     areas = materialize(
         _with_area(stations)
-        .dropna(subset="id_area")
+        .where(F.isnotnull("id_area"))
         .join(calls, "id_gare", "left")
         .groupBy("id_area")
         .agg(
@@ -56,8 +56,7 @@ def _area_service(services: DataFrame, stations: DataFrame) -> DataFrame:
 
 def area_service_levels(spark: SparkSession, source: str) -> DataFrame:
     """Per area, by its south-west corner: the valid departures and arrivals at its stations."""
-    services, stations = read_tables(spark, source, "trajet", "gare")
-    areas = _area_service(valid_services(services), stations)
+    areas = _area_service(read_valid_services(spark, source), read_table(spark, source, "gare"))
     return areas.select(
         (F.floor(F.col("id_area") / _AREAS_PER_ROW) * AREA_DEGREES - 90).alias("south_latitude"),
         (F.col("id_area") % _AREAS_PER_ROW * AREA_DEGREES - 180).alias("west_longitude"),
@@ -108,8 +107,7 @@ def fragile_links(spark: SparkSession, source: str) -> DataFrame:
     - `only_link`: the only link out of its origin, or the only one into its destination.
     - `poorly_served_area`: one of its ends lies in a poorly served area.
     """
-    services, stations = read_tables(spark, source, "trajet", "gare")
-    services = valid_services(services)
+    services, stations = read_valid_services(spark, source), read_table(spark, source, "gare")
     links = materialize(_links(services))
     ends = _link_ends(links, stations, _area_service(services, stations))
     signs = {

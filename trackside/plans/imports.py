@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.operators.corrections import VERSION, accepted_messages, effective_changes
-from trackside.plans.services import is_valid, service_features, with_numeric_duration
+from trackside.plans.services import (
+    is_valid,
+    service_features,
+    valid_services,
+    with_numeric_duration,
+)
 from trackside.sources.schemas import BOOLEAN, SERVICE_FEATURES, SERVICES, schema
 from trackside.sources.scratch import materialize, run_folder
 from trackside.sources.tables import read_table, read_tables
@@ -89,7 +94,7 @@ class FeatureStore:
         return self._table.read().where(~F.col("is_deleted")).select(*SERVICE_FEATURES.names)
 
     def _valid_rows(self, services: DataFrame) -> DataFrame:
-        features = service_features(services, self._stations)
+        features = service_features(valid_services(services), self._stations)
         return features.withColumn("is_deleted", F.lit(False)).select(*self._SCHEMA.names)
 
 

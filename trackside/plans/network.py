@@ -17,7 +17,7 @@ from trackside.operators.reports import top
 from trackside.plans.services import (
     STATION_KEYS,
     read_service_features,
-    valid_services,
+    read_valid_services,
     with_numeric_duration,
     with_stations,
 )
@@ -53,7 +53,7 @@ def busiest_links(spark: SparkSession, source: str, n: int = 10) -> DataFrame:
 
 def substitution_candidate_lines(spark: SparkSession, source: str) -> DataFrame:
     """The lines that run services long enough to replace flights, and how long those take."""
-    services = read_service_features(spark, source).dropna(subset="id_ligne")
+    services = read_service_features(spark, source).where(F.isnotnull("id_ligne"))
     counts = services.groupBy("id_ligne").agg(
         F.count("*").alias("n_services"), F.count("distance_km").alias("n_labelled")
     )
@@ -76,9 +76,9 @@ def substitution_candidate_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def flight_ban_links(spark: SparkSession, source: str) -> DataFrame:
     """The links long enough to be flown on which a train is fast enough to ban the flight."""
-    services, stations = read_tables(spark, source, "trajet", "gare")
+    stations = read_table(spark, source, "gare")
     links = (
-        valid_services(services)
+        read_valid_services(spark, source)
         .groupBy(*LINK)
         .agg(
             F.count("*").alias("nb_services"),

@@ -30,6 +30,26 @@ FLIGHT_THRESHOLDS_KM = (300, 500, 800)
 TAIL_PERCENTILES = (25, 50, 75, 90, 95, 99)
 SCATTER_POINTS = 4_000
 
+# The study's conclusion on each candidate variable.
+VARIABLE_DECISIONS = {
+    "duree_minutes": ("kept", "the most complete measure of a service"),
+    "code_pays_dep": ("kept", "encoded as one indicator per country"),
+    "code_pays_arr": ("kept", "encoded as one indicator per country"),
+    "heure_depart": ("derived", "becomes the decimal hour"),
+    "type_train": ("derived", "becomes the night flag"),
+    "distance_km": ("clustering only", "the classifiers' target is a band of it"),
+    "emission_co2_kg": ("reporting only", "a multiple of the duration"),
+    "type_liaison_dep": ("dropped", "mostly missing"),
+    "operateur": ("dropped", "hardly any service finds its operator"),
+    "nom_ligne": ("dropped", "an identifier, which predicts nothing"),
+}
+
+
+def working_file_preview(spark: SparkSession, source: str, n: int = 5) -> DataFrame:
+    """The rows with the smallest ids, for a first look at the file."""
+    working = read_working_file(spark, source)
+    return top(working, n, [F.asc_nulls_last(name) for name in working.columns])
+
 
 def column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Each column's position, type and number of filled values."""
@@ -63,6 +83,20 @@ def null_rates(spark: SparkSession, source: str) -> DataFrame:
     return ranked.select(*rates.columns, "rank")
 
 
+def variable_decisions(spark: SparkSession, source: str) -> DataFrame:
+    """What modelling does with each candidate variable and why, beside its missing share."""
+    lines = (
+        {
+            "variable": name,
+            "decision": decision,
+            "reason": reason,
+            "pct_missing": percent(F.count_if(F.isnull(name)), F.count("*")),
+        }
+        for name, (decision, reason) in VARIABLE_DECISIONS.items()
+    )
+    return fixed_report(read_working_file(spark, source), lines)
+
+
 def duplicate_service_ids(spark: SparkSession, source: str) -> DataFrame:
     """The service ids that stand in several rows, and whether those are copies or conflict."""
     working = read_working_file(spark, source)
@@ -84,10 +118,8 @@ def duplicate_service_ids(spark: SparkSession, source: str) -> DataFrame:
 
 def negative_co2_examples(spark: SparkSession, source: str, n: int = 5) -> DataFrame:
     """The first few services with impossible negative emissions, for inspection."""
-    negative = (
-        read_working_file(spark, source)
-        .where(F.col("emission_co2_kg") < 0)
-        .select("id_trajet", "duree_minutes", "emission_co2_kg", "distance_km")
+    negative = read_working_file(spark, source, where=F.col("emission_co2_kg") < 0).select(
+        "id_trajet", "duree_minutes", "emission_co2_kg", "distance_km"
     )
     order = ("id_trajet", "emission_co2_kg", "duree_minutes", "distance_km")
     return top(negative, n, [F.asc_nulls_last(name) for name in order])
@@ -131,7 +163,8 @@ def top_category_values(spark: SparkSession, source: str, n: int = 8) -> DataFra
 def top_country_pairs(spark: SparkSession, source: str, n: int = 10) -> DataFrame:
     """The country pairs with the most services, as shares of all rows, with or without a pair."""
     working = read_working_file(spark, source)
-    counts = working.dropna(subset="paire_pays").groupBy("paire_pays").agg(F.count("*").alias("n"))
+    paired = working.where(F.isnotnull("paire_pays"))
+    counts = paired.groupBy("paire_pays").agg(F.count("*").alias("n"))
     ranked = top(counts, n, [F.desc("n"), "paire_pays"])
     return ranked.withColumn("pct", percent("n", F.lit(working.count())))
 
@@ -147,7 +180,7 @@ def distance_thresholds(spark: SparkSession, source: str) -> DataFrame:
 
 def scatter_sample(spark: SparkSession, source: str, size: int = SCATTER_POINTS) -> DataFrame:
     """A repeatable uniform sample of located services, to plot distance against the others."""
-    located = read_working_file(spark, source).dropna(subset="distance_km")
+    located = read_working_file(spark, source, where=F.isnotnull("distance_km"))
     return uniform_sample(
         located.select("id_trajet", "distance_km", "duree_minutes", "emission_co2_kg"), size
     )
@@ -195,6 +228,8 @@ STUDY_REPORTS = (
     top_category_values,
     top_country_pairs,
     distance_thresholds,
+    working_file_preview,
+    variable_decisions,
 )
 
 

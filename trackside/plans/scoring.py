@@ -55,7 +55,7 @@ def load_active_model(models: DataFrame) -> ServingModel:
 
 def load_model(spark: SparkSession, path: str) -> ServingModel:
     """The saved model at `path`, or the model in service of the registry there."""
-    if not is_database(str(path)) and holds_file(spark, path):
+    if not is_database(path) and holds_file(spark, path):
         return _serving(None, Classifier.load(spark, path))
     return load_active_model(read_models(spark, path))
 

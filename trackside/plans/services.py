@@ -22,7 +22,7 @@ from trackside.operators.reports import fixed_report
 from trackside.operators.splits import stratified_split
 from trackside.sources.schemas import SERVICE_FEATURES, WORKING_FILE
 from trackside.sources.scratch import materialize, run_folder
-from trackside.sources.tables import read_tables
+from trackside.sources.tables import read_table, read_tables
 from trackside.sources.versioned import publish
 
 log = logging.getLogger(__name__)
@@ -34,7 +34,11 @@ COORDINATES = ("lat_dep", "lon_dep", "lat_arr", "lon_arr")
 
 def is_valid() -> Column:
     """Whether a service is physically possible: it takes time and emits no less than nothing."""
-    return (F.col("duree_minutes") > 0) & (F.col("emission_co2_kg") >= 0)
+    return (F.col("duree_minutes") > 0) & _has_possible_emission()
+
+
+def _has_possible_emission() -> Column:
+    return F.col("emission_co2_kg") >= 0
 
 
 def with_numeric_duration(services: DataFrame) -> DataFrame:
@@ -47,6 +51,11 @@ def valid_services(services: DataFrame) -> DataFrame:
     return with_numeric_duration(services).where(is_valid())
 
 
+def read_valid_services(spark: SparkSession, source: str) -> DataFrame:
+    """`valid_services` of a source, filtered in the scan as far as a scan can tell."""
+    return valid_services(read_table(spark, source, "trajet", where=_has_possible_emission()))
+
+
 def station_ends(stations: DataFrame) -> dict[str, DataFrame]:
     """The stations as the two dimensions of a service, their columns ending in `_dep` or `_arr`."""
     return {
@@ -69,9 +78,9 @@ def with_stations(
     return joined.withColumn("distance_km", great_circle_km(*COORDINATES))
 
 
-def service_features(services: DataFrame, stations: DataFrame) -> DataFrame:
-    """The valid services with their stations, the six features and the distance band."""
-    located = with_stations(valid_services(services), stations)
+def service_features(valid: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add to valid services their stations, the six features and the distance band."""
+    located = with_stations(valid, stations)
     return located.withColumn("heure_decimale", database_hour("heure_depart")).withColumns(
         {
             "is_nuit": night_by_hour("heure_decimale"),
@@ -83,7 +92,7 @@ def service_features(services: DataFrame, stations: DataFrame) -> DataFrame:
 
 def read_service_features(spark: SparkSession, source: str) -> DataFrame:
     """`service_features` of a source's services and stations."""
-    return service_features(*read_tables(spark, source, "trajet", "gare"))
+    return service_features(read_valid_services(spark, source), read_table(spark, source, "gare"))
 
 
 def class_shares(rows: DataFrame) -> DataFrame:
@@ -127,17 +136,17 @@ def build_training_features(
 
     The labelled services are split 70/15/15 within each class. The job fails if there are none.
     """
-    services, stations = read_tables(spark, source, "trajet", "gare")
-    features = service_features(services, stations).select(*SERVICE_FEATURES.names)
-    features = materialize(with_tickets(features, SPLIT, "id_trajet"))
+    features = read_service_features(spark, source).select(*SERVICE_FEATURES.names)
+    features = with_tickets(materialize(features), SPLIT, "id_trajet")
+    n_valid, n_services = features.count(), read_table(spark, source, "trajet").count()
+    log.info("Cleaning kept %d of %d services", n_valid, n_services)
 
-    n_valid, n_labelled = features.agg(F.count("*"), F.count(TARGET)).first()
-    log.info("Cleaning kept %d of %d services", n_valid, services.count())
+    column, n_labelled, _ = stratified_split(features, TARGET)
     if n_labelled == 0:
         raise UnusableDataError("no service can be labelled: none has two located stations")
     log.info("%d of them (%.1f %%) can be labelled", n_labelled, 100 * n_labelled / n_valid)
 
-    split = F.coalesce(stratified_split(features, TARGET).column, F.lit(UNLABELLED))
+    split = F.coalesce(column, F.lit(UNLABELLED))
     output = output or run_folder(spark, "training-features")
     return publish(features.withColumn(SPLIT, split).drop(TICKET), output)
 

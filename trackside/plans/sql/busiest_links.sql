@@ -5,6 +5,7 @@ WITH links AS (
     FROM ${database_services}
     WHERE has_known_stations
     GROUP BY ALL)
-SELECT row_number() OVER (ORDER BY nb_services DESC, id_gare_depart, id_gare_arrivee)::INT AS rank, *
+SELECT row_number() OVER (ORDER BY nb_services DESC, id_gare_depart, id_gare_arrivee)::INT AS rank,
+       *
 FROM links
 QUALIFY rank <= 10

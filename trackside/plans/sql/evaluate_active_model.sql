@@ -9,7 +9,8 @@ WITH labelled AS (
 features AS (SELECT DISTINCT id, id.* FROM labelled),
 predictions AS (
     SELECT classe_substitution, scored.*
-    FROM labelled JOIN ${linear_predictions} AS scored ON scored.id IS NOT DISTINCT FROM labelled.id)
+    FROM labelled
+    JOIN ${linear_predictions} AS scored ON scored.id IS NOT DISTINCT FROM labelled.id)
 SELECT (SELECT id_model FROM ${active_model}) AS id_model,
        coalesce(sum(support), 0)::BIGINT AS n,
        sum(correct) / sum(support) AS accuracy,

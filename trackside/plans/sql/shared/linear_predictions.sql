@@ -1,8 +1,9 @@
 -- The active linear model applied to the enclosing query's `features`, whose key is `id`.
 WITH model AS ${active_model},
 numeric_terms AS (
-    SELECT key AS feature, (value ->> 'median')::DOUBLE AS median, (value ->> 'mean')::DOUBLE AS mean,
-           (value ->> 'scale')::DOUBLE AS scale, (value -> 'coef')::DOUBLE[] AS coef
+    SELECT key AS feature, (value ->> 'median')::DOUBLE AS median,
+           (value ->> 'mean')::DOUBLE AS mean, (value ->> 'scale')::DOUBLE AS scale,
+           (value -> 'coef')::DOUBLE[] AS coef
     FROM json_each((SELECT model FROM model), '$.numeric')),
 country_terms AS (
     SELECT key AS feature, value ->> 'mode' AS commonest,

@@ -37,8 +37,10 @@ class TrainingData:
         rows = _labelled(rows, *SPLITS).select(*self.identifiers, *FEATURES, TARGET, SPLIT)
         if target is not None:
             rows = rows.withColumn(TARGET, target)
-        ticketed = with_tickets(rows, FOLD, key) if key else with_content_tickets(rows, FOLD)
-        self._rows = materialize(ticketed)
+        if key:
+            self._rows = with_tickets(materialize(rows), FOLD, key)
+        else:
+            self._rows = materialize(with_content_tickets(rows, FOLD))
         self._sizes = _class_sizes(self._rows)
 
     @classmethod

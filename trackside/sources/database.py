@@ -18,7 +18,7 @@ _POSTGRES_PREFIXES = ("postgres://", "postgresql://")
 
 def is_database(source: str) -> bool:
     """Whether the source is a database URL rather than a folder."""
-    return source.startswith(("jdbc:", *_POSTGRES_PREFIXES))
+    return str(source).startswith(("jdbc:", *_POSTGRES_PREFIXES))
 
 
 def connection_options(url: str) -> dict[str, str]:

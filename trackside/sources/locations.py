@@ -29,7 +29,7 @@ class Location:
 
     def last_name(self, pattern: str) -> str | None:
         """The alphabetically last name in this folder that matches a glob pattern."""
-        matches = self._files.globStatus((self / pattern)._path)
+        matches = None if self.is_file() else self._files.globStatus((self / pattern)._path)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_bytes(self) -> bytes:

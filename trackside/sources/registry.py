@@ -90,7 +90,7 @@ def read_models(spark: SparkSession, source: str) -> DataFrame:
 
     An absent registry has no models, and a database has no registry.
     """
-    if is_database(str(source)):
+    if is_database(source):
         return literal_table(spark, [], MODELS)
     path = find_table(spark, source, "model_artifact")
     return read_file(spark, path, MODELS) if path else ModelRegistry(spark, source).models()

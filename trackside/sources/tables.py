@@ -4,9 +4,9 @@ A source is a database URL, or a folder that holds each table as `<name>.parquet
 `<name>`. Every reader gives null for NaN and the infinities.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from trackside.errors import StorageError
@@ -19,19 +19,23 @@ from trackside.sources.versioned import VersionedTable
 
 
 def find_table(spark: SparkSession, source: str, name: str) -> str | None:
-    """Where a source folder keeps the named table, if it does."""
+    """Where a source keeps the named table as files, if it does."""
+    if is_database(source):
+        return None
     paths = (f"{str(source).rstrip('/')}/{name}{ending}" for ending in (".parquet", ".csv", ""))
     return next((path for path in paths if Location(spark, path).exists()), None)
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """The named table of a source."""
-    if is_database(str(source)):
-        return without_non_finite(read_database_table(spark, source, name, TABLES[name]))
+def read_table(
+    spark: SparkSession, source: str, name: str, where: Column | None = None
+) -> DataFrame:
+    """The named table of a source. For `where`, see `without_non_finite`."""
+    if is_database(source):
+        return without_non_finite(read_database_table(spark, source, name, TABLES[name]), where)
     path = find_table(spark, source, name)
     if path is None:
         raise StorageError(f"{source} has no table {name}")
-    return read_file(spark, path, TABLES[name])
+    return read_file(spark, path, TABLES[name], where=where)
 
 
 def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
@@ -40,26 +44,37 @@ def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame
 
 
 def read_single_input(
-    spark: SparkSession, source: str, name: str, optional: Collection[str] = ()
+    spark: SparkSession,
+    source: str,
+    name: str,
+    optional: Collection[str] = (),
+    where: Column | None = None,
 ) -> DataFrame:
-    """The only input of a job: the named table of a source folder, or the file `source` itself."""
-    return read_file(spark, find_table(spark, source, name) or source, TABLES[name], optional)
+    """The only input of a job: the named table of a source, or else the file `source` itself."""
+    if is_database(source):
+        return read_table(spark, source, name, where)
+    path = find_table(spark, source, name) or source
+    return read_file(spark, path, TABLES[name], optional, where)
 
 
-def read_working_file(spark: SparkSession, source: str) -> DataFrame:
+def read_working_file(spark: SparkSession, source: str, where: Column | None = None) -> DataFrame:
     """The analysts' flat file of services."""
-    return read_single_input(spark, source, "service_export")
+    return read_single_input(spark, source, "service_export", where=where)
 
 
 def read_file(
-    spark: SparkSession, path: str, schema: StructType, optional: Collection[str] = ()
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    optional: Collection[str] = (),
+    where: Column | None = None,
 ) -> DataFrame:
     """The schema's columns of a CSV or Parquet file or folder, or of a job's versioned output.
 
     It fails with the names of the absent columns, unless they are all `optional`.
     """
 
-    def wanted(present: Iterable[str]) -> StructType:
+    def wanted(present: Collection[str]) -> StructType:
         require_columns(present, set(schema.names) - set(optional))
         return StructType([column for column in schema if column.name in present])
 
@@ -74,13 +89,19 @@ def read_file(
     else:
         declared = wanted(spark.read.parquet(path).columns)
         rows = spark.read.schema(declared).parquet(path).select(*declared.names)
-    return without_non_finite(rows)
+    return without_non_finite(rows, where)
+
 
+def without_non_finite(rows: DataFrame, where: Column | None = None) -> DataFrame:
+    """The rows with null in place of every NaN and infinity.
 
-def without_non_finite(rows: DataFrame) -> DataFrame:
-    """The rows with null in place of every NaN and infinity."""
-    names = [column.name for column in rows.schema if column.dataType == DOUBLE]
-    return rows.withColumns({name: finite(name) for name in names})
+    Spark cannot push a filter on a number through that replacement. A condition given as `where`,
+    which must not hold for null, is therefore also applied before it, where it reaches the scan.
+    """
+    cleaned = {c.name: finite(c.name) for c in rows.schema if c.dataType == DOUBLE}
+    if where is None:
+        return rows.withColumns(cleaned)
+    return rows.where(where).withColumns(cleaned).where(where)
 
 
 def _holds_csv(location: Location) -> bool:

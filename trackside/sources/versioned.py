@@ -51,7 +51,7 @@ class VersionedFolder:
         self.version = self._latest()
 
     def _latest(self) -> Version:
-        name = None if self.location.is_file() else self._log.last_name("*.json")
+        name = self._log.last_name("*.json")
         return Version(**json.loads((self._log / name).read_bytes())) if name else Version()
 
     @property

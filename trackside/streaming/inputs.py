@@ -4,8 +4,9 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackside.sources.locations import Location
 from trackside.sources.schemas import TABLES
-from trackside.sources.tables import read_table, without_non_finite
+from trackside.sources.tables import find_table, read_table, without_non_finite
 from trackside.sources.versioned import VersionedFolder
 
 REPLAY_BATCHES = 3
@@ -25,15 +26,24 @@ def replay(
 ) -> DataFrame:
     """A stored table as a stream of about `n_batches` batches.
 
-    The table is laid out once as files in `inbox`. A restarted job finds them again, so its
-    checkpoint still refers to the same rows even if the table has changed since.
+    A plain folder of enough Parquet files is streamed where it lies. Any other table is first laid
+    out as such files in `inbox`, once, so that a restarted job finds the same files again.
     """
-    folder = VersionedFolder(spark, inbox)
-    if not folder.exists:
-        rows = read_table(spark, source, table)
-        per_batch = math.ceil(rows.count() / n_batches)
-        with folder.new_version() as path:
-            rows.write.option("maxRecordsPerFile", per_batch).parquet(path)
-    [path] = folder.paths
-    n_files = len(spark.read.schema(TABLES[table]).parquet(path).inputFiles())
-    return follow(spark, path, table, math.ceil(n_files / n_batches))
+    path, staged = _parquet_folder(spark, source, table), VersionedFolder(spark, inbox)
+    if staged.exists or path is None or _count_files(spark, path, table) < n_batches:
+        if not staged.exists:
+            rows = read_table(spark, source, table)
+            per_batch = math.ceil(rows.count() / n_batches)
+            with staged.new_version() as folder:
+                rows.write.option("maxRecordsPerFile", per_batch).parquet(folder)
+        [path] = staged.paths
+    return follow(spark, path, table, math.ceil(_count_files(spark, path, table) / n_batches))
+
+
+def _parquet_folder(spark: SparkSession, source: str, table: str) -> str | None:
+    path = find_table(spark, source, table)
+    return path if path and Location(spark, path).last_name("*.parquet") else None
+
+
+def _count_files(spark: SparkSession, folder: str, table: str) -> int:
+    return len(spark.read.schema(TABLES[table]).parquet(folder).inputFiles())

@@ -20,6 +20,7 @@ class StreamJob(ABC):
     input_table: str
     result_schema: StructType
     result_key: str | None = None
+    is_stateful = False
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
@@ -57,10 +58,11 @@ class StreamJob(ABC):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         """Take one batch, unless it has been taken before."""
-        rows.persist()
         try:
-            # Stateful steps save their state only once all their rows have been computed.
-            rows.count()
+            if self.is_stateful:
+                # State is saved by computing all of a batch, which has to happen even if the batch
+                # is then skipped, and should not happen again for each use of its rows.
+                rows.persist().count()
             if not has_batch(self.table, batch):
                 self.absorb(rows, batch)
         finally:

@@ -32,6 +32,7 @@ class ScoringStream(StreamJob):
         prediction=TEXT,
         **dict.fromkeys(PROBABILITIES, DOUBLE),
     )
+    is_stateful = True
 
     def __init__(self, spark: SparkSession, model: str, output: str):
         super().__init__(spark, output)

@@ -12,6 +12,7 @@ from trackside.plans.services import (
     is_valid,
     service_features,
     station_ends,
+    valid_services,
     with_numeric_duration,
 )
 from trackside.sources.schemas import BIGINT, FEED, SERVICE_FEATURES, SERVICES, schema
@@ -36,7 +37,7 @@ class FeatureStream(StreamJob):
         self._stations = read_table(spark, source, "gare")
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        self.table.append(service_features(rows, self._stations), batch=batch)
+        self.table.append(service_features(valid_services(rows), self._stations), batch=batch)
 
 
 class ServiceUpsertStream(StreamJob):
@@ -64,6 +65,7 @@ class FeedQualityStream(StreamJob):
 
     input_table = "trajet_feed"
     result_schema = schema(day=DateType(), **dict.fromkeys(_DAILY_COUNTS, BIGINT))
+    is_stateful = True
 
     def __init__(self, spark: SparkSession, source: str, output: str):
         super().__init__(spark, output)
@@ -72,7 +74,7 @@ class FeedQualityStream(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # There is no watermark: a copy may come weeks later, and no message is too late to count.
-        return stream.dropna(subset="date_maj").dropDuplicates(["id_message"])
+        return stream.where(F.isnotnull("date_maj")).dropDuplicates(["id_message"])
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
         imports = read_table(self.spark, self._source, "historique_import")
