@@ -2,11 +2,13 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.errors import ModelError
@@ -96,17 +98,21 @@ class TreeScorer:
     grid: Grid
     boosted: bool
 
+    @cached_property
+    def _shared_arrays(self) -> Broadcast:
+        """The trees, sent to the executors once however many batches they score."""
+        size = sum(array.nbytes for array in self.trees)
+        if size > MAX_MODEL_BYTES:
+            raise ModelError(f"the trees take {size} bytes; use fewer or shallower ones")
+        return SparkSession.active().sparkContext.broadcast(tuple(self.trees))
+
     def apply(self, rows: DataFrame, preparation: Preparation, names: Sequence[str]) -> DataFrame:
         """Add to rows placed on the grid the probability of each class, under the given names.
 
         Only the row's cell number crosses into Python, and a task walks the trees once for each
         cell that it meets, so on a large table nearly every row is a lookup.
         """
-        size = sum(array.nbytes for array in self.trees)
-        if size > MAX_MODEL_BYTES:
-            raise ModelError(f"the trees take {size} bytes; use fewer or shallower ones")
-        arrays = rows.sparkSession.sparkContext.broadcast(tuple(self.trees))
-        grid, boosted = self.grid, self.boosted
+        arrays, grid, boosted = self._shared_arrays, self.grid, self.boosted
 
         @F.arrow_udf("array<double>")
         def score_cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

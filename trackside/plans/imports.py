@@ -104,7 +104,8 @@ def refresh_features_incrementally(
     """Apply the imports that the feature table at `output` has not seen, and return the table.
 
     The table is built from the source's services on the first run. The pending imports are applied
-    in instalments of rising id, and a stopped run resumes after the last finished instalment.
+    in instalments of rising id, and a stopped run resumes after the last finished instalment. An
+    import that is accepted only after a later one has been applied needs `FeatureStore.apply`.
     """
     services, stations, feed, imports = read_tables(
         spark, source, "trajet", "gare", "trajet_feed", "historique_import"

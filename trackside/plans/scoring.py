@@ -68,8 +68,7 @@ def _serving(id_model: int | None, classifier: Classifier) -> ServingModel:
 
 def checked_payloads(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Check every delivered file once, and write the rejected ones with their reasons."""
-    files = payloads.first_deliveries(payloads.read_deliveries(spark, source))
-    checked = materialize(payloads.check_files(files))
+    checked = materialize(payloads.check_files(payloads.read_deliveries(spark, source)))
     publish(payloads.rejected_files(checked), f"{output}/rejected", "csv")
     return checked
 

@@ -22,6 +22,7 @@ from pyspark.sql.types import ArrayType
 from trackside.domain import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from trackside.errors import StorageError
 from trackside.functions.numbers import decimal_number
+from trackside.operators.redeliveries import without_redeliveries
 from trackside.sources.literals import literal_table
 from trackside.sources.locations import Location
 from trackside.sources.schemas import BIGINT, TEXT, schema
@@ -61,13 +62,8 @@ def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Each file once, however often it was delivered. It works on a stream too."""
-    return deliveries.select("id_file", "file_name", "content").dropDuplicates(["id_file"])
-
-
-def check_files(files: DataFrame) -> DataFrame:
-    """Each file with its `status`, its `missing` features and, if it is `ok`, its `records`.
+def check_files(deliveries: DataFrame) -> DataFrame:
+    """Each file once, with its `status`, its `missing` features and, if it is `ok`, its `records`.
 
     The status is the first that applies of `bad_type` (neither .csv nor .json), `unreadable`,
     `missing_columns`, `bad_value` (a numeric feature that is neither empty nor a number) and `ok`.
@@ -85,8 +81,8 @@ def check_files(files: DataFrame) -> DataFrame:
         return reduce(or_, ((F.trim(text) != "") & decimal_number(text).isNull() for text in texts))
 
     status = F.when(F.exists("records", has_bad_value), "bad_value").otherwise(F.col("status"))
-    split = files.select("id_file", "file_name", "content").mapInArrow(split_files, _SPLIT_FILE)
-    checked = split.withColumn("status", status)
+    files = without_redeliveries(deliveries.select("id_file", "file_name", "content"), "id_file")
+    checked = files.mapInArrow(split_files, _SPLIT_FILE).withColumn("status", status)
     return checked.withColumn("records", F.when(F.col("status") == OK, F.col("records")))
 
 

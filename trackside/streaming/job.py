@@ -1,6 +1,9 @@
 """What all streaming jobs share: a checkpoint, and results that take each batch exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +12,10 @@ from pyspark.sql.types import StructType
 from trackside.sources.versioned import VersionedTable
 from trackside.streaming.inputs import replay
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_choosing_store = Lock()
+
 
 class StreamJob(ABC):
     """A job that folds the batches of a stream into the table `result` of its output folder.
@@ -48,7 +55,8 @@ class StreamJob(ABC):
             .writeStream.foreachBatch(self.process)
             .option("checkpointLocation", f"{self.output}/checkpoint")
         )
-        return (writer if keep_running else writer.trigger(availableNow=True)).start()
+        with _state_on_disk(self.spark):
+            return (writer if keep_running else writer.trigger(availableNow=True)).start()
 
     def backfill(self, source: str) -> DataFrame:
         """Replay the source's input table through the job, and return the result."""
@@ -69,6 +77,23 @@ class StreamJob(ABC):
             rows.unpersist()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let a query started in this block keep its state in RocksDB, unless the session has chosen.
+
+    The ids that a job has seen never expire, and Spark's default store holds them all on the heap.
+    """
+    with _choosing_store:
+        is_unset = spark.conf.get(_STATE_STORE, None) is None
+        if is_unset:
+            spark.conf.set(_STATE_STORE, _ROCKS_DB)
+        try:
+            yield
+        finally:
+            if is_unset:
+                spark.conf.unset(_STATE_STORE)
+
+
 def has_batch(table: VersionedTable, batch: int) -> bool:
     """Whether the table already holds the rows of this batch."""
     return table.notes.get("batch", -1) >= batch

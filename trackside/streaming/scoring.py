@@ -44,8 +44,7 @@ class ScoringStream(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # The state is one id per file and has no watermark, since a copy may come at any time.
-        return payloads.check_files(payloads.first_deliveries(stream))
+        return payloads.check_files(stream)
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
         if not has_batch(self.rejected, batch):

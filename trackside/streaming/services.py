@@ -7,6 +7,7 @@ from pyspark.sql.types import DateType
 from trackside.functions.geography import great_circle_km
 from trackside.operators.corrections import accepted_messages, effective_changes
 from trackside.operators.lookup import with_dimensions
+from trackside.operators.redeliveries import without_redeliveries
 from trackside.plans.services import (
     COORDINATES,
     is_valid,
@@ -73,8 +74,7 @@ class FeedQualityStream(StreamJob):
         self._stations = station_ends(read_table(spark, source, "gare"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # There is no watermark: a copy may come weeks later, and no message is too late to count.
-        return stream.where(F.isnotnull("date_maj")).dropDuplicates(["id_message"])
+        return without_redeliveries(stream.where(F.isnotnull("date_maj")), "id_message")
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
         imports = read_table(self.spark, self._source, "historique_import")
