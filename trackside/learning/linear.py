@@ -16,7 +16,10 @@ from trackside.session import concurrently
 from trackside.sources.scratch import checkpoint
 
 MAX_ITERATIONS = 2_000
-_TOLERANCE = 1e-7
+
+# A fit ends when the summed loss moves by less than about this. A bound on the mean loss would let
+# a large table stop before the coefficients of its rarest countries have settled.
+_TOLERANCE = 2e-4
 
 
 @dataclass(frozen=True)
@@ -85,6 +88,6 @@ def _fit(sample: Sample, vectors: DataFrame, c: float) -> LinearScorer:
         regParam=1 / (c * sample.total_weight),
         standardization=False,
         maxIter=MAX_ITERATIONS,
-        tol=_TOLERANCE,
+        tol=max(_TOLERANCE / sample.total_weight, np.finfo(float).resolution),
     ).fit(vectors)
     return LinearScorer(model.interceptVector.toArray(), model.coefficientMatrix.toArray().T)

@@ -142,7 +142,7 @@ def _split_class_counts(labelled: DataFrame) -> dict[tuple[str, str], int]:
 
 def split_shares(spark: SparkSession, source: str) -> DataFrame:
     """The rows that the random split of the feature file actually gives to each part."""
-    return shares_by_split(clustering_features(read_working_file(spark, source)))
+    return shares_by_split(clustering_features(read_cleaned(spark, source)))
 
 
 def describe_derived_features(spark: SparkSession, source: str) -> DataFrame:
