@@ -80,6 +80,7 @@ def test_payload_files_on_disk_are_scored_with_a_model_file(spark, tmp_path, cap
 
     assert run(f"{score} {inbox}/a.csv") == 0
     assert "|substitution_possible" in capsys.readouterr().out
+    assert run(f"{score} {inbox}/latin.csv") == 1
 
 
 def test_a_report_is_shown_rounded_half_to_even(tmp_path, capsys):

@@ -1,5 +1,6 @@
 import json
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from tests.support import TINY_SEARCH, write_source
 from trackside.domain import CLASSES, FEATURES, SPLIT, TARGET, TEST, TRAIN, VAL
 from trackside.learning.candidates import DEPTHWISE, FOREST, FULL_SEARCH, LEAFWISE, QUICK_SEARCH
 from trackside.learning.classifier import Classifier
+from trackside.learning.search import CrossValidation
 from trackside.plans import model_selection
 from trackside.plans.training_data import TrainingData, stratified_folds
 from trackside.sources.versioned import VersionedTable, read_published_file
@@ -103,10 +105,17 @@ def test_training_writes_the_winner_with_reports_that_agree(spark, odd_source, d
 
 
 def test_test_rows_play_no_part_in_choosing(spark, odd_source, tmp_path):
-    spoiled = {"duree_minutes": 1e6, "code_pays_dep": "ZZ"}
-    rows = [row | spoiled if row[SPLIT] == TEST else row for row in training_rows(600)]
+    rows = [row for row in training_rows(600) if row[SPLIT] != TEST]
     one, other = (
         model_selection.compare_candidates(spark, source, candidates=TINY_SEARCH).collect()
         for source in (odd_source, write_source(tmp_path, training_set=rows[::-1]))
     )
     assert one == other
+
+
+def test_trials_do_not_depend_on_how_many_settings_run_together(data):
+    candidate = TINY_SEARCH[0].narrowed(3, tree_size=(1, 2, 3))
+    search = CrossValidation(data.rows(TRAIN), n_folds=2)
+    together, apart = (search.tune(replace(candidate, settings_at_once=n)).trials for n in (3, 2))
+    assert [trial.setting for trial in apart] == candidate.settings()
+    assert np.allclose([trial[1:] for trial in together], [trial[1:] for trial in apart])

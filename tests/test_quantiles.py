@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from trackside.operators import quantiles
 from trackside.operators.quantiles import exact_medians, exact_quantiles
@@ -60,3 +61,12 @@ def test_constant_columns(spark):
     assert table.agg(correlation("x", "c")).first()[0] is None
     bins = histograms(table, [("c", 3)]).orderBy("bin").collect()
     assert [row.n for row in bins] == [3, 0, 0]
+
+
+def test_a_column_is_constant_even_if_merging_its_partial_moments_leaves_a_trace(spark):
+    constants = {f"c{n}": F.lit(n / 60) for n in range(1, 40)}
+    table = spark.range(0, 47, 1, 4).withColumns(constants)
+    assert any(table.agg(*map(F.stddev_pop, constants)).first())
+    assert set(table.agg(*(correlation("id", name) for name in constants)).first()) == {None}
+    scores = with_z_scores(table, list(constants)).drop(*table.columns)
+    assert set(scores.first()) == {0}

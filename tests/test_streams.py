@@ -103,3 +103,13 @@ def test_the_retraining_signal_falls_once_a_model_has_seen_the_imports(spark, tm
     assert signal_after(1, START) == (START, None, 1, True)
     register(spark, registry, linear_artifact(), trained_on=START)
     assert signal_after(2, START.replace(day=1)) == (START, START, 0, False)
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
+    for day in range(1, 7):
+        row = {"id_import": day, "date_import": START.replace(day=day), "statut": "succes"}
+        write_table(tmp_path / f"historique_import/{day}.parquet", "historique_import", [row])
+    job = RetrainSignalStream(spark, str(tmp_path), str(tmp_path / "signal"))
+    assert job.backfill(str(tmp_path)).first() == (START.replace(day=6), None, 6, True)
+    assert job.table.notes["batch"] == 2
+    assert not (tmp_path / "signal/inbox").exists()

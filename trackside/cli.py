@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from trackside.errors import TracksideError
+from trackside.errors import TracksideError, UnusableDataError
 from trackside.learning.candidates import FULL_SEARCH, QUICK_SEARCH
 from trackside.learning.search import N_FOLDS
 from trackside.operators.reports import rounded
@@ -35,7 +35,8 @@ from trackside.plans import (
     training_data,
 )
 from trackside.session import build_session
-from trackside.sources.versioned import publish
+from trackside.sources.scratch import run_folder
+from trackside.sources.versioned import VersionedTable, publish
 from trackside.streaming.inputs import follow
 from trackside.streaming.retraining import RetrainSignalStream
 from trackside.streaming.scoring import ReloadingScoringStream, ScoringStream
@@ -105,9 +106,19 @@ STREAMS = {
 
 def _score(spark: SparkSession, source: str, model: str, output: str | None) -> None:
     """Score CSV and JSON payload files; without an output folder, show the first predictions."""
-    predictions = scoring.score_payload_files(spark, source, output, model)
+    folder = output or run_folder(spark, "payload-scores")
+    scoring.score_payload_files(spark, source, folder, model)
+    predictions, rejected = (
+        VersionedTable(spark, f"{folder}/{name}").read().drop("id_file")
+        for name in ("predictions", "rejected")
+    )
     if output is None:
-        predictions.orderBy("id_file", "record_no").show(_ROWS_SHOWN, truncate=False)
+        predictions.orderBy("file_name", "record_no").show(_ROWS_SHOWN, truncate=False)
+    refusals = rejected.take(_ROWS_SHOWN)
+    for file in refusals:
+        log.warning("Rejected %s: %s %s", file.file_name, file.status, file.missing or "")
+    if refusals and predictions.isEmpty():
+        raise UnusableDataError("no payload file could be scored")
 
 
 def _report(spark: SparkSession, name: str, source: str, output: str | None, decimals: int) -> None:

@@ -33,7 +33,7 @@ class Hierarchy(NamedTuple):
         # Written out as columns, this many distances make a method too long for the JVM to compile.
         @F.arrow_udf("bigint")
         def nearest_leaf(points: pa.Array) -> pa.Array:
-            return pa.array(nearest_centre(as_matrix(points), leaves))
+            return pa.array(nearest_centre(as_matrix(points), leaves)[0])
 
         families = {
             f"family_{count}": F.lit(of_leaf).cast("array<int>")[F.col("_leaf").cast("int")]

@@ -6,7 +6,7 @@ of them together over all points.
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +22,10 @@ _SEEDING_STEPS = 30
 # A start has settled when its centres' squared moves add up to this share of the cloud's spread.
 _TOLERANCE = 2e-5
 
-# A start is given up if, at its present pace, it would need more passes to reach the cheapest one.
+# A start is given up if, at its present pace, it would need more passes than this to reach the
+# cheapest one, or if it merely trails that one, each centre within this share of the spread.
 _PASSES_TO_CATCH_UP = 50
+_SAME_PLACE = 1e-3
 
 
 class Clustering(NamedTuple):
@@ -54,38 +56,49 @@ def fit_kmeans(
     for _ in range(max_passes):
         if not moving:
             break
-        measured = zip(moving, _one_pass(cloud, moving), strict=True)
-        moving = []
-        for centres, sums in sorted(measured, key=lambda run: run[1][:, 1].sum()):
-            k, sizes, cost = len(centres), sums[:, 0], sums[:, 1].sum()
-            if not sizes.all():
-                continue
-            if k not in best or cost < best[k].cost:
-                order = np.lexsort(centres.T[::-1])
-                best[k] = Clustering(centres[order], sizes[order], cost)
-            means = sums[:, 2:] / sizes[:, None]
-            moves = ((means - centres) ** 2).sum(axis=1)
-            can_catch_up = cost - best[k].cost <= _PASSES_TO_CATCH_UP * (sizes @ moves)
-            if can_catch_up and moves.sum() > _TOLERANCE * cloud.spread:
-                moving.append(means)
+        runs = sorted(_one_pass(cloud, moving), key=lambda run: run.clustering.cost)
+        for run in runs:
+            k = len(run.means)
+            if k not in best or run.clustering.cost < best[k].cost:
+                best[k] = run.clustering
+        moving = [run.means for run in runs if run.goes_on(best[len(run.means)], cloud.spread)]
     return dict(sorted(best.items()))
 
 
-def _one_pass(cloud: PointCloud, runs: Sequence[np.ndarray]) -> Sequence[np.ndarray]:
-    """The `_cluster_sums` of several sets of centres over the whole cloud."""
-    ends = np.cumsum([len(centres) for centres in runs])
-    sums = cloud.total(
-        lambda points, weights: np.vstack([_cluster_sums(points, weights, run) for run in runs]),
+class _Run(NamedTuple):
+    """A start after a pass: its clustering as measured, and the means of its clusters."""
+
+    clustering: Clustering
+    means: np.ndarray
+
+    def goes_on(self, leader: Clustering, spread: float) -> bool:
+        """Whether it has not settled yet, and either leads or may still find something better."""
+        centres, sizes, cost = self.clustering
+        moves = ((self.means - centres) ** 2).sum(axis=1)
+        if moves.sum() <= _TOLERANCE * spread:
+            return False
+        can_catch_up = cost - leader.cost <= _PASSES_TO_CATCH_UP * (sizes @ moves)
+        furthest = squared_distances(centres, leader.centres).min(axis=0).max()
+        return self.clustering is leader or (can_catch_up and furthest > _SAME_PLACE * spread)
+
+
+def _one_pass(cloud: PointCloud, starts: Sequence[np.ndarray]) -> Iterator[_Run]:
+    """Measure several sets of centres over the whole cloud. One with an empty cluster drops out."""
+    starts = [centres[np.lexsort(centres.T[::-1])] for centres in starts]
+    ends = np.cumsum([len(centres) for centres in starts])
+    totals = cloud.total(
+        lambda points, weights: np.vstack([_cluster_sums(points, weights, c) for c in starts]),
         (ends[-1], 2 + len(cloud.coordinates)),
     )
-    return np.split(sums, ends[:-1])
+    for centres, sums in zip(starts, np.split(totals, ends[:-1]), strict=True):
+        if sums[:, 0].all():
+            yield _Run(Clustering(centres, sums[:, 0], sums[:, 1].sum()), sums[:, 2:] / sums[:, :1])
 
 
 def _cluster_sums(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Per centre, over its nearest points: the weight, the cost, and each weighted coordinate."""
-    nearest = nearest_centre(points, centres)
-    gaps = points - centres.take(nearest, axis=0)
-    measures = (1.0, np.einsum("ij,ij->i", gaps, gaps), *points.T)
+    nearest, squared = nearest_centre(points, centres)
+    measures = (1.0, squared, *points.T)
     return np.column_stack([np.bincount(nearest, weights * m, len(centres)) for m in measures])
 
 

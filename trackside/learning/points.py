@@ -13,8 +13,9 @@ from trackside.functions.literals import sql_double
 from trackside.learning.sums import sum_over_batches
 from trackside.sources.scratch import checkpoint
 
-# Each point meets hundreds of centres per pass, so tasks get far fewer points than would fit.
-_POINTS_PER_TASK = 5_000
+# A pass uses one task per core, within these bounds on a task's points. Each point meets hundreds
+# of centres per pass, so tasks get far fewer points than would fit in them.
+_POINTS_PER_TASK = (5_000, 500_000)
 
 
 class PointCloud:
@@ -39,8 +40,8 @@ class PointCloud:
         # The mean squared distance of the rows from their mean.
         self.spread = max(0.0, squares / self.n_rows - self.mean @ self.mean) if squares else 0.0
 
-        most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_tasks = min(most_tasks, math.ceil(self.n_distinct / _POINTS_PER_TASK))
+        most, fewest = (math.ceil(self.n_distinct / size) for size in _POINTS_PER_TASK)
+        n_tasks = max(fewest, min(most, rows.sparkSession.sparkContext.defaultParallelism))
         if n_tasks > 1:
             points = checkpoint(points.repartition(n_tasks, *coordinates))
         self._points = points
@@ -70,12 +71,12 @@ class PointCloud:
         drawn = self._points.where(luck <= chance).withColumn("weight", F.col("weight") / chance)
         points, weights = _unpack(drawn.toArrow())
         order = np.lexsort(points.T)
-        return points[order], weights[order]
+        return np.asfortranarray(points[order]), weights[order]
 
 
 def _unpack(batch: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     *coordinates, weights = (column.to_numpy() for column in batch.columns)
-    return np.column_stack(coordinates), weights.astype(float)
+    return np.transpose(coordinates), weights.astype(float)
 
 
 def squared_distance(coordinates: Sequence[str], centre: Sequence[float]) -> Column:
@@ -89,9 +90,15 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return sum((axis - at[:, None]) ** 2 for axis, at in zip(points.T, centres.T, strict=True))
 
 
-def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The number of each point's nearest centre, from a single matrix product."""
-    return (points @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
+def nearest_centre(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre, the lowest on ties, and its squared distance from it."""
+    axes = np.ascontiguousarray(points.T)
+    nearest, least = np.zeros(len(points), int), np.full(len(points), np.inf)
+    for number, centre in enumerate(centres):
+        squared = np.square(axes - centre[:, None]).sum(axis=0)
+        nearest = np.maximum(nearest, number * (squared < least))
+        least = np.minimum(least, squared)
+    return nearest, least
 
 
 def with_family(

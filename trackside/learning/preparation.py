@@ -21,6 +21,7 @@ from trackside.functions.classes import position_in
 from trackside.functions.literals import doubles, sql_double
 from trackside.functions.numbers import finite
 from trackside.operators.quantiles import exact_quantiles
+from trackside.session import together
 from trackside.sources.schemas import require_columns
 from trackside.sources.scratch import checkpoint
 from trackside.sources.versioned import publish_json, read_published_file
@@ -137,7 +138,11 @@ def fit_preparation(rows: DataFrame) -> Preparation:
 
 def fit_preparations(counted: DataFrame, n_scopes: int) -> list[Preparation]:
     """Learn from counted rows a preparation for each `scope` from 0, all in the same passes."""
-    scalings, encodings = _fit_scalings(counted, n_scopes), _fit_encodings(counted, n_scopes)
+    scalings, encodings = together(
+        counted.sparkSession,
+        lambda: _fit_scalings(counted, n_scopes),
+        lambda: _fit_encodings(counted, n_scopes),
+    )
     return [
         Preparation(
             {name: scalings.get((scope, name), Scaling()) for name in NUMERIC_FEATURES},

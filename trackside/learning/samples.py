@@ -3,8 +3,7 @@
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
-from operator import call
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from trackside.functions.classes import position_in
 from trackside.functions.literals import doubles
 from trackside.learning.grid import Grid, fit_cuts
 from trackside.learning.preparation import COPIES, Preparation, count_copies, fit_preparations
-from trackside.session import concurrently
+from trackside.session import together
 from trackside.sources.scratch import materialize
 
 FOLD = "fold"
@@ -63,8 +62,9 @@ def fold_samples(rows: DataFrame, n_folds: int) -> list[Sample]:
     counted = counted.withColumn("weight", F.col(COPIES) * row_weight)
 
     scoped = counted.selectExpr("*", f"explode(array_remove(sequence(0, {n_folds}), {FOLD})) scope")
-    measurements = [partial(fit_preparations, scoped, len(sizes)), partial(fit_cuts, scoped)]
-    preparations, cuts = concurrently(rows.sparkSession, call, measurements)
+    preparations, cuts = together(
+        rows.sparkSession, lambda: fit_preparations(scoped, len(sizes)), lambda: fit_cuts(scoped)
+    )
     grids = [Grid.of(preparation, cuts[scope]) for scope, preparation in enumerate(preparations)]
 
     def prepared(scope: int) -> DataFrame:

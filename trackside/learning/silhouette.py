@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from trackside.learning.points import PointCloud, squared_distances
+from trackside.learning.points import PointCloud, nearest_centre
 
 # Silhouettes vary by about 0.2, so the mean over this many probes is off by about 0.003.
 N_PROBES = 5_000
@@ -48,7 +48,7 @@ def silhouettes(cloud: PointCloud, clusterings: Sequence[np.ndarray]) -> list[Se
 
 
 def _membership(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return squared_distances(points, centres).argmin(axis=0)[:, None] == np.arange(len(centres))
+    return nearest_centre(points, centres)[0][:, None] == np.arange(len(centres))
 
 
 def _distances(probes: np.ndarray, points: np.ndarray) -> np.ndarray:

@@ -50,15 +50,14 @@ def hot_ids(facts: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
     """
     spark = facts.sparkSession
     slices = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(1.0, facts.count() / slices)
-    found = (
-        facts.select(F.posexplode(F.array(*keys)).alias("position", "id"))
-        .dropna()
-        .groupBy("position", "id")
-        .agg(F.ceil(F.count("*") / slice_rows).alias("salts"))
-        .where(F.col("salts") > 1)
-        .collect()
-    )
+    ids = facts.select(F.posexplode(F.array(*keys)).alias("position", "id"))
+    counts = ids.groupBy("position", "id").count().persist()
+    try:
+        n_facts = (counts.agg(F.sum("count")).first()[0] or 0) / len(keys)
+        salts = F.ceil(F.col("count") / max(1.0, n_facts / slices))
+        found = counts.withColumn("salts", salts).where("salts > 1 and id is not null").collect()
+    finally:
+        counts.unpersist()
     return {
         key: literal_table(
             spark,

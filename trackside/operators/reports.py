@@ -30,8 +30,9 @@ def fixed_report(
 
 def top(rows: DataFrame, n: int, order: Sequence[ColumnOrName]) -> DataFrame:
     """The first `n` rows in the given order, after a `rank` from 1."""
-    rank = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(n).select(rank.alias("rank"), "*")
+    # The limit comes first, so the window without partitions sees no more than `n` rows.
+    leaders = rows.orderBy(*order).limit(n)
+    return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
 
 def top_per_group(rows: DataFrame, key: str, n: int, order: Sequence[ColumnOrName]) -> DataFrame:

@@ -17,6 +17,14 @@ WHISKER_REACH = 1.5
 _EDGE_TOLERANCE = 1e-9
 
 
+def _deviation(column: ColumnOrName) -> Column:
+    """Aggregate: the population standard deviation, or null for a constant column.
+
+    Merging the moments of several tasks can leave a constant a deviation just above zero.
+    """
+    return F.when(F.min(column) < F.max(column), F.stddev_pop(column))
+
+
 def correlation(left: ColumnOrName, right: ColumnOrName) -> Column:
     """Aggregate: Pearson's correlation over the rows that have both values.
 
@@ -24,18 +32,22 @@ def correlation(left: ColumnOrName, right: ColumnOrName) -> Column:
     """
     x = F.when(F.isnotnull(right), as_column(left))
     y = F.when(F.isnotnull(left), as_column(right))
-    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    ratio = F.try_divide(F.covar_pop(x, y), _deviation(x) * _deviation(y))
     return F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
 
 
-def with_z_scores(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add `<column>_z`, in population standard deviations from the mean; 0 if it is constant."""
-    moments = rows.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in columns)).first()
-    scores = {
+def z_scores(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """Each `<column>_z`, in population standard deviations from the mean; 0 if it is constant."""
+    moments = rows.agg(*(F.struct(F.avg(name), _deviation(name)) for name in columns)).first()
+    return {
         f"{name}_z": (F.col(name) - mean) / spread if spread else F.when(F.isnotnull(name), 0.0)
         for name, (mean, spread) in zip(columns, moments, strict=True)
     }
-    return rows.withColumns(scores)
+
+
+def with_z_scores(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows with their own `z_scores`."""
+    return rows.withColumns(z_scores(rows, columns))
 
 
 def column_quantiles(

@@ -19,6 +19,7 @@ from trackside.operators.statistics import with_z_scores
 from trackside.plans.family_reports import SERVICE_AXES, profile_families, read_service_points
 from trackside.plans.feature_file import clustering_features, enriched_feature_set, read_cleaned
 from trackside.plans.profiling import LINK_NAMES
+from trackside.session import together
 from trackside.sources.literals import literal_table
 from trackside.sources.scratch import materialize, run_folder
 from trackside.sources.versioned import publish, publish_json
@@ -52,14 +53,11 @@ def discover_service_families(
     It writes the families' profiles, and a summary with the centres and the training silhouette.
     """
     families = ServiceFamilies(read_cleaned(spark, source), k)
-    summary = {
-        "axes": SERVICE_AXES,
-        "centres": families.centres.tolist(),
-        "train_silhouette": families.train_silhouette(),
-    }
-    log.info("Silhouette of the training rows: %s", summary["train_silhouette"])
+    silhouette, profiles = together(spark, families.train_silhouette, families.profiles)
+    log.info("Silhouette of the training rows: %s", silhouette)
+    summary = {"axes": SERVICE_AXES, "centres": families.centres.tolist(), "silhouette": silhouette}
     output = output or run_folder(spark, "families")
-    publish(families.profiles(), f"{output}/profiles", "csv")
+    publish(profiles, f"{output}/profiles", "csv")
     publish_json(spark, f"{output}/summary", "summary.json", summary)
     return families.services.select("id_trajet", *SERVICE_AXES, "split", "family")
 

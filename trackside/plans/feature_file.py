@@ -14,8 +14,9 @@ from trackside.functions.timetable import decimal_hour, night_by_type
 from trackside.operators.lottery import with_content_tickets
 from trackside.operators.reports import fixed_report
 from trackside.operators.splits import class_quotas, random_split, stratified_split
-from trackside.operators.statistics import describe, with_z_scores
+from trackside.operators.statistics import describe, with_z_scores, z_scores
 from trackside.plans.services import class_shares, is_valid
+from trackside.session import together
 from trackside.sources.literals import literal_table
 from trackside.sources.schemas import FEATURE_FILE, LABELLED_FEATURE_FILE
 from trackside.sources.scratch import materialize, run_folder
@@ -46,14 +47,16 @@ def clustering_features(cleaned: DataFrame) -> DataFrame:
     """Cleaned rows as the 14-column feature file: standardised, and split 70/15/15 at random."""
     carried = [name for name in FEATURE_FILE.names if name in cleaned.columns]
     rows = materialize(with_content_tickets(cleaned.select(*carried), "split"))
-    split = random_split(rows)
-    return with_z_scores(rows, COMPLETE_SET).withColumn("split", split).select(*FEATURE_FILE.names)
+    split, scores = together(
+        rows.sparkSession, lambda: random_split(rows), lambda: z_scores(rows, COMPLETE_SET)
+    )
+    return rows.withColumns({**scores, "split": split}).select(*FEATURE_FILE.names)
 
 
 def labelled_features(features: DataFrame) -> DataFrame:
     """The feature file's rows with their distance band and a split stratified by it."""
-    z_scores = [f"{name}_z" for name in COMPLETE_SET]
-    ticketed = with_content_tickets(features.select(*FEATURE_FILE.names), SPLIT, derived=z_scores)
+    derived = [f"{name}_z" for name in COMPLETE_SET]
+    ticketed = with_content_tickets(features.select(*FEATURE_FILE.names), SPLIT, derived)
     rows = materialize(ticketed).withColumn(TARGET, distance_band("distance_km"))
     split = F.coalesce(stratified_split(rows, TARGET).column, F.lit(UNLABELLED))
     return rows.withColumn(SPLIT, split).select(*LABELLED_FEATURE_FILE.names)

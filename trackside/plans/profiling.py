@@ -16,8 +16,8 @@ from trackside.operators.reports import fixed_report, top, top_per_group
 from trackside.session import concurrently
 from trackside.sources.csv_files import read_csv, write_csv
 from trackside.sources.schemas import WORKING_FILE
-from trackside.sources.scratch import run_folder, temporary_path
-from trackside.sources.tables import read_working_file
+from trackside.sources.scratch import run_folder
+from trackside.sources.tables import columnar_source, read_working_file
 from trackside.sources.versioned import publish
 
 MEASURES = ("duree_minutes", "distance_km", "emission_co2_kg")
@@ -238,11 +238,7 @@ def profile_service_export(
 ) -> DataFrame:
     """Write every report of the study under its name, and return the headline figures."""
     output = output or run_folder(spark, "profile")
-    working = read_working_file(spark, source)
-    if not all(name.endswith(".parquet") for name in working.inputFiles()):
-        # Parse a CSV file once; each report then reads only its own columns.
-        source = temporary_path(spark)
-        working.write.parquet(source)
+    source = columnar_source(spark, source, "service_export")
     headline, *_ = concurrently(
         spark,
         lambda report: publish(report(spark, source), f"{output}/{report.__name__}"),

@@ -7,7 +7,7 @@ WITH links AS (
 verdicts AS (
     SELECT id_gare, is_poorly_served
     FROM ${station_areas} JOIN ${area_service_levels} USING (south_latitude, west_longitude)),
-judged AS (
+assessed AS (
     SELECT links.* EXCLUDE (served),
            list_max(list_transform(
                served, lambda h, i: coalesce(served[i + 1], served[1] + 24) - h - 1))::INT
@@ -26,5 +26,5 @@ judged AS (
     LEFT JOIN verdicts a ON a.id_gare = id_gare_arrivee)
 SELECT * EXCLUDE (has_known_stations, weaknesses),
        len(string_split(weaknesses, ','))::INT AS n_weaknesses, weaknesses
-FROM judged
+FROM assessed
 WHERE has_known_stations AND n_weaknesses >= 2

@@ -5,7 +5,7 @@ identified by `row_id` if the file has one, and otherwise carry their `id_trajet
 """
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,12 +54,12 @@ class TrainingData:
     def size(self, *splits: str) -> int:
         return sum(self._sizes[split].total() for split in splits)
 
-    def require_trainable(self) -> "TrainingData":
-        """Fail if a split is empty, or if a class to be predicted is never seen in training."""
-        empty = [split for split in SPLITS if self.size(split) == 0]
+    def require_trainable(self, held_out: Sequence[str] = (VAL, TEST)) -> "TrainingData":
+        """Fail if a needed split is empty, or has a class that training never sees."""
+        empty = [split for split in (TRAIN, *held_out) if self.size(split) == 0]
         if empty:
             raise UnusableDataError(f"empty splits: {', '.join(empty)}")
-        unseen = _unseen_classes(self._sizes)
+        unseen = _unseen_classes(self._sizes, held_out)
         if unseen:
             raise UnusableDataError(f"classes unseen in {TRAIN}: {', '.join(sorted(unseen))}")
         return self
@@ -81,7 +81,7 @@ def _labelled(rows: DataFrame, *splits: str) -> DataFrame:
 
 
 def _class_sizes(rows: DataFrame) -> dict[str | None, Counter]:
-    """Rows by split and class, with None for anything that is not a split or not a class."""
+    """Rows by split and class, with None for anything that is not one of the splits."""
     split = F.when(F.col(SPLIT).isin(*SPLITS), F.col(SPLIT))
     sizes = {name: Counter() for name in (*SPLITS, None)}
     for name, label, count in rows.groupBy(split, TARGET).count().collect():
@@ -89,9 +89,9 @@ def _class_sizes(rows: DataFrame) -> dict[str | None, Counter]:
     return sizes
 
 
-def _unseen_classes(sizes: Mapping[str | None, Counter]) -> Counter:
-    held_out = sizes[VAL] + sizes[TEST]
-    return Counter({name: n for name, n in held_out.items() if name not in sizes[TRAIN]})
+def _unseen_classes(sizes: Mapping[str | None, Counter], held_out: Sequence[str]) -> Counter:
+    counts = sum((sizes[split] for split in held_out), Counter())
+    return Counter({name: n for name, n in counts.items() if name not in sizes[TRAIN]})
 
 
 def validate_feature_file(spark: SparkSession, source: str) -> DataFrame:
@@ -104,7 +104,7 @@ def validate_feature_file(spark: SparkSession, source: str) -> DataFrame:
         "n_outside": sizes[None].total(),
         "n_no_class": sum(sizes[split][None] for split in SPLITS),
         **{f"n_{split}": usable[split].total() for split in SPLITS},
-        "n_unseen_class": _unseen_classes(usable).total(),
+        "n_unseen_class": _unseen_classes(usable, (VAL, TEST)).total(),
         "smallest_train_class": min(usable[TRAIN].values(), default=0),
     }
     is_valid = all(usable.values()) and counts["n_unseen_class"] == 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -27,11 +28,18 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def count(self, pattern: str) -> int:
+        """How many names in this folder match a glob pattern."""
+        return len(self._matches(pattern))
+
     def last_name(self, pattern: str) -> str | None:
         """The alphabetically last name in this folder that matches a glob pattern."""
-        matches = None if self.is_file() else self._files.globStatus((self / pattern)._path)
+        matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def _matches(self, pattern: str) -> Sequence:
+        return (not self.is_file() and self._files.globStatus((self / pattern)._path)) or ()
+
     def read_bytes(self) -> bytes:
         stream = self._files.open(self._path)
         try:

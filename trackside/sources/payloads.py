@@ -1,7 +1,7 @@
 """Files sent in for scoring: CSV or JSON records of the six features.
 
 A file is accepted or rejected as a whole, and a bad one never stops the others. Spark's own CSV
-and JSON readers cannot judge file by file, so the standard library splits each file into text
+and JSON readers cannot decide file by file, so the standard library splits each file into text
 fields, and Spark checks and types those.
 """
 

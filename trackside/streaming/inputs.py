@@ -29,21 +29,16 @@ def replay(
     A plain folder of enough Parquet files is streamed where it lies. Any other table is first laid
     out as such files in `inbox`, once, so that a restarted job finds the same files again.
     """
-    path, staged = _parquet_folder(spark, source, table), VersionedFolder(spark, inbox)
-    if staged.exists or path is None or _count_files(spark, path, table) < n_batches:
-        if not staged.exists:
-            rows = read_table(spark, source, table)
+    path, staged = find_table(spark, source, table), VersionedFolder(spark, inbox)
+    if not staged.exists and (path is None or _count_files(spark, path) < n_batches):
+        rows = read_table(spark, source, table)
+        with staged.new_version() as folder:
             per_batch = math.ceil(rows.count() / n_batches)
-            with staged.new_version() as folder:
-                rows.write.option("maxRecordsPerFile", per_batch).parquet(folder)
+            rows.write.option("maxRecordsPerFile", per_batch).parquet(folder)
+    if staged.exists:
         [path] = staged.paths
-    return follow(spark, path, table, math.ceil(_count_files(spark, path, table) / n_batches))
+    return follow(spark, path, table, math.ceil(_count_files(spark, path) / n_batches))
 
 
-def _parquet_folder(spark: SparkSession, source: str, table: str) -> str | None:
-    path = find_table(spark, source, table)
-    return path if path and Location(spark, path).last_name("*.parquet") else None
-
-
-def _count_files(spark: SparkSession, folder: str, table: str) -> int:
-    return len(spark.read.schema(TABLES[table]).parquet(folder).inputFiles())
+def _count_files(spark: SparkSession, folder: str) -> int:
+    return Location(spark, folder).count("*.parquet")
