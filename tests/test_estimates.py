@@ -6,8 +6,7 @@ import pytest
 from tests.support import write_source
 from trackside.domain import MISSING
 from trackside.plans import estimates
-from trackside.plans.network import LINK
-from trackside.plans.services import read_service_features
+from trackside.plans.services import LINK, read_service_features
 
 
 @pytest.fixture(scope="module")

@@ -45,6 +45,7 @@ JOBS = (
     integrity.cleaning_trace,
     integrity.join_coverage,
     integrity.dangling_keys,
+    integrity.misplaced_stations,
     profiling.working_file_preview,
     profiling.column_profile,
     profiling.null_rates,

@@ -54,6 +54,7 @@ REPORTS = {
         services.class_distribution,
         integrity.join_coverage,
         integrity.dangling_keys,
+        integrity.misplaced_stations,
         feature_checks.night_rule_consistency,
         feature_checks.co2_redundancy_check,
         feature_checks.leakage_check,

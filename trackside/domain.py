@@ -37,6 +37,9 @@ LEAKING_COLUMNS = {
 NIGHT_FROM_HOUR = 22
 NIGHT_UNTIL_HOUR = 6
 
+# No train averages more than this between two stations, as the crow flies.
+FASTEST_TRAIN_KMH = 400
+
 # Lower-cased statuses of the imports whose data reached the database.
 ACCEPTED_IMPORT_STATUSES = ("succès", "succes", "partiel")
 

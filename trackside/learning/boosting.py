@@ -11,8 +11,7 @@ exactly the same trees.
 """
 
 import math
-import pickle
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import product
 from typing import NamedTuple
@@ -119,7 +118,7 @@ def _boost_side_by_side(cells: DataFrame, fits: list[_Fit]) -> list[Trees]:
     def boost(own_cells: pa.Table) -> pa.Table:
         number = own_cells["fit"][0].as_py()
         trees = fits[number].boost(fits[number].block(own_cells))
-        return pa.table({"fit": [number], "trees": [pickle.dumps(tuple(trees))]})
+        return pa.table({"fit": [number], "trees": [trees.to_bytes()]})
 
     samples = F.lit([fit.sample for fit in fits])
     fitted = (
@@ -129,7 +128,7 @@ def _boost_side_by_side(cells: DataFrame, fits: list[_Fit]) -> list[Trees]:
         .groupBy("fit")
         .applyInArrow(boost, "fit bigint, trees binary")
     )
-    return [Trees(*pickle.loads(row.trees)) for row in sorted(fitted.collect())]
+    return [Trees.from_bytes(row.trees) for row in sorted(fitted.collect())]
 
 
 class _PartitionedCells:
@@ -141,7 +140,7 @@ class _PartitionedCells:
         self._fit = fit
         self._unsaved: list[Trees] = []
 
-    def _block_reader(self):
+    def _block_reader(self) -> Callable[[pa.RecordBatch], CellBlock]:
         fit, unsaved = self._fit, list(self._unsaved)
 
         def read(batch: pa.RecordBatch) -> CellBlock:

@@ -28,7 +28,7 @@ class Candidate:
     learner: Callable[[Sequence[Sample], Sequence[Setting]], Sequence]
     space: Mapping[str, Sequence[float]]
     draws: int | None = 20
-    settings_at_once: int = 10
+    settings_at_once: int = 5
 
     def settings(self) -> list[Setting]:
         """The settings to try. Asking for more draws keeps the earlier ones."""

@@ -142,15 +142,12 @@ def _tree_bytes(model: Classifier) -> bytes:
         "grid": asdict(model.scorer.grid),
         "boosted": model.scorer.boosted,
     }
-    archive = io.BytesIO()
-    np.savez_compressed(archive, header=json.dumps(header), **model.scorer.trees._asdict())
-    return archive.getvalue()
+    return model.scorer.trees.to_bytes(header=json.dumps(header))
 
 
 def _read_trees(artifact: bytes) -> Classifier:
-    with np.load(io.BytesIO(artifact), allow_pickle=False) as archive:
+    with np.load(io.BytesIO(artifact)) as archive:
         header = json.loads(archive["header"].item())
-        trees = Trees(*(archive[name] for name in Trees._fields))
-    scorer = TreeScorer(trees, Grid(**header["grid"]), header["boosted"])
+    scorer = TreeScorer(Trees.from_bytes(artifact), Grid(**header["grid"]), header["boosted"])
     preparation = Preparation.from_dict(header["preparation"])
     return Classifier(tuple(header["class_names"]), preparation, scorer)

@@ -1,5 +1,6 @@
 """Forests and boosted trees in one flat form that can be stored as bytes and applied to rows."""
 
+import io
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -48,6 +49,17 @@ class Trees(NamedTuple):
         )
         return cls(*map(np.concatenate, zip(*shifted, strict=True)))
 
+    def to_bytes(self, **extras: str) -> bytes:
+        """The arrays as a compressed NumPy archive, with any extra texts beside them."""
+        archive = io.BytesIO()
+        np.savez_compressed(archive, **self._asdict(), **extras)
+        return archive.getvalue()
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> "Trees":
+        with np.load(io.BytesIO(stored)) as archive:
+            return cls(*(archive[name] for name in cls._fields))
+
     def pruned(self, may_split: np.ndarray) -> "Trees":
         """The trees with every other node as a leaf. A marked node's parent must be marked."""
         splits = may_split & (self.feature != LEAF)

@@ -23,8 +23,11 @@ TICKET = "_ticket"
 # The only stratum of a lottery that has none.
 EVERYONE = ""
 
+# Each pass tells this many more bits of a wanted ticket, until so few share them that one more
+# pass can fetch them all.
 _BITS_PER_PASS = 10
-_MAX_TICKETS_FETCHED = 20_000
+_MAX_TICKETS_FETCHED = 4_096
+
 _COPIES_PER_TASK = 100_000
 
 

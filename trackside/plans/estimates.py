@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from trackside.domain import MISSING
 from trackside.operators.reports import fixed_report
-from trackside.plans.network import LINK, between_known_stations
 from trackside.plans.profiling import MEASURES, TAIL_PERCENTILES
-from trackside.plans.services import read_service_features, read_valid_services
+from trackside.plans.services import (
+    LINK,
+    between_known_stations,
+    read_service_features,
+    read_valid_services,
+)
 from trackside.sources.literals import literal_table
 from trackside.sources.tables import read_tables
 
@@ -37,7 +41,7 @@ def approx_link_counts(spark: SparkSession, source: str) -> DataFrame:
     """The services between known stations and their distinct links, by country and in total."""
     services, stations = read_tables(spark, source, "trajet", "gare")
     scopes = F.array(F.coalesce("code_pays_dep", F.lit(MISSING)), F.lit(TOTAL))
-    linked = between_known_stations(services, stations, ["id_trajet"]).select(
+    linked = between_known_stations(services, stations).select(
         F.explode(scopes).alias("code_pays_dep"), F.xxhash64(*LINK).alias("link")
     )
     # A row without a link counts for nothing, but gives an empty database its total.

@@ -7,8 +7,7 @@ from trackside.functions.numbers import percent
 from trackside.functions.timetable import database_hour
 from trackside.operators.lookup import with_dimensions
 from trackside.operators.statistics import column_quantile
-from trackside.plans.network import LINK
-from trackside.plans.services import STATION_KEYS, read_valid_services
+from trackside.plans.services import LINK, STATION_KEYS, read_valid_services
 from trackside.sources.scratch import materialize
 from trackside.sources.tables import read_table
 

@@ -1,12 +1,15 @@
-"""What is broken in the database: services that cleaning removes, and ids that lead nowhere."""
+"""What is broken in the database: invalid services, ids that lead nowhere, misplaced stations."""
 
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackside.domain import FASTEST_TRAIN_KMH
+from trackside.functions.geography import speed_kmh
 from trackside.functions.numbers import decimal_number, percent
-from trackside.operators.reports import fixed_report
+from trackside.operators.reports import fixed_report, rows_of
+from trackside.plans.services import LINK, STATION_KEYS, read_valid_services, with_stations
 from trackside.sources.scratch import run_folder
 from trackside.sources.tables import read_table
 from trackside.sources.versioned import publish
@@ -102,3 +105,39 @@ def dangling_keys(spark: SparkSession, source: str) -> DataFrame:
         .where(_is_dangling())
         .select("reference", F.col("id").alias("missing_id"), "n_services", "first_service")
     )
+
+
+def misplaced_stations(spark: SparkSession, source: str) -> DataFrame:
+    """The stations whose coordinates must be wrong, since most of their trains would be too fast.
+
+    Swapped or zeroed coordinates look like any others, yet they put all of a station's services in
+    the longest distance band. Services are weighed by link, so that one busy link to a misplaced
+    station does not cast doubt on its other end, unless that end has no other link.
+    """
+    links = (
+        read_valid_services(spark, source)
+        .groupBy(*LINK)
+        .agg(F.count("*").alias("n_services"), F.avg("duree_minutes").alias("minutes"))
+    )
+    is_impossible = speed_kmh("distance_km", "minutes") > FASTEST_TRAIN_KMH
+    ends = rows_of(
+        {
+            "id_gare": F.col(key),
+            "nom_officiel": F.col(f"nom_officiel_{end}"),
+            "latitude": F.col(f"lat_{end}"),
+            "longitude": F.col(f"lon_{end}"),
+        }
+        for end, key in STATION_KEYS.items()
+    )
+    return (
+        with_stations(links, read_table(spark, source, "gare"), LINK)
+        .where(F.col("distance_km") > 0)
+        .select(F.inline(ends), "n_services", is_impossible.alias("is_impossible"))
+        .groupBy("id_gare", "nom_officiel", "latitude", "longitude")
+        .agg(
+            F.count("*").alias("n_links"),
+            F.count_if("is_impossible").alias("n_impossible_links"),
+            F.sum("n_services").alias("n_services"),
+        )
+        .where(2 * F.col("n_impossible_links") > F.col("n_links"))
+    )

@@ -6,35 +6,30 @@ from pyspark.sql import functions as F
 from trackside.domain import (
     CATEGORICAL_FEATURES,
     DIFFICULT_FROM_KM,
+    FASTEST_TRAIN_KMH,
     MISSING,
     POSSIBLE,
     TARGET,
     UNLABELLED,
 )
+from trackside.functions.geography import speed_kmh
 from trackside.functions.numbers import percent
 from trackside.operators.quantiles import exact_medians
 from trackside.operators.reports import top
 from trackside.plans.services import (
-    STATION_KEYS,
+    LINK,
+    between_known_stations,
     read_service_features,
     read_valid_services,
     with_numeric_duration,
-    with_stations,
 )
 from trackside.sources.literals import literal_table
 from trackside.sources.tables import read_table, read_tables
 
-LINK = list(STATION_KEYS.values())
-
 # France bans a domestic flight where a train makes the journey in less than this.
 FLIGHT_BAN_MINUTES = 150
 
 
-def between_known_stations(rows: DataFrame, stations: DataFrame, key: list[str]) -> DataFrame:
-    """The rows whose two stations both exist, with those stations' columns."""
-    return with_stations(rows.dropna(subset=LINK), stations, key).where("known_dep and known_arr")
-
-
 def busiest_links(spark: SparkSession, source: str, n: int = 10) -> DataFrame:
     """The station-to-station links with the most services, valid or not, and their medians."""
     services, stations = read_tables(spark, source, "trajet", "gare")
@@ -75,7 +70,10 @@ def substitution_candidate_lines(spark: SparkSession, source: str) -> DataFrame:
 
 
 def flight_ban_links(spark: SparkSession, source: str) -> DataFrame:
-    """The links long enough to be flown on which a train is fast enough to ban the flight."""
+    """The links long enough to be flown on which a train is fast enough to ban the flight.
+
+    A link whose fastest train is impossibly fast has a misplaced station, and is left out.
+    """
     stations = read_table(spark, source, "gare")
     links = (
         read_valid_services(spark, source)
@@ -90,6 +88,7 @@ def flight_ban_links(spark: SparkSession, source: str) -> DataFrame:
     return (
         between_known_stations(links, stations, LINK)
         .where(F.col("distance_km") >= DIFFICULT_FROM_KM)
+        .where(speed_kmh("distance_km", "fastest_minutes") <= FASTEST_TRAIN_KMH)
         .select(*LINK, "nom_officiel_dep", "nom_officiel_arr", "distance_km", *links.columns[2:])
     )
 

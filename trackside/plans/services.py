@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 
 # The column that points to the station at each end of a service.
 STATION_KEYS = {"dep": "id_gare_depart", "arr": "id_gare_arrivee"}
+LINK = list(STATION_KEYS.values())
 COORDINATES = ("lat_dep", "lon_dep", "lat_arr", "lon_arr")
 
 
@@ -78,6 +79,14 @@ def with_stations(
     return joined.withColumn("distance_km", great_circle_km(*COORDINATES))
 
 
+def between_known_stations(
+    rows: DataFrame, stations: DataFrame, identified_by: Sequence[str] = ("id_trajet",)
+) -> DataFrame:
+    """`with_stations` for only the services or links whose two stations both exist."""
+    named = rows.where(F.isnotnull(LINK[0]) & F.isnotnull(LINK[1]))
+    return with_stations(named, stations, identified_by).where("known_dep and known_arr")
+
+
 def service_features(valid: DataFrame, stations: DataFrame) -> DataFrame:
     """Add to valid services their stations, the six features and the distance band."""
     located = with_stations(valid, stations)

@@ -4,4 +4,4 @@ SELECT id_gare_depart, id_gare_arrivee, nom_officiel_dep, nom_officiel_arr, dist
 FROM ${database_services}
 WHERE is_valid AND distance_km >= 300
 GROUP BY ALL
-HAVING n_fast_services > 0
+HAVING n_fast_services > 0 AND distance_km / fastest_minutes * 60 <= 400
