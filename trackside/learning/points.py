@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackside.domain import SEED
+from trackside.functions.hashes import as_fraction
 from trackside.functions.literals import sql_double
 from trackside.learning.sums import sum_over_batches
 from trackside.sources.scratch import checkpoint
@@ -67,7 +68,7 @@ class PointCloud:
             chance = F.least(chance, size * importance)
         # Single precision keeps the draw the same when a z-score differs in its last bits.
         identity = (F.col(name).cast("float") for name in self.coordinates)
-        luck = F.xxhash64(F.lit(SEED), *identity) / 2.0**64 + 0.5
+        luck = as_fraction(F.xxhash64(F.lit(SEED), *identity))
         drawn = self._points.where(luck <= chance).withColumn("weight", F.col("weight") / chance)
         points, weights = _unpack(drawn.toArrow())
         order = np.lexsort(points.T)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackside.domain import SEED
-from trackside.sources.scratch import materialize
+from trackside.functions.hashes import as_fraction, row_hash
 
 TICKET = "_ticket"
 
@@ -43,9 +43,7 @@ def with_content_tickets(rows: DataFrame, purpose: str, derived: Sequence[str] =
     do not matter.
     """
     hashed = [name for name in rows.columns if name not in derived]
-    # The hash skips nulls, so it has to be told where they are.
-    nulls = [F.isnull(name) for name in hashed]
-    ticket = F.xxhash64(F.lit(f"{purpose}/{SEED}"), *hashed, *nulls, "_copy")
+    ticket = F.xxhash64(F.lit(f"{purpose}/{SEED}"), row_hash(hashed), "_copy")
     return _number_copies(rows).withColumn(TICKET, ticket).drop("_copy")
 
 
@@ -63,10 +61,14 @@ def _number_copies(rows: DataFrame) -> DataFrame:
 
 
 def uniform_sample(rows: DataFrame, size: int) -> DataFrame:
-    """Exactly `size` rows, or all if there are no more, drawn without replacement."""
-    ticketed = materialize(with_content_tickets(rows, "sample"))
-    lottery = Lottery(ticketed)
-    return ticketed.where(lottery.first({EVERYONE: min(size, lottery.total)})).drop(TICKET)
+    """Exactly `size` rows, or all if there are no more, drawn without replacement.
+
+    Only the lowest tickets are ranked: twice as many as needed and a hundred more, on average. The
+    chance that they are too few is below one in 10^30.
+    """
+    share = (2 * size + 100) / max(1, rows.count())
+    lowest = with_content_tickets(rows, "sample").where(as_fraction(TICKET) <= share)
+    return lowest.orderBy(TICKET).limit(size).drop(TICKET)
 
 
 class _Search(NamedTuple):

@@ -24,6 +24,7 @@ from trackside.plans.services import (
     with_numeric_duration,
 )
 from trackside.sources.literals import literal_table
+from trackside.sources.scratch import checkpoint
 from trackside.sources.tables import read_table, read_tables
 
 # France bans a domestic flight where a train makes the journey in less than this.
@@ -49,12 +50,15 @@ def busiest_links(spark: SparkSession, source: str, n: int = 10) -> DataFrame:
 def substitution_candidate_lines(spark: SparkSession, source: str) -> DataFrame:
     """The lines that run services long enough to replace flights, and how long those take."""
     services = read_service_features(spark, source).where(F.isnotnull("id_ligne"))
-    counts = services.groupBy("id_ligne").agg(
-        F.count("*").alias("n_services"), F.count("distance_km").alias("n_labelled")
+    long_minutes = F.when(F.col(TARGET) == POSSIBLE, F.col("duree_minutes")).alias("minutes")
+    kinds = checkpoint(services.groupBy("id_ligne", TARGET, long_minutes).count())
+    counts = kinds.groupBy("id_ligne").agg(
+        F.sum("count").alias("n_services"),
+        F.sum(F.when(F.isnotnull(TARGET), F.col("count"))).alias("n_labelled"),
     )
-    long_runs = services.where(F.col(TARGET) == POSSIBLE)
+    long_runs = kinds.where(F.isnotnull("minutes"))
     return (
-        exact_medians(long_runs, ["id_ligne"], {"duree_med": "duree_minutes"})
+        exact_medians(long_runs, ["id_ligne"], {"duree_med": "minutes"}, copies="count")
         .join(counts, "id_ligne")
         .join(read_table(spark, source, "ligne"), "id_ligne")
         .select(

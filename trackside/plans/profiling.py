@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.domain import MISSING
+from trackside.functions.hashes import row_hash
 from trackside.functions.numbers import percent
 from trackside.operators import statistics
 from trackside.operators.lottery import uniform_sample
@@ -16,8 +17,8 @@ from trackside.operators.reports import fixed_report, top, top_per_group
 from trackside.session import concurrently
 from trackside.sources.csv_files import read_csv, write_csv
 from trackside.sources.schemas import WORKING_FILE
-from trackside.sources.scratch import run_folder
-from trackside.sources.tables import columnar_source, read_working_file
+from trackside.sources.scratch import run_folder, temporary_path
+from trackside.sources.tables import is_columnar, read_working_file
 from trackside.sources.versioned import publish
 
 MEASURES = ("duree_minutes", "distance_km", "emission_co2_kg")
@@ -98,10 +99,13 @@ def variable_decisions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def duplicate_service_ids(spark: SparkSession, source: str) -> DataFrame:
-    """The service ids that stand in several rows, and whether those are copies or conflict."""
+    """The service ids that stand in several rows, and whether those are copies or conflict.
+
+    Rows of one id are told apart by a fingerprint, so their long names are not shuffled.
+    """
     working = read_working_file(spark, source)
     return (
-        working.groupBy(*working.columns)
+        working.groupBy("id_trajet", row_hash(working.columns))
         .count()
         .groupBy("id_trajet")
         .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_versions"))
@@ -238,7 +242,10 @@ def profile_service_export(
 ) -> DataFrame:
     """Write every report of the study under its name, and return the headline figures."""
     output = output or run_folder(spark, "profile")
-    source = columnar_source(spark, source, "service_export")
+    if not is_columnar(spark, source, "service_export"):
+        # Parse the file once; each report then reads only its own columns of the copy.
+        working, source = read_working_file(spark, source), temporary_path(spark)
+        working.write.parquet(source)
     headline, *_ = concurrently(
         spark,
         lambda report: publish(report(spark, source), f"{output}/{report.__name__}"),

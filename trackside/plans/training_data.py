@@ -22,23 +22,27 @@ from trackside.operators.splits import stratified_fold
 from trackside.sources.literals import literal_table
 from trackside.sources.schemas import TRAINING_INPUT, require_columns
 from trackside.sources.scratch import materialize, run_folder
-from trackside.sources.tables import read_single_input
+from trackside.sources.tables import is_columnar, read_single_input
 
+_TABLE = "training_set"
 _IDENTIFIERS = ("row_id", "id_trajet")
 
 
 class TrainingData:
-    """The rows that have a class and a split, stored once with the tickets that deal the folds."""
+    """The rows that have a class and a split, with the tickets that deal the folds."""
 
     def __init__(self, rows: DataFrame, key: str | None = None, target: Column | None = None):
-        """`key` names a column without repeats; `target` relabels the rows, if given."""
+        """`key` names a column without repeats, and `target` relabels the rows, if given.
+
+        Rows with a key are read where they lie. Others are stored once their copies are numbered.
+        """
         require_columns(rows.columns, TRAINING_INPUT.names)
         self.identifiers = identifiers(rows)
         rows = _labelled(rows, *SPLITS).select(*self.identifiers, *FEATURES, TARGET, SPLIT)
         if target is not None:
             rows = rows.withColumn(TARGET, target)
         if key:
-            self._rows = with_tickets(materialize(rows), FOLD, key)
+            self._rows = with_tickets(rows, FOLD, key)
         else:
             self._rows = materialize(with_content_tickets(rows, FOLD))
         self._sizes = _class_sizes(self._rows)
@@ -46,7 +50,10 @@ class TrainingData:
     @classmethod
     def read(cls, spark: SparkSession, source: str, target: Column | None = None) -> "TrainingData":
         rows = read_feature_rows(spark, source)
-        return cls(rows, "row_id" if "row_id" in rows.columns else None, target)
+        if "row_id" not in rows.columns:
+            return cls(rows, target=target)
+        stored = rows if is_columnar(spark, source, _TABLE) else materialize(rows)
+        return cls(stored, "row_id", target)
 
     def rows(self, *splits: str) -> DataFrame:
         return self._rows.where(F.col(SPLIT).isin(*splits))
@@ -68,7 +75,7 @@ class TrainingData:
 def read_feature_rows(spark: SparkSession, source: str, *, labelled: bool = True) -> DataFrame:
     """A feature file. Only a `labelled` one has to have the target and the split."""
     optional = _IDENTIFIERS if labelled else (*_IDENTIFIERS, TARGET, SPLIT)
-    return read_single_input(spark, source, "training_set", optional)
+    return read_single_input(spark, source, _TABLE, optional)
 
 
 def identifiers(rows: DataFrame) -> list[str]:

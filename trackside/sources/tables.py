@@ -15,7 +15,6 @@ from trackside.sources.csv_files import csv_header, read_csv
 from trackside.sources.database import is_database, read_database_table
 from trackside.sources.locations import Location
 from trackside.sources.schemas import DOUBLE, TABLES, require_columns
-from trackside.sources.scratch import temporary_path
 from trackside.sources.versioned import VersionedTable
 
 
@@ -105,15 +104,12 @@ def without_non_finite(rows: DataFrame, where: Column | None = None) -> DataFram
     return rows.where(where).withColumns(cleaned).where(where)
 
 
-def columnar_source(spark: SparkSession, source: str, name: str) -> str:
-    """A source for many scans of one input: the same if it is Parquet, else a temporary copy."""
-    if not is_database(source):
-        table = VersionedTable(spark, find_table(spark, source, name) or source)
-        if table.file_format != "csv" and not _holds_csv(table.location):
-            return source
-    copy = temporary_path(spark)
-    read_single_input(spark, source, name).write.parquet(copy)
-    return copy
+def is_columnar(spark: SparkSession, source: str, name: str) -> bool:
+    """Whether a job's single input is Parquet, and so cheap to scan many times."""
+    if is_database(source):
+        return False
+    table = VersionedTable(spark, find_table(spark, source, name) or source)
+    return table.file_format != "csv" and not _holds_csv(table.location)
 
 
 def _holds_csv(location: Location) -> bool:
