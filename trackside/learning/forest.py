@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from itertools import islice, product
 
 import numpy as np
+from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,17 @@ _SAVED_NODES = """
 """
 
 
+class _Grove(RandomForestClassificationModel):
+    """A fitted forest that does not wrap each tree in Python, which takes longer than the fit."""
+
+    trees = None
+
+
+class _GroveClassifier(RandomForestClassifier):
+    def _create_model(self, java_model: JavaObject) -> _Grove:
+        return _Grove(java_model)
+
+
 def fit_forests(samples: Sequence[Sample], settings: Sequence[Mapping]) -> list[TreeScorer]:
     """Fit every setting on every sample, setting by setting.
 
@@ -94,7 +106,7 @@ def _binned_vectors(sample: Sample) -> DataFrame:
 
 
 def _grow(vectors: DataFrame, setting: Mapping, first_tree: int) -> Trees:
-    model = RandomForestClassifier(
+    model = _GroveClassifier(
         numTrees=min(_TREES_PER_GROVE, setting["n_trees"] - first_tree),
         maxDepth=setting["max_depth"] or _DEEPEST,
         minInstancesPerNode=setting["min_leaf"],
