@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -22,6 +24,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def is_local(self) -> bool:
+        return self._files.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -48,15 +54,32 @@ class Location:
             stream.close()
 
     def create(self, content: bytes) -> None:
-        """Make a new file that appears whole or not at all. An existing file is never replaced."""
+        """Make a new file that appears whole or not at all. An existing file is never replaced.
+
+        Of simultaneous writers exactly one succeeds on a local disk and on HDFS. An object store
+        without an atomic rename needs a single writer.
+        """
         draft = Location(self.spark, f"{self._path.getParent().toString()}/.{uuid4().hex}.draft")
         stream = self._files.create(draft._path, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(draft._path, self._path):
-            raise StorageError(f"{self.path} already exists")
+        try:
+            if not self._take_over(draft):
+                raise StorageError(f"{self.path} already exists")
+        finally:
+            self._files.delete(draft._path, False)
+
+    def _take_over(self, draft: Location) -> bool:
+        if not self.is_local:
+            return not self.exists() and self._files.rename(draft._path, self._path)
+        # A local rename replaces its target, whereas a hard link refuses to.
+        try:
+            os.link(*(self._files.makeQualified(f._path).toUri().getPath() for f in (draft, self)))
+        except FileExistsError:
+            return False
+        return True
 
     def new_temporary_folder(self, prefix: str) -> Location:
         """Make a subfolder with a new name, which is removed when the application ends."""
@@ -64,3 +87,13 @@ class Location:
         self._files.mkdirs(folder._path)
         self._files.deleteOnExit(folder._path)
         return folder
+
+    @contextmanager
+    def working_folder(self) -> Iterator[Location]:
+        """Make a subfolder with a new name, which is removed when the block is left."""
+        folder = self / f"work-{uuid4().hex}"
+        self._files.mkdirs(folder._path)
+        try:
+            yield folder
+        finally:
+            self._files.delete(folder._path, True)

@@ -3,7 +3,8 @@
 What is stored there outlives any executor, so a job never has to go back beyond it.
 """
 
-import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -16,14 +17,19 @@ _SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may go without naming one."""
+    """The session's checkpoint folder.
+
+    A session that names none gets one in its warehouse until the application ends, provided that
+    every executor can reach the warehouse.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(_SETTING, None) or in_use
     if folder is None:
-        if not context.master.startswith("local"):
+        warehouse = Location(spark, spark.conf.get("spark.sql.warehouse.dir"))
+        if warehouse.is_local and not context._jsc.isLocal():
             raise StorageError(f"set {_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="trackside-")
+        folder = _temporary_folder(spark, warehouse.path)
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -42,9 +48,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once into Parquet, so that later passes read only what they use."""
-    path = temporary_path(rows.sparkSession)
-    rows.write.parquet(path, partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, temporary_path(rows.sparkSession), *partition_by)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for bulky rows, whose files are removed as soon as the block is left."""
+    spark = rows.sparkSession
+    parent = Location(spark, _temporary_folder(spark, shared_folder(spark)))
+    with parent.working_folder() as folder:
+        yield _store(rows, f"{folder.path}/rows")
 
 
 def temporary_path(spark: SparkSession) -> str:
@@ -52,6 +65,11 @@ def temporary_path(spark: SparkSession) -> str:
     return f"{_temporary_folder(spark, shared_folder(spark))}/{uuid4().hex}"
 
 
+def _store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @cache
 def _temporary_folder(spark: SparkSession, parent: str) -> str:
     return Location(spark, parent).new_temporary_folder("scratch").path
