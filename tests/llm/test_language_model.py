@@ -96,7 +96,8 @@ def test_gradients_equal_finite_differences(network):
     inputs[3, 1] = END
 
     def loss(flat):
-        return -Unrolled(network.with_values(flat), inputs, state).predict(targets, is_real).log_probabilities.sum()
+        window = Unrolled(network.with_values(flat), inputs, state)
+        return -window.predict(targets, is_real).log_probabilities.sum()
 
     flat = network.flattened()
     numeric = [(loss(flat + step) - loss(flat - step)) / 2e-6 for step in 1e-6 * np.eye(len(flat))]

@@ -28,14 +28,17 @@ def test_bisection_meets_the_entropy_or_else_the_repetition_limit():
 
 
 def test_every_source_meets_its_quota_and_repeats_evenly(skewed):
-    drawn = mix_sources(skewed, target_entropy=0.8, max_epochs=9, budget=6000, block_rows=30).collect()
+    settings = {"target_entropy": 0.8, "max_epochs": 9, "budget": 6000, "block_rows": 30}
+    drawn = mix_sources(skewed, **settings).collect()
     totals, n_docs = Counter(), Counter()
     for row in skewed.collect():
         totals[row.source] += len(words_of(row.text))
         n_docs[row.source] += 1
     weights = {row.source: row.weight for row in drawn}
     assert -sum(w * math.log(w, 3) for w in weights.values()) == pytest.approx(0.8)
-    first, second = (math.log(weights[s] / weights[None], totals[s] / totals[None]) for s in ("web", "news"))
+    first, second = (
+        math.log(weights[s] / weights[None], totals[s] / totals[None]) for s in ("web", "news")
+    )
     assert first == pytest.approx(second)
 
     for source, weight in weights.items():

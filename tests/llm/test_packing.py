@@ -102,7 +102,9 @@ def test_odd_rows_round_trip_and_assemble(odd_docs):
     assert b"".join(row.ids for row in sequences) == stream + padding
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(jobs.TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [(jobs.TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)]
+)
 def test_tokenizers_that_do_and_do_not_encode_spacing(spark, name, by_word):
     vocabulary = Vocabulary(tokenizer_path(name), end_id=2)
     assert vocabulary.ignores_spacing == by_word

@@ -19,7 +19,7 @@ def scores_of(docs, ranker):
 
 def test_the_job_is_accurate_on_held_out_documents(spark):
     source = sample_source("sf0.01")
-    truth = {row.doc_id: row.quality for row in read_corpus_table(spark, source, "labels").collect()}
+    truth = dict(read_corpus_table(spark, source, "labels").select("doc_id", "quality").collect())
     found = jobs.score_quality(spark, source).collect()
     assert len(found) == read_corpus_table(spark, source, "documents").count()
     assert all(r.held_out == (crc32(b"%d" % r.doc_id) % 5 == 0) for r in found)
@@ -66,7 +66,8 @@ def test_nothing_to_learn_from(spark, no_docs):
 
 
 def test_ties_with_the_quantile_stay(spark):
-    scored = literal_table(spark, enumerate([0.1, 0.4, 0.4, 0.4, 0.9, None]), "doc_id int, score double")
+    scores = enumerate([0.1, 0.4, 0.4, 0.4, 0.9, None])
+    scored = literal_table(spark, scores, "doc_id int, score double")
     found = sorted(with_quantile_cut(scored, 0.5).collect())
     assert found[0].threshold == pytest.approx(0.4)
     assert [row.kept for row in found] == [False, True, True, True, True, False]

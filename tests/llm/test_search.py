@@ -34,13 +34,15 @@ def search_all(spark, rows, k, **sizes):
 
 def test_the_job_equals_brute_force(spark):
     rows = read_corpus_table(spark, sample_source(), "embeddings").collect()
-    assert_same_rows(jobs.find_neighbours(spark, sample_source()).collect(), brute_force(rows, 5, 50))
+    found = jobs.find_neighbours(spark, sample_source()).collect()
+    assert_same_rows(found, brute_force(rows, 5, 50))
 
 
 def test_ties_go_to_the_smaller_id_across_segments_and_shards(spark):
     dice = random.Random(0)
     rows = [(n, [dice.choice([-1.0, 0.0, 1.0]) for _ in range(4)]) for n in range(-300, 300)]
-    assert_same_rows(search_all(spark, rows, 3, shard_rows=200, block_rows=200), brute_force(rows, 3))
+    found = search_all(spark, rows, 3, shard_rows=200, block_rows=200)
+    assert_same_rows(found, brute_force(rows, 3))
 
 
 def test_odd_vectors(spark):

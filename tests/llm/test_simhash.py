@@ -39,7 +39,7 @@ def brute_force(rows):
     groups = groups_of(close_pairs({value for _, value in prints}, 4))
     named = [(doc_id, value) for doc_id, value in prints if doc_id is not None]
     return [
-        (doc_id, own, min((n for n, value in named if value in groups.get(own, {own})), default=None))
+        (doc_id, own, min((n for n, f in named if f in groups.get(own, {own})), default=None))
         for doc_id, own in prints
     ]
 

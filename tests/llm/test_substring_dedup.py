@@ -25,7 +25,7 @@ def brute_force(rows, width):
 
 
 def with_word_numbers(result):
-    return [(*row[:4], [n for span in row.removed for n in range(*span)]) for row in result.collect()]
+    return [(*r[:4], [n for span in r.removed for n in range(*span)]) for r in result.collect()]
 
 
 def test_the_job_equals_brute_force(spark, sample_rows):

@@ -59,7 +59,8 @@ def test_a_score_does_not_depend_on_the_neighbouring_texts(model):
 
 def test_gradients_equal_finite_differences(model):
     dice = np.random.default_rng(0)
-    table = dice.normal(0, 0.2, model.table.shape) * (np.arange(len(model.table)) < len(model.table) - 1)[:, None]
+    table = dice.normal(0, 0.2, model.table.shape)
+    table[-1] = 0
     exact = ConvolutionalClassifier(table, model.filters.astype(float), model.output / 4)
     texts, labels = HashedTexts.of(pa.array(["a b c d e", "", "f a"])), np.array([1, 0, 0])
     for_filters, for_output, rows, for_rows = exact.gradients(texts, labels)
@@ -81,7 +82,9 @@ def test_each_language_gets_its_own_threshold(spark):
     rows = [(lang, scores[n % 2], n % 2) for lang, scores in levels.items() for n in range(40)]
     rows += [("rare", 0.2, 1), ("rare", 0.1, 0), ("rare", 0.7, 1)]
     scored = literal_table(
-        spark, [(n, *row) for n, row in enumerate(rows)], "doc_id long, lang string, score double, label int"
+        spark,
+        [(n, *row) for n, row in enumerate(rows)],
+        "doc_id long, lang string, score double, label int",
     )
     thresholds = calibrate_thresholds(scored, scored)
     assert dict(thresholds.collect()) == {"en": 0.7, "fr": 0.4, None: 0.81}

@@ -55,7 +55,7 @@ def lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _contract(edges: DataFrame, n_tasks: int, seed: int) -> DataFrame:
-    """Each `node` with every `centre` that a task gives it, and the first of them as `component`."""
+    """Each `node` with every `centre` that a task gives it, and the first one as `component`."""
     stars = edges.groupBy(F.pmod(F.xxhash64("a", "b"), F.lit(n_tasks))).applyInArrow(
         lambda own: _stars(own, seed), "node long, centre long, priority long"
     )

@@ -87,9 +87,11 @@ class ConvolutionalClassifier:
         peaks = np.stack([part.argmax(axis=1) for part in np.hsplit(responses, starts[1:])])
         peaks += starts[:, None]
         at_peaks = errors[:, None] * self.output[: len(self.filters)]
-        for_filters = np.einsum("tf,wtf->fw", at_peaks, windows[:, peaks]).reshape(self.filters.shape)
+        for_filters = np.einsum("tf,wtf->fw", at_peaks, windows[:, peaks])
+        for_filters = for_filters.reshape(self.filters.shape)
         rows = texts.rows.take(peaks[:, :, None] + np.arange(max(WIDTHS)), axis=1, mode="clip")
-        for_rows = np.broadcast_to(at_peaks[:, :, None, None] * self.filters, (*rows.shape, DIMENSIONS))
+        for_words = at_peaks[:, :, None, None] * self.filters
+        for_rows = np.broadcast_to(for_words, (*rows.shape, DIMENSIONS))
         is_word = rows != _BLANK
         return for_filters * _reach(), errors @ pooled, rows[is_word], for_rows[is_word]
 
@@ -132,7 +134,8 @@ def train_classifier(
     sides = [np.flatnonzero(labels == label) for label in (0, 1)]
     if not all(map(len, sides)):
         output[-1] = np.log((len(sides[1]) + 1) / (len(sides[0]) + 1))
-        return ConvolutionalClassifier(np.zeros((_BLANK + 1, DIMENSIONS), np.float32), filters, output)
+        blank_table = np.zeros((_BLANK + 1, DIMENSIONS), np.float32)
+        return ConvolutionalClassifier(blank_table, filters, output)
 
     evidence = _Evidence(texts, sides)
     output[:n_filters], output[-1] = 0.3, -2
@@ -141,7 +144,8 @@ def train_classifier(
     for _ in range(n_steps):
         chosen = np.concatenate([dice.choice(side, _TEXTS_PER_LABEL) for side in sides])
         batch = texts.select(chosen)
-        *dense, rows, for_rows = model.gradients(batch, labels[chosen], evidence.own(batch, labels[chosen]))
+        withheld = evidence.own(batch, labels[chosen])
+        *dense, rows, for_rows = model.gradients(batch, labels[chosen], withheld)
         optimizer.step(dense)
         # Length may discount the maxima, but is never evidence itself.
         output[-2] = min(output[-2], 0)
@@ -160,7 +164,8 @@ class _Evidence:
         exposure = without.sum() / within.sum()
 
         def strength(within: np.ndarray, without: np.ndarray) -> np.ndarray:
-            log_ratio = np.log((within.clip(min=0) + _PRIOR) / (without.clip(min=0) / exposure + _PRIOR))
+            expected = without.clip(min=0) / exposure
+            log_ratio = np.log((within.clip(min=0) + _PRIOR) / (expected + _PRIOR))
             log_ratio[_BLANK] = 0
             return (log_ratio - _NOISE).clip(min=0).astype(np.float32)
 

@@ -50,9 +50,10 @@ def with_total_before(
     rows = rows.withColumns({"_part": part_of(rows.sparkSession, draw), "_weight": weight})
     parts = rows.groupBy(group, "_part").agg(F.sum("_weight").alias("_weight"))
     earlier_parts = sum_before("_weight", [group], ["_part"]).alias("_earlier")
+    within_part = sum_before("_weight", [group, "_part"], [draw, *ties])
     return (
         rows.join(parts.select(group, "_part", earlier_parts), [group, "_part"])
-        .withColumn(name, F.col("_earlier") + sum_before("_weight", [group, "_part"], [draw, *ties]))
+        .withColumn(name, F.col("_earlier") + within_part)
         .drop("_part", "_weight", "_earlier")
     )
 

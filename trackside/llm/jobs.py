@@ -59,13 +59,16 @@ def score_quality(spark: SparkSession, source: str) -> DataFrame:
 
 def remove_repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """How many words each document has and loses as repeats, and a digest of those that stay."""
-    cleaned = substring_dedup.remove_repeated_passages(read_corpus_table(spark, source, "documents"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    docs = read_corpus_table(spark, source, "documents")
+    return substring_dedup.remove_repeated_passages(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def find_exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """For each document, the one that stays of all with the same text."""
-    return exact_dedup.find_exact_duplicates(read_corpus_table(spark, source, "documents")).drop("key")
+    docs = read_corpus_table(spark, source, "documents")
+    return exact_dedup.find_exact_duplicates(docs).drop("key")
 
 
 def assign_shards(spark: SparkSession, source: str) -> DataFrame:
@@ -76,7 +79,8 @@ def assign_shards(spark: SparkSession, source: str) -> DataFrame:
         F.crc32(text()).alias("text_crc32"),
         sharding.same_text().alias("digest"),
     )
-    return sharding.assign_shards(materialize(described), N_SHARDS, group="digest", size="size").select(
+    placed = sharding.assign_shards(materialize(described), N_SHARDS, group="digest", size="size")
+    return placed.select(
         "doc_id",
         "size",
         "text_crc32",
@@ -104,7 +108,8 @@ def score_toxicity(spark: SparkSession, source: str) -> DataFrame:
     labels = training_labels(spark, source, "toxic", TOXICITY_HOLDOUT)
     score = toxicity.toxicity_score(toxicity.fit_toxicity_model(docs, labels))
     scored = materialize(docs.select(doc_id(), "lang", score.alias("score")))
-    judged = toxicity.with_verdicts(scored, F.col("score"), toxicity.calibrate_thresholds(scored, labels))
+    thresholds = toxicity.calibrate_thresholds(scored, labels)
+    judged = toxicity.with_verdicts(scored, F.col("score"), thresholds)
     return judged.select(
         *_prediction(TOXICITY_HOLDOUT, toxicity.DEFAULT_THRESHOLD), "threshold", "rejected"
     )
@@ -143,7 +148,7 @@ def find_neighbours(spark: SparkSession, source: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, source: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    """Where each piece of a document lies in the packed sequences, with a checksum of its ids."""
     pieces = packing.pack_documents(read_corpus_table(spark, source, "documents"), vocabulary())
     return pieces.select(
         "doc_id",
@@ -158,7 +163,9 @@ def pack_sequences(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def training_labels(spark: SparkSession, source: str, name: str, holdout: tuple[int, int]) -> DataFrame:
+def training_labels(
+    spark: SparkSession, source: str, name: str, holdout: tuple[int, int]
+) -> DataFrame:
     """One column of `labels` as `label`, without the held-out documents."""
     labels = read_corpus_table(spark, source, "labels").where(~in_fold(*holdout))
     return labels.select("doc_id", F.col(name).alias("label"))

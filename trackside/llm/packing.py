@@ -74,7 +74,8 @@ class DeficitRoundRobin:
         # When a queue's turn comes, the queues ahead of it have had theirs in this round.
         is_ahead = np.arange(len(self.totals)) < queues[owners, None]
         own = np.arange(len(rounds)), queues[owners]
-        begins, ends = np.maximum(before[own], firsts[owners]), np.minimum(after[own], stops[owners])
+        begins = np.maximum(before[own], firsts[owners])
+        ends = np.minimum(after[own], stops[owners])
         places = np.where(is_ahead, after, before).sum(axis=1) + begins - before[own]
         used = begins < ends
         return owners[used], places[used], (ends - begins)[used]

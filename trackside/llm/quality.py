@@ -144,7 +144,8 @@ def _bradley_terry(features: np.ndarray, winners: np.ndarray, losers: np.ndarray
     for _ in range(_STEPS):
         strengths = standard @ weights
         upsets = sigmoid(strengths[losers] - strengths[winners]) / len(winners)
-        blame = np.bincount(losers, upsets, len(standard)) - np.bincount(winners, upsets, len(standard))
+        blame = np.bincount(losers, upsets, len(standard))
+        blame -= np.bincount(winners, upsets, len(standard))
         optimizer.step([blame.astype(np.float32) @ standard + _PENALTY * weights])
 
     weights = weights.astype(float) / spreads

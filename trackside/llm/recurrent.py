@@ -164,12 +164,15 @@ class Unrolled:
 class _Prediction:
     """Both softmaxes for the real targets of a window, which `order` sorts by class."""
 
-    def __init__(self, network: Network, states: np.ndarray, targets: np.ndarray, is_real: np.ndarray):
+    def __init__(
+        self, network: Network, states: np.ndarray, targets: np.ndarray, is_real: np.ndarray
+    ):
         n_classes, n_members, n_hidden = network.member_weights.shape
         classes = np.where(is_real, targets // n_members, n_classes).ravel()
         bounds = bounds_of(np.bincount(classes, minlength=n_classes)[:n_classes])
         self.order = np.argsort(classes, kind="stable")[: bounds[-1]]
-        self._spans = [(c, slice(a, b)) for c, (a, b) in enumerate(pairwise(bounds.tolist())) if a < b]
+        spans = enumerate(pairwise(bounds.tolist()))
+        self._spans = [(c, slice(first, stop)) for c, (first, stop) in spans if first < stop]
         self._network, self._shape = network, states.mT.shape
         self._hidden = states.mT.reshape(-1, n_hidden).take(self.order, axis=0)
 
@@ -185,9 +188,11 @@ class _Prediction:
 
     def gradients(self) -> tuple[np.ndarray, ...]:
         """At the states, and for the weights and biases of the classes and of their members."""
-        network, at_class, at_member = self._network, self._of_class.errors(), self._of_member.errors()
+        network = self._network
+        at_class, at_member = self._of_class.errors(), self._of_member.errors()
         at_hidden = at_class.T @ network.class_weights
-        for_weights, for_biases = map(np.zeros_like, (network.member_weights, network.member_biases))
+        for_weights = np.zeros_like(network.member_weights)
+        for_biases = np.zeros_like(network.member_biases)
         for c, span in self._spans:
             errors = at_member[:, span]
             at_hidden[span] += errors.T @ network.member_weights[c]

@@ -111,7 +111,8 @@ def max_score(
         term = terms.take(query * n_terms + n_left)
         score += queries.take(query * n_terms + term) * segment.take(candidate * n_terms + term)
         competitive = np.flatnonzero(~done & (score > needed.take(query * (n_terms + 1) + n_left)))
-        query, candidate, score, n_left = (x[competitive] for x in (query, candidate, score, n_left))
+        query, candidate = query[competitive], candidate[competitive]
+        score, n_left = score[competitive], n_left[competitive]
 
 
 def _exact_products(queries: np.ndarray, segment: np.ndarray) -> np.ndarray:

@@ -21,7 +21,9 @@ from trackside.llm.corpus import boxed, doc_id, text, unboxed
 from trackside.llm.groups import part_of, sum_before, with_total_before
 from trackside.sources.scratch import checkpoint
 
-_PLAN = pa.schema({"size": pa.int64(), "shards": pa.list_(pa.int32()), "ends": pa.list_(pa.int64())})
+_PLAN = pa.schema(
+    {"size": pa.int64(), "shards": pa.list_(pa.int32()), "ends": pa.list_(pa.int64())}
+)
 
 
 def same_text() -> Column:
@@ -93,7 +95,7 @@ def _schedule(groups: DataFrame, n_shards: int) -> DataFrame:
 
 
 def _plan_sizes(histogram: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
-    """For each size, the shards that take its groups and the rank at which each one's share ends."""
+    """For each size, the shards that take its groups and the rank at which each share ends."""
     loads = [(0, shard) for shard in range(n_shards)]
     for batch in histogram:
         lines = []

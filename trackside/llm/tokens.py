@@ -34,7 +34,8 @@ class Vocabulary:
         self._definition = json.dumps(settings | {"truncation": None, "padding": None})
         self.end_id = end_id
         tokenizer = self.load()
-        self.dtype = np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4")
+        largest_id = max(end_id, *tokenizer.get_vocab().values())
+        self.dtype = np.dtype("<u2" if largest_id < 2**16 else "<u4")
         self.ignores_spacing = all(
             _encode(tokenizer, probe) == sum((_encode(tokenizer, w) for w in probe.split()), [])
             for probe in map(str.encode, _SPACING_PROBES)
@@ -64,7 +65,8 @@ def tokenize(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _encode(tokenizer: Tokenizer, text: bytes) -> list[int]:
-    return tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids
+    texts = [text.decode(errors="replace")]
+    return tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids
 
 
 class _Encoder:

@@ -43,8 +43,9 @@ def fit_toxicity_model(
             room[label] -= size_of[id_]
             fitting.add(id_)
     examples = texts_of(drawn, fitting).toArrow().sort_by("doc_id")
-    texts = HashedTexts.joined([HashedTexts.of(s["text"]) for s in text_slices(examples.to_batches())])
-    return train_classifier(texts, np.array([label_of[id_] for id_ in examples["doc_id"].to_pylist()]))
+    parts = [HashedTexts.of(part["text"]) for part in text_slices(examples.to_batches())]
+    own_labels = [label_of[id_] for id_ in examples["doc_id"].to_pylist()]
+    return train_classifier(HashedTexts.joined(parts), np.array(own_labels))
 
 
 def toxicity_score(model: ConvolutionalClassifier) -> Column:
@@ -61,7 +62,7 @@ def toxicity_score(model: ConvolutionalClassifier) -> Column:
 def calibrate_thresholds(
     scored: DataFrame, labels: DataFrame, default: float = DEFAULT_THRESHOLD, min_examples: int = 20
 ) -> DataFrame:
-    """For each `lang`, the `threshold`, in hundredths, that misjudges the fewest labelled documents.
+    """For each `lang`, the `threshold`, in hundredths, that misjudges the fewest labelled rows.
 
     `scored` has `doc_id`, `lang` and `score`, and all its labelled rows count. Of equally good
     thresholds, the nearest to the default is taken. A language with fewer than `min_examples` of
@@ -92,7 +93,7 @@ def calibrate_thresholds(
 def with_verdicts(
     docs: DataFrame, score: Column, thresholds: DataFrame, default: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """Add the `threshold` of each row's `lang`, and whether the row is `rejected` for reaching it."""
+    """Add the `threshold` of each row's `lang`, and whether it is `rejected` for reaching that."""
     return unboxed(_judged(docs, score, thresholds, default), "threshold", "rejected")
 
 
