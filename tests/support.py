@@ -15,11 +15,13 @@ from trackside.learning.candidates import DEPTHWISE
 from trackside.sources.schemas import TABLES
 
 # One cheap candidate, for tests of what happens around a search.
-TINY_SEARCH = (DEPTHWISE.narrowed(1, n_rounds=(15,), learning_rate=(0.3,), tree_size=(2,)),)
+TINY_SEARCH = (DEPTHWISE.narrowed(1, n_rounds=(5,), learning_rate=(0.3,), tree_size=(2,)),)
 
 
 def sample_source(size: str = "sf0.001") -> str:
     """The folder of sample tables of the given size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
@@ -46,7 +48,7 @@ def records(columns: str, rows: Iterable[Sequence]) -> list[dict]:
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows in any order, with numbers equal up to rounding."""
-    actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
+    actual, expected = (sorted(map(_plain, rows), key=_sort_key) for rows in (actual, expected))
     assert len(actual) == len(expected)
     for found, wanted in zip(actual, expected, strict=True):
         assert _alike(found, wanted), f"{found} instead of {wanted}"
@@ -62,6 +64,11 @@ def assert_matches_sql(result: DataFrame, sql: str, source: str) -> None:
         assert_same_rows(result.collect(), expected.fetchall())
 
 
+def _plain(row: Sequence) -> tuple:
+    """Spark gives an instant as a local time without a zone, and DuckDB gives it with one."""
+    return tuple(v.astimezone().replace(tzinfo=None) if getattr(v, "tzinfo", 0) else v for v in row)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float | list)]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]

@@ -1,14 +1,11 @@
-"""The distributed boosting against a direct, row-by-row one."""
-
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 
-from tests.brute_force import softmax
 from trackside.domain import TRAIN
 from trackside.learning import boosting
-from trackside.learning.gradient_trees import L2_PENALTY, MIN_CURVATURE, Boosting
 from trackside.learning.samples import whole_sample
-from trackside.learning.trees import LEAF
+from trackside.learning.trees import LEAF, Trees, normalized
 from trackside.plans.training_data import TrainingData
 
 
@@ -17,67 +14,40 @@ def sample(spark, odd_source):
     return whole_sample(TrainingData.read(spark, odd_source).rows(TRAIN))
 
 
-def direct_tree(inputs, gradient, curvature, limits):
-    """Each row's step under a tree grown by always splitting the leaf that gains most."""
-
-    def drop(rows):
-        return gradient[rows].sum() ** 2 / (curvature[rows].sum() + L2_PENALTY)
-
-    def offers(leaves):
-        for place, (rows, depth) in enumerate(leaves):
-            for column in inputs[rows].T if depth < limits.max_depth else ():
-                for threshold in np.unique(column)[:-1]:
-                    sides = rows[column <= threshold], rows[column > threshold]
-                    if min(curvature[side].sum() for side in sides) >= MIN_CURVATURE:
-                        yield sum(map(drop, sides)) - drop(rows), place, sides
-
-    leaves = [(np.arange(len(inputs)), 0)]
-    while len(leaves) < limits.max_leaves:
-        gain, place, sides = max(offers(leaves), key=lambda offer: offer[0], default=(0, 0, ()))
-        if gain <= 1e-6:
-            break
-        depth = leaves.pop(place)[1]
-        leaves += [(side, depth + 1) for side in sides]
-    steps = np.zeros(len(inputs))
-    for rows, _ in leaves:
-        steps[rows] = -gradient[rows].sum() / (curvature[rows].sum() + L2_PENALTY)
-    return limits.learning_rate * steps
-
-
-@pytest.mark.parametrize("limits", [Boosting(4, 0.3, 3, 8), Boosting(4, 0.3, 5, 6)])
-def test_boosting_counts_of_cells_equals_boosting_rows(sample, limits):
-    rows = sample.rows.toPandas()
-    inputs, weight = sample.grid.encode(rows.cell.to_numpy()), rows.weight.to_numpy()
-    log_odds = np.zeros((len(rows), 3))
-    for _ in range(limits.n_rounds):
-        for label, p in enumerate(softmax(log_odds).T):
-            gradient = weight * (p - (rows.label == label).to_numpy())
-            log_odds[:, label] += direct_tree(inputs, gradient, 2 * weight * p * (1 - p), limits)
+def leaves_per_tree(trees):
+    return np.bincount(trees.tree_of_node(), trees.feature == LEAF)
 
-    [scorer] = boosting.fit_boosted([sample], [limits])
 
-    assert scorer.trees.total(inputs) == pytest.approx(log_odds, abs=1e-7)
+def test_stored_trees_give_spark_mls_probabilities_normalised(sample):
+    cells, by_class = boosting.weighted_cells(sample), []
+    for label in range(3):
+        scored = boosting.boost_class(sample, cells, label, 3, 0.3, 2).transform(cells)
+        by_class.append([row.probability[1] for row in scored.collect()])
+    inputs = np.array([row[0] for row in cells.select(vector_to_array("features")).collect()])
 
+    settings = [{"n_rounds": n, "learning_rate": 0.3, "tree_size": 2} for n in (3, 5)]
+    short, long = boosting.fit_depthwise([sample], settings)
 
-def test_partitioned_cells_grow_exactly_the_same_trees(sample, monkeypatch):
-    monkeypatch.setattr(boosting, "_STEPS_PER_CHECKPOINT", 2)
-    limits = [Boosting(n_rounds=4, learning_rate=0.3, max_depth=3, max_leaves=5)]
-    [together] = boosting.fit_boosted([sample], limits)
-    [spread] = boosting.fit_boosted([sample], limits, cells_per_task=80)
-    for one, other in zip(together.trees, spread.trees, strict=True):
-        np.testing.assert_array_equal(one, other)
+    found = normalized(short.trees.total(inputs.astype(np.uint8)), as_log_odds=True)
+    assert found == pytest.approx(np.transpose(by_class / np.sum(by_class, axis=0)))
+    assert (len(long.trees.roots), long.trees.depth()) == (5 * 3, 2)
 
 
-def leaf_depths(trees, node, depth=0):
-    if trees.feature[node] == LEAF:
-        return [depth]
-    return [d for child in trees.children[node] for d in leaf_depths(trees, child, depth + 1)]
+def test_trees_reach_their_number_of_leaves_and_stay_within_it(sample):
+    setting = {"n_rounds": 4, "learning_rate": 0.1, "tree_size": 5}
+    [scorer] = boosting.fit_leafwise([sample], [setting])
+    assert len(scorer.trees.roots) == 4 * 3
+    assert leaves_per_tree(scorer.trees).max() == 5
 
 
-def test_trees_reach_their_limits_and_stay_within_them(sample):
-    setting = {"n_rounds": 20, "learning_rate": 0.1}
-    [by_depth] = boosting.fit_depthwise([sample], [{**setting, "tree_size": 2}])
-    [by_leaves] = boosting.fit_leafwise([sample], [{**setting, "tree_size": 5}])
-    assert len(by_depth.trees.roots) == len(by_leaves.trees.roots) == 20 * 3
-    assert max(max(leaf_depths(by_depth.trees, root)) for root in by_depth.trees.roots) == 2
-    assert max(len(leaf_depths(by_leaves.trees, root)) for root in by_leaves.trees.roots) == 5
+def test_the_weakest_last_split_is_undone_first():
+    trees = Trees(
+        roots=np.array([0]),
+        feature=np.array([0, 1, LEAF, LEAF, 1, LEAF, LEAF]),
+        threshold=np.zeros(7, np.uint8),
+        children=np.array([[1, 4], [2, 3], [0, 0], [0, 0], [5, 6], [0, 0], [0, 0]]),
+        value=np.arange(7.0)[:, None],
+        gain=np.array([1.0, 9, 0, 0, 5, 0, 0]),
+    )
+    inputs = np.array([[0, 0], [0, 1], [1, 0], [1, 1]], np.uint8)
+    assert trees.with_at_most(3).total(inputs).ravel().tolist() == [2, 3, 4, 4]

@@ -7,8 +7,8 @@ from tests import brute_force
 from tests.odd_network import training_rows
 from tests.support import write_source
 from trackside.domain import CLASSES, POSSIBLE, PROBABILITIES, SPLIT, TARGET, TEST, TRAIN, VAL
-from trackside.errors import UnusableDataError
-from trackside.learning import forest
+from trackside.errors import ModelError, UnusableDataError
+from trackside.learning import ensembles, forest
 from trackside.learning.candidates import FOREST, QUICK_SEARCH
 from trackside.learning.classifier import Classifier
 from trackside.learning.preparation import Preparation, fit_preparation
@@ -52,7 +52,10 @@ def test_logistic_regression_finds_the_exact_optimum(spark, odd_source, data):
         single_models.train_boosted_leafwise,
     ],
 )
-def test_a_model_predicts_well_and_reloads_unchanged(spark, odd_source, data, tmp_path, job):
+def test_a_model_predicts_well_and_reloads(spark, odd_source, data, tmp_path, monkeypatch, job):
+    # All 200 rounds are run on the larger sample tables, in the tests of model quality.
+    for setting in (single_models.DEPTHWISE_SETTING, single_models.LEAFWISE_SETTING):
+        monkeypatch.setitem(setting, "n_rounds", 10)
     scored = job(spark, odd_source, str(tmp_path))
     rows = scored.toPandas()
     shares = rows[list(PROBABILITIES)].to_numpy()
@@ -83,19 +86,19 @@ def test_a_forest_relies_most_on_duration(spark, odd_source, sample):
 
 
 def test_flattened_trees_vote_as_spark_ml_does(spark, sample):
-    vectors = forest._binned_vectors(sample)
+    vectors = forest.training_rows(sample)
     model = RandomForestClassifier(numTrees=7, maxDepth=8, weightCol="weight").fit(vectors)
     columns = (vector_to_array(name) for name in ("features", "probability"))
     inputs, expected = map(np.array, zip(*model.transform(vectors).select(*columns).collect()))
-    trees = forest._flatten(spark, model, min_split=2)
+    trees = forest.voting_trees(spark, model, min_split=2)
     assert trees.total(inputs.astype(np.uint8)) / 7 == pytest.approx(expected)
 
 
 def test_no_node_below_the_minimum_is_split(spark, sample):
-    vectors = forest._binned_vectors(sample)
+    vectors = forest.training_rows(sample)
     inputs = np.array([row.features.toArray() for row in vectors.collect()], dtype=np.uint8)
     model = RandomForestClassifier(numTrees=1, bootstrap=False, maxDepth=30).fit(vectors)
-    full, pruned = (forest._flatten(spark, model, min_split) for min_split in (2, 25))
+    full, pruned = (forest.voting_trees(spark, model, min_split) for min_split in (2, 25))
 
     def split_sizes(trees):
         sizes = np.bincount(trees.descend(inputs)[0], minlength=len(trees.feature))
@@ -114,13 +117,26 @@ def test_a_forest_does_not_depend_on_the_order_of_its_rows(data, sample):
         np.testing.assert_array_equal(left, right)
 
 
-def test_many_equal_rows_reach_a_forest_as_bundles_of_the_same_weight(data):
-    copies = data.rows(TRAIN).selectExpr("*", "explode(sequence(1, 200))")
-    repeated = whole_sample(copies)
-    bundles = forest._binned_vectors(repeated)
-    n_bundles, weight = bundles.selectExpr("count(*)", "sum(weight)").first()
-    assert n_bundles < repeated.n_rows / 5
-    assert weight == pytest.approx(repeated.n_rows)
+def test_a_forest_gets_every_row_of_a_large_cell(data):
+    copies = data.rows(TRAIN).limit(5).selectExpr("*", "explode(sequence(1, 2500))")
+    rows = forest.training_rows(whole_sample(copies))
+    assert rows.selectExpr("count(*)", "sum(weight)").first() == (12_500, pytest.approx(12_500))
+
+
+def test_an_unlimited_tree_that_is_stopped_is_reported(sample, monkeypatch, caplog):
+    monkeypatch.setattr(forest, "_DEEPEST", 3)
+    FOREST.fit(sample, {**SMALL_FOREST, "max_depth": forest.UNLIMITED_DEPTH})
+    assert "limit of 3" in caplog.text
+
+
+def test_an_oversized_forest_is_refused(sample, monkeypatch):
+    monkeypatch.setattr(ensembles, "MAX_NODES", 20)
+    with pytest.raises(ModelError, match="exceed 20 nodes"):
+        FOREST.fit(sample, SMALL_FOREST)
+
+
+def test_the_number_of_bins_is_a_parameter(data, sample):
+    assert (sample.grid.most_bins, whole_sample(data.rows(TRAIN), 4).grid.most_bins) == (32, 4)
 
 
 def test_every_kind_of_model_bears_one_class_and_empty_features(spark, data):

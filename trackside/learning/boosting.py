@@ -1,171 +1,106 @@
-"""Multiclass gradient-boosted trees, limited by depth or by their number of leaves.
+"""Gradient-boosted trees for log loss, grown by Spark ML and limited by depth or by leaves.
 
-Spark ML boosts two classes only, has no limit on leaves, and scans all rows for every level of
-every tree. Here the rows are scanned once: Spark counts them by grid cell and class, which is all
-that the trees can learn from, and boosting works on those counts. Their number is bounded by the
-grid and stops growing with the data.
-
-If the counts are few, the fits of a search run side by side as the tasks of one stage. Otherwise
-the counts stay partitioned and each level's histograms are a Spark aggregation. Both ways grow
-exactly the same trees.
+Spark ML boosts two classes, so each class is boosted against the rest and the probabilities are
+normalised. Boosting draws no rows, so it gets the rows of a cell and class as one, with their
+summed weight, and grows the trees that the single rows would give.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 from itertools import product
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackside.functions.literals import sql_double
-from trackside.learning.gradient_trees import Boosting, CellBlock, TreeGrower
-from trackside.learning.grid import Grid
+from trackside.domain import SEED
+from trackside.learning.ensembles import binned_vector, cell_counts, flatten, in_fixed_order
 from trackside.learning.preparation import COPIES
 from trackside.learning.samples import Sample
-from trackside.learning.sums import as_matrix, sum_over_batches
 from trackside.learning.trees import Trees, TreeScorer
 from trackside.session import concurrently
 from trackside.sources.scratch import checkpoint
 
-# No task holds more occupied cells than this, about six megabytes of them.
-MAX_CELLS_PER_TASK = 100_000
 
-# Partitioned cells store their log odds this often; in between, tasks replay the newest trees.
-_STEPS_PER_CHECKPOINT = 10
+class Boosting(NamedTuple):
+    n_rounds: int
+    learning_rate: float
+    max_leaves: int
+
+    @property
+    def series(self) -> tuple[float, int]:
+        """Rate and depth. Settings that agree in these take their rounds from the same fit."""
+        return self.learning_rate, math.ceil(math.log2(self.max_leaves))
 
 
 def fit_depthwise(samples: Sequence[Sample], settings: Sequence[Mapping]) -> list[TreeScorer]:
     """`fit_boosted` for settings of `n_rounds`, `learning_rate` and a depth as `tree_size`."""
-    limits = [
-        Boosting(s["n_rounds"], s["learning_rate"], s["tree_size"], 2 ** s["tree_size"])
-        for s in settings
-    ]
+    limits = [Boosting(s["n_rounds"], s["learning_rate"], 2 ** s["tree_size"]) for s in settings]
     return fit_boosted(samples, limits)
 
 
 def fit_leafwise(samples: Sequence[Sample], settings: Sequence[Mapping]) -> list[TreeScorer]:
-    """`fit_boosted` for settings of `n_rounds`, `learning_rate` and leaves as `tree_size`."""
-    limits = [
-        Boosting(s["n_rounds"], s["learning_rate"], s["tree_size"] - 1, s["tree_size"])
-        for s in settings
-    ]
+    """`fit_boosted` for settings of `n_rounds`, `learning_rate` and leaves as `tree_size`.
+
+    Spark ML limits only the depth. Trees are grown just deep enough for that many leaves, and
+    after the fit those with more lose their weakest splits.
+    """
+    limits = [Boosting(s["n_rounds"], s["learning_rate"], s["tree_size"]) for s in settings]
     return fit_boosted(samples, limits)
 
 
-def fit_boosted(
-    samples: Sequence[Sample],
-    settings: Sequence[Boosting],
-    cells_per_task: int = MAX_CELLS_PER_TASK,
-) -> list[TreeScorer]:
+def fit_boosted(samples: Sequence[Sample], settings: Sequence[Boosting]) -> list[TreeScorer]:
     """Fit every setting on every sample, setting by setting."""
-    counted = (_count_cells(s).withColumn("sample", F.lit(n)) for n, s in enumerate(samples))
-    cells = checkpoint(reduce(DataFrame.unionByName, counted))
-    largest = max(count for _, count in cells.groupBy("sample").count().collect())
-    fits = [
-        _Fit(number, sample.grid, len(sample.class_names), sample.total_weight, setting)
-        for setting, (number, sample) in product(settings, enumerate(samples))
-    ]
-    if largest <= cells_per_task:
-        fitted = _boost_side_by_side(cells, fits)
-    else:
-        n_tasks = math.ceil(largest / cells_per_task)
-        fitted = concurrently(
-            cells.sparkSession, lambda fit: fit.boost(_PartitionedCells(cells, fit, n_tasks)), fits
-        )
-    return [TreeScorer(t, fit.grid, boosted=True) for t, fit in zip(fitted, fits, strict=True)]
-
-
-def _count_cells(sample: Sample) -> DataFrame:
-    weights = [
-        F.expr(f"sum(if(label = {label}, {COPIES}, 0)) * {sql_double(weight)}")
-        for label, weight in enumerate(sample.class_weights)
-    ]
-    return sample.rows.groupBy("cell").agg(
-        F.array(*weights).alias("weights"),
-        F.array_repeat(F.lit(0.0), len(weights)).alias("log_odds"),
-    )
-
-
-class _Fit(NamedTuple):
-    """One setting on one sample, with what a task needs to know of that sample."""
-
-    sample: int
-    grid: Grid
-    n_classes: int
-    total_weight: float
-    boosting: Boosting
-
-    def block(self, cells: pa.Table | pa.RecordBatch) -> CellBlock:
-        # The finest unit in which a sum over the whole sample is still exact in a double.
-        unit = 2.0 ** (math.ceil(math.log2(self.total_weight)) - 48)
-        weights, log_odds = as_matrix(cells["weights"]), as_matrix(cells["log_odds"])
-        return CellBlock(self.grid, cells["cell"].to_numpy(), weights, log_odds, unit)
-
-    def boost(self, cells: "CellBlock | _PartitionedCells") -> Trees:
-        grower = TreeGrower(self.grid, self.n_classes, self.boosting)
-        steps = []
-        for _ in range(self.boosting.n_rounds):
-            steps.append(grower.grow(cells.histograms))
-            cells.add(steps[-1])
-        return Trees.joined(steps)
-
-
-def _boost_side_by_side(cells: DataFrame, fits: list[_Fit]) -> list[Trees]:
-    def boost(own_cells: pa.Table) -> pa.Table:
-        number = own_cells["fit"][0].as_py()
-        trees = fits[number].boost(fits[number].block(own_cells))
-        return pa.table({"fit": [number], "trees": [trees.to_bytes()]})
-
-    samples = F.lit([fit.sample for fit in fits])
-    fitted = (
-        cells.select("*", F.posexplode(samples).alias("fit", "fitted_sample"))
-        .where(F.col("sample") == F.col("fitted_sample"))
-        .repartitionById(len(fits), "fit")
-        .groupBy("fit")
-        .applyInArrow(boost, "fit bigint, trees binary")
-    )
-    return [Trees.from_bytes(row.trees) for row in sorted(fitted.collect())]
-
-
-class _PartitionedCells:
-    """The cells of one fit, spread over tasks. It answers as a single `CellBlock` would."""
-
-    def __init__(self, cells: DataFrame, fit: _Fit, n_tasks: int):
-        own = cells.where(F.col("sample") == fit.sample).drop("sample")
-        self._cells = checkpoint(own.repartition(n_tasks, "cell"))
-        self._fit = fit
-        self._unsaved: list[Trees] = []
-
-    def _block_reader(self) -> Callable[[pa.RecordBatch], CellBlock]:
-        fit, unsaved = self._fit, list(self._unsaved)
-
-        def read(batch: pa.RecordBatch) -> CellBlock:
-            block = fit.block(batch)
-            for trees in unsaved:
-                block.add(trees)
-            return block
-
-        return read
-
-    def histograms(self, growing: Trees, frontier: np.ndarray) -> np.ndarray:
-        read = self._block_reader()
-        shape = (2, len(frontier), sum(self._fit.grid.shape))
-        return sum_over_batches(self._cells, lambda b: read(b).histograms(growing, frontier), shape)
-
-    def add(self, trees: Trees) -> None:
-        self._unsaved.append(trees)
-        if len(self._unsaved) < _STEPS_PER_CHECKPOINT:
-            return
-        read = self._block_reader()
-
-        def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                log_odds = pa.array(list(read(batch).log_odds))
-                yield batch.drop_columns("log_odds").append_column("log_odds", log_odds)
-
-        self._cells = checkpoint(self._cells.mapInArrow(advance, self._cells.schema.toNullable()))
-        self._unsaved = []
+    spark = samples[0].rows.sparkSession
+    cells = concurrently(spark, weighted_cells, samples)
+    most_rounds = {setting.series: setting.n_rounds for setting in sorted(settings)}
+    labels = [range(len(sample.class_names)) for sample in samples]
+    fits = [(s, n, label) for s in most_rounds for n, own in enumerate(labels) for label in own]
+
+    def grow(series: tuple[float, int], n: int, label: int) -> Trees:
+        model = boost_class(samples[n], cells[n], label, most_rounds[series], *series)
+        return log_odds_trees(samples[n], model, label)
+
+    grown = dict(zip(fits, concurrently(spark, lambda fit: grow(*fit), fits), strict=True))
+    scorers = []
+    for setting, (n, sample) in product(settings, enumerate(samples)):
+        by_class = [grown[setting.series, n, label].first(setting.n_rounds) for label in labels[n]]
+        trees = Trees.joined(by_class).with_at_most(setting.max_leaves)
+        scorers.append(TreeScorer(trees, sample.grid, boosted=True))
+    return scorers
+
+
+def weighted_cells(sample: Sample) -> DataFrame:
+    cells = checkpoint(cell_counts(sample))
+    weight = (F.col(COPIES) * F.col("row_weight")).alias("weight")
+    ordered = in_fixed_order(cells, cells.count(), "cell", "label")
+    return checkpoint(ordered.select(binned_vector(sample), "label", weight))
+
+
+def boost_class(
+    sample: Sample, cells: DataFrame, label: int, n_rounds: int, learning_rate: float, depth: int
+) -> GBTClassificationModel:
+    return GBTClassifier(
+        maxIter=n_rounds,
+        stepSize=learning_rate,
+        maxDepth=depth,
+        maxBins=sample.grid.most_bins,
+        weightCol="weight",
+        seed=SEED,
+    ).fit(cells.withColumn("label", (F.col("label") == label).cast("double")))
+
+
+def log_odds_trees(sample: Sample, model: GBTClassificationModel, label: int) -> Trees:
+    """The model's trees, with values that add up to the log odds of its class."""
+    n_classes = len(sample.class_names)
+
+    def mean_residuals(statistics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weights, sums, _ = statistics.T
+        return np.outer(sums / weights, np.arange(n_classes) == label), weights
+
+    trees, _ = flatten(sample.rows.sparkSession, model, mean_residuals, 1 / n_classes)
+    # Spark ML's margin is half the log odds.
+    factors = 2 * np.array(model.treeWeights)[trees.tree_of_node()]
+    return trees._replace(value=trees.value * factors[:, None])

@@ -9,11 +9,14 @@ from trackside.domain import SEED
 from trackside.learning.boosting import fit_depthwise, fit_leafwise
 from trackside.learning.classifier import Classifier
 from trackside.learning.forest import UNLIMITED_DEPTH, fit_forests
+from trackside.learning.grid import N_BINS
 from trackside.learning.linear import fit_logistic
 from trackside.learning.samples import Sample
 
 Setting = Mapping[str, float]
 
+N_DRAWS = 20
+
 
 @dataclass(frozen=True)
 class Candidate:
@@ -21,14 +24,16 @@ class Candidate:
 
     `learner` fits each of some settings on each of some samples. `draws` settings are drawn from
     the `space` without replacement; with None, the whole grid is tried in order.
-    `settings_at_once` bounds how many settings' models are held in memory together.
+    `settings_at_once` bounds how many settings' models are held in memory together. Trees see
+    each number in at most `n_bins` bins; candidates that are tuned together share the finest.
     """
 
     name: str
     learner: Callable[[Sequence[Sample], Sequence[Setting]], Sequence]
     space: Mapping[str, Sequence[float]]
-    draws: int | None = 20
+    draws: int | None = N_DRAWS
     settings_at_once: int = 5
+    n_bins: int = N_BINS
 
     def settings(self) -> list[Setting]:
         """The settings to try. Asking for more draws keeps the earlier ones."""
@@ -55,7 +60,7 @@ class Candidate:
 
 # The search ranges of a full training.
 LOGISTIC = Candidate(
-    "logistic_regression", fit_logistic, {"c": (0.1, 0.3, 1.0, 3.0, 10.0)}, draws=None
+    "logistic_regression", fit_logistic, {"c": (0.1, 0.3, 1.0, 3.0, 10.0)}, draws=None, n_bins=0
 )
 FOREST = Candidate(
     "random_forest",
@@ -86,6 +91,6 @@ FULL_SEARCH = (LOGISTIC, FOREST, DEPTHWISE, LEAFWISE)
 QUICK_SEARCH = (
     LOGISTIC.narrowed(None, c=(0.1, 1.0)),
     FOREST.narrowed(2, n_trees=(30,), max_depth=(8, 10)),
-    DEPTHWISE.narrowed(2, n_rounds=(60,), learning_rate=(0.1,), tree_size=(3, 5)),
-    LEAFWISE.narrowed(2, n_rounds=(60,), learning_rate=(0.1,), tree_size=(15, 31)),
+    DEPTHWISE.narrowed(2, n_rounds=(6, 12), learning_rate=(0.3,), tree_size=(3,)),
+    LEAFWISE.narrowed(2, n_rounds=(6, 12), learning_rate=(0.3,), tree_size=(15,)),
 )

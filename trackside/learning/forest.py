@@ -1,6 +1,6 @@
 """Random forests, grown by Spark ML."""
 
-import math
+import logging
 from collections.abc import Mapping, Sequence
 from itertools import islice, product
 
@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.domain import SEED
-from trackside.functions.literals import doubles
-from trackside.learning.grid import BIN, MAX_BINS
-from trackside.learning.preparation import COPIES, LEVEL
+from trackside.learning.ensembles import binned_vector, cell_counts, flatten, in_fixed_order
+from trackside.learning.preparation import COPIES
 from trackside.learning.samples import Sample
-from trackside.learning.sums import as_matrix
 from trackside.learning.trees import Trees, TreeScorer
 from trackside.session import concurrently
-from trackside.sources.scratch import checkpoint, temporary_path
+from trackside.sources.scratch import checkpoint
+
+log = logging.getLogger(__name__)
 
 # As a `max_depth`, this asks for trees as deep as Spark ML grows them.
 UNLIMITED_DEPTH = 0
@@ -27,19 +27,9 @@ _DEEPEST = 30
 # Trees are independent, so a forest is grown as groves side by side. That overlaps the pauses
 # between the levels of each grove, and keeps the bootstrap counts held per row few.
 _TREES_PER_GROVE = 100
-_ROWS_PER_TASK = 20_000
-
-# Well above any `min_split`, so that a bundled cell is still drawn often enough to be split off.
-_MAX_BUNDLES = 32
 
-# What is read of the node table of a saved Spark ML forest.
-_SAVED_NODES = """
-    treeID int,
-    nodeData struct<
-        id: int, impurityStats: array<double>, rawCount: bigint, gain: double,
-        leftChild: int, rightChild: int,
-        split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>
-"""
+# The rows of a large cell are dealt to the tasks in runs of this many.
+_ROWS_PER_RUN = 1_000
 
 
 class _Grove(RandomForestClassificationModel):
@@ -60,11 +50,11 @@ def fit_forests(samples: Sequence[Sample], settings: Sequence[Mapping]) -> list[
     the `min_leaf` rows that each leaf keeps.
     """
     spark = samples[0].rows.sparkSession
-    inputs = zip(samples, concurrently(spark, _binned_vectors, samples), strict=True)
+    inputs = zip(samples, concurrently(spark, training_rows, samples), strict=True)
     fits = list(product(settings, inputs))
     groves = [
-        (vectors, setting, first_tree)
-        for setting, (_, vectors) in fits
+        (sample, rows, setting, first_tree)
+        for setting, (sample, rows) in fits
         for first_tree in _first_trees(setting)
     ]
     grown = iter(concurrently(spark, lambda grove: _grow(*grove), groves))
@@ -79,83 +69,60 @@ def _first_trees(setting: Mapping) -> range:
     return range(0, setting["n_trees"], _TREES_PER_GROVE)
 
 
-def _binned_vectors(sample: Sample) -> DataFrame:
-    """The rows that the bootstrap draws from, in an order that depends on nothing but their values.
-
-    The rows of one cell and class are alike to the trees. Where they are many, they are handed to
-    Spark ML as equal bundles of the same total weight, so the grid bounds a forest's input too.
-    """
-    codes = ["cell", "label", *BIN.values(), *LEVEL.values()]
-    groups = checkpoint(
-        sample.rows.groupBy(*codes)
-        .agg(F.sum(COPIES).alias(COPIES))
-        .withColumn("bundles", F.least(COPIES, F.lit(_MAX_BUNDLES)))
+def training_rows(sample: Sample) -> DataFrame:
+    """One row for each row of the sample, since the bootstrap draws equal rows independently."""
+    runs = cell_counts(sample).selectExpr(
+        "*", f"explode(sequence(0, {COPIES} - 1, {_ROWS_PER_RUN})) as skipped"
     )
-    n_tasks = math.ceil(groups.agg(F.sum("bundles")).first()[0] / _ROWS_PER_TASK)
+    length = F.least(F.col(COPIES) - F.col("skipped"), F.lit(_ROWS_PER_RUN)).cast("int")
     classes = {"ml_attr": {"type": "nominal", "num_vals": len(sample.class_names)}}
-    weight = doubles(sample.class_weights)[F.col("label")] * F.col(COPIES) / F.col("bundles")
     return checkpoint(
-        groups.repartition(n_tasks, "cell")
-        .sortWithinPartitions("cell", "label")
-        .select(
-            sample.preparation.vector(list(BIN.values())).alias("features"),
+        in_fixed_order(runs, sample.n_rows, "cell", "label", "skipped").select(
+            binned_vector(sample),
             F.col("label").cast("double").alias("label", metadata=classes),
-            F.explode(F.array_repeat(weight, F.col("bundles").cast("int"))).alias("weight"),
+            F.explode(F.array_repeat("row_weight", length)).alias("weight"),
         )
     )
 
 
-def _grow(vectors: DataFrame, setting: Mapping, first_tree: int) -> Trees:
+def _grow(sample: Sample, rows: DataFrame, setting: Mapping, first_tree: int) -> Trees:
+    n_trees = min(_TREES_PER_GROVE, setting["n_trees"] - first_tree)
     model = _GroveClassifier(
-        numTrees=min(_TREES_PER_GROVE, setting["n_trees"] - first_tree),
+        numTrees=n_trees,
         maxDepth=setting["max_depth"] or _DEEPEST,
         minInstancesPerNode=setting["min_leaf"],
         featureSubsetStrategy="sqrt",
-        maxBins=MAX_BINS,
+        maxBins=sample.grid.most_bins,
         weightCol="weight",
         # Remembering each row's node spares sending the growing trees out with every level.
         cacheNodeIds=True,
         checkpointInterval=-1,
         seed=SEED + first_tree,
-    ).fit(vectors)
-    return _flatten(vectors.sparkSession, model, setting["min_split"])
-
-
-def _flatten(spark: SparkSession, model: RandomForestClassificationModel, min_split: int) -> Trees:
-    """The model's nodes, which only its saved form shows.
+    ).fit(rows)
+    share = n_trees / setting["n_trees"]
+    trees = voting_trees(rows.sparkSession, model, setting["min_split"], share)
+    if setting["max_depth"] == UNLIMITED_DEPTH and trees.depth() == _DEEPEST:
+        log.warning("A tree of unlimited depth was stopped at Spark ML's limit of %d", _DEEPEST)
+    return trees
+
+
+def voting_trees(
+    spark: SparkSession,
+    model: RandomForestClassificationModel,
+    min_split: int,
+    share_of_forest: float = 1.0,
+) -> Trees:
+    """The model's trees, with each node's class shares as its value.
 
     Spark ML has no minimum size for splitting a node. Undoing the splits of smaller nodes
     afterwards comes to the same, since no split depends on those below it.
     """
-    path = temporary_path(spark)
-    model.save(path)
-    nodes = (
-        spark.read.schema(_SAVED_NODES)
-        .parquet(f"{path}/data")
-        .selectExpr(
-            "treeID",
-            "nodeData.*",
-            "nodeData.split.featureIndex",
-            "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0) as threshold",
-        )
-        .toArrow()
-        .sort_by([("treeID", "ascending"), ("id", "ascending")])
-    )
+    trees, n_rows = flatten(spark, model, _votes, share_of_forest)
+    return trees.pruned(n_rows >= min_split)
 
-    def column(name: str) -> np.ndarray:
-        return nodes[name].to_numpy()
 
-    root_of = np.arange(len(nodes)) - column("id")
-    class_weights = as_matrix(nodes["impurityStats"])
-    weight = class_weights.sum(axis=1)
+def _votes(class_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    weights = class_weights.sum(axis=1)
     # A tree whose bootstrap drew no row at all votes for every class alike.
-    votes = np.where(weight[:, None] > 0, class_weights, 1.0)
-    trees = Trees(
-        roots=np.unique(root_of),
-        feature=column("featureIndex"),
-        threshold=column("threshold").astype(np.uint8),
-        children=np.column_stack([column("leftChild"), column("rightChild")]) + root_of[:, None],
-        value=votes / votes.sum(axis=1, keepdims=True),
-        gain=column("gain").clip(min=0) * weight,
-    )
-    return trees.pruned(column("rawCount") >= min_split)
+    votes = np.where(weights[:, None] > 0, class_weights, 1.0)
+    return votes / votes.sum(axis=1, keepdims=True), weights

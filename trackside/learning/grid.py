@@ -16,7 +16,7 @@ from trackside.functions.literals import sql_double
 from trackside.functions.numbers import magnitude_bucket
 from trackside.learning.preparation import LEVEL, SCALED, Preparation
 
-MAX_BINS = 32
+N_BINS = 32
 
 # The columns that `Grid.apply` adds for each number.
 BIN = {name: f"{name}_bin" for name in NUMERIC_FEATURES}
@@ -46,6 +46,11 @@ class Grid:
         """The number of codes of each feature. Code 0 of a country stands for an unknown one."""
         return (*(len(cuts) + 1 for cuts in self.cuts), *(n + 1 for n in self.n_levels))
 
+    @property
+    def most_bins(self) -> int:
+        """The most values that any model input takes; an indicator takes two."""
+        return max(2, *(len(cuts) + 1 for cuts in self.cuts))
+
     def apply(self, prepared: DataFrame) -> DataFrame:
         """Add to prepared rows the `BIN` of each number and the number of their `cell`."""
         numbers = zip(BIN.values(), SCALED.values(), self.cuts, strict=True)
@@ -76,19 +81,21 @@ def _bisect_sql(column: str, cuts: list[float], below: int = 0) -> str:
     return f"if({column} > {sql_double(cuts[middle])}, {upper}, {lower})"
 
 
-def fit_cuts(counted: DataFrame) -> dict[int, dict[str, list[float]]]:
+def fit_cuts(counted: DataFrame, n_bins: int) -> dict[int, dict[str, list[float]]]:
     """For each `scope` and number, the values that cut it into bins of about equal `weight`.
 
     Class weights give the rare long journeys bins of their own. A number with few different
     values has one bin for each.
     """
+    if not 2 <= n_bins <= 256:
+        raise ValueError("a number needs between 2 and 256 bins")
     feature = Window.partitionBy("scope", "feature")
     ascending = feature.orderBy("top")
     weight_below = F.sum("weight").over(ascending) - F.col("weight")
     share_below = weight_below / F.sum("weight").over(feature)
     # Rounding keeps the order in which weights were added from moving a value across a cut.
-    by_weight = F.least(F.floor(F.round(share_below * MAX_BINS, 6)), F.lit(MAX_BINS - 1))
-    has_few_values = F.count("*").over(feature) <= MAX_BINS
+    by_weight = F.least(F.floor(F.round(share_below * n_bins, 6)), F.lit(n_bins - 1))
+    has_few_values = F.count("*").over(feature) <= n_bins
     tops = (
         counted.unpivot(["scope", "weight"], list(NUMERIC_FEATURES), "feature", "value")
         .dropna()

@@ -13,7 +13,6 @@ from trackside.functions.literals import sql_double
 from trackside.learning.preparation import LEVEL, SCALED, Preparation
 from trackside.learning.samples import Sample
 from trackside.session import concurrently
-from trackside.sources.scratch import checkpoint
 
 MAX_ITERATIONS = 2_000
 
@@ -69,16 +68,11 @@ def fit_logistic(samples: Sequence[Sample], settings: Sequence[Mapping]) -> list
     A setting's `c` weighs the sum of the rows' weighted log losses against half the sum of the
     squared coefficients.
     """
-    vectors = [
-        sample.rows.select(sample.preparation.vector().alias("features"), "label", "weight")
-        for sample in samples
-    ]
-    spark = vectors[0].sparkSession
-    inputs = zip(samples, concurrently(spark, checkpoint, vectors), strict=True)
-    return concurrently(spark, lambda fit: _fit(*fit[1], **fit[0]), product(settings, inputs))
+    spark = samples[0].rows.sparkSession
+    return concurrently(spark, lambda fit: _fit(fit[1], **fit[0]), product(settings, samples))
 
 
-def _fit(sample: Sample, vectors: DataFrame, c: float) -> LinearScorer:
+def _fit(sample: Sample, c: float) -> LinearScorer:
     if len(sample.class_names) == 1:
         return LinearScorer(np.zeros(1), np.zeros((len(sample.preparation.encoded_names), 1)))
     model = LogisticRegression(
@@ -89,5 +83,5 @@ def _fit(sample: Sample, vectors: DataFrame, c: float) -> LinearScorer:
         standardization=False,
         maxIter=MAX_ITERATIONS,
         tol=max(_TOLERANCE / sample.total_weight, np.finfo(float).resolution),
-    ).fit(vectors)
+    ).fit(sample.rows.select(sample.preparation.vector().alias("features"), "label", "weight"))
     return LinearScorer(model.interceptVector.toArray(), model.coefficientMatrix.toArray().T)

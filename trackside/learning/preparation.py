@@ -10,19 +10,18 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, astuple, dataclass
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.domain import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from trackside.errors import UnusableDataError
-from trackside.functions import ColumnOrName
 from trackside.functions.classes import position_in
 from trackside.functions.literals import doubles, sql_double
 from trackside.functions.numbers import finite
 from trackside.operators.quantiles import exact_quantiles
 from trackside.session import together
-from trackside.sources.schemas import require_columns
+from trackside.sources.schemas import require_columns, schema
 from trackside.sources.scratch import checkpoint
 from trackside.sources.versioned import publish_json, read_published_file
 
@@ -112,10 +111,21 @@ class Preparation:
         indicators = ", ".join(f"int({LEVEL[name]} = {position})" for position in positions)
         return F.expr(f"cast(array({indicators}) as array<int>)")
 
-    def vector(self, numbers: Sequence[ColumnOrName] = tuple(SCALED.values())) -> Column:
-        """Of prepared rows: the Spark ML vector whose entries are the `encoded_names`."""
-        parts = [F.array(*numbers), *(self.one_hot(name) for name in self.categorical)]
-        return array_to_vector(F.concat(*(part.cast("array<double>") for part in parts)))
+    def vector(self, numbers: Sequence[str] = tuple(SCALED.values())) -> Column:
+        """Of prepared rows: the sparse Spark ML vector whose entries are the `encoded_names`."""
+        indices, values = list(map(str, range(len(numbers)))), [f"double({n})" for n in numbers]
+        size = len(numbers)
+        for name, encoding in self.categorical.items():
+            indices.append(f"if({LEVEL[name]} < 0, null, {size} + {LEVEL[name]})")
+            values.append(f"if({LEVEL[name]} < 0, null, 1D)")
+            size += len(encoding.levels)
+        fields = (
+            f"'type', 0, 'size', {size}, 'indices', array_compact(array({', '.join(indices)})),"
+            f" 'values', array_compact(array({', '.join(values)}))"
+        )
+        # Reading JSON is the only built-in function that yields a sparse vector.
+        spelled = F.expr(f"to_json(named_struct('vector', named_struct({fields})))")
+        return F.from_json(spelled, schema(vector=VectorUDT()))["vector"]
 
 
 def count_copies(rows: DataFrame, *others: str) -> DataFrame:

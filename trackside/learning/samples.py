@@ -12,7 +12,7 @@ from trackside.domain import FEATURES, TARGET
 from trackside.errors import UnusableDataError
 from trackside.functions.classes import position_in
 from trackside.functions.literals import doubles
-from trackside.learning.grid import Grid, fit_cuts
+from trackside.learning.grid import N_BINS, Grid, fit_cuts
 from trackside.learning.preparation import COPIES, Preparation, count_copies, fit_preparations
 from trackside.session import together
 from trackside.sources.scratch import materialize
@@ -35,7 +35,7 @@ class Sample:
     n_rows: int
     total_weight: float
     preparation: Preparation
-    grid: Grid
+    grid: Grid | None
 
 
 def balanced_weights(class_sizes: Mapping[str, int]) -> dict[str, float]:
@@ -44,16 +44,16 @@ def balanced_weights(class_sizes: Mapping[str, int]) -> dict[str, float]:
     return {name: total / (len(class_sizes) * size) for name, size in sorted(class_sizes.items())}
 
 
-def whole_sample(rows: DataFrame) -> Sample:
+def whole_sample(rows: DataFrame, n_bins: int = N_BINS) -> Sample:
     """All the rows, which need the six features and the target."""
-    return fold_samples(rows.withColumn(FOLD, F.lit(-1)), 0)[0]
+    return fold_samples(rows.withColumn(FOLD, F.lit(-1)), 0, n_bins)[0]
 
 
-def fold_samples(rows: DataFrame, n_folds: int) -> list[Sample]:
+def fold_samples(rows: DataFrame, n_folds: int, n_bins: int = N_BINS) -> list[Sample]:
     """For each fold the rows outside it, and last all rows. The rows are read only once.
 
     Each sample is prepared from its own rows only, though all are measured in the same passes. The
-    class weights are those of all rows.
+    class weights are those of all rows. With `n_bins` 0 there is no grid, which only trees need.
     """
     counted = materialize(count_copies(rows, FOLD, TARGET))
     sizes = _class_sizes(counted, n_folds)
@@ -63,9 +63,11 @@ def fold_samples(rows: DataFrame, n_folds: int) -> list[Sample]:
 
     scoped = counted.selectExpr("*", f"explode(array_remove(sequence(0, {n_folds}), {FOLD})) scope")
     preparations, cuts = together(
-        rows.sparkSession, lambda: fit_preparations(scoped, len(sizes)), lambda: fit_cuts(scoped)
+        rows.sparkSession,
+        lambda: fit_preparations(scoped, len(sizes)),
+        lambda: fit_cuts(scoped, n_bins) if n_bins else None,
     )
-    grids = [Grid.of(preparation, cuts[scope]) for scope, preparation in enumerate(preparations)]
+    grids = [Grid.of(p, cuts[scope]) if n_bins else None for scope, p in enumerate(preparations)]
 
     def prepared(scope: int) -> DataFrame:
         added = {
@@ -73,10 +75,15 @@ def fold_samples(rows: DataFrame, n_folds: int) -> list[Sample]:
             "is_left_out": F.expr(f"{FOLD} = {scope}"),
             "scope": F.lit(scope),
         }
-        placed = grids[scope].apply(preparations[scope].apply(counted))
+        placed = preparations[scope].apply(counted)
+        if n_bins:
+            placed = grids[scope].apply(placed)
         return placed.withColumns(added).drop(*FEATURES)
 
-    stored = materialize(reduce(DataFrame.unionByName, map(prepared, range(len(sizes)))), "scope")
+    stored = reduce(DataFrame.unionByName, map(prepared, range(len(sizes))))
+    if n_folds:
+        # A search reads each fold's rows for every setting.
+        stored = materialize(stored, "scope")
     return [
         Sample(
             rows=stored.where(f"scope = {scope} and not is_left_out"),

@@ -7,29 +7,48 @@ from itertools import batched
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from trackside.domain import CLASSES, PROBABILITIES, TARGET
 from trackside.errors import UnusableDataError
 from trackside.learning.candidates import Candidate, Setting
 from trackside.learning.classifier import Classifier
+from trackside.learning.grid import N_BINS
 from trackside.learning.preparation import COPIES
 from trackside.learning.samples import FOLD, fold_samples
-from trackside.operators.metrics import overall_measures
+from trackside.operators.metrics import confusion_counts, overall_measures
 from trackside.operators.splits import stratified_fold
+from trackside.session import together
+from trackside.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
 N_FOLDS = 5
 
 
+class FoldResult(NamedTuple):
+    """How a setting did on the fold that it was fitted without. Matrix rows are true classes."""
+
+    fold: int
+    n: int
+    confusion_matrix: list[list[int]]
+    accuracy: float
+    f1_macro: float
+    roc_auc: float | None
+
+
 class Trial(NamedTuple):
-    """A setting and the plain means of its unweighted measures over the folds."""
+    """A setting, the plain means of its unweighted measures over the folds, and those folds."""
 
     setting: Setting
     accuracy: float
     f1_macro: float
     roc_auc: float | None
+    folds: list[FoldResult]
+
+    @property
+    def means(self) -> tuple[float, float, float | None]:
+        return self.accuracy, self.f1_macro, self.roc_auc
 
 
 class Tuning(NamedTuple):
@@ -44,12 +63,12 @@ class Tuning(NamedTuple):
 class CrossValidation:
     """Folds of the training rows and their preparations, shared by every candidate and setting."""
 
-    def __init__(self, rows: DataFrame, n_folds: int = N_FOLDS):
+    def __init__(self, rows: DataFrame, n_folds: int = N_FOLDS, n_bins: int = N_BINS):
         """`rows` are stored rows with the six features, the target and a lottery ticket."""
         if n_folds < 2:
             raise UnusableDataError("cross-validation needs at least two folds")
         dealt = rows.withColumn(FOLD, stratified_fold(rows, TARGET, n_folds))
-        *self._without_fold, self._whole = fold_samples(dealt, n_folds)
+        *self._without_fold, self._whole = fold_samples(dealt, n_folds, n_bins)
         if self._whole.n_rows < n_folds:
             raise UnusableDataError(f"{self._whole.n_rows} rows cannot fill {n_folds} folds")
 
@@ -69,12 +88,18 @@ class CrossValidation:
             _score_fold(sample.left_out, models[fold::n_folds])
             for fold, sample in enumerate(self._without_fold)
         )
-        measures = overall_measures(reduce(DataFrame.unionByName, scored), ["trial", FOLD], COPIES)
-        by_fold = measures.collect()
-        return [
-            _mean_over_folds(setting, [row for row in by_fold if row.trial == number])
-            for number, setting in enumerate(settings)
-        ]
+        scored, keys = checkpoint(reduce(DataFrame.unionByName, scored)), ["trial", FOLD]
+        measures, cells = together(
+            scored.sparkSession,
+            overall_measures(scored, keys, COPIES).collect,
+            confusion_counts(scored, keys, COPIES).collect,
+        )
+        counts = {tuple(cell[:-1]): cell.n for cell in cells}
+        folds = [[] for _ in settings]
+        for trial, fold, n, *own in sorted(measures):
+            matrix = [[counts[trial, fold, a, p] for p in CLASSES] for a in CLASSES]
+            folds[trial].append(FoldResult(fold, n, matrix, *own))
+        return list(map(_mean_over_folds, settings, folds))
 
 
 def _score_fold(prepared: DataFrame, models: Sequence[Classifier]) -> DataFrame:
@@ -88,12 +113,13 @@ def _score_fold(prepared: DataFrame, models: Sequence[Classifier]) -> DataFrame:
     return prepared.selectExpr(FOLD, TARGET, COPIES, stacked)
 
 
-def _mean_over_folds(setting: Setting, folds: list[Row]) -> Trial:
+def _mean_over_folds(setting: Setting, folds: list[FoldResult]) -> Trial:
     # A fold that holds a single class has no area under the curve.
-    areas = [fold.roc_auc_ovr_weighted for fold in folds if fold.roc_auc_ovr_weighted is not None]
+    areas = [fold.roc_auc for fold in folds if fold.roc_auc is not None]
     return Trial(
         setting,
         accuracy=fmean(fold.accuracy for fold in folds),
         f1_macro=fmean(fold.f1_macro for fold in folds),
         roc_auc=fmean(areas) if areas else None,
+        folds=folds,
     )

@@ -18,8 +18,9 @@ from trackside.learning.preparation import Preparation
 
 LEAF = -1
 
-# A model has to fit in one cell of the registry, and in each Python worker that applies it.
-MAX_MODEL_BYTES = 1 << 30
+# A model has to fit in one cell of the registry, and in each Python worker that applies it. A node
+# takes 53 bytes.
+MAX_NODES = 5_000_000
 
 # This many (tree, cell) pairs descend together.
 _PATHS_AT_ONCE = 1 << 17
@@ -73,10 +74,37 @@ class Trees(NamedTuple):
             gain=np.where(splits, self.gain, 0.0)[kept],
         )
 
-    def descend(self, inputs: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
-        """For each tree, the leaf of each row of inputs; from the roots or from given nodes."""
+    def tree_of_node(self) -> np.ndarray:
+        return np.searchsorted(self.roots, np.arange(len(self.feature)), side="right") - 1
+
+    def first(self, n_trees: int) -> "Trees":
+        stop = self.roots[n_trees] if n_trees < len(self.roots) else None
+        return Trees(self.roots[:n_trees], *(array[:stop] for array in self[1:]))
+
+    def depth(self) -> int:
+        """The most splits on any path."""
+        nodes, depth = self.roots, 0
+        while len(nodes := self.children[nodes[self.feature[nodes] != LEAF]].ravel()):
+            depth += 1
+        return depth
+
+    def with_at_most(self, n_leaves: int) -> "Trees":
+        """The trees after undoing, in each that has more leaves, the weakest of its last splits."""
+        trees = self
+        while True:
+            owners, is_leaf = trees.tree_of_node(), trees.feature == LEAF
+            splits = np.flatnonzero(~is_leaf & (np.bincount(owners, is_leaf) > n_leaves)[owners])
+            if not len(splits):
+                return trees
+            last = splits[is_leaf[trees.children[splits]].all(axis=1)]
+            last = last[np.argsort(trees.gain[last], kind="stable")]
+            is_leaf[last[np.unique(owners[last], return_index=True)[1]]] = True
+            trees = trees.pruned(~is_leaf)
+
+    def descend(self, inputs: np.ndarray) -> np.ndarray:
+        """For each tree, the leaf of each row of inputs."""
         n_rows, width = inputs.shape
-        nodes = np.repeat(self.roots, n_rows) if start is None else start.flatten()
+        nodes = np.repeat(self.roots, n_rows)
         row_starts = np.tile(np.arange(n_rows) * width, len(self.roots))
         moving = np.flatnonzero(self.feature[nodes] != LEAF)
         while moving.size:
@@ -97,8 +125,8 @@ class Trees(NamedTuple):
 
 
 def normalized(totals: np.ndarray, *, as_log_odds: bool) -> np.ndarray:
-    """Probabilities from the summed votes of a forest, or the summed log odds of boosted trees."""
-    shares = np.exp(totals - totals.max(axis=1, keepdims=True)) if as_log_odds else totals
+    """Probabilities from a forest's votes, or from each class's log odds against the rest."""
+    shares = np.exp(-np.logaddexp(0, -totals)) if as_log_odds else totals
     return shares / shares.sum(axis=1, keepdims=True)
 
 
@@ -113,9 +141,8 @@ class TreeScorer:
     @cached_property
     def _shared_arrays(self) -> Broadcast:
         """The trees, sent to the executors once however many batches they score."""
-        size = sum(array.nbytes for array in self.trees)
-        if size > MAX_MODEL_BYTES:
-            raise ModelError(f"the trees take {size} bytes; use fewer or shallower ones")
+        if len(self.trees.feature) > MAX_NODES:
+            raise ModelError(f"the model has more than {MAX_NODES} nodes")
         return SparkSession.active().sparkContext.broadcast(tuple(self.trees))
 
     def apply(self, rows: DataFrame, preparation: Preparation, names: Sequence[str]) -> DataFrame:

@@ -25,16 +25,20 @@ _TALLIES = {
 }
 
 
-def confusion_counts(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The number of rows for every `actual` and `predicted` class, zeros included."""
-    lines = (
-        {
-            "actual": actual,
-            "predicted": predicted,
-            "n": F.count_if((F.col(TARGET) == actual) & (F.col("prediction") == predicted)),
-        }
-        for actual, predicted in product(CLASSES, CLASSES)
-    )
+def confusion_counts(
+    scored: DataFrame, keys: Sequence[str] = (), copies: str | None = None
+) -> DataFrame:
+    """The number of rows for every `actual` and `predicted` class, zeros included.
+
+    If `copies` names a column, each row stands for that many.
+    """
+
+    def line(actual: str, predicted: str) -> dict:
+        here = f"{TARGET} = '{actual}' and prediction = '{predicted}'"
+        n = F.expr(f"coalesce(sum({copies or 1}) filter (where {here}), 0)")
+        return {"actual": actual, "predicted": predicted, "n": n}
+
+    lines = (line(*pair) for pair in product(CLASSES, CLASSES))
     return fixed_report(_predicted(scored), lines, keys)
 
 

@@ -27,7 +27,7 @@ def _fit_and_save(
 ) -> Classifier:
     train = data.rows(TRAIN)
     spark = train.sparkSession
-    model = candidate.fit(whole_sample(train), setting)
+    model = candidate.fit(whole_sample(train, candidate.n_bins), setting)
     model.save(spark, f"{output or run_folder(spark, candidate.name)}/model")
     return model
 
