@@ -1,15 +1,18 @@
+import json
+
 import numpy as np
 import pytest
 
 from tests import brute_force
 from tests.support import assert_matches_sql, write_source
 from trackside.domain import SPLITS, TRAIN
-from trackside.learning import kmeans, silhouette
+from trackside.errors import UnusableDataError
+from trackside.learning import hierarchy, kmeans, silhouette
 from trackside.learning.points import PointCloud
 from trackside.plans import families, family_names, family_reports
 from trackside.plans.family_reports import SERVICE_AXES, STANDARD_CENTRES, read_service_points
 from trackside.sources.literals import literal_table
-from trackside.sources.versioned import VersionedTable
+from trackside.sources.versioned import VersionedTable, read_published_file
 from trackside.sql_texts import duckdb_sql
 
 AXES = list(SERVICE_AXES)
@@ -98,7 +101,6 @@ def test_the_silhouette_of_few_points_is_exact(spark, odd_source, points):
 
 
 def test_sampling_misses_neither_a_heavy_point_nor_a_few_remote_ones(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEEDING_POINTS", 300)
     monkeypatch.setattr(silhouette, "N_PROBES", 1_000)
     dice = np.random.default_rng(4)
     blobs = [dice.normal(at, 1, (n, 2)) for at, n in ((0, 3_000), (5, 3_000), (400, 2))]
@@ -122,6 +124,9 @@ def test_fewer_distinct_points_than_families(spark, tmp_path, hours):
     assert families.hierarchical_families(spark, source).toPandas().family_4.nunique() == n_distinct
     assert families.choose_family_count(spark, source).count() == max(0, n_distinct - 1)
     assert (family_reports.family_silhouette(spark, source).first()[2] is None) == (n_distinct < 2)
+    if n_distinct < 2:
+        with pytest.raises(UnusableDataError):
+            families.characterise_service_offer(spark, source)
 
 
 def test_families_are_named_after_their_profiles(spark):
@@ -148,3 +153,43 @@ def test_every_discovered_family_is_named(spark, odd_source, points):
     named = family_names.name_service_families(spark, odd_source).toPandas()
     assert (len(named), named.nb.sum()) == (4, len(points))
     assert named.name[named.is_explained].is_unique
+
+
+def test_all_ten_starts_run_until_they_settle(spark, points, monkeypatch):
+    finished, run_start = [], kmeans.run_start
+
+    def recorded(*arguments):
+        finished.append(model := run_start(*arguments))
+        return model
+
+    monkeypatch.setattr(kmeans, "run_start", recorded)
+    cloud = PointCloud(literal_table(spark, points.tolist(), "x double, y double, z double"), "xyz")
+    best = kmeans.fit_kmeans(cloud, [5])[5]
+    assert len(finished) == 10
+    assert best.cost == pytest.approx(min(m.summary.trainingCost for m in finished), rel=1e-3)
+    for centres in (np.array(model.clusterCenters()) for model in finished):
+        means = brute_force.family_means(points, brute_force.nearest(points, centres))
+        assert means == pytest.approx(centres, abs=0.01)
+
+
+def test_a_hierarchy_has_as_many_families_as_are_asked_for(spark):
+    cloud = PointCloud(spark.range(60).selectExpr("id * id as x"), ["x"])
+    assert len(set(hierarchy.fit_hierarchy(cloud, [55]).cuts[55])) == 55
+
+
+def test_the_study_profiles_the_families_that_it_chose(spark, odd_source, points, tmp_path):
+    study = families.characterise_service_offer(spark, odd_source, tmp_path, [2, 3, 4])
+    found = sorted(study.collect())
+    centres = np.array([row.centre for row in found])
+    assert len(found) == 2 + np.argmax(found[0].silhouettes) and len(found[0].silhouettes) == 3
+    family = brute_force.nearest(points, centres)
+    for row in found:
+        distances = np.linalg.norm(points[family == row.family] - row.centre, axis=1)
+        expected = len(distances), distances.mean(), distances.max()
+        assert (row.nb, row.mean_atypicality, row.max_atypicality) == pytest.approx(expected)
+
+    names = "family_counts", "services", "split_shares"
+    sizes = [VersionedTable(spark, tmp_path / name).read().count() for name in names]
+    assert sizes == [3, len(points), 3 * len(found)]
+    model = json.loads(read_published_file(spark, tmp_path / "model"))
+    assert model["centres"] == centres.tolist() and len(model["mean_and_scale"]) == 2

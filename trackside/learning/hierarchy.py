@@ -1,7 +1,7 @@
 """Hierarchical clustering in two steps: many small k-means clusters, then Ward's merging of them.
 
 Merging single points would need the distances between all of them. The small clusters summarise
-the points in a few distributed passes, and only their centres and sizes are merged.
+the points, and only their centres and sizes are merged.
 """
 
 from collections.abc import Sequence
@@ -16,8 +16,7 @@ from trackside.learning.kmeans import fit_kmeans
 from trackside.learning.points import PointCloud, nearest_centre, squared_distances
 from trackside.learning.sums import as_matrix
 
-N_LEAVES = 48
-_PASSES = 3
+LEAVES_PER_FAMILY = 12
 
 
 class Hierarchy(NamedTuple):
@@ -45,10 +44,10 @@ class Hierarchy(NamedTuple):
 
 def fit_hierarchy(cloud: PointCloud, family_counts: Sequence[int]) -> Hierarchy:
     """Nested families at each count. With too few distinct points, a cut has one per point."""
-    n_leaves = min(N_LEAVES, cloud.n_distinct)
+    n_leaves = min(LEAVES_PER_FAMILY * max(family_counts), cloud.n_distinct)
     if n_leaves == 0:
         return Hierarchy(np.empty((0, len(cloud.coordinates))), {n: [] for n in family_counts})
-    leaves, sizes, _ = fit_kmeans(cloud, [n_leaves], n_starts=1, max_passes=_PASSES)[n_leaves]
+    leaves, sizes, _ = fit_kmeans(cloud, [n_leaves])[n_leaves]
     family = np.arange(n_leaves)
     cuts = {}
     for wanted in sorted(family_counts, reverse=True):

@@ -1,31 +1,30 @@
-"""K-means with restarts, in which every start and every k share the same passes over the points.
+"""K-means with restarts: Spark ML fits side by side, over the distinct points with their weights.
 
-Spark ML's k-means has no restarts, so ten starts for nine values of k would be ninety series of
-scans. Here the starts are seeded on a small weighted sample, and Lloyd's iterations then move all
-of them together over all points.
+Every start is seeded from all points and runs until its centres stand still.
 """
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
+from itertools import batched, product
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.sql import functions as F
 
 from trackside.domain import SEED
-from trackside.learning.points import PointCloud, nearest_centre, squared_distances
+from trackside.errors import UnusableDataError
+from trackside.functions.literals import doubles
+from trackside.learning.points import PointCloud
+from trackside.session import concurrently
 
 N_STARTS = 10
-MAX_PASSES = 300
-SEEDING_POINTS = 4_000
-_SEEDING_STEPS = 30
 
-# A start has settled when its centres' squared moves add up to this share of the cloud's spread.
-_TOLERANCE = 2e-5
+# A start has settled when no centre moves by more than this share of the cloud's radius.
+TOLERANCE = 2e-3
+_NO_LIMIT = 2**31 - 1
 
-# A start is given up if, at its present pace, it would need more passes than this to reach the
-# cheapest one, or if it merely trails that one, each centre within this share of the spread.
-_PASSES_TO_CATCH_UP = 50
-_SAME_PLACE = 1e-3
+# The first rounds of seeding may find nothing but a few remote points.
+_SEEDING_ROUNDS = 3
 
 
 class Clustering(NamedTuple):
@@ -43,82 +42,47 @@ def fit_centres(cloud: PointCloud, k: int) -> np.ndarray:
 
 
 def fit_kmeans(
-    cloud: PointCloud, ks: Iterable[int], n_starts: int = N_STARTS, max_passes: int = MAX_PASSES
+    cloud: PointCloud, ks: Iterable[int], n_starts: int = N_STARTS
 ) -> dict[int, Clustering]:
     """For each k up to the number of distinct points, the cheapest of `n_starts` clusterings.
 
     No cluster is empty, and centres are in ascending order so that reruns number them alike.
     """
-    sample = cloud.sample(SEEDING_POINTS)
-    starts = [(k, start) for k in ks if k <= len(sample[0]) for start in range(n_starts)]
-    moving = [_seed(*sample, k, np.random.default_rng([SEED, k, start])) for k, start in starts]
-    best: dict[int, Clustering] = {}
-    for _ in range(max_passes):
-        if not moving:
-            break
-        runs = sorted(_one_pass(cloud, moving), key=lambda run: run.clustering.cost)
-        for run in runs:
-            k = len(run.means)
-            if k not in best or run.clustering.cost < best[k].cost:
-                best[k] = run.clustering
-        moving = [run.means for run in runs if run.goes_on(best[len(run.means)], cloud.spread)]
-    return dict(sorted(best.items()))
-
-
-class _Run(NamedTuple):
-    """A start after a pass: its clustering as measured, and the means of its clusters."""
-
-    clustering: Clustering
-    means: np.ndarray
-
-    def goes_on(self, leader: Clustering, spread: float) -> bool:
-        """Whether it has not settled yet, and either leads or may still find something better."""
-        centres, sizes, cost = self.clustering
-        moves = ((self.means - centres) ** 2).sum(axis=1)
-        if moves.sum() <= _TOLERANCE * spread:
-            return False
-        can_catch_up = cost - leader.cost <= _PASSES_TO_CATCH_UP * (sizes @ moves)
-        furthest = squared_distances(centres, leader.centres).min(axis=0).max()
-        return self.clustering is leader or (can_catch_up and furthest > _SAME_PLACE * spread)
-
-
-def _one_pass(cloud: PointCloud, starts: Sequence[np.ndarray]) -> Iterator[_Run]:
-    """Measure several sets of centres over the whole cloud. One with an empty cluster drops out."""
-    starts = [centres[np.lexsort(centres.T[::-1])] for centres in starts]
-    ends = np.cumsum([len(centres) for centres in starts])
-    totals = cloud.total(
-        lambda points, weights: np.vstack([_cluster_sums(points, weights, c) for c in starts]),
-        (ends[-1], 2 + len(cloud.coordinates)),
+    spark, ks = cloud.points.sparkSession, sorted(k for k in ks if k <= cloud.n_distinct)
+    starts = product((k for k in ks if k > 1), range(n_starts))
+    models = concurrently(spark, lambda start: run_start(cloud, *start), starts)
+    found = concurrently(spark, lambda own: _cheapest(cloud, own), batched(models, n_starts))
+    if 1 in ks:
+        whole = Clustering(cloud.mean[None], np.array([cloud.n_rows]), cloud.n_rows * cloud.spread)
+        found.insert(0, whole)
+    return dict(zip(ks, found, strict=True))
+
+
+def run_start(cloud: PointCloud, k: int, start: int) -> KMeansModel:
+    kmeans = KMeans(
+        k=k,
+        weightCol="weight",
+        initSteps=_SEEDING_ROUNDS,
+        tol=TOLERANCE * cloud.spread**0.5,
+        maxIter=_NO_LIMIT,
+        seed=SEED + start,
     )
-    for centres, sums in zip(starts, np.split(totals, ends[:-1]), strict=True):
-        if sums[:, 0].all():
-            yield _Run(Clustering(centres, sums[:, 0], sums[:, 1].sum()), sums[:, 2:] / sums[:, :1])
-
-
-def _cluster_sums(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Per centre, over its nearest points: the weight, the cost, and each weighted coordinate."""
-    nearest, squared = nearest_centre(points, centres)
-    measures = (1.0, squared, *points.T)
-    return np.column_stack([np.bincount(nearest, weights * m, len(centres)) for m in measures])
-
-
-def _seed(points: np.ndarray, weights: np.ndarray, k: int, dice: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii 2007), then Lloyd's steps on the same sample."""
-    centres = points[[dice.choice(len(points), p=weights / weights.sum())]]
-    gaps = squared_distances(points, centres)[0]
-    while len(centres) < k:
-        pull = weights * gaps
-        offered = points[dice.choice(len(points), 2 + int(math.log(k)), p=pull / pull.sum())]
-        outcomes = np.minimum(gaps, squared_distances(points, offered))
-        taken = (outcomes @ weights).argmin()
-        centres, gaps = np.vstack([centres, offered[taken]]), outcomes[taken]
-
-    means = centres
-    for _ in range(_SEEDING_STEPS):
-        sums = _cluster_sums(points, weights, means)
-        if not sums[:, 0].all():
-            break
-        centres, means = means, sums[:, 2:] / sums[:, :1]
-        if np.array_equal(centres, means):
-            break
-    return centres
+    model = kmeans.fit(cloud.points)
+    if len(model.clusterCenters()) < k:
+        # Seeding by distance can draw too few points; a plain draw of distinct ones cannot.
+        model = kmeans.setInitMode("random").fit(cloud.points)
+    return model
+
+
+def _cheapest(cloud: PointCloud, models: Sequence[KMeansModel]) -> Clustering:
+    # Single precision keeps the order in which a cost was summed from deciding between starts.
+    for model in sorted(models, key=lambda model: np.float32(model.summary.trainingCost)):
+        centres, family = np.array(model.clusterCenters()), F.col("prediction")
+        gaps = [F.col(name) - doubles(at)[family] for name, at in zip(cloud.coordinates, centres.T)]
+        costs = F.sum(F.col("weight") * sum(gap * gap for gap in gaps))
+        clusters = model.transform(cloud.points).groupBy(family).agg(F.sum("weight"), costs)
+        _, sizes, own_costs = np.transpose(sorted(clusters.collect()))
+        if len(sizes) == len(centres):
+            order = np.lexsort(centres.T[::-1].astype(np.float32))
+            return Clustering(centres[order], sizes[order], float(own_costs.sum()))
+    raise UnusableDataError("every start of k-means left a cluster empty")

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +15,10 @@ from trackside.functions.literals import sql_double
 from trackside.learning.sums import sum_over_batches
 from trackside.sources.scratch import checkpoint
 
-# A pass uses one task per core, within these bounds on a task's points. Each point meets hundreds
-# of centres per pass, so tasks get far fewer points than would fit in them.
-_POINTS_PER_TASK = (5_000, 500_000)
+_POINTS_PER_TASK = 50_000
+
+# A `total` meets each point with thousands of others, so it is worth spreading far fewer.
+_FEWEST_POINTS_PER_TASK = 5_000
 
 
 class PointCloud:
@@ -41,17 +43,23 @@ class PointCloud:
         # The mean squared distance of the rows from their mean.
         self.spread = max(0.0, squares / self.n_rows - self.mean @ self.mean) if squares else 0.0
 
-        most, fewest = (math.ceil(self.n_distinct / size) for size in _POINTS_PER_TASK)
-        n_tasks = max(fewest, min(most, rows.sparkSession.sparkContext.defaultParallelism))
-        if n_tasks > 1:
-            points = checkpoint(points.repartition(n_tasks, *coordinates))
-        self._points = points
+        # Single precision keeps a point's place the same when a z-score differs in its last bits.
+        place = [F.col(name).cast("float") for name in coordinates]
+        n_tasks = max(1, math.ceil(self.n_distinct / _POINTS_PER_TASK))
+        ordered = points.repartition(n_tasks, *place).sortWithinPartitions(*coordinates)
+        vector = array_to_vector(F.array(*coordinates))
+        self.points = checkpoint(ordered.withColumn("features", vector))
 
     def total(
         self, statistic: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple[int, ...]
     ) -> np.ndarray:
         """The sum over the whole cloud of a statistic of (points, weights), in one pass."""
-        return sum_over_batches(self._points, lambda batch: statistic(*_unpack(batch)), shape)
+        points = self.points.drop("features")
+        n_cores = points.sparkSession.sparkContext.defaultParallelism
+        n_tasks = min(n_cores, self.n_distinct // _FEWEST_POINTS_PER_TASK)
+        if n_tasks * _POINTS_PER_TASK > self.n_distinct:
+            points = points.repartition(n_tasks, *self.coordinates)
+        return sum_over_batches(points, lambda batch: statistic(*_unpack(batch)), shape)
 
     def sample(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """About `size` points at most, with weights that make sums over them unbiased.
@@ -69,8 +77,8 @@ class PointCloud:
         # Single precision keeps the draw the same when a z-score differs in its last bits.
         identity = (F.col(name).cast("float") for name in self.coordinates)
         luck = as_fraction(F.xxhash64(F.lit(SEED), *identity))
-        drawn = self._points.where(luck <= chance).withColumn("weight", F.col("weight") / chance)
-        points, weights = _unpack(drawn.toArrow())
+        drawn = self.points.where(luck <= chance).withColumn("weight", F.col("weight") / chance)
+        points, weights = _unpack(drawn.drop("features").toArrow())
         order = np.lexsort(points.T)
         return np.asfortranarray(points[order]), weights[order]
 

@@ -36,12 +36,17 @@ def correlation(left: ColumnOrName, right: ColumnOrName) -> Column:
     return F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
 
 
+def standardisation(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
+    """Each column's mean and population standard deviation, which is None if it is constant."""
+    moments = rows.agg(*(F.struct(F.avg(name), _deviation(name)) for name in columns)).first()
+    return dict(zip(columns, map(tuple, moments), strict=True))
+
+
 def z_scores(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     """Each `<column>_z`, in population standard deviations from the mean; 0 if it is constant."""
-    moments = rows.agg(*(F.struct(F.avg(name), _deviation(name)) for name in columns)).first()
     return {
         f"{name}_z": (F.col(name) - mean) / spread if spread else F.when(F.isnotnull(name), 0.0)
-        for name, (mean, spread) in zip(columns, moments, strict=True)
+        for name, (mean, spread) in standardisation(rows, columns).items()
     }
 
 

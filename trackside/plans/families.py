@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.domain import SPLITS, TRAIN
+from trackside.errors import UnusableDataError
 from trackside.functions.literals import doubles
 from trackside.functions.numbers import percent
 from trackside.learning.hierarchy import fit_hierarchy
@@ -15,11 +16,21 @@ from trackside.learning.points import PointCloud, with_family
 from trackside.learning.silhouette import silhouettes
 from trackside.operators.quantiles import exact_medians
 from trackside.operators.reports import fixed_report
-from trackside.operators.statistics import with_z_scores
-from trackside.plans.family_reports import SERVICE_AXES, profile_families, read_service_points
-from trackside.plans.feature_file import clustering_features, enriched_feature_set, read_cleaned
+from trackside.operators.statistics import standardisation, with_z_scores
+from trackside.plans.family_reports import (
+    SERVICE_AXES,
+    Centres,
+    profile_families,
+    read_service_points,
+)
+from trackside.plans.feature_file import (
+    COMPLETE_SET,
+    clustering_features,
+    enriched_feature_set,
+    read_cleaned,
+)
 from trackside.plans.profiling import LINK_NAMES
-from trackside.session import together
+from trackside.session import concurrently, together
 from trackside.sources.literals import literal_table
 from trackside.sources.scratch import materialize, run_folder
 from trackside.sources.versioned import publish, publish_json
@@ -27,14 +38,20 @@ from trackside.sources.versioned import publish, publish_json
 log = logging.getLogger(__name__)
 
 N_FAMILIES = 4
+FAMILY_COUNTS = range(2, 11)
+
+
+def _split_points(cleaned: DataFrame) -> tuple[DataFrame, PointCloud]:
+    """The feature file's rows that have an hour, and the cloud of those in its training split."""
+    points = clustering_features(cleaned).where(F.isnotnull("heure_decimale"))
+    return points, PointCloud(points.where(F.col("split") == TRAIN), SERVICE_AXES)
 
 
 class ServiceFamilies:
     """K-means families fitted on the feature file's training split and applied to all its rows."""
 
     def __init__(self, cleaned: DataFrame, k: int = N_FAMILIES):
-        points = clustering_features(cleaned).where(F.isnotnull("heure_decimale"))
-        self._train = PointCloud(points.where(F.col("split") == TRAIN), SERVICE_AXES)
+        points, self._train = _split_points(cleaned)
         self.centres = fit_centres(self._train, k)
         self.services = with_family(points, SERVICE_AXES, self.centres)
 
@@ -65,8 +82,12 @@ def discover_service_families(
 def family_stability(spark: SparkSession, source: str, k: int = N_FAMILIES) -> DataFrame:
     """Each family's share and tightness in each split; a stable family looks alike in all three."""
     families = ServiceFamilies(read_cleaned(spark, source), k)
-    centres = dict(enumerate(map(doubles, families.centres)))
-    cells = families.services.groupBy("split", "family").agg(
+    return _shares_by_split(families.services, families.centres, k)
+
+
+def _shares_by_split(services: DataFrame, centres: Centres, k: int) -> DataFrame:
+    centres = dict(enumerate(map(doubles, centres)))
+    cells = services.groupBy("split", "family").agg(
         F.count("*").alias("n"), F.avg("centre_distance").alias("mean_distance")
     )
 
@@ -92,10 +113,13 @@ def family_stability(spark: SparkSession, source: str, k: int = N_FAMILIES) -> D
 
 
 def choose_family_count(
-    spark: SparkSession, source: str, ks: Iterable[int] = range(2, 11)
+    spark: SparkSession, source: str, ks: Iterable[int] = FAMILY_COUNTS
 ) -> DataFrame:
     """Cost and silhouette for each number of families. The best silhouette is `chosen`."""
-    cloud = PointCloud(read_service_points(spark, source), SERVICE_AXES)
+    return _compare_counts(PointCloud(read_service_points(spark, source), SERVICE_AXES), ks)
+
+
+def _compare_counts(cloud: PointCloud, ks: Iterable[int]) -> DataFrame:
     fits = fit_kmeans(cloud, ks)
     separations = silhouettes(cloud, [fit.centres for fit in fits.values()])
     scores = {k: separation.silhouette for k, separation in zip(fits, separations, strict=True)}
@@ -105,13 +129,56 @@ def choose_family_count(
         for k, (centres, sizes, cost) in fits.items()
     ]
     return literal_table(
-        spark,
+        cloud.points.sparkSession,
         lines,
         "k int, centres array<array<double>>, cost double, smallest_pct double,"
         " silhouette double, chosen boolean",
     )
 
 
+def characterise_service_offer(
+    spark: SparkSession, source: str, output: str | None = None, ks: Iterable[int] = FAMILY_COUNTS
+) -> DataFrame:
+    """The whole clustering study: choose the number of families, learn them, and profile them.
+
+    Families are learned on the training split and applied to all services with an hour. It writes
+    the comparison of the `family_counts`, the `model` (centres and standardisation), the family and
+    atypicality of all `services`, the families' `split_shares`, and the `profiles` that it returns.
+    """
+    cleaned = read_cleaned(spark, source)
+    points, train = _split_points(cleaned)
+    counts = _compare_counts(train, ks)
+    choices = sorted(counts.collect())
+    if not choices:
+        raise UnusableDataError("there are too few distinct training points to form families")
+    [centres] = (choice.centres for choice in choices if choice.chosen)
+    services = with_family(points, SERVICE_AXES, centres)
+    scores = services.select("id_trajet", "family", F.col("centre_distance").alias("atypicality"))
+    misfits = scores.groupBy("family").agg(
+        F.avg("atypicality").alias("mean_atypicality"),
+        F.max("atypicality").alias("max_atypicality"),
+    )
+    profiles = profile_families(services, len(centres)).join(misfits, "family")
+    profiles = profiles.select(
+        "family",
+        F.array(*map(doubles, centres))[F.col("family")].alias("centre"),
+        *profiles.columns[1:],
+        doubles(choice.silhouette for choice in choices).alias("silhouettes"),
+    )
+
+    output = output or run_folder(spark, "service-offer")
+    scalings = standardisation(cleaned, COMPLETE_SET)
+    model = {"axes": SERVICE_AXES, "centres": centres, "mean_and_scale": scalings}
+    publish_json(spark, f"{output}/model", "model.json", model)
+    tables = {
+        "profiles": profiles,
+        "family_counts": counts,
+        "services": scores,
+        "split_shares": _shares_by_split(services, centres, len(centres)),
+    }
+    return concurrently(spark, lambda name: publish(tables[name], f"{output}/{name}"), tables)[0]
+
+
 def _clustered(rows: DataFrame, axes: list[str], k: int) -> DataFrame:
     centres = fit_centres(PointCloud(rows, axes), k)
     return with_family(rows, axes, centres).drop("centre_distance")
