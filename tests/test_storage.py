@@ -1,6 +1,9 @@
 import csv
 import random
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -103,10 +106,46 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     assert Path(file.removeprefix("file://")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_cluster_has_to_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_cluster_without_a_shared_warehouse_has_to_name_a_folder(spark):
+    context = SimpleNamespace(_jsc=SimpleNamespace(isLocal=bool), getCheckpointDir=lambda: None)
+    conf = {"spark.sql.warehouse.dir": "file:/warehouse"}
+    cluster = SimpleNamespace(conf=conf, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
     with pytest.raises(StorageError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        scratch.shared_folder(cluster)
+
+
+def test_a_temporary_table_is_gone_after_its_block(spark):
+    with scratch.temporary_table(spark.range(3).coalesce(1)) as rows:
+        [file] = rows.inputFiles()
+        assert rows.count() == 3
+    assert not Path(file.removeprefix("file://")).parent.exists()
+
+
+def test_one_of_many_simultaneous_commits_succeeds(spark, tmp_path):
+    barrier = Barrier(8)
+
+    def commit(writer):
+        folder = versioned.VersionedFolder(spark, tmp_path)
+        barrier.wait()
+        with suppress(StorageError):
+            folder.note(writer=writer)
+            return writer
+
+    with ThreadPoolExecutor(8) as pool:
+        for number in range(1, 21):
+            [winner] = filter(None, pool.map(commit, range(1, 9)))
+            latest = versioned.VersionedFolder(spark, tmp_path).version
+            assert (latest.number, latest.notes["writer"]) == (number, winner)
+
+
+def test_appends_keep_the_parts_few_and_seldom_rewrite_rows(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path, PAIRS)
+    for number in range(100):
+        table.append(pairs(spark, (number, "a")))
+        assert len(table.paths) <= 16
+    stored = VersionedTable(spark, tmp_path).read().collect()
+    assert sorted(row.id for row in stored) == list(range(100))
+    assert spark.read.parquet(f"{tmp_path}/v*").count() < 500
 
 
 def test_database_urls_become_jdbc_options():

@@ -113,3 +113,15 @@ def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
     assert job.backfill(str(tmp_path)).first() == (START.replace(day=6), None, 6, True)
     assert job.table.notes["batch"] == 2
     assert not (tmp_path / "signal/inbox").exists()
+
+
+def test_a_partitioned_table_is_replayed_in_place_in_batches_of_bounded_bytes(spark, tmp_path):
+    for day in range(1, 9):
+        row = {"id_import": day, "date_import": START.replace(day=day), "statut": "succes"}
+        file = tmp_path / f"historique_import/day={day}/rows.parquet"
+        write_table(file, "historique_import", [row])
+    job = RetrainSignalStream(spark, str(tmp_path), str(tmp_path / "signal"))
+    two_files = 2 * file.stat().st_size + 9
+    assert job.backfill(str(tmp_path), batch_bytes=two_files).first().n_pending == 8
+    assert job.table.notes["batch"] == 3
+    assert not (tmp_path / "signal/inbox").exists()

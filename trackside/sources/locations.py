@@ -38,14 +38,27 @@ class Location:
         """How many names in this folder match a glob pattern."""
         return len(self._matches(pattern))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The alphabetically last name in this folder that matches a glob pattern."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def matching(self, pattern: str) -> list[Location]:
+        """The entries of this folder whose names match a glob pattern."""
+        return [self / status.getPath().getName() for status in self._matches(pattern)]
 
     def _matches(self, pattern: str) -> Sequence:
         return (not self.is_file() and self._files.globStatus((self / pattern)._path)) or ()
 
+    def total_bytes(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
+    def beside(self, suffix: str) -> Location:
+        """A hidden path in the same folder, named after this one."""
+        qualified = self._files.makeQualified(self._path)
+        parent = Location(self.spark, qualified.getParent().toString())
+        return parent / f".{qualified.getName()}.{suffix}"
+
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder to a path that is not in use."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise StorageError(f"{self.path} cannot be moved to {target.path}")
+
     def read_bytes(self) -> bytes:
         stream = self._files.open(self._path)
         try:
@@ -59,7 +72,7 @@ class Location:
         Of simultaneous writers exactly one succeeds on a local disk and on HDFS. An object store
         without an atomic rename needs a single writer.
         """
-        draft = Location(self.spark, f"{self._path.getParent().toString()}/.{uuid4().hex}.draft")
+        draft = self.beside(f"{uuid4().hex}.draft")
         stream = self._files.create(draft._path, False)
         try:
             stream.write(content)

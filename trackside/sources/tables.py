@@ -73,25 +73,31 @@ def read_file(
 
     It fails with the names of the absent columns, unless they are all `optional`.
     """
-
-    def wanted(present: Collection[str]) -> StructType:
-        require_columns(present, set(schema.names) - set(optional))
-        return StructType([column for column in schema if column.name in present])
-
+    present = file_columns(spark, path)
+    require_columns(present, set(schema.names) - set(optional))
+    wanted = StructType([column for column in schema if column.name in present])
     table = VersionedTable(spark, path)
-    path = table.location.path
     if table.exists:
-        rows = table.read().select(*wanted(table.schema.names).names)
-    elif not table.location.exists():
-        raise StorageError(f"{path} does not exist")
+        rows = table.read().select(*wanted.names)
     elif _holds_csv(table.location):
-        rows = read_csv(spark, [path], wanted(csv_header(spark, [path])))
+        rows = read_csv(spark, [table.location.path], wanted)
     else:
-        declared = wanted(spark.read.parquet(path).columns)
-        rows = spark.read.schema(declared).parquet(path).select(*declared.names)
+        rows = spark.read.schema(wanted).parquet(table.location.path).select(*wanted.names)
     return without_non_finite(rows, where)
 
 
+def file_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns that `read_file` finds at `path`."""
+    table = VersionedTable(spark, path)
+    if table.exists:
+        return table.schema.names
+    if not table.location.exists():
+        raise StorageError(f"{path} does not exist")
+    if _holds_csv(table.location):
+        return csv_header(spark, [table.location.path])
+    return spark.read.parquet(table.location.path).columns
+
+
 def without_non_finite(rows: DataFrame, where: Column | None = None) -> DataFrame:
     """The rows with null in place of every NaN and infinity.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import logging
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -28,7 +29,7 @@ from trackside.sources.schemas import require_columns
 
 log = logging.getLogger(__name__)
 
-# Every read of a keyed table lays its upserts over its base, so they are folded in at this number.
+# A table is never made of more subfolders than this; beyond it, some are folded into one.
 _MAX_PARTS = 16
 
 
@@ -51,8 +52,19 @@ class VersionedFolder:
         self.version = self._latest()
 
     def _latest(self) -> Version:
-        name = self._log.last_name("*.json")
-        return Version(**json.loads((self._log / name).read_bytes())) if name else Version()
+        """Versions are numbered without gaps, so a few probes find the last of any number."""
+        beyond = 1
+        while self._entry(beyond).exists():
+            beyond *= 2
+        first_free = bisect_left(
+            range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not self._entry(n).exists()
+        )
+        if first_free == 1:
+            return Version()
+        return Version(**json.loads(self._entry(first_free - 1).read_bytes()))
+
+    def _entry(self, number: int) -> Location:
+        return self._log / f"{number:012d}.json"
 
     @property
     def exists(self) -> bool:
@@ -68,10 +80,10 @@ class VersionedFolder:
         return [f"{self.location.path}/{part}" for part in self.version.parts]
 
     @contextmanager
-    def new_version(self, *, extend: bool = False, **notes: Any) -> Iterator[str]:
+    def new_version(self, *, keep: int = 0, **notes: Any) -> Iterator[str]:
         """Give a new path to write to, and publish it with the notes if the block ends well.
 
-        With `extend`, the new files join the current ones instead of replacing them. Publishing
+        The new files replace all but the oldest `keep` subfolders of this version. Publishing
         fails if another writer has published since this folder was opened.
         """
         if self.location.is_file():
@@ -79,12 +91,18 @@ class VersionedFolder:
         number = self.version.number + 1
         part = f"v{number:06d}-{uuid4().hex[:8]}"
         yield f"{self.location.path}/{part}"
-        kept = self.version.parts if extend else []
-        version = Version(number, [*kept, part], {**self.notes, **notes})
-        (self._log / f"{number:012d}.json").create(json.dumps(asdict(version)).encode())
-        self.version = version
+        self._commit([*self.version.parts[:keep], part], notes)
         log.info("Published %s", self.paths[-1])
 
+    def note(self, **notes: Any) -> None:
+        """Publish the same files with further notes."""
+        self._commit(self.version.parts, notes)
+
+    def _commit(self, parts: list[str], notes: dict[str, Any]) -> None:
+        version = Version(self.version.number + 1, parts, {**self.notes, **notes})
+        self._entry(version.number).create(json.dumps(asdict(version)).encode())
+        self.version = version
+
 
 class VersionedTable(VersionedFolder):
     """A Parquet or CSV table in a versioned folder. With a `key`, it also takes upserts.
@@ -120,11 +138,23 @@ class VersionedTable(VersionedFolder):
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make these rows the whole table."""
-        self._write(rows, extend=False, notes=notes)
+        self._write(rows, 0, notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add these rows to the table."""
-        self._write(rows, extend=True, notes=notes)
+        """Add these rows to the table.
+
+        When the table has all the subfolders it may have, the newest ones are rewritten with the
+        rows: as many as hold about as few appends as those after them. Old rows thus seldom move.
+        """
+        keep = len(self.paths)
+        if keep >= _MAX_PARTS:
+            ends = [0, *(int(part[1:].partition("-")[0]) for part in self.version.parts)]
+            keep = _MAX_PARTS - 1
+            while keep and ends[keep] - ends[keep - 1] <= self.version.number + 1 - ends[keep]:
+                keep -= 1
+            newest = self._scan(self.paths[keep:], self._stored_schema())
+            rows = newest.unionByName(rows.select(*self.schema.names))
+        self._write(rows, keep, notes)
 
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
         """Let these rows, one per key, replace or join the stored ones. Only they are written."""
@@ -151,14 +181,14 @@ class VersionedTable(VersionedFolder):
             return read_csv(self.spark, paths, stored, keep_empty_text=True)
         return self.spark.read.schema(stored).parquet(*paths)
 
-    def _write(self, rows: DataFrame, *, extend: bool, notes: dict[str, Any]) -> None:
+    def _write(self, rows: DataFrame, keep: int, notes: dict[str, Any]) -> None:
         rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
         layout = {
             "file_format": self.file_format,
             "key": self.key,
             "schema": self.schema.jsonValue(),
         }
-        with self.new_version(extend=extend, **layout, **notes) as path:
+        with self.new_version(keep=keep, **layout, **notes) as path:
             if self.file_format == "csv":
                 write_csv(rows, path)
             else:

@@ -6,39 +6,61 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackside.sources.locations import Location
 from trackside.sources.schemas import TABLES
-from trackside.sources.tables import find_table, read_table, without_non_finite
+from trackside.sources.tables import find_table, is_columnar, read_table, without_non_finite
 from trackside.sources.versioned import VersionedFolder
 
 REPLAY_BATCHES = 3
 
+# A batch takes files up to this size, and a larger file alone.
+BATCH_BYTES = 8 << 30
+
 
 def follow(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, with the named table's schema."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    stream = spark.readStream.schema(TABLES[table]).options(**limit).parquet(folder)
-    return without_non_finite(stream)
+    return _stream(spark, folder, table, maxBytesPerTrigger=batch_bytes)
 
 
 def replay(
-    spark: SparkSession, source: str, table: str, inbox: str, n_batches: int = REPLAY_BATCHES
+    spark: SparkSession, source: str, table: str, inbox: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """A stored table as a stream of about `n_batches` batches.
+    """A stored table as a stream, in batches of bounded size; a small one in `REPLAY_BATCHES`.
 
-    A plain folder of enough Parquet files is streamed where it lies. Any other table is first laid
-    out as such files in `inbox`, once, so that a restarted job finds the same files again.
+    A folder of Parquet files, partitioned or not, is streamed where it lies. Any other table, and
+    a small one of too few files, is first laid out as such files in `inbox`, once, so that a
+    restarted job finds the same files again.
     """
     path, staged = find_table(spark, source, table), VersionedFolder(spark, inbox)
-    if not staged.exists and (path is None or _count_files(spark, path) < n_batches):
+    if not staged.exists and not _can_stream(spark, source, table, batch_bytes):
         rows = read_table(spark, source, table)
         with staged.new_version() as folder:
-            per_batch = math.ceil(rows.count() / n_batches)
+            per_batch = math.ceil(rows.count() / REPLAY_BATCHES)
             rows.write.option("maxRecordsPerFile", per_batch).parquet(folder)
     if staged.exists:
         [path] = staged.paths
-    return follow(spark, path, table, math.ceil(_count_files(spark, path) / n_batches))
+    if Location(spark, path).total_bytes() > batch_bytes:
+        return follow(spark, path, table, batch_bytes)
+    files_per_batch = math.ceil(_count_files(spark, path, table) / REPLAY_BATCHES)
+    return _stream(spark, path, table, maxFilesPerTrigger=files_per_batch)
+
+
+def _stream(spark: SparkSession, folder: str, table: str, **limit: int) -> DataFrame:
+    stream = spark.readStream.schema(TABLES[table]).options(**limit).parquet(folder)
+    return without_non_finite(stream.select(*TABLES[table].names))
+
+
+def _can_stream(spark: SparkSession, source: str, table: str, batch_bytes: int) -> bool:
+    path = find_table(spark, source, table)
+    if path is None or not is_columnar(spark, source, table):
+        return False
+    folder = VersionedFolder(spark, path)
+    if folder.exists or folder.location.is_file():
+        return False
+    is_large = folder.location.total_bytes() > batch_bytes
+    return is_large or _count_files(spark, path, table) >= REPLAY_BATCHES
 
 
-def _count_files(spark: SparkSession, folder: str) -> int:
-    return Location(spark, folder).count("*.parquet")
+def _count_files(spark: SparkSession, folder: str, table: str) -> int:
+    """Counted in the JVM, so that the names are not fetched."""
+    return len(spark.read.schema(TABLES[table]).parquet(folder)._jdf.inputFiles())

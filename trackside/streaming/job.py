@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from trackside.sources.versioned import VersionedTable
-from trackside.streaming.inputs import replay
+from trackside.streaming.inputs import BATCH_BYTES, replay
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -58,9 +58,9 @@ class StreamJob(ABC):
         with _state_on_disk(self.spark):
             return (writer if keep_running else writer.trigger(availableNow=True)).start()
 
-    def backfill(self, source: str) -> DataFrame:
+    def backfill(self, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """Replay the source's input table through the job, and return the result."""
-        stream = replay(self.spark, source, self.input_table, f"{self.output}/inbox")
+        stream = replay(self.spark, source, self.input_table, f"{self.output}/inbox", batch_bytes)
         self.start(stream).awaitTermination()
         return self.result()
 
