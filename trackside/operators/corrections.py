@@ -21,10 +21,19 @@ def is_accepted() -> Column:
 
 def accepted_messages(feed: DataFrame, imports: DataFrame) -> DataFrame:
     """The messages that name a service and belong to an accepted import."""
+    return _marked(feed, imports).where("_accepted").select(*feed.columns)
+
+
+def waiting_messages(feed: DataFrame, imports: DataFrame) -> DataFrame:
+    """The messages that would count if their import, so far unknown or not accepted, succeeded."""
+    is_waiting = F.isnull("_accepted") & F.isnotnull("id_import")
+    return _marked(feed, imports).where(is_waiting).select(*feed.columns)
+
+
+def _marked(feed: DataFrame, imports: DataFrame) -> DataFrame:
     accepted = imports.where(is_accepted()).select("id_import", F.lit(True).alias("_accepted"))
     named = feed.where(F.isnotnull("id_trajet"))
-    marked = with_dimensions(named, {"id_import": accepted}, spread_by=["id_message"])
-    return marked.where("_accepted").select(*feed.columns)
+    return with_dimensions(named, {"id_import": accepted}, spread_by=["id_message"])
 
 
 def latest_versions(messages: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ writes just the changed rows, in one atomic step, and repeating it changes nothi
 """
 
 import logging
+import math
+from collections.abc import Mapping
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,16 +32,16 @@ def _without_version(services: DataFrame) -> DataFrame:
 
 
 def merge_imported_services(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, *, rebuild: bool = False
 ) -> DataFrame:
     """Upsert the accepted imports' services into the table at `output`, and return that table.
 
-    The table starts as a copy of the source's services. The newest message of a service replaces
-    all its values, uncleaned; `id_message` names that message.
+    The table starts as a copy of the source's services, and with `rebuild` does so anew. The newest
+    message of a service replaces all its values, uncleaned; `id_message` names that message.
     """
     output = output or run_folder(spark, "services")
     table = VersionedTable(spark, output, schema(*SERVICES, *VERSION), key="id_trajet")
-    if not table.exists:
+    if rebuild or not table.exists:
         table.replace(_without_version(read_table(spark, source, "trajet")))
 
     feed, imports = read_tables(spark, source, "trajet_feed", "historique_import")
@@ -69,16 +72,16 @@ class FeatureStore:
         self._stations = stations
 
     @property
-    def last_import(self) -> int | None:
-        """The id up to which imports have been applied."""
-        return self._table.notes.get("last_import")
+    def applied(self) -> dict[int, int]:
+        """The imports that have been applied, each with the number of messages that it had."""
+        return dict(self._table.notes.get("applied", []))
 
     def create_if_absent(self, services: DataFrame) -> None:
         if not self._table.exists:
             self._table.replace(self._valid_rows(_without_version(services)))
 
-    def apply(self, messages: DataFrame, last_import: int) -> None:
-        """Recompute the services that these accepted messages change, and record the progress."""
+    def apply(self, messages: DataFrame, imports: Mapping[int, int]) -> None:
+        """Recompute the services that these imports' messages change, and record the imports."""
         changes = materialize(effective_changes(messages, self._table.read()))
         deleted = (
             with_numeric_duration(changes)
@@ -86,9 +89,8 @@ class FeatureStore:
             .select("id_trajet", *VERSION.names, F.lit(True).alias("is_deleted"))
         )
         rows = self._valid_rows(changes).unionByName(deleted, allowMissingColumns=True)
-        if self.last_import is not None:
-            last_import = max(last_import, self.last_import)
-        self._table.upsert(rows, last_import=last_import)
+        applied = self.applied | dict(imports)
+        self._table.upsert(rows, applied=sorted(applied.items()), last_import=max(applied))
 
     def features(self) -> DataFrame:
         return self._table.read().where(~F.col("is_deleted")).select(*SERVICE_FEATURES.names)
@@ -105,7 +107,7 @@ def refresh_features_incrementally(
 
     The table is built from the source's services on the first run. The pending imports are applied
     in instalments of rising id, and a stopped run resumes after the last finished instalment. An
-    import that is accepted only after a later one has been applied needs `FeatureStore.apply`.
+    import is pending until all its messages are applied, even if later imports succeeded first.
     """
     services, stations, feed, imports = read_tables(
         spark, source, "trajet", "gare", "trajet_feed", "historique_import"
@@ -113,15 +115,10 @@ def refresh_features_incrementally(
     store = FeatureStore(spark, output or run_folder(spark, "feature-store"), stations)
     store.create_if_absent(services)
 
-    id_import = F.col("id_import")
-    if store.last_import is not None:
-        feed = feed.where(id_import > store.last_import)
-    pending = accepted_messages(feed, imports)
-    first, last = pending.agg(F.min(id_import), F.max(id_import)).first()
-    if first is not None:
-        step = (last - first) // instalments + 1
-        for start in range(first, last + 1, step):
-            end = min(start + step - 1, last)
-            log.info("Applying imports %d to %d", start, end)
-            store.apply(pending.where(id_import.between(start, end)), last_import=end)
+    accepted = accepted_messages(feed, imports)
+    sizes = dict(accepted.groupBy("id_import").count().collect())
+    pending = sorted(sizes.items() - store.applied.items())
+    for instalment in map(dict, batched(pending, max(1, math.ceil(len(pending) / instalments)))):
+        log.info("Applying %d imports up to %d", len(instalment), max(instalment))
+        store.apply(accepted.where(F.col("id_import").isin(*instalment)), instalment)
     return store.features()

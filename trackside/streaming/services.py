@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType
 
 from trackside.functions.geography import great_circle_km
-from trackside.operators.corrections import accepted_messages, effective_changes
+from trackside.operators.corrections import accepted_messages, effective_changes, waiting_messages
 from trackside.operators.lookup import with_dimensions
 from trackside.operators.redeliveries import without_redeliveries
 from trackside.plans.services import (
@@ -17,9 +18,10 @@ from trackside.plans.services import (
     with_numeric_duration,
 )
 from trackside.sources.schemas import BIGINT, FEED, SERVICE_FEATURES, SERVICES, schema
-from trackside.sources.scratch import run_folder
+from trackside.sources.scratch import materialize, run_folder
 from trackside.sources.tables import read_table
-from trackside.streaming.job import StreamJob
+from trackside.sources.versioned import VersionedTable
+from trackside.streaming.job import StreamJob, has_batch
 
 # A message is late if its import ran more than this long after the service was edited.
 LATE_AFTER = "INTERVAL 24 HOURS"
@@ -44,7 +46,8 @@ class FeatureStream(StreamJob):
 class ServiceUpsertStream(StreamJob):
     """Keeps the latest version of each imported service, however late corrections arrive.
 
-    The stored table is the only state. The import log is read anew for each batch.
+    Messages usually arrive before their import is logged as a success. They wait in the table
+    `pending`, which is held against the import log before each batch and at each start.
     """
 
     input_table = "trajet_feed"
@@ -54,12 +57,32 @@ class ServiceUpsertStream(StreamJob):
     def __init__(self, spark: SparkSession, source: str, output: str):
         super().__init__(spark, output)
         self._source = source
+        self.pending = VersionedTable(spark, f"{output}/pending", FEED)
+
+    def start(self, stream: DataFrame, *, keep_running: bool = False) -> StreamingQuery:
+        if self.pending.exists:
+            self._release(self._import_log())
+        return super().start(stream, keep_running=keep_running)
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        imports = read_table(self.spark, self._source, "historique_import")
+        imports = self._import_log()
+        self._release(imports)
+        if not has_batch(self.pending, batch):
+            self.pending.append(waiting_messages(rows, imports), batch=batch)
         changes = effective_changes(accepted_messages(rows, imports), self.table.read())
         self.table.upsert(changes, batch=batch)
 
+    def _import_log(self) -> DataFrame:
+        """The log as it is now, so that no message falls between two readings of it."""
+        return materialize(read_table(self.spark, self._source, "historique_import"))
+
+    def _release(self, imports: DataFrame) -> None:
+        """Apply what has been accepted meanwhile. After a stop, applying it again does no harm."""
+        released = accepted_messages(self.pending.read(), imports)
+        if not released.isEmpty():
+            self.table.upsert(effective_changes(released, self.table.read()))
+            self.pending.replace(waiting_messages(self.pending.read(), imports))
+
 
 class FeedQualityStream(StreamJob):
     """Counts, per day of editing, the messages that are valid, can be labelled, or came late."""
