@@ -37,6 +37,16 @@ VERDICTS = [
     ("a.json", OBJECT + OBJECT, "unreadable", None),
     ("a.json", f"[{OBJECT}, 3]", "unreadable", None),
     ("a.json", "null", "unreadable", None),
+    ("a.json", f"{OBJECT}, {OBJECT}", "unreadable", None),
+    ("a.json", f"{OBJECT}] and more", "unreadable", None),
+    ("a.json", f"[{OBJECT}, null]", "unreadable", None),
+    ("a.json", f"[[{OBJECT}]]", "unreadable", None),
+    ("a.json", json.dumps(OBJECT), "unreadable", None),
+    ("a.json", OBJECT.replace('"', "'"), "unreadable", None),
+    ("a.csv", " \r\n\t", "unreadable", None),
+    ("a.json", OBJECT.replace("{", '{"x": 1, "x": 2, '), "ok", 1),
+    ("a.csv", f'{HEADER},note\n{LINE},5" wide\n""\n', "ok", 2),
+    ("a.csv", HEADER + f'\n"120",{LINE[4:]}' * 20_000, "ok", 20_000),
     ("a.json", OBJECT.replace("120", "NaN"), "unreadable", None),
     ("a.json", "[" * 100_000, "unreadable", None),
     ("a.json", "[]", "missing_columns", HEADER),

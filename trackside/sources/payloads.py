@@ -1,43 +1,40 @@
 """Files sent in for scoring: CSV or JSON records of the six features.
 
 A file is accepted or rejected as a whole, and a bad one never stops the others. Spark's own CSV
-and JSON readers cannot decide file by file, so the standard library splits each file into text
-fields, and Spark checks and types those.
+and JSON readers cannot decide file by file, so each file is one value, which built-in functions
+split, check and type.
 """
 
-import csv
-import io
-import json
-from collections.abc import Collection, Iterator
 from functools import reduce
+from itertools import islice
 from operator import or_
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType
 
 from trackside.domain import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from trackside.errors import StorageError
+from trackside.functions.literals import texts
 from trackside.functions.numbers import decimal_number
 from trackside.operators.redeliveries import without_redeliveries
 from trackside.sources.literals import literal_table
 from trackside.sources.locations import Location
-from trackside.sources.schemas import BIGINT, TEXT, schema
 from trackside.sources.tables import find_table, read_table
 
 OK = "ok"
 
-_RECORD = schema(**dict.fromkeys(FEATURES, TEXT))
-_SPLIT_FILE = schema(
-    id_file=BIGINT, file_name=TEXT, status=TEXT, missing=TEXT, records=ArrayType(_RECORD)
-)
-
 _SCHEME_AND_HOST = r"^[^/:]+:(//[^/]*)?"
 
-# Put after the last line of a CSV file: only an unclosed quote keeps it from being a record.
+# A quote counts only at the start of a field. Possessive repeats keep long fields off the stack.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf'(?:{_QUOTED}|(?!"))[^,\r\n]*+'
+_CSV_FILE = rf"\A(?:{_FIELD}[,\r\n])*+\z"
+_CSV_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)[\r\n]"
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Listed after a JSON text, since Spark ignores whatever follows the first complete value.
 _END_MARK = "end of file"
 
 
@@ -51,11 +48,8 @@ def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
     if not Location(spark, source).exists():
         raise StorageError(f"{source} does not exist")
     files = spark.read.format("binaryFile").load(str(source))
-    # Spark lists files of zero bytes but gives no row for them, and they have to be rejected too.
-    listed = ([unquote(urlsplit(uri).path)] for uri in files.inputFiles())
-    scanned = files.withColumn("path", F.regexp_replace("path", _SCHEME_AND_HOST, ""))
-    empty = literal_table(spark, listed, "path string").join(scanned, "path", "left_anti")
-    return scanned.unionByName(empty, allowMissingColumns=True).select(
+    listed = files.unionByName(_empty_files(files), allowMissingColumns=True)
+    return listed.withColumn("path", F.regexp_replace("path", _SCHEME_AND_HOST, "")).select(
         F.xxhash64("path").alias("id_file"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
@@ -68,22 +62,31 @@ def check_files(deliveries: DataFrame) -> DataFrame:
     The status is the first that applies of `bad_type` (neither .csv nor .json), `unreadable`,
     `missing_columns`, `bad_value` (a numeric feature that is neither empty nor a number) and `ok`.
     """
-    arrow_schema = to_arrow_schema(_SPLIT_FILE)
-
-    def split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(2**31 - 1)
-        for batch in batches:
-            split = [f | _split_file(f["file_name"], f["content"]) for f in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(split, arrow_schema)
+    content, name = F.col("content"), F.lower("file_name")
+    is_csv, is_json = name.endswith(".csv"), name.endswith(".json")
+    files = without_redeliveries(deliveries.select("id_file", "file_name", "content"), "id_file")
+    split = _with_json(_with_csv(files, F.when(is_csv, content)), F.when(is_json, content))
+    split = split.withColumn("file", F.coalesce("csv", "json"))
 
     def has_bad_value(record: Column) -> Column:
-        texts = (record[name] for name in NUMERIC_FEATURES)
-        return reduce(or_, ((F.trim(text) != "") & decimal_number(text).isNull() for text in texts))
-
-    status = F.when(F.exists("records", has_bad_value), "bad_value").otherwise(F.col("status"))
-    files = without_redeliveries(deliveries.select("id_file", "file_name", "content"), "id_file")
-    checked = files.mapInArrow(split_files, _SPLIT_FILE).withColumn("status", status)
-    return checked.withColumn("records", F.when(F.col("status") == OK, F.col("records")))
+        values = (record[name] for name in NUMERIC_FEATURES)
+        return reduce(or_, ((F.trim(v) != "") & decimal_number(v).isNull() for v in values))
+
+    missing = F.array_except(texts(FEATURES), "file.columns")
+    status = (
+        F.when(~is_csv & ~is_json, "bad_type")
+        .when(F.isnull("file") | ~content.rlike(r"(?U)\S"), "unreadable")
+        .when(F.size(missing) > 0, "missing_columns")
+        .when(F.exists("file.records", has_bad_value), "bad_value")
+        .otherwise(OK)
+    )
+    return split.withColumn("status", status).select(
+        "id_file",
+        "file_name",
+        "status",
+        F.when(F.col("status") == "missing_columns", F.array_join(missing, ",")).alias("missing"),
+        F.when(F.col("status") == OK, F.col("file.records")).alias("records"),
+    )
 
 
 def accepted_records(checked: DataFrame) -> DataFrame:
@@ -104,42 +107,63 @@ def rejected_files(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("status") != OK).select("id_file", "file_name", "status", "missing")
 
 
-def _split_file(name: str, content: str | None) -> dict:
-    if not name.lower().endswith((".csv", ".json")):
-        return {"status": "bad_type"}
-    if content is None or not content.strip():
-        return {"status": "unreadable"}
-    try:
-        columns, records = (_split_csv if name.lower().endswith(".csv") else _split_json)(content)
-    except (csv.Error, RecursionError, ValueError):
-        return {"status": "unreadable"}
-    missing = [feature for feature in FEATURES if feature not in columns]
-    if missing:
-        return {"status": "missing_columns", "missing": ",".join(missing)}
-    return {"status": OK, "records": records}
-
-
-def _split_csv(content: str) -> tuple[Collection[str], list[dict]]:
-    text = content.removeprefix("\N{BYTE ORDER MARK}") + "\n" + _END_MARK
-    header, *lines, last = filter(None, csv.reader(io.StringIO(text, newline="")))
-    if last != [_END_MARK] or any(len(line) > len(header) for line in lines):
-        raise ValueError("an unclosed quote, or a record longer than the header")
-    places = {name: header.index(name) for name in FEATURES if name in header}
-    return header, [{n: line[at] for n, at in places.items() if at < len(line)} for line in lines]
-
-
-def _split_json(content: str) -> tuple[Collection[str], list[dict]]:
-    # Numbers keep their text. `int` refuses NaN and Infinity, which are not JSON.
-    parsed = json.loads(content, parse_float=str, parse_int=str, parse_constant=int)
-    objects = parsed if isinstance(parsed, list) else [parsed]
-    if not all(isinstance(each, dict) for each in objects):
-        raise ValueError("neither an object nor a list of objects")
-    records = [{name: _as_text(each.get(name)) for name in FEATURES} for each in objects]
-    return set().union(*objects), records
-
-
-def _as_text(value: object) -> str | None:
-    if isinstance(value, str):
-        # JSON can spell half a surrogate pair, which UTF-8 cannot hold.
-        return value if value.isascii() else value.encode(errors="replace").decode()
-    return None if value is None else json.dumps(value)
+def _empty_files(files: DataFrame) -> DataFrame:
+    """Spark lists files of zero bytes but gives no row for them, and they have to be rejected too.
+
+    The listing stays in the JVM, and is walked only if some files are missing from the scan.
+    """
+    spark, listing = files.sparkSession, files._jdf.inputFiles()
+    empty = (path for path in map(unquote, listing) if Location(spark, path).total_bytes() == 0)
+    return literal_table(spark, zip(islice(empty, len(listing) - files.count())), "path string")
+
+
+def _file(columns: Column, records: Column) -> Column:
+    return F.struct(columns.alias("columns"), records.alias("records"))
+
+
+def _with_csv(files: DataFrame, content: Column) -> DataFrame:
+    """Add `csv`: the header and the features of each record as text, or null if unreadable."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"', "$1")
+        plain = F.replace(inside, F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), plain).otherwise(field)
+
+    def fields(line: Column) -> Column:
+        found = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+        has_quotes = line.contains('"')
+        return F.when(has_quotes, F.transform(found, unquoted)).otherwise(F.split(line, ","))
+
+    def features(line: Column) -> Column:
+        return F.struct(*(F.get(line, F.col("places")[n]).alias(f) for n, f in enumerate(FEATURES)))
+
+    text = F.concat(F.regexp_replace(content, "\\A\N{BYTE ORDER MARK}", ""), F.lit("\n"))
+    lines = F.array_remove(F.regexp_extract_all("text", F.lit(_CSV_RECORD)), "")
+    header, body = F.get("lines", 0), F.slice("lines", 2, F.size("lines"))
+    places = F.array(*((F.array_position(header, name) - 1).cast("int") for name in FEATURES))
+    fits_header = F.forall("lines", lambda line: F.size(line) <= F.size(header))
+    return (
+        files.withColumn("text", text)
+        .withColumn("lines", F.when(F.col("text").rlike(_CSV_FILE), F.transform(lines, fields)))
+        .withColumn("places", places)
+        .withColumn("csv", F.when(fits_header, _file(header, F.transform(body, features))))
+    )
+
+
+def _with_json(files: DataFrame, content: Column) -> DataFrame:
+    """Add `json`: all keys and the features of each object as text, or null if unreadable."""
+
+    def features(entries: Column) -> Column:
+        return F.struct(*(entries[name].alias(name) for name in FEATURES))
+
+    marked = F.concat(F.lit("["), content, F.lit(f',"{_END_MARK}"]'))
+    after_first = F.slice(F.from_json(marked, "array<string>", _STRICT_JSON), 2, 2)
+    listed = F.when(content.rlike(r"\A\s*\["), content).otherwise(
+        F.concat(F.lit("["), content, F.lit("]"))
+    )
+    objects = F.from_json(listed, "array<map<string, string>>", _STRICT_JSON)
+    keys = F.flatten(F.transform("objects", F.map_keys))
+    parsed = _file(keys, F.transform("objects", features))
+    return files.withColumn(
+        "objects", F.when(after_first == texts([_END_MARK]), objects)
+    ).withColumn("json", F.when(F.forall("objects", F.isnotnull), parsed))
