@@ -55,13 +55,13 @@ def test_labelling_keeps_the_file_and_changes_nothing_the_second_time(spark, odd
     assert Counter(feature_file.add_labels(spark, path).collect()) == Counter(labelled)
 
 
-def test_strict_labelling_leaves_the_file_if_a_class_is_missing(spark, tmp_path):
+def test_labelling_leaves_the_file_if_a_class_is_missing(spark, tmp_path):
     short = {"duree_minutes": 30.0, "emission_co2_kg": 1.0, "distance_km": 40.0}
     source = write_source(tmp_path, service_export=[{"id_trajet": n, **short} for n in range(20)])
     path = str(tmp_path / "features")
     feature_file.prepare_clustering_features(spark, source, path)
     with pytest.raises(UnusableDataError, match="train lacks substitution_difficile"):
-        feature_file.add_labels(spark, path, strict=True)
+        feature_file.add_labels(spark, path)
     assert VersionedTable(spark, path).read().columns == FEATURE_FILE.names
 
 
@@ -106,8 +106,9 @@ def test_a_refresh_resumes_and_does_not_depend_on_its_instalments(spark, odd_sou
     stored, stations, feed, log = read_tables(spark, odd_source, *names)
     store = imports.FeatureStore(spark, str(tmp_path), stations)
     store.create_if_absent(stored)
+    first = accepted_messages(feed.where("id_import <= 2"), log)
     for _ in range(2):
-        store.apply(accepted_messages(feed.where("id_import <= 2"), log), last_import=2)
+        store.apply(first, dict(first.groupBy("id_import").count().collect()))
 
     features = imports.refresh_features_incrementally(spark, odd_source, str(tmp_path), 3)
 
@@ -115,10 +116,3 @@ def test_a_refresh_resumes_and_does_not_depend_on_its_instalments(spark, odd_sou
     version = VersionedTable(spark, tmp_path).version
     imports.refresh_features_incrementally(spark, odd_source, str(tmp_path))
     assert VersionedTable(spark, tmp_path).version == version
-
-
-def test_variable_decisions_carry_the_measured_missing_shares(spark, odd_source):
-    missing = 100 * read_working_file(spark, odd_source).toPandas().isna().mean()
-    decisions = profiling.variable_decisions(spark, odd_source).toPandas()
-    assert decisions.pct_missing.tolist() == pytest.approx(missing[decisions.variable].tolist())
-    assert set(decisions.variable[decisions.decision == "kept"]) <= set(FEATURES)

@@ -3,9 +3,15 @@
 import re
 
 import pytest
+from pyspark.ml.linalg import SparseVector
 
-from trackside.plans import evaluation, profiling, scoring, services
-from trackside.plans.training_data import read_feature_rows
+from trackside.domain import TRAIN
+from trackside.learning.candidates import LOGISTIC
+from trackside.learning.samples import whole_sample
+from trackside.plans import evaluation, feature_file, network, profiling, scoring, services
+from trackside.plans.training_data import TrainingData, read_feature_rows
+from trackside.sources import payloads
+from trackside.sources.tables import read_table
 
 
 @pytest.fixture
@@ -56,3 +62,39 @@ def test_a_linear_model_scores_without_python_or_a_shuffle(spark, odd_source, pl
     model = scoring.load_model(spark, odd_source)
     plan = plan_of(model.score(read_feature_rows(spark, odd_source), "row_id"))
     assert not re.search("Python|Exchange|Join", plan)
+
+
+def test_payloads_are_parsed_without_python(spark, odd_source, plan_of):
+    plan = plan_of(payloads.check_files(payloads.read_deliveries(spark, odd_source)))
+    assert not re.search("Python|Arrow|Pandas", plan)
+
+
+@pytest.mark.parametrize("job", [services.class_distribution, network.co2_by_corridor])
+def test_services_are_summed_by_link_before_they_meet_the_stations(spark, odd_source, plan_of, job):
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(job(spark, odd_source)), re.MULTILINE)
+    assert steps.index("HashAggregate") < steps.index("BroadcastHashJoin")
+
+
+def test_unread_station_columns_do_not_prevent_a_broadcast(spark, odd_source, plan_of, setting):
+    stations = read_table(spark, odd_source, "gare")
+    whole_size = stations._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    setting("spark.sql.autoBroadcastJoinThreshold", str(whole_size * 3 // 4))
+    assert "SortMergeJoin" not in plan_of(services.read_service_features(spark, odd_source))
+
+
+def test_the_scatter_sample_shuffles_only_fingerprints_and_winners(spark, odd_source, plan_of):
+    plan = plan_of(profiling.scatter_sample(spark, odd_source))
+    shuffled = re.findall(r"^\((\d+)\) Exchange\nInput.*distance_km", plan, re.MULTILINE)
+    [join] = re.findall(r"^\((\d+)\) BroadcastHashJoin", plan, re.MULTILINE)
+    assert shuffled and all(int(step) > int(join) for step in shuffled)
+
+
+def test_split_shares_need_no_split(spark, odd_source, plan_of):
+    assert "Scan parquet" not in plan_of(feature_file.split_shares(spark, odd_source))
+
+
+def test_logistic_regression_gets_sparse_vectors_and_no_grid(spark, odd_source):
+    sample = whole_sample(TrainingData.read(spark, odd_source).rows(TRAIN), LOGISTIC.n_bins)
+    [vector] = sample.rows.select(sample.preparation.vector()).first()
+    assert sample.grid is None and isinstance(vector, SparseVector)
+    assert (vector.size, len(vector.indices)) == (len(sample.preparation.encoded_names), 6)

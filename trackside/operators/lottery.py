@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackside.domain import SEED
-from trackside.functions.hashes import as_fraction, row_hash
+from trackside.functions.hashes import row_hash
 
 TICKET = "_ticket"
 
@@ -63,12 +63,14 @@ def _number_copies(rows: DataFrame) -> DataFrame:
 def uniform_sample(rows: DataFrame, size: int) -> DataFrame:
     """Exactly `size` rows, or all if there are no more, drawn without replacement.
 
-    Only the lowest tickets are ranked: twice as many as needed and a hundred more, on average. The
-    chance that they are too few is below one in 10^30.
+    Tickets are drawn on the rows' fingerprints, which is all that has to be shuffled to give each
+    copy of a row its own chance. A second scan then picks out the `size` winners.
     """
-    share = (2 * size + 100) / max(1, rows.count())
-    lowest = with_content_tickets(rows, "sample").where(as_fraction(TICKET) <= share)
-    return lowest.orderBy(TICKET).limit(size).drop(TICKET)
+    marked = rows.withColumn("_mark", row_hash(rows.columns))
+    winners = with_content_tickets(marked.select("_mark"), "sample").orderBy(TICKET).limit(size)
+    wins = winners.groupBy("_mark").agg(F.count("*").alias("_wins"))
+    drawn = marked.join(F.broadcast(wins), "_mark").distinct()
+    return drawn.selectExpr("*", "explode(sequence(1, _wins)) as _win").select(*rows.columns)
 
 
 class _Search(NamedTuple):

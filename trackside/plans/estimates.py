@@ -41,7 +41,7 @@ def approx_link_counts(spark: SparkSession, source: str) -> DataFrame:
     """The services between known stations and their distinct links, by country and in total."""
     services, stations = read_tables(spark, source, "trajet", "gare")
     scopes = F.array(F.coalesce("code_pays_dep", F.lit(MISSING)), F.lit(TOTAL))
-    linked = between_known_stations(services, stations).select(
+    linked = between_known_stations(services, stations, "code_pays").select(
         F.explode(scopes).alias("code_pays_dep"), F.xxhash64(*LINK).alias("link")
     )
     # A row without a link counts for nothing, but gives an empty database its total.

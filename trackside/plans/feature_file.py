@@ -12,8 +12,7 @@ from trackside.functions.geography import crosses_border, distance_band, speed_k
 from trackside.functions.numbers import percent
 from trackside.functions.timetable import decimal_hour, night_by_type
 from trackside.operators.lottery import with_content_tickets
-from trackside.operators.reports import fixed_report
-from trackside.operators.splits import class_quotas, random_split, stratified_split
+from trackside.operators.splits import class_quotas, random_split, split_sizes, stratified_split
 from trackside.operators.statistics import describe, with_z_scores, z_scores
 from trackside.plans.services import class_shares, is_valid
 from trackside.session import together
@@ -69,11 +68,10 @@ def refuse_leaks(model_features: Collection[str]) -> None:
         raise UnusableDataError(f"not allowed as model features: {', '.join(leaks)}")
 
 
-def shares_by_split(features: DataFrame) -> DataFrame:
-    """The number and percentage of the feature file's rows in each part of its random split."""
-    counts = {name: F.count_if(F.col("split") == name) for name in SPLITS}
-    lines = ({"split": s, "n_rows": n, "pct": percent(n, F.count("*"))} for s, n in counts.items())
-    return fixed_report(features, lines)
+def _shares_of_splits(n_rows: int) -> list[tuple[str, int, float | None]]:
+    """The split is exact, so the number and percentage of rows in each part follow from a count."""
+    sizes = zip(SPLITS, split_sizes(n_rows), strict=True)
+    return [(name, n, 100 * n / n_rows if n_rows else None) for name, n in sizes]
 
 
 def prepare_clustering_features(
@@ -81,10 +79,9 @@ def prepare_clustering_features(
 ) -> DataFrame:
     """Clean the working file and write it as the 14-column feature file, in CSV."""
     features = clustering_features(read_cleaned(spark, source))
-    shares = shares_by_split(features).collect()
-    n_rows, n_kept = read_working_file(spark, source).count(), sum(row.n_rows for row in shares)
+    n_rows, n_kept = read_working_file(spark, source).count(), features.count()
     log.info("Cleaning removed %d of %d rows", n_rows - n_kept, n_rows)
-    for name, n, pct in shares:
+    for name, n, pct in _shares_of_splits(n_kept):
         log.info("%s: %d rows (%.1f %%)", name, n, pct or 0)
     return publish(features, output or run_folder(spark, "feature-file"), "csv")
 
@@ -95,12 +92,11 @@ def add_labels(
     output: str | None = None,
     *,
     model_features: Collection[str] = FEATURES,
-    strict: bool = False,
 ) -> DataFrame:
     """Add the target and a stratified split to a feature file, in place unless given an output.
 
     The old version stays readable until the new one is complete, and labelling twice changes
-    nothing. A split that lacks a class is logged; with `strict`, it fails the job before any write.
+    nothing. A split that lacks a class fails the job before any write.
     """
     refuse_leaks(model_features)
     labelled = labelled_features(read_file(spark, source, FEATURE_FILE))
@@ -108,10 +104,8 @@ def add_labels(
         log.info("%s: %d rows (%.1f %%)", share[TARGET], share.n, share.pct_of_valid or 0)
     present = _split_class_counts(labelled)
     gaps = [f"{s} lacks {c}" for s in SPLITS for c in CLASSES if (s, c) not in present]
-    if gaps and strict:
-        raise UnusableDataError(", ".join(gaps))
-    for gap in gaps:
-        log.warning("Too few labelled services: %s", gap)
+    if gaps:
+        raise UnusableDataError(f"too few labelled services: {', '.join(gaps)}")
     return publish(labelled, output or source, "csv")
 
 
@@ -144,8 +138,9 @@ def _split_class_counts(labelled: DataFrame) -> dict[tuple[str, str], int]:
 
 
 def split_shares(spark: SparkSession, source: str) -> DataFrame:
-    """The rows that the random split of the feature file actually gives to each part."""
-    return shares_by_split(clustering_features(read_cleaned(spark, source)))
+    """The rows that the random split of the feature file gives to each part."""
+    shares = _shares_of_splits(read_cleaned(spark, source).count())
+    return literal_table(spark, shares, "split string, n_rows bigint, pct double")
 
 
 def describe_derived_features(spark: SparkSession, source: str) -> DataFrame:

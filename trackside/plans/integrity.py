@@ -130,7 +130,7 @@ def misplaced_stations(spark: SparkSession, source: str) -> DataFrame:
         for end, key in STATION_KEYS.items()
     )
     return (
-        with_stations(links, read_table(spark, source, "gare"), LINK)
+        with_stations(links, read_table(spark, source, "gare"), "nom_officiel")
         .where(F.col("distance_km") > 0)
         .select(F.inline(ends), "n_services", is_impossible.alias("is_impossible"))
         .groupBy("id_gare", "nom_officiel", "latitude", "longitude")

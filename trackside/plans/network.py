@@ -12,7 +12,7 @@ from trackside.domain import (
     TARGET,
     UNLABELLED,
 )
-from trackside.functions.geography import speed_kmh
+from trackside.functions.geography import distance_band, speed_kmh
 from trackside.functions.numbers import percent
 from trackside.operators.quantiles import exact_medians
 from trackside.operators.reports import top
@@ -22,6 +22,7 @@ from trackside.plans.services import (
     read_service_features,
     read_valid_services,
     with_numeric_duration,
+    with_stations,
 )
 from trackside.sources.literals import literal_table
 from trackside.sources.scratch import checkpoint
@@ -35,7 +36,7 @@ def busiest_links(spark: SparkSession, source: str, n: int = 10) -> DataFrame:
     """The station-to-station links with the most services, valid or not, and their medians."""
     services, stations = read_tables(spark, source, "trajet", "gare")
     counts = services.groupBy(*LINK).agg(F.count("*").alias("nb_services"))
-    links = between_known_stations(counts, stations, LINK).select(
+    links = between_known_stations(counts, stations, "nom_officiel").select(
         *LINK, "nom_officiel_dep", "nom_officiel_arr", "nb_services"
     )
     ranked = top(links, n, [F.desc("nb_services"), *LINK])
@@ -76,38 +77,51 @@ def substitution_candidate_lines(spark: SparkSession, source: str) -> DataFrame:
 def flight_ban_links(spark: SparkSession, source: str) -> DataFrame:
     """The links long enough to be flown on which a train is fast enough to ban the flight.
 
-    A link whose fastest train is impossibly fast has a misplaced station, and is left out.
+    France's ban covers domestic flights: `is_domestic` says whether both ends are in one country,
+    null if that is unknown, and `under_french_ban` whether both are in France. Services that would
+    be impossibly fast are faulty and count for nothing.
     """
-    stations = read_table(spark, source, "gare")
-    links = (
-        read_valid_services(spark, source)
-        .groupBy(*LINK)
+    fast_minutes = F.when(F.col("duree_minutes") < FLIGHT_BAN_MINUTES, F.col("duree_minutes"))
+    runs = read_valid_services(spark, source).groupBy(*LINK, fast_minutes.alias("minutes")).count()
+    is_possible = F.isnull("minutes") | (speed_kmh("distance_km", "minutes") <= FASTEST_TRAIN_KMH)
+    names = "nom_officiel_dep", "nom_officiel_arr"
+    origin, destination = (F.upper(F.trim(name)) for name in CATEGORICAL_FEATURES)
+    return (
+        between_known_stations(runs, read_table(spark, source, "gare"), "nom_officiel", "code_pays")
+        .where((F.col("distance_km") >= DIFFICULT_FROM_KM) & is_possible)
+        .groupBy(*LINK, *names, *CATEGORICAL_FEATURES, "distance_km")
         .agg(
-            F.count("*").alias("nb_services"),
-            F.count_if(F.col("duree_minutes") < FLIGHT_BAN_MINUTES).alias("n_fast_services"),
-            F.min("duree_minutes").alias("fastest_minutes"),
+            F.sum("count").alias("nb_services"),
+            F.sum(F.nvl2("minutes", "count", F.lit(0))).alias("n_fast_services"),
+            F.min("minutes").alias("fastest_minutes"),
         )
         .where(F.col("n_fast_services") > 0)
-    )
-    return (
-        between_known_stations(links, stations, LINK)
-        .where(F.col("distance_km") >= DIFFICULT_FROM_KM)
-        .where(speed_kmh("distance_km", "fastest_minutes") <= FASTEST_TRAIN_KMH)
-        .select(*LINK, "nom_officiel_dep", "nom_officiel_arr", "distance_km", *links.columns[2:])
+        .withColumn("is_domestic", origin == destination)
+        .withColumn("under_french_ban", (origin == "FR") & (destination == "FR"))
     )
 
 
 def co2_by_corridor(spark: SparkSession, source: str) -> DataFrame:
     """The valid services' emissions by country pair and distance band, in total and per unit."""
-    emitted = F.sum("emission_co2_kg")
+    links = (
+        read_valid_services(spark, source)
+        .groupBy(*LINK)
+        .agg(
+            F.count("*").alias("services"),
+            F.sum("emission_co2_kg").alias("kg"),
+            F.sum("duree_minutes").alias("minutes"),
+        )
+    )
+    emitted, travelled = F.sum("kg"), F.sum(F.col("services") * F.col("distance_km"))
     return (
-        read_service_features(spark, source)
+        with_stations(links, read_table(spark, source, "gare"), "code_pays")
+        .withColumn(TARGET, distance_band("distance_km"))
         .fillna({**dict.fromkeys(CATEGORICAL_FEATURES, MISSING), TARGET: UNLABELLED})
         .groupBy(*CATEGORICAL_FEATURES, TARGET)
         .agg(
-            F.count("*").alias("n_services"),
+            F.sum("services").alias("n_services"),
             emitted.alias("co2_kg"),
-            F.try_divide(emitted, F.sum("duree_minutes")).alias("co2_per_minute"),
-            F.try_divide(emitted, F.sum("distance_km")).alias("co2_per_km"),
+            F.try_divide(emitted, F.sum("minutes")).alias("co2_per_minute"),
+            F.try_divide(emitted, travelled).alias("co2_per_km"),
         )
     )

@@ -7,9 +7,10 @@ These reports look at all rows, invalid and repeated ones included, and compare
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackside.domain import MISSING
+from trackside.domain import LEAKING_COLUMNS, MISSING
 from trackside.functions.hashes import row_hash
 from trackside.functions.numbers import percent
+from trackside.functions.timetable import decimal_hour
 from trackside.operators import statistics
 from trackside.operators.lottery import uniform_sample
 from trackside.operators.quantiles import exact_medians
@@ -31,19 +32,11 @@ FLIGHT_THRESHOLDS_KM = (300, 500, 800)
 TAIL_PERCENTILES = (25, 50, 75, 90, 95, 99)
 SCATTER_POINTS = 4_000
 
-# The study's conclusion on each candidate variable.
-VARIABLE_DECISIONS = {
-    "duree_minutes": ("kept", "the most complete measure of a service"),
-    "code_pays_dep": ("kept", "encoded as one indicator per country"),
-    "code_pays_arr": ("kept", "encoded as one indicator per country"),
-    "heure_depart": ("derived", "becomes the decimal hour"),
-    "type_train": ("derived", "becomes the night flag"),
-    "distance_km": ("clustering only", "the classifiers' target is a band of it"),
-    "emission_co2_kg": ("reporting only", "a multiple of the duration"),
-    "type_liaison_dep": ("dropped", "mostly missing"),
-    "operateur": ("dropped", "hardly any service finds its operator"),
-    "nom_ligne": ("dropped", "an identifier, which predicts nothing"),
-}
+# A variable is set aside beyond this share of missing values, this number of categories, or this
+# correlation with a measure that comes before it.
+MAX_PCT_MISSING = 75
+MAX_CATEGORIES = 100
+MAX_CORRELATION = 0.95
 
 
 def working_file_preview(spark: SparkSession, source: str, n: int = 5) -> DataFrame:
@@ -85,17 +78,37 @@ def null_rates(spark: SparkSession, source: str) -> DataFrame:
 
 
 def variable_decisions(spark: SparkSession, source: str) -> DataFrame:
-    """What modelling does with each candidate variable and why, beside its missing share."""
-    lines = (
-        {
+    """Whether each variable is fit to be a model input, judged by what one scan measures of it.
+
+    The decision is the first that applies of `leaks the target`, `too sparse`, `constant`, `too
+    many categories`, `redundant` and `usable`. The departure time is judged as a decimal hour, and
+    `n_values` is an estimate.
+    """
+    working = read_working_file(spark, source).drop("id_trajet")
+    working = working.withColumn("heure_depart", decimal_hour("heure_depart"))
+    numbers = [name for name, kind in working.dtypes if kind == "double"]
+
+    def line(name: str) -> dict:
+        earlier = numbers[: numbers.index(name)] if name in numbers else []
+        rivals = [other for other in earlier if other not in LEAKING_COLUMNS]
+        strengths = F.array(*(F.abs(statistics.correlation(name, other)) for other in rivals))
+        return {
             "variable": name,
-            "decision": decision,
-            "reason": reason,
+            "is_numeric": name in numbers,
             "pct_missing": percent(F.count_if(F.isnull(name)), F.count("*")),
+            "n_values": F.approx_count_distinct(name),
+            "top_correlation": F.array_max(strengths.cast("array<double>")),
         }
-        for name, (decision, reason) in VARIABLE_DECISIONS.items()
+
+    decision = (
+        F.when(F.col("variable").isin(*LEAKING_COLUMNS), "leaks the target")
+        .when(F.col("pct_missing") > MAX_PCT_MISSING, "too sparse")
+        .when(F.col("n_values") < 2, "constant")
+        .when(~F.col("is_numeric") & (F.col("n_values") > MAX_CATEGORIES), "too many categories")
+        .when(F.col("top_correlation") > MAX_CORRELATION, "redundant")
+        .otherwise("usable")
     )
-    return fixed_report(read_working_file(spark, source), lines)
+    return fixed_report(working, map(line, working.columns)).withColumn("decision", decision)
 
 
 def duplicate_service_ids(spark: SparkSession, source: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """From the database's services and stations to features, labels and the analysts' working file."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,39 +56,40 @@ def read_valid_services(spark: SparkSession, source: str) -> DataFrame:
     return valid_services(read_table(spark, source, "trajet", where=_has_possible_emission()))
 
 
-def station_ends(stations: DataFrame) -> dict[str, DataFrame]:
-    """The stations as the two dimensions of a service, their columns ending in `_dep` or `_arr`."""
+def station_ends(stations: DataFrame, *attributes: str) -> dict[str, DataFrame]:
+    """The stations as the two dimensions of a service, their columns ending in `_dep` or `_arr`.
+
+    Only the coordinates and the named attributes are taken, so only they count towards the size
+    that decides whether the stations can be broadcast.
+    """
     return {
         key: stations.select(
             F.col("id_gare").alias(key),
             F.lit(True).alias(f"known_{end}"),
             F.col("latitude").alias(f"lat_{end}"),
             F.col("longitude").alias(f"lon_{end}"),
-            *(F.col(n).alias(f"{n}_{end}") for n in ("nom_officiel", "code_pays", "type_liaison")),
+            *(F.col(name).alias(f"{name}_{end}") for name in attributes),
         )
         for end, key in STATION_KEYS.items()
     }
 
 
-def with_stations(
-    services: DataFrame, stations: DataFrame, identified_by: Sequence[str] = ("id_trajet",)
-) -> DataFrame:
-    """Add both stations' columns and the `distance_km` between them. No service is dropped."""
-    joined = with_dimensions(services, station_ends(stations), spread_by=identified_by)
+def with_stations(rows: DataFrame, stations: DataFrame, *attributes: str) -> DataFrame:
+    """Add to services or links both `station_ends` and the `distance_km`. No row is dropped."""
+    identified_by = ["id_trajet"] if "id_trajet" in rows.columns else LINK
+    joined = with_dimensions(rows, station_ends(stations, *attributes), spread_by=identified_by)
     return joined.withColumn("distance_km", great_circle_km(*COORDINATES))
 
 
-def between_known_stations(
-    rows: DataFrame, stations: DataFrame, identified_by: Sequence[str] = ("id_trajet",)
-) -> DataFrame:
+def between_known_stations(rows: DataFrame, stations: DataFrame, *attributes: str) -> DataFrame:
     """`with_stations` for only the services or links whose two stations both exist."""
     named = rows.where(F.isnotnull(LINK[0]) & F.isnotnull(LINK[1]))
-    return with_stations(named, stations, identified_by).where("known_dep and known_arr")
+    return with_stations(named, stations, *attributes).where("known_dep and known_arr")
 
 
 def service_features(valid: DataFrame, stations: DataFrame) -> DataFrame:
     """Add to valid services their stations, the six features and the distance band."""
-    located = with_stations(valid, stations)
+    located = with_stations(valid, stations, "code_pays")
     return located.withColumn("heure_decimale", database_hour("heure_depart")).withColumns(
         {
             "is_nuit": night_by_hour("heure_decimale"),
@@ -104,17 +104,24 @@ def read_service_features(spark: SparkSession, source: str) -> DataFrame:
     return service_features(read_valid_services(spark, source), read_table(spark, source, "gare"))
 
 
-def class_shares(rows: DataFrame) -> DataFrame:
-    """The rows of each class and those without one, as shares of all and of the labelled rows."""
+def class_shares(rows: DataFrame, copies: str | None = None) -> DataFrame:
+    """The rows of each class and those without one, as shares of all and of the labelled rows.
+
+    If `copies` names a column, each row stands for that many.
+    """
+
+    def count(where: str) -> Column:
+        return F.expr(f"coalesce(sum({copies or 1}) filter (where {where}), 0)")
 
     def line(order: int | None, name: str) -> dict:
-        n = F.count_if(F.coalesce(TARGET, F.lit(UNLABELLED)) == name)
+        n = count(f"coalesce({TARGET}, '{UNLABELLED}') = '{name}'")
+        n_labelled = count(f"{TARGET} is not null")
         return {
             TARGET: name,
             "class_order": order,
             "n": n,
-            "pct_of_valid": percent(n, F.count("*")),
-            "pct_of_labelled": None if order is None else percent(n, F.count(TARGET)),
+            "pct_of_valid": percent(n, count("true")),
+            "pct_of_labelled": None if order is None else percent(n, n_labelled),
         }
 
     return fixed_report(rows, [line(*kind) for kind in (*enumerate(CLASSES), (None, UNLABELLED))])
@@ -122,7 +129,7 @@ def class_shares(rows: DataFrame) -> DataFrame:
 
 def extract_services(spark: SparkSession, source: str) -> DataFrame:
     """Every service, valid or not, with the country and coordinates of both its stations."""
-    return with_stations(*read_tables(spark, source, "trajet", "gare")).select(
+    return with_stations(*read_tables(spark, source, "trajet", "gare"), "code_pays").select(
         "id_trajet",
         "duree_minutes",
         "emission_co2_kg",
@@ -135,7 +142,9 @@ def extract_services(spark: SparkSession, source: str) -> DataFrame:
 
 def class_distribution(spark: SparkSession, source: str) -> DataFrame:
     """How many valid services can be labelled, and how unbalanced the three classes are."""
-    return class_shares(read_service_features(spark, source))
+    links = read_valid_services(spark, source).groupBy(*LINK).agg(F.count("*").alias("services"))
+    located = with_stations(links, read_table(spark, source, "gare"))
+    return class_shares(located.withColumn(TARGET, distance_band("distance_km")), "services")
 
 
 def build_training_features(
@@ -145,19 +154,22 @@ def build_training_features(
 
     The labelled services are split 70/15/15 within each class. The job fails if there are none.
     """
-    features = read_service_features(spark, source).select(*SERVICE_FEATURES.names)
-    features = with_tickets(materialize(features), SPLIT, "id_trajet")
-    n_valid, n_services = features.count(), read_table(spark, source, "trajet").count()
-    log.info("Cleaning kept %d of %d services", n_valid, n_services)
+    output = output or run_folder(spark, "training-features")
+    table = publish_training_table(read_service_features(spark, source), output)
+    n_services = read_table(spark, source, "trajet").count()
+    log.info("Cleaning kept %d of %d services", table.count(), n_services)
+    return table
+
 
-    column, n_labelled, _ = stratified_split(features, TARGET)
+def publish_training_table(features: DataFrame, output: str) -> DataFrame:
+    """`build_training_features` from given `service_features`."""
+    stored = with_tickets(materialize(features.select(*SERVICE_FEATURES.names)), SPLIT, "id_trajet")
+    column, n_labelled, _ = stratified_split(stored, TARGET)
     if n_labelled == 0:
         raise UnusableDataError("no service can be labelled: none has two located stations")
-    log.info("%d of them (%.1f %%) can be labelled", n_labelled, 100 * n_labelled / n_valid)
-
+    log.info("%d valid services can be labelled", n_labelled)
     split = F.coalesce(column, F.lit(UNLABELLED))
-    output = output or run_folder(spark, "training-features")
-    return publish(features.withColumn(SPLIT, split).drop(TICKET), output)
+    return publish(stored.withColumn(SPLIT, split).drop(TICKET), output)
 
 
 def export_working_dataset(
@@ -171,7 +183,7 @@ def export_working_dataset(
         spark, source, "trajet", "gare", "ligne", "operateur"
     )
     dimensions = {
-        **station_ends(stations),
+        **station_ends(stations, "nom_officiel", "code_pays", "type_liaison"),
         "id_ligne": lines,
         "id_operateur": operators.withColumnRenamed("nom", "operateur"),
     }
