@@ -21,6 +21,7 @@ from trackside.plans import (
     services,
     training_data,
 )
+from trackside.sources.registry import read_database_registry
 from trackside.sql_texts import duckdb_sql
 from trackside.streaming.retraining import retrain_trigger_stream
 from trackside.streaming.services import (
@@ -82,6 +83,7 @@ JOBS = (
     scoring.evaluate_active_model,
     scoring.active_model_importance,
     retraining.model_registry_history,
+    read_database_registry,
     imports.merge_imported_services,
     family_reports.family_profiles,
     family_reports.atypicality_scores,

@@ -10,15 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside import __version__
-from trackside.learning.candidates import QUICK_SEARCH, Candidate
+from trackside.learning.candidates import FULL_SEARCH, Candidate
 from trackside.learning.search import N_FOLDS
 from trackside.operators.corrections import is_accepted
 from trackside.plans.model_selection import train_best_model
 from trackside.plans.scoring import active_model_id
-from trackside.plans.services import build_training_features
+from trackside.plans.services import build_training_features, publish_training_table
 from trackside.plans.training_data import TrainingData
 from trackside.sources.literals import literal_table
-from trackside.sources.registry import ModelRegistry, Registration, read_models
+from trackside.sources.registry import (
+    ModelRegistry,
+    Registration,
+    read_database_registry,
+    read_models,
+    reported_row_count,
+)
 from trackside.sources.scratch import run_folder
 from trackside.sources.tables import read_table
 
@@ -55,7 +61,8 @@ def retrain_change_check(
     spark: SparkSession, source: str, registry: str | None = None
 ) -> DataFrame:
     """One row that says whether data has been imported since the last training."""
-    check = _check(spark, source, read_models(spark, registry or source))
+    models = read_models(spark, registry) if registry else read_database_registry(spark, source)
+    check = _check(spark, source, models)
     return literal_table(
         spark,
         [(*check, check.retrain)],
@@ -70,13 +77,15 @@ def retrain_from_database(
     registry: str | None = None,
     *,
     force: bool = False,
-    candidates: Sequence[Candidate] = QUICK_SEARCH,
+    candidates: Sequence[Candidate] = FULL_SEARCH,
     n_folds: int = N_FOLDS,
+    features: DataFrame | None = None,
 ) -> DataFrame:
     """Retrain if an import is newer than every model, or if forced, and return the registry.
 
     A registry that does not exist yet starts as a copy of the source's models. Registering is the
     last step and is atomic, so a run that stops changes nothing and the next one starts over.
+    `features` replaces the `service_features` of the source's own services.
     """
     output = output or run_folder(spark, "retraining")
     store = ModelRegistry(spark, registry or f"{output}/registry")
@@ -86,8 +95,11 @@ def retrain_from_database(
     check = _check(spark, source, store.models())
     log.info("Newest import: %s; newest import trained on: %s", *check)
     if check.retrain or force:
-        features = build_training_features(spark, source, f"{output}/features")
-        final = train_best_model(TrainingData(features, "id_trajet"), output, candidates, n_folds)
+        if features is None:
+            table = build_training_features(spark, source, f"{output}/features")
+        else:
+            table = publish_training_table(features, f"{output}/features")
+        final = train_best_model(TrainingData(table, "id_trajet"), output, candidates, n_folds)
         store.register(
             Registration(
                 model_name=final.name,
@@ -98,12 +110,13 @@ def retrain_from_database(
                 artifact=final.classifier.to_bytes(),
             )
         )
-    return store.models().drop("created_at", "library_version", "artifact")
+    models = store.models().withColumn("n_rows_train", reported_row_count())
+    return models.drop("created_at", "library_version", "artifact")
 
 
 def model_registry_history(spark: SparkSession, source: str) -> DataFrame:
     """The registered models with their stored test measures, and which one scoring loads."""
-    models = read_models(spark, source)
+    models = read_database_registry(spark, source)
     stored = F.try_parse_json("metrics")
     measures = (
         F.try_variant_get(stored, f"$.{name}", "double").alias(name)
@@ -113,7 +126,7 @@ def model_registry_history(spark: SparkSession, source: str) -> DataFrame:
     return models.select(
         "id_model",
         "model_name",
-        "n_rows_train",
+        reported_row_count(),
         *measures,
         F.aggregate(cells, F.lit(0).cast("bigint"), lambda total, n: total + n).alias("n_test"),
         F.col("id_model").eqNullSafe(active_model_id(models)).alias("is_current"),

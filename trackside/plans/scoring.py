@@ -50,6 +50,8 @@ def load_active_model(models: DataFrame) -> ServingModel:
     if id_model is None:
         raise ModelError("the registry has no active model")
     [artifact] = models.where(F.col("id_model") == id_model).select("artifact").first()
+    if artifact is None:
+        raise ModelError(f"model {id_model} has no artifact here; register one by retraining")
     return _serving(id_model, Classifier.from_bytes(bytes(artifact)))
 
 

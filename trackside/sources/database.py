@@ -58,11 +58,24 @@ def scan_options(table: str, schema: StructType, lowest: int, highest: int) -> d
 
 def read_database_table(spark: SparkSession, url: str, table: str, schema: StructType) -> DataFrame:
     """A database table with the declared schema. The JDBC connector must be on the class path."""
-
-    def read(**options: str) -> DataFrame:
-        return spark.read.format("jdbc").options(**connection_options(url), **options).load()
-
     key = schema.names[0]
-    bounds = read(query=f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table}").first()
-    rows = read(**scan_options(table, schema, bounds[0] or 0, bounds[1] or 0))
+    extremes = f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table}"
+    bounds = read_jdbc(spark, url, query=extremes).first()
+    rows = read_jdbc(spark, url, **scan_options(table, schema, bounds[0] or 0, bounds[1] or 0))
     return rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
+
+
+def database_columns(spark: SparkSession, url: str, table: str) -> list[str]:
+    """A table's columns, or none if there is no such table.
+
+    The catalog also lists a table that the user may not read, so that it cannot pass for absent.
+    """
+    names = (
+        "SELECT CAST(attname AS text) AS name FROM pg_attribute"
+        f" WHERE attrelid = to_regclass('{table}') AND attnum > 0 AND NOT attisdropped"
+    )
+    return [row.name for row in read_jdbc(spark, url, query=names).collect()]
+
+
+def read_jdbc(spark: SparkSession, url: str, **options: str) -> DataFrame:
+    return spark.read.format("jdbc").options(**connection_options(url), **options).load()

@@ -2,21 +2,25 @@
 
 import hashlib
 import logging
+import re
 from dataclasses import astuple, dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from trackside.sources.database import is_database
+from trackside.errors import StorageError
+from trackside.sources.database import database_columns, is_database, read_database_table
 from trackside.sources.literals import literal_table
-from trackside.sources.schemas import MODELS
-from trackside.sources.tables import find_table, read_file
+from trackside.sources.locations import Location
+from trackside.sources.schemas import MODEL_METADATA, REGISTRY, require_columns
+from trackside.sources.tables import file_columns, find_table, read_file
 from trackside.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-_LARGEST_INT = 2**31 - 1
+_TABLE = "model_artifact"
 
 
 @dataclass(frozen=True)
@@ -41,7 +45,7 @@ class ModelRegistry:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._table = VersionedTable(spark, path, MODELS, key="id_model")
+        self._table = VersionedTable(spark, path, REGISTRY, key="id_model")
 
     @property
     def exists(self) -> bool:
@@ -72,25 +76,62 @@ class ModelRegistry:
             entry.model_name,
             entry.library_version,
             entry.trained_on_import_date,
-            # The column is a 32-bit integer; a larger count is left out rather than falsified.
-            entry.n_rows_train if entry.n_rows_train <= _LARGEST_INT else None,
+            entry.n_rows_train,
             entry.metrics,
             entry.artifact,
             True,
         )
         retired = models.where("is_active").withColumn("is_active", F.lit(False))
-        changes = retired.unionByName(literal_table(self._spark, [added], MODELS))
+        changes = retired.unionByName(literal_table(self._spark, [added], REGISTRY))
         self._table.upsert(changes, fingerprint=entry.fingerprint, id_model=id_model)
         log.info("Registered %s as model %d", entry.model_name, id_model)
         return id_model
 
 
 def read_models(spark: SparkSession, source: str) -> DataFrame:
-    """The `model_artifact` table of a source folder, or the registry at `source` itself.
+    """The `model_artifact` table of a source, or the registry at `source` itself.
 
-    An absent registry has no models, and a database has no registry.
+    A registry that does not exist yet has no models. Those of a database come without artifacts,
+    which other software wrote in a format of its own.
     """
     if is_database(source):
-        return literal_table(spark, [], MODELS)
-    path = find_table(spark, source, "model_artifact")
-    return read_file(spark, path, MODELS) if path else ModelRegistry(spark, source).models()
+        models = _read(spark, source, MODEL_METADATA)
+        return models.withColumn("artifact", F.lit(None).cast("binary")).select(*REGISTRY.names)
+    return _read(spark, source, REGISTRY)
+
+
+def read_database_registry(spark: SparkSession, source: str) -> DataFrame:
+    """The metadata of the models that a database or a folder of tables has registered.
+
+    Artifacts are never fetched. A source without a registry has no models, but one that cannot be
+    reached fails. The version may stand in any one column whose name ends in `_version`.
+    """
+    if not is_database(source) and not Location(spark, source).exists():
+        raise StorageError(f"{source} does not exist")
+    return _read(spark, source, MODEL_METADATA)
+
+
+def reported_row_count() -> Column:
+    """`n_rows_train` as the 32-bit integer that reports give, or null if it does not fit."""
+    return F.col("n_rows_train").try_cast("int").alias("n_rows_train")
+
+
+def _read(spark: SparkSession, source: str, wanted: StructType) -> DataFrame:
+    if is_database(source):
+        if not (present := database_columns(spark, source, _TABLE)):
+            return literal_table(spark, [], wanted)
+        rows = read_database_table(spark, source, _TABLE, _as_stored(wanted, present))
+    elif path := find_table(spark, source, _TABLE):
+        rows = read_file(spark, path, _as_stored(wanted, file_columns(spark, path)))
+    else:
+        rows = ModelRegistry(spark, source).models().select(*wanted.names)
+    return rows.toDF(*wanted.names)
+
+
+def _as_stored(wanted: StructType, present: list[str]) -> StructType:
+    """The schema with the source's own name for the version. Fails if a column is absent."""
+    versions = [name for name in present if re.fullmatch(r"\w*_version", name)]
+    names = {"library_version": versions[0]} if len(versions) == 1 else {}
+    stored = StructType([StructField(names.get(c.name, c.name), c.dataType) for c in wanted])
+    require_columns(present, stored.names)
+    return stored

@@ -55,6 +55,9 @@ MODELS = schema(
     artifact=T.BinaryType(),
     is_active=BOOLEAN,
 )
+# A registry of this library counts rows in 64 bits. Its metadata is all but the artifacts.
+REGISTRY = schema(*(T.StructField(c.name, BIGINT) if c.dataType == INT else c for c in MODELS))
+MODEL_METADATA = schema(*(column for column in REGISTRY if column.name != "artifact"))
 PAYLOAD_FILES = schema(id_file=BIGINT, file_name=TEXT, received_at=LOCAL_TIME, content=TEXT)
 SCORED_HOLDOUT = schema(
     id_score=BIGINT,
