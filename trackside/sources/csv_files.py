@@ -1,11 +1,14 @@
 """UTF-8 CSV with a header, in the dialect that spreadsheets and pandas read and write."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from trackside.errors import StorageError
+from trackside.sources.locations import Location
 from trackside.sources.schemas import DOUBLE, INT, TEXT, require_columns
 
 # Quotes are doubled, backslashes mean nothing, and spaces belong to the value.
@@ -29,6 +32,28 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
 
 
+def deliver_csv(rows: DataFrame, path: str, *, single_file: bool) -> None:
+    """Make the rows all that is at `path`: one CSV file, or a flat folder of them.
+
+    They are written beside the path and then renamed, so it never holds a part or a mixture. An
+    earlier delivery is not deleted: it moves to the hidden folder `.<name>.versions` beside it.
+    """
+    target = Location(rows.sparkSession, path)
+    if target.count("*") > target.count("{*.csv,_SUCCESS,.*}"):
+        raise StorageError(f"{path} holds other things than CSV files")
+    versions, name = target.beside("versions"), uuid4().hex
+    draft = versions / f"new-{name}"
+    writer = (rows.repartition(1) if single_file else rows).write.options(
+        **_DIALECT, maxRecordsPerFile=0 if single_file else _RECORDS_PER_FILE
+    )
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).csv(draft.path)
+    if single_file:
+        [draft] = draft.matching("*.csv")
+    if target.exists():
+        target.move_to(versions / f"earlier-{name}")
+    draft.move_to(target)
+
+
 def csv_header(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     """The column names in the first line of the files."""
     return spark.read.options(**_DIALECT, multiLine=True).csv(list(paths)).columns
