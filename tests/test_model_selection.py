@@ -1,3 +1,4 @@
+import inspect
 import json
 from collections import Counter
 from dataclasses import replace
@@ -12,7 +13,7 @@ from trackside.domain import CLASSES, FEATURES, SPLIT, TARGET, TEST, TRAIN, VAL
 from trackside.learning.candidates import DEPTHWISE, FOREST, FULL_SEARCH, LEAFWISE, QUICK_SEARCH
 from trackside.learning.classifier import Classifier
 from trackside.learning.search import CrossValidation
-from trackside.plans import model_selection
+from trackside.plans import database_route, file_route, model_selection, retraining
 from trackside.plans.training_data import TrainingData, stratified_folds
 from trackside.sources.versioned import VersionedTable, read_published_file
 
@@ -57,10 +58,10 @@ def test_cross_validation_equals_fitting_each_fold_by_hand(spark, odd_source, da
 
 def test_random_searches_mark_and_refit_each_best_draw(spark, odd_source, tmp_path, monkeypatch):
     monkeypatch.setattr(model_selection, "FOREST", FOREST.narrowed(2, n_trees=(8, 12)))
-    monkeypatch.setattr(model_selection, "DEPTHWISE", DEPTHWISE.narrowed(2, n_rounds=(8, 12)))
-    monkeypatch.setattr(model_selection, "LEAFWISE", LEAFWISE.narrowed(2, n_rounds=(8, 12)))
-    forests = model_selection.search_forest_random(spark, odd_source, str(tmp_path)).toPandas()
-    boosted = model_selection.search_boosted_random(spark, odd_source, str(tmp_path)).toPandas()
+    monkeypatch.setattr(model_selection, "DEPTHWISE", DEPTHWISE.narrowed(2, n_rounds=(2, 3)))
+    monkeypatch.setattr(model_selection, "LEAFWISE", LEAFWISE.narrowed(2, n_rounds=(2, 3)))
+    forests = model_selection.search_forest_random(spark, odd_source, str(tmp_path), 2).toPandas()
+    boosted = model_selection.search_boosted_random(spark, odd_source, str(tmp_path), 2).toPandas()
 
     searches = {FOREST.name: forests, **dict(list(boosted.groupby("model_name")))}
     assert len(searches) == 3
@@ -83,14 +84,15 @@ def test_the_refit_uses_training_and_validation_rows(spark, odd_source, data):
 
 
 def test_training_writes_the_winner_with_reports_that_agree(spark, odd_source, data, tmp_path):
-    scored = model_selection.train_from_feature_file(spark, odd_source, str(tmp_path), n_folds=2)
-    scored = scored.toPandas()
+    job = model_selection.train_from_feature_file
+    scored = job(spark, odd_source, str(tmp_path), QUICK_SEARCH, n_folds=2).toPandas()
     candidates = VersionedTable(spark, tmp_path / "candidates").read().collect()
     summary = json.loads(read_published_file(spark, f"{tmp_path}/summary"))
 
     winner = max(candidates, key=lambda row: (row.val_f1_macro, row.cv_f1_macro))
     assert [row.model_name for row in candidates] == [c.name for c in QUICK_SEARCH]
     assert [row for row in candidates if row.selected] == [winner]
+    assert all(0.5 < min(row.cv_accuracy, row.cv_roc_auc) <= 1 for row in candidates)
     assert {row.n_val for row in candidates} == {data.size(VAL)}
     assert {summary["model_name"]} == set(scored.model_name) == {winner.model_name}
     assert summary["feature_columns"] == list(FEATURES)
@@ -118,4 +120,37 @@ def test_trials_do_not_depend_on_how_many_settings_run_together(data):
     search = CrossValidation(data.rows(TRAIN), n_folds=2)
     together, apart = (search.tune(replace(candidate, settings_at_once=n)).trials for n in (3, 2))
     assert [trial.setting for trial in apart] == candidate.settings()
-    assert np.allclose([trial[1:] for trial in together], [trial[1:] for trial in apart])
+    assert np.allclose([trial.means for trial in together], [trial.means for trial in apart])
+
+
+def test_the_library_defaults_to_the_full_search():
+    def default(job, name):
+        return inspect.signature(job).parameters[name].default
+
+    for job in (model_selection.search_forest_random, model_selection.search_boosted_random):
+        assert default(job, "draws") == 20
+    for job in (
+        model_selection.compare_candidates,
+        model_selection.candidate_cv_report,
+        model_selection.train_from_feature_file,
+        retraining.retrain_from_database,
+        file_route.export_to_predictions,
+        database_route.imports_to_predictions,
+    ):
+        assert default(job, "candidates") is FULL_SEARCH
+
+
+def test_fold_results_add_up_to_the_comparison(spark, odd_source, tmp_path):
+    report = model_selection.candidate_cv_report(spark, odd_source, str(tmp_path), TINY_SEARCH)
+    sizes = Counter((r.fold, r[TARGET]) for r in stratified_folds(spark, odd_source).collect())
+    folds = report.collect()
+    assert [row.fold for row in folds] == list(range(5))
+    for row in folds:
+        matrix = np.array(row.confusion_matrix)
+        assert matrix.sum(axis=1).tolist() == [sizes[row.fold, name] for name in CLASSES]
+        f1 = 2 * matrix.diagonal() / (matrix.sum(axis=0) + matrix.sum(axis=1))
+        assert (row.accuracy, row.f1_macro) == pytest.approx((matrix.trace() / row.n, f1.mean()))
+        assert row[-3:] == pytest.approx(np.mean([fold[-6:-3] for fold in folds], axis=0))
+    [compared] = model_selection.compare_candidates(spark, odd_source, None, TINY_SEARCH).collect()
+    [written] = VersionedTable(spark, tmp_path / "candidates").read().collect()
+    assert compared[:3] == (written.model_name, written.best_params, folds[0].cv_f1_macro)

@@ -3,7 +3,7 @@ from dataclasses import replace
 
 import pytest
 
-from tests.odd_network import START, linear_artifact
+from tests.odd_network import HEADER, START, linear_artifact
 from tests.support import TINY_SEARCH, assert_same_rows, sample_source, write_source
 from trackside.domain import NOT_RELEVANT
 from trackside.errors import StorageError, UnusableDataError
@@ -45,7 +45,7 @@ def test_registering_leaves_one_active_model_and_can_be_repeated(spark, tmp_path
     stored = read_models(spark, tmp_path).orderBy("id_model").drop("created_at", "metrics")
     assert stored.collect() == [
         (1, "logistic_regression", "1.0", START, 10, ENTRY.artifact, False),
-        (2, "logistic_regression", "1.0", START, None, second.artifact, True),
+        (2, "logistic_regression", "1.0", START, 2**40, second.artifact, True),
     ]
 
 
@@ -92,11 +92,11 @@ def test_a_failed_run_leaves_the_registry_as_it_was(spark, tmp_path):
     assert read_models(spark, registry).select("id_model", "is_active").collect() == [(1, True)]
 
 
-def test_the_file_route_resumes_after_its_last_finished_stage(spark, odd_source, tmp_path):
-    def run(output, payloads=None):
-        return file_route.export_to_predictions(
-            spark, odd_source, str(tmp_path / output), payloads, candidates=TINY_SEARCH, n_folds=2
-        ).collect()
+def test_the_file_route_repeats_only_unfinished_and_stale_stages(spark, odd_source, tmp_path):
+    def run(output, payloads=None, n_folds=2):
+        budget = {"candidates": TINY_SEARCH, "n_folds": n_folds}
+        job = file_route.export_to_predictions
+        return job(spark, odd_source, str(tmp_path / output), payloads, **budget).collect()
 
     with pytest.raises(StorageError):
         run("stopped", payloads=str(tmp_path / "not there yet"))
@@ -106,3 +106,9 @@ def test_the_file_route_resumes_after_its_last_finished_stage(spark, odd_source,
     assert_same_rows(resumed, run("unbroken"))
     is_short = {row.duree_minutes: row.prediction == NOT_RELEVANT for row in resumed}
     assert [is_short[minutes] for minutes in (20, 55, 380, 450)] == [True, True, False, False]
+
+    (tmp_path / "new.csv").write_text(f"{HEADER}\n77")
+    for n_folds, n_trainings in ((2, 1), (3, 2)):
+        [scored] = run("stopped", str(tmp_path / "new.csv"), n_folds)
+        trained = VersionedFolder(spark, tmp_path / "stopped/training/model")
+        assert (scored.duree_minutes, trained.version.number) == (77, n_trainings)

@@ -1,21 +1,19 @@
 """The whole route by files in one job: prepare, label, train, and score the payloads."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackside.domain import TARGET
-from trackside.learning.candidates import QUICK_SEARCH, Candidate
+from trackside.learning.candidates import FULL_SEARCH, Candidate
 from trackside.learning.search import N_FOLDS
-from trackside.plans.feature_file import add_labels, prepare_clustering_features
+from trackside.plans.feature_file import label_feature_file
 from trackside.plans.model_selection import train_from_feature_file
 from trackside.plans.scoring import RECORD_KEY, checked_payloads, load_model
-from trackside.sources.payloads import accepted_records
+from trackside.sources.payloads import accepted_records, read_deliveries
 from trackside.sources.scratch import run_folder
-from trackside.sources.versioned import VersionedFolder, VersionedTable, publish
-
-log = logging.getLogger(__name__)
+from trackside.sources.stages import Stages, fingerprint
+from trackside.sources.tables import read_working_file
+from trackside.sources.versioned import VersionedTable, publish
 
 
 def export_to_predictions(
@@ -24,31 +22,33 @@ def export_to_predictions(
     output: str | None = None,
     payloads: str | None = None,
     *,
-    candidates: Sequence[Candidate] = QUICK_SEARCH,
+    candidates: Sequence[Candidate] = FULL_SEARCH,
     n_folds: int = N_FOLDS,
 ) -> DataFrame:
     """Go from the working file to predictions for the payloads, by default those of the source.
 
     Each stage publishes its result in `output` and the next reads it from there. A run with the
-    same `output` skips the stages that are finished, so it resumes a run that was stopped.
+    same `output` skips the stages that are finished for the same data and budget, so it resumes a
+    run that was stopped, and scores new payloads without training again.
     """
     output = output or run_folder(spark, "file-route")
     features, training, predictions = (
         f"{output}/{stage}" for stage in ("features", "training", "predictions")
     )
-    if not VersionedFolder(spark, features).exists:
-        log.info("Preparing the feature file")
-        prepare_clustering_features(spark, source, features)
-    if TARGET not in VersionedTable(spark, features).schema.names:
-        log.info("Labelling the feature file")
-        add_labels(spark, features)
-    if not VersionedFolder(spark, f"{training}/summary").exists:
-        log.info("Training")
-        train_from_feature_file(spark, features, training, candidates, n_folds)
-    if not VersionedFolder(spark, predictions).exists:
-        log.info("Scoring the payloads")
+
+    def score() -> None:
         model = load_model(spark, f"{training}/model")
         records = accepted_records(checked_payloads(spark, payloads or source, output))
         scored = model.score(records, *RECORD_KEY, "duree_minutes").drop("id_model")
         publish(scored, predictions, "csv")
+
+    stages, working = Stages(spark, output), fingerprint(read_working_file(spark, source))
+    budget = [(c.name, c.settings(), c.n_bins) for c in candidates], n_folds
+    labelled = stages.run("label", (working,), lambda: label_feature_file(spark, source, features))
+    trained = stages.run(
+        "train",
+        (labelled, budget),
+        lambda: train_from_feature_file(spark, features, training, candidates, n_folds),
+    )
+    stages.run("score", (trained, fingerprint(read_deliveries(spark, payloads or source))), score)
     return VersionedTable(spark, predictions).read().drop("file_name")
