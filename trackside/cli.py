@@ -15,6 +15,7 @@ from trackside.learning.candidates import FULL_SEARCH, QUICK_SEARCH
 from trackside.learning.search import N_FOLDS
 from trackside.operators.reports import rounded
 from trackside.plans import (
+    database_route,
     estimates,
     evaluation,
     families,
@@ -29,12 +30,14 @@ from trackside.plans import (
     model_selection,
     network,
     profiling,
+    publication,
     retraining,
     scoring,
     services,
     training_data,
 )
 from trackside.session import build_session
+from trackside.sources.registry import read_database_registry
 from trackside.sources.scratch import run_folder
 from trackside.sources.versioned import VersionedTable, publish
 from trackside.streaming.inputs import follow
@@ -74,6 +77,7 @@ REPORTS = {
         scoring.active_model_importance,
         retraining.retrain_change_check,
         retraining.model_registry_history,
+        read_database_registry,
         families.choose_family_count,
         families.family_stability,
         families.enriched_families,
@@ -115,10 +119,14 @@ def _score(spark: SparkSession, source: str, model: str, output: str | None) ->
     )
     if output is None:
         predictions.orderBy("file_name", "record_no").show(_ROWS_SHOWN, truncate=False)
-    refusals = rejected.take(_ROWS_SHOWN)
-    for file in refusals:
+    for file in rejected.take(_ROWS_SHOWN):
         log.warning("Rejected %s: %s %s", file.file_name, file.status, file.missing or "")
-    if refusals and predictions.isEmpty():
+    n_scored, n_rejected = predictions.count(), rejected.count()
+    print(f"{n_scored} predictions, all in {folder}/predictions")
+    print(f"{n_rejected} rejected files, all in {folder}/rejected")
+    if output is None and max(n_scored, n_rejected) > _ROWS_SHOWN:
+        print(f"Only {_ROWS_SHOWN} of each are shown; name a folder with --output to keep them all")
+    if n_rejected and not n_scored:
         raise UnusableDataError("no payload file could be scored")
 
 
@@ -161,6 +169,10 @@ def _add_model(command: argparse.ArgumentParser) -> None:
     command.add_argument("--model", required=True, help="a saved model or a registry")
 
 
+def _add_registry(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--registry", help="registry folder (default: inside the output folder)")
+
+
 def _add_search(command: argparse.ArgumentParser) -> None:
     command.add_argument("--cv-splits", dest="n_folds", type=int, default=N_FOLDS, help="folds")
     command.add_argument(
@@ -186,8 +198,9 @@ def build_parser() -> argparse.ArgumentParser:
             add_option(command)
         return command
 
-    night = add("retrain", retraining.retrain_from_database, _add_source, _add_output, _add_search)
-    night.add_argument("--registry", help="registry folder (default: inside the output folder)")
+    training = (_add_source, _add_output, _add_search, _add_registry)
+    add("database-route", database_route.imports_to_predictions, *training)
+    night = add("retrain", retraining.retrain_from_database, *training)
     night.add_argument("--force", action="store_true", help="train even without a newer import")
     add("features", services.build_training_features, _add_source, _add_output)
     add("trace-cleaning", integrity.cleaning_trace, _add_source, _add_output)
@@ -199,13 +212,13 @@ def build_parser() -> argparse.ArgumentParser:
     add("prepare", feature_file.prepare_clustering_features, _add_data, _add_output)
     label = add("label", feature_file.add_labels, _add_data)
     label.add_argument("--output", help="folder to write to (default: replace the input)")
-    label.add_argument(
-        "--lenient", dest="strict", action="store_false", help="allow a split to lack a class"
-    )
+    add("publish", publication.publish_table, _add_data, _add_output)
+    add("characterise", families.characterise_service_offer, _add_data, _add_output)
     discover = add("families", families.discover_service_families, _add_data, _add_output)
     discover.add_argument("-k", type=int, default=families.N_FAMILIES, help="number of families")
     add("atypicality", family_reports.atypicality_scores, _add_data, _add_output)
     add("train", model_selection.train_from_feature_file, _add_data, _add_output, _add_search)
+    add("cv-report", model_selection.candidate_cv_report, _add_data, _add_output, _add_search)
     route = add("file-route", file_route.export_to_predictions, _add_data, _add_output, _add_search)
     route.add_argument("--payload", dest="payloads", help="payload file or folder")
 
