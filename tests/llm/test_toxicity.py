@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import INSULTS, documents, prose
 from tests.support import assert_same_rows, sample_source
-from trackside.llm import jobs
+from trackside.llm import convolution, jobs
 from trackside.llm.convolution import ConvolutionalClassifier, HashedTexts
 from trackside.llm.corpus import read_corpus_table
 from trackside.llm.toxicity import (
@@ -52,9 +52,12 @@ def test_an_insult_is_found_at_the_end_of_a_long_text_in_any_case(model):
     assert clean < 0.3 and toxic > 0.7
 
 
-def test_a_score_does_not_depend_on_the_neighbouring_texts(model):
-    texts = ["", INSULTS[0], "w1", f"{INSULTS[1]} w2 w3", ""]
-    assert scores_of(model, *texts) == pytest.approx([scores_of(model, t)[0] for t in texts])
+@pytest.mark.parametrize("stretch", [1, 2, 5, 4096])
+def test_a_score_depends_neither_on_neighbours_nor_on_stretches(model, monkeypatch, stretch):
+    texts = ["", INSULTS[0], "w1", f"{INSULTS[1]} w2 w3", "", prose(0, 40)]
+    alone = [scores_of(model, text)[0] for text in texts]
+    monkeypatch.setattr(convolution, "_STRETCH", stretch)
+    assert scores_of(model, *texts) == pytest.approx(alone, rel=1e-4)
 
 
 def test_gradients_equal_finite_differences(model):

@@ -24,6 +24,8 @@ TABLE_BITS = 19
 N_STEPS = 600
 
 _STEM_BYTES = 6
+_TYPICAL_WORDS = 256
+_STRETCH = 4096
 _BLANK = 1 << TABLE_BITS
 _TEXTS_PER_LABEL = 8
 _LEARNING_RATE = 0.01
@@ -72,18 +74,29 @@ class ConvolutionalClassifier:
     output: np.ndarray
 
     def probabilities(self, texts: HashedTexts) -> np.ndarray:
-        _, responses = self._convolve(texts)
-        return sigmoid((self._pool(responses, texts) * self.output).sum(axis=1, dtype=float))
+        """Filters pass over a bounded stretch at a time, so memory does not grow with a text."""
+        maxima = np.zeros((len(texts.bounds) - 1, len(self.filters)))
+        for start in range(0, texts.bounds[-1], _STRETCH):
+            _, responses = self._convolve(texts.rows[:, start : start + _STRETCH + max(WIDTHS)])
+            first, last = np.searchsorted(texts.bounds[:-1], [start + 1, start + _STRETCH])
+            within = slice(first - 1, last)
+            starts = np.maximum(texts.bounds[within] - start, 0)
+            found = np.maximum.reduceat(responses[:, :_STRETCH], starts, axis=1)
+            maxima[within] = np.maximum(maxima[within], found.T)
+        return sigmoid((_output_inputs(maxima, texts) * self.output).sum(axis=1))
 
     def gradients(
         self, texts: HashedTexts, labels: np.ndarray, withheld: np.ndarray | int = 0
     ) -> tuple[np.ndarray, ...]:
-        """Of the mean logistic loss: for filters and output, and as table rows with their own."""
-        windows, responses = self._convolve(texts, withheld)
-        pooled = self._pool(responses, texts)
+        """Of the mean logistic loss: for filters and output, and as table rows with their own.
+
+        `withheld` is taken off the embedding at each position.
+        """
+        windows, responses = self._convolve(texts.rows, withheld)
+        starts = texts.bounds[:-1]
+        pooled = _output_inputs(np.maximum.reduceat(responses, starts, axis=1).T, texts)
         errors = (sigmoid(pooled @ self.output) - labels) / len(labels)
         # Only the position of each maximum, by text and filter, has any influence.
-        starts = texts.bounds[:-1]
         peaks = np.stack([part.argmax(axis=1) for part in np.hsplit(responses, starts[1:])])
         peaks += starts[:, None]
         at_peaks = errors[:, None] * self.output[: len(self.filters)]
@@ -92,28 +105,29 @@ class ConvolutionalClassifier:
         rows = texts.rows.take(peaks[:, :, None] + np.arange(max(WIDTHS)), axis=1, mode="clip")
         for_words = at_peaks[:, :, None, None] * self.filters
         for_rows = np.broadcast_to(for_words, (*rows.shape, DIMENSIONS))
-        is_word = rows != _BLANK
+        is_word = (rows != _BLANK) & (rows[..., :1] != _BLANK)
         return for_filters * _reach(), errors @ pooled, rows[is_word], for_rows[is_word]
 
     def _convolve(
-        self, texts: HashedTexts, withheld: np.ndarray | int = 0
+        self, rows: np.ndarray, withheld: np.ndarray | int = 0
     ) -> tuple[np.ndarray, np.ndarray]:
-        """For each position, the embeddings from there on and the response of each filter."""
-        embedded = sum((self.table.take(rows, axis=0) for rows in texts.rows), -withheld)
+        """For each position, the embeddings from there on and the response of each filter.
+
+        Blanks respond with zero. Every text ends in blanks, which rectifies its maxima.
+        """
+        embedded = sum((self.table.take(picks, axis=0) for picks in rows), -withheld)
         windows = np.zeros((max(WIDTHS), DIMENSIONS, len(embedded)), self.table.dtype)
         windows[0] = embedded.T
         for offset in range(1, max(WIDTHS)):
             windows[offset, :, :-offset] = windows[0, :, offset:]
         windows = windows.reshape(-1, len(embedded))
+        windows[:, rows[0] == _BLANK] = 0
         return windows, self.filters.reshape(len(self.filters), -1) @ windows
 
-    @staticmethod
-    def _pool(responses: np.ndarray, texts: HashedTexts) -> np.ndarray:
-        # The last blanks see the next text. The first sees only blanks, so no maximum is negative.
-        responses[:, (texts.bounds[1:, None] - np.arange(1, max(WIDTHS))).ravel()] = 0
-        maxima = np.maximum.reduceat(responses, texts.bounds[:-1], axis=1).T
-        length = np.log(np.diff(texts.bounds) / 256)
-        return np.column_stack([maxima, length, np.ones(len(maxima))])
+
+def _output_inputs(maxima: np.ndarray, texts: HashedTexts) -> np.ndarray:
+    length = np.log(np.diff(texts.bounds) / _TYPICAL_WORDS)
+    return np.column_stack([maxima, length, np.ones(len(maxima))])
 
 
 def train_classifier(

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackside.functions.hashes import as_fraction
 from trackside.llm.corpus import doc_id, text
 from trackside.sources.literals import literal_table
+from trackside.sources.scratch import checkpoint
 
 
 def known_labels(labels: DataFrame) -> DataFrame:
@@ -21,13 +23,13 @@ def known_labels(labels: DataFrame) -> DataFrame:
 def draw_labels(docs: DataFrame, labels: DataFrame, per_class: int) -> list[tuple[int, int]]:
     """Up to `per_class` pairs (doc_id, label) of each class, of ids that `docs` has, at random."""
     present = known_labels(labels).join(docs.select(doc_id()).distinct(), "doc_id")
-    # Spark cuts each partition down to the limit before the shuffle only for a literal top-k.
-    drawn = [
-        present.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(per_class)
-        for label in (0, 1)
-    ]
-    rows = drawn[0].union(drawn[1]).select(F.xxhash64("doc_id"), "doc_id", "label").collect()
-    return [(row.doc_id, row.label) for row in sorted(rows)]
+    present = checkpoint(present.withColumn("lot", F.xxhash64("doc_id")))
+    drawn = []
+    for label, size in present.groupBy("label").count().collect():
+        # Only about twice the lots that are needed get ranked, however many labels there are.
+        is_low = as_fraction("lot") <= (2 * per_class + 100) / size
+        drawn += present.where((F.col("label") == label) & is_low).orderBy("lot").head(per_class)
+    return [(row.doc_id, row.label) for row in sorted(drawn, key=lambda row: row.lot)]
 
 
 def texts_of(docs: DataFrame, ids: set[int]) -> DataFrame:
