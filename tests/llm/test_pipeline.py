@@ -34,7 +34,7 @@ def test_the_decisions_of_every_stage_reach_the_packed_sequences(spark, source):
     pieces = corpus_pipeline.run(spark, source).collect()
     uses = Counter(piece.doc_id for piece in pieces if piece.start == 0)
     assert set(uses) <= set(CLEAN)
-    assert all(uses[n] >= 1 for n in range(40)) and sum(uses[n] for n in range(40)) > 70
+    assert all(uses[n] >= 1 for n in range(40)) and sum(uses[n] for n in range(40)) == 50
     assert {uses[n] for n in range(40, 200)} == {0, 1}
 
 

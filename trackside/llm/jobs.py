@@ -28,13 +28,15 @@ from trackside.sources.scratch import materialize
 QUALITY_THRESHOLD = 0.3
 N_SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
-TARGET_ENTROPY = 0.97
-MAX_EPOCHS = 2.0
 QUERY_SPACING = 50
 N_NEIGHBOURS = 5
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 
+# Sources are evened out as far as they can be without repeating more than a quarter of any.
+TARGET_ENTROPY = 1.0
+MAX_EPOCHS = 1.25
+
 # The documents that each model does not learn from, as (fold, number of folds).
 QUALITY_HOLDOUT = (0, 5)
 TOXICITY_HOLDOUT = (1, 3)
