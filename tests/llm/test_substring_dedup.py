@@ -37,11 +37,11 @@ def test_the_job_equals_brute_force(spark, sample_rows):
     assert_same_rows(jobs.remove_repeated_passages(spark, sample_source()).collect(), expected)
 
 
-@pytest.mark.parametrize("width", [1, 5])
-def test_dense_overlapping_repeats_across_many_blocks(spark, width):
+@pytest.mark.parametrize(("width", "blocks_per_shard"), [(1, 1), (5, 1), (5, 8)])
+def test_dense_overlapping_repeats_across_many_blocks(spark, width, blocks_per_shard):
     ids = random.Random(1).sample(range(-500, 500), 150)
     rows = [(doc_id, prose(doc_id, doc_id % 40, vocabulary=5)) for doc_id in ids]
-    result = remove_repeated_passages(documents(spark, rows), width, block_bytes=400)
+    result = remove_repeated_passages(documents(spark, rows), width, 400, blocks_per_shard)
     assert_same_rows(with_word_numbers(result), brute_force(rows, width))
 
 

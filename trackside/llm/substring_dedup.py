@@ -11,7 +11,7 @@ The texts are shuffled once, into blocks of a few megabytes, which three passes
 3. Every block cuts out its other suspects.
 
 A block reports a window at most twice to the sketch and once to the grouping, however often it has
-it. There are as many shards as blocks, so a shard is about as large as a block at any corpus size.
+it, so the commonest passage adds one entry per block to a shard.
 """
 
 import math
@@ -44,7 +44,10 @@ _RESULT = """
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window_words: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    block_bytes: int = BLOCK_BYTES,
+    blocks_per_shard: int = 1,
 ) -> DataFrame:
     """Remove each word covered by a window whose words also start at an earlier place.
 
@@ -53,7 +56,11 @@ def remove_repeated_passages(
     `n_words`, `n_removed`, and `removed`, the spans of word numbers that went, stop excluded.
 
     A null text has no words, and a text shorter than a window loses none. A null id comes after all
-    others, and the repeat of a row is a later copy of it. `block_bytes` changes only the cost.
+    others, and the repeat of a row is a later copy of it.
+
+    `block_bytes` and `blocks_per_shard` change only the cost. The defaults suit small executors.
+    Each block sends a row to each shard, so beyond some hundred gigabytes raise both as far as
+    memory allows: a task needs about 40 times its block, or 8 times the text of its shard.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
@@ -61,7 +68,7 @@ def remove_repeated_passages(
     n_bytes = texts.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
     n_cores = docs.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(n_bytes / block_bytes), n_cores)
-    passes = _Passes(window_words, n_shards=n_blocks)
+    passes = _Passes(window_words, n_shards=math.ceil(n_blocks / blocks_per_shard))
 
     def blocks() -> GroupedData:
         # Blocks are ranges of the draw, so their order is the order of texts that share an id.
