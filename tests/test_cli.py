@@ -79,7 +79,8 @@ def test_payload_files_on_disk_are_scored_with_a_model_file(spark, tmp_path, cap
     assert rejected == ["empty.csv", "latin.csv"]
 
     assert run(f"{score} {inbox}/a.csv") == 0
-    assert "|substitution_possible" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "|substitution_possible" in printed and "3 predictions and 2 rejected files" in printed
     assert run(f"{score} {inbox}/latin.csv") == 1
 
 

@@ -122,10 +122,11 @@ def _score(spark: SparkSession, source: str, model: str, output: str | None) ->
     for file in rejected.take(_ROWS_SHOWN):
         log.warning("Rejected %s: %s %s", file.file_name, file.status, file.missing or "")
     n_scored, n_rejected = predictions.count(), rejected.count()
-    print(f"{n_scored} predictions, all in {folder}/predictions")
-    print(f"{n_rejected} rejected files, all in {folder}/rejected")
-    if output is None and max(n_scored, n_rejected) > _ROWS_SHOWN:
-        print(f"Only {_ROWS_SHOWN} of each are shown; name a folder with --output to keep them all")
+    print(f"{n_scored} predictions and {n_rejected} rejected files.")
+    if output is not None:
+        print(f"All are in {output}/predictions and {output}/rejected.")
+    elif max(n_scored, n_rejected) > _ROWS_SHOWN:
+        print(f"Only {_ROWS_SHOWN} of each are shown; use --output to keep them all.")
     if n_rejected and not n_scored:
         raise UnusableDataError("no payload file could be scored")
 
