@@ -1,8 +1,8 @@
 """Turning texts into token ids with a ready-made `tokenizers` file."""
 
 import json
-from collections.abc import Iterator
-from itertools import batched, pairwise
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,13 +14,18 @@ from tokenizers import Tokenizer
 from trackside.llm.batches import from_blobs, text_slices, to_blobs
 from trackside.llm.words import Words
 
-# A task remembers the ids of this many words, in some eighty megabytes.
-_REMEMBERED_WORDS = 600_000
+# A task remembers the ids of the first words that it meets, up to this many bytes of words.
+_REMEMBERED_BYTES = 24 << 20
 _WORDS_PER_CALL = 128
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 4 << 20
 
-# Texts whose ids are those of their single words only if white space does nothing but part words.
-_SPACING_PROBES = ("The  cat's hat,\n\nsold\tfor 12.50 (€)!", " a\r\nb\x0bc\x0cd ", "x . y ́z")
+# Texts that show whether white space does more than part words, and whether closing punctuation
+# is encoded apart from its word.
+_PROBES = (
+    b"The  cat's hat, it's said,\n\nsold\tfor 12.50 (e.g. in the U.S.)! Why? So: a; b.",
+    " a\r\nb\x0bc\x0cd € y \N{COMBINING ACUTE ACCENT}z ".encode(),
+)
+_CLOSING_MARKS = bytes(byte in b".,;:!?" for byte in range(256))
 
 
 class Vocabulary:
@@ -36,10 +41,15 @@ class Vocabulary:
         tokenizer = self.load()
         largest_id = max(end_id, *tokenizer.get_vocab().values())
         self.dtype = np.dtype("<u2" if largest_id < 2**16 else "<u4")
-        self.ignores_spacing = all(
-            _encode(tokenizer, probe) == sum((_encode(tokenizer, w) for w in probe.split()), [])
-            for probe in map(str.encode, _SPACING_PROBES)
-        )
+
+        def is_separable(spaced: Iterable[bytes]) -> bool:
+            return all(
+                _encode(tokenizer, whole) == sum((_encode(tokenizer, w) for w in parts.split()), [])
+                for whole, parts in zip(_PROBES, spaced, strict=True)
+            )
+
+        self.ignores_spacing = is_separable(_PROBES)
+        self.parts_marks = is_separable(_with_marks_apart(pa.array(_PROBES)).to_pylist())
 
     def load(self) -> Tokenizer:
         return Tokenizer.from_str(self._definition)
@@ -69,6 +79,14 @@ def _encode(tokenizer: Tokenizer, text: bytes) -> list[int]:
     return tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids
 
 
+def _with_marks_apart(texts: pa.Array) -> pa.Array:
+    """The texts with a space before each closing mark that follows an ASCII letter."""
+    data, bounds = from_blobs(texts, np.uint8)
+    marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(_CLOSING_MARKS), bool))
+    marks = marks[(data[marks - 1] | 0x20) - ord("a") < 26]
+    return to_blobs(np.insert(data, marks, ord(" ")), bounds + np.searchsorted(marks, bounds))
+
+
 class _Encoder:
     """The tokenizer of one task. Where spacing is ignored, it sees each distinct word only once."""
 
@@ -77,24 +95,25 @@ class _Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self._tokenizer = vocabulary.load()
         self._dtype = vocabulary.dtype
-        self._by_word = vocabulary.ignores_spacing
+        self._by_word, self._parts_marks = vocabulary.ignores_spacing, vocabulary.parts_marks
         self._divider_ids = self._ids(self._DIVIDER)
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._pieces = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self._by_word:
             whole = texts.cast(pa.binary()).to_pylist()
             return pa.array([self._ids(text).tobytes() for text in whole], pa.binary())
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = Words(texts)
-        encoded = words.as_array().dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        for new in batched([word for word in distinct if word not in self._known], _WORDS_PER_CALL):
-            self._known.update(zip(new, self._ids_of_each(new), strict=True))
-        pieces = pa.array([self._known[word] for word in distinct], pa.binary())
-        texts = pa.ListArray.from_arrays(words.bounds, pieces.take(encoded.indices))
-        return pc.binary_join(texts, b"")
+        words = Words(_with_marks_apart(texts) if self._parts_marks else texts)
+        # Listing the known words first lets them keep their numbers.
+        known = self._words
+        encoded = pa.concat_arrays([known, words.as_array().cast(known.type)]).dictionary_encode()
+        new = encoded.dictionary[len(known) :].to_numpy(zero_copy_only=False)
+        added = chain.from_iterable(map(self._ids_of_each, batched(new, _WORDS_PER_CALL)))
+        pieces = pa.concat_arrays([self._pieces, pa.array(added, known.type)])
+        if encoded.dictionary.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._pieces = encoded.dictionary, pieces
+        in_order = pieces.take(encoded.indices[len(known) :]).cast(pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(words.bounds, in_order), b"")
 
     def _ids(self, text: bytes) -> np.ndarray:
         return np.array(_encode(self._tokenizer, text), self._dtype)
