@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -61,3 +62,14 @@ def test_held_out_labels_have_no_effect(spark, source, tmp_path, job, label, hol
     labels = spark.read.parquet(f"{source}/labels.parquet").withColumn(label, flipped)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     assert sorted(job(spark, str(tmp_path)).collect()) == sorted(job(spark, source).collect())
+
+
+@pytest.mark.parametrize(
+    ("name", "n_shuffles"), [("toxicity", 0), ("exact_dedup", 1), ("near_dedup", 1), ("mixing", 1)]
+)
+def test_a_stage_moves_its_documents_once_at_most(spark, source, setting, name, n_shuffles):
+    setting("spark.sql.autoBroadcastJoinThreshold", "2k")
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    query = dict(corpus_pipeline.STAGES)[name](spark, docs, source)._jdf.queryExecution()
+    plan = spark._jvm.PythonSQLUtils.explainString(query, "formatted")
+    assert len(re.findall(r"\) Exchange\nInput.*(box|text)#", plan)) == n_shuffles

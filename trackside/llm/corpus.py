@@ -50,6 +50,8 @@ def unboxed(rows: DataFrame, *added: str) -> DataFrame:
 
 def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of `docs`, with all its columns, for each listed `key`. Texts are shuffled once."""
-    listed = boxed(docs, document_key()).join(keys.select("key"), "key", "left_semi")
-    turn = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    # Only an inner join on plain columns leaves a partitioning that the window can reuse.
+    rows = boxed(docs, document_key()).select("box", "key.*")
+    listed = rows.join(keys.select("key.*").distinct(), ["id", "draw"])
+    turn = F.row_number().over(Window.partitionBy("id", "draw").orderBy("id"))
     return unboxed(listed.withColumn("turn", turn).where("turn = 1"))
