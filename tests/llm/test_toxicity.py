@@ -112,3 +112,8 @@ def test_nothing_to_learn_from(spark, no_docs):
     score = toxicity_score(untrained)
     thresholds = calibrate_thresholds(no_docs.withColumn("score", score), labels)
     assert drop_toxic(no_docs, score, thresholds).collect() == []
+
+
+def test_filtering_on_the_score_does_not_compute_it_again(odd_docs, model):
+    kept = odd_docs.withColumn("score", toxicity_score(model)).where("score < 0.5")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1

@@ -56,7 +56,8 @@ def toxicity_score(model: ConvolutionalClassifier) -> Column:
         scores = [model.probabilities(HashedTexts.of(s["text"])) for s in slices]
         return pa.array(np.concatenate([[], *scores]))
 
-    return F.arrow_udf(of_texts, "double")(F.make_valid_utf8(text()))
+    # Declared so, it is never copied into a filter and computed twice.
+    return F.arrow_udf(of_texts, "double").asNondeterministic()(F.make_valid_utf8(text()))
 
 
 def calibrate_thresholds(
