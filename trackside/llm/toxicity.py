@@ -34,18 +34,7 @@ def fit_toxicity_model(
     `max_bytes` in all. Null and contradictory labels are ignored, and a repeated row counts once.
     Without examples of both labels, every text gets the same score.
     """
-    label_of = dict(draw_labels(docs, labels, per_class))
-    drawn = checkpoint(texts_of(docs, set(label_of)))
-    size_of = dict(drawn.select("doc_id", F.octet_length("text")).collect())
-    room, fitting = [max_bytes // 2] * 2, set()
-    for id_, label in label_of.items():
-        if size_of[id_] <= room[label]:
-            room[label] -= size_of[id_]
-            fitting.add(id_)
-    examples = texts_of(drawn, fitting).toArrow().sort_by("doc_id")
-    parts = [HashedTexts.of(part["text"]) for part in text_slices(examples.to_batches())]
-    own_labels = [label_of[id_] for id_ in examples["doc_id"].to_pylist()]
-    return train_classifier(HashedTexts.joined(parts), np.array(own_labels))
+    return train_classifier(*_examples(docs, labels, per_class, max_bytes))
 
 
 def toxicity_score(model: ConvolutionalClassifier) -> Column:
@@ -112,3 +101,20 @@ def _judged(docs: DataFrame, score: Column, thresholds: DataFrame, default: floa
         .fillna(default, "threshold")
         .withColumn("rejected", F.coalesce(F.col("score") >= F.col("threshold"), F.lit(False)))
     )
+
+
+def _examples(
+    docs: DataFrame, labels: DataFrame, per_class: int, max_bytes: int
+) -> tuple[HashedTexts, np.ndarray]:
+    label_of = dict(draw_labels(docs, labels, per_class))
+    drawn = checkpoint(texts_of(docs, set(label_of)))
+    size_of = dict(drawn.select("doc_id", F.octet_length("text")).collect())
+    room, fitting = [max_bytes // 2] * 2, set()
+    for id_, label in label_of.items():
+        if size_of[id_] <= room[label]:
+            room[label] -= size_of[id_]
+            fitting.add(id_)
+    examples = texts_of(drawn, fitting).orderBy("doc_id").toArrow()
+    parts = [HashedTexts.of(part["text"]) for part in text_slices(examples.to_batches())]
+    own_labels = [label_of[id_] for id_ in examples["doc_id"].to_pylist()]
+    return HashedTexts.joined(parts), np.array(own_labels)
