@@ -95,10 +95,11 @@ def test_each_language_gets_its_own_threshold(spark):
     assert [(row.lang, row.score) for row in judged if row.rejected != row.label] == [("rare", 0.2)]
 
 
-def test_odd_rows_and_labels(spark, odd_docs):
+@pytest.mark.parametrize("max_bytes", [10_000, 1 << 30])
+def test_odd_rows_and_labels(spark, odd_docs, max_bytes):
     known = [(15, 1), (15, 1), (9, 0), (5, 0), (16, 0)]
     labels = literal_table(spark, [*known, (14, 0), (14, 1), (3, None), (None, 1), (77, 1)], LABELS)
-    score = toxicity_score(fit_toxicity_model(odd_docs, labels, max_bytes=10_000))
+    score = toxicity_score(fit_toxicity_model(odd_docs, labels, max_bytes=max_bytes))
     scored = odd_docs.withColumn("score", score)
     assert all(0 <= row.score <= 1 for row in scored.select("score").collect())
     kept = drop_toxic(odd_docs, score, calibrate_thresholds(scored, labels)).collect()

@@ -6,6 +6,7 @@ widths slide over the embeddings, each is max-pooled over the whole text, and a
 the maxima together with the text's length, since a longer text has higher maxima by chance.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,13 +23,15 @@ N_FILTERS = 8
 DIMENSIONS = 8
 TABLE_BITS = 19
 N_STEPS = 600
+MAX_TRAINING_WORDS = 40_000_000
 
 _STEM_BYTES = 6
 _TYPICAL_WORDS = 256
+_LONG_TEXT_WORDS = 4096
 _STRETCH = 4096
 _BLANK = 1 << TABLE_BITS
 _TEXTS_PER_LABEL = 8
-_LEARNING_RATE = 0.01
+_LEARNING_RATE = 0.02
 _TABLE_RATE = 0.3
 
 # Evidence is a log ratio of counts, each raised by the prior. Only what exceeds the noise is kept.
@@ -155,18 +158,33 @@ def train_classifier(
     output[:n_filters], output[-1] = 0.3, -2
     model = ConvolutionalClassifier(evidence.table(), filters, output)
     optimizer = Adam([filters, output], _LEARNING_RATE)
-    for _ in range(n_steps):
-        chosen = np.concatenate([dice.choice(side, _TEXTS_PER_LABEL) for side in sides])
+    paces = np.linspace(1, 0, n_steps, endpoint=False).tolist()
+    for pace, chosen in zip(paces, _minibatches(np.diff(texts.bounds), sides, dice)):
         batch = texts.select(chosen)
         withheld = evidence.own(batch, labels[chosen])
         *dense, rows, for_rows = model.gradients(batch, labels[chosen], withheld)
-        optimizer.step(dense)
+        optimizer.step(dense, pace)
         # Length may discount the maxima, but is never evidence itself.
         output[-2] = min(output[-2], 0)
-        np.subtract.at(model.table, rows, _TABLE_RATE * for_rows.astype(np.float32))
+        np.subtract.at(model.table, rows, pace * _TABLE_RATE * for_rows.astype(np.float32))
     return model
 
 
+def _minibatches(
+    sizes: np.ndarray, sides: list[np.ndarray], dice: np.random.Generator
+) -> Iterator[np.ndarray]:
+    """Texts of both labels, until `MAX_TRAINING_WORDS` are used. Very long ones come less often."""
+    odds, n_words = np.minimum(1, _LONG_TEXT_WORDS / sizes), 0
+    while n_words < MAX_TRAINING_WORDS:
+        drawn = [dice.choice(s, _TEXTS_PER_LABEL, p=odds[s] / odds[s].sum()) for s in sides]
+        chosen = np.concatenate(drawn)
+        # A very long text takes its memory once, however often it was drawn.
+        is_long = odds[chosen] < 1
+        chosen = np.concatenate([chosen[~is_long], np.unique(chosen[is_long])])
+        yield chosen
+        n_words += sizes[chosen].sum()
+
+
 class _Evidence:
     """How much likelier each table row is in a text with label 1, shrunk towards no difference.
 

@@ -19,7 +19,8 @@ class Adam:
         self._squares = [np.zeros_like(p) for p in parameters]
         self._n_steps = 0
 
-    def step(self, gradients: Sequence[np.ndarray]) -> None:
+    def step(self, gradients: Sequence[np.ndarray], pace: float = 1.0) -> None:
+        """`pace` scales the learning rate for this step."""
         self._n_steps += 1
         rate = self._learning_rate * (1 - 0.99**self._n_steps) ** 0.5 / (1 - 0.9**self._n_steps)
         for parameter, gradient, mean, square in zip(
@@ -27,4 +28,4 @@ class Adam:
         ):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient * gradient - square)
-            parameter -= rate * mean / (np.sqrt(square) + 1e-8)
+            parameter -= pace * rate * mean / (np.sqrt(square) + 1e-8)
