@@ -5,9 +5,10 @@ from some segment on, every chain of n consecutive segments holds no more than i
 share n * d / (d + 1) of the differences: none in the first, one in the first two, and so on.
 
 The chains of one and two segments are enforced by the shuffle, since they mean that the first
-segment and one half of the second are equal. Longer chains prune the candidates within a bucket,
-and what is left gets the full Hamming check. Only distinct fingerprints are searched, and a task
-reports a spanning forest of its links instead of the pairs.
+segment and one half of the second are equal. The chain of three means that a third of the bits in
+the second and third segments are equal too, which a sort within the task exploits. Longer chains
+prune the candidates that remain, and what is left gets the full Hamming check. Only distinct
+fingerprints are searched, and a task reports a spanning forest of its links instead of the pairs.
 """
 
 from collections.abc import Iterator
@@ -122,7 +123,7 @@ def spanning_links(distinct: DataFrame, max_distance: int, tile_size: int = TILE
     )
     return (
         cells.repartition("bucket", "cell")
-        .sortWithinPartitions("bucket", "start", "cell", "side")
+        .sortWithinPartitions("bucket", "start", "cell")
         .mapInArrow(partial(_link_cells, max_distance=max_distance), "a long, b long")
     )
 
@@ -167,13 +168,21 @@ def _bucket_masks(max_distance: int) -> list[int]:
     ]
 
 
+def _sorting_masks(max_distance: int) -> np.ndarray:
+    """By third and start, interleaved bits of the next two segments. Two differences spare one."""
+    if max_distance < 2:
+        return np.zeros((1, max_distance + 1), np.int64)
+    rings = _rings(max_distance)
+    return np.array([[_mask(r[1][n::3]) | _mask(r[2][n::3]) for r in rings] for n in range(3)])
+
+
 def _link_cells(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     chains = np.array([list(accumulate(map(_mask, ring))) for ring in _rings(max_distance)])
     chains = chains.view(np.uint64)
     for cells in _whole_cells(batches):
         prints, starts = cells["fingerprint"].to_numpy(), cells["start"].to_numpy()
         roots = np.arange(len(prints))
-        for a, b in _candidates(cells):
+        for a, b in _candidates(cells, prints & _sorting_masks(max_distance)[:, starts]):
             differences = (prints[a] ^ prints[b]).view(np.uint64)
             # The last chain is the whole ring, which makes its budget the full Hamming check.
             for length in range(min(2, len(chains)), len(chains) + 1):
@@ -202,14 +211,23 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from unfinished
 
 
-def _candidates(cells: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of the pairs within one tile or across two, a bounded number at a time."""
+def _candidates(cells: pa.RecordBatch, thirds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Row numbers of the pairs that share a cell and agree in one of the thirds."""
     bounds, sides = _cell_bounds(cells), cells["side"].to_numpy()
+    cell = np.repeat(bounds[:-1], np.diff(bounds))
+    for third in thirds:
+        order = np.lexsort([sides, third, cell])
+        for a, b in _pairs(run_bounds(cell[order], third[order]), sides[order]):
+            yield order[a], order[b]
+
+
+def _pairs(bounds: np.ndarray, sides: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs in each run, within one tile or across two, a bounded number at a time."""
     rows = np.arange(len(sides))
-    cell_end = np.repeat(bounds[1:], np.diff(bounds))
-    side_bounds = run_bounds(cell_end, sides)
+    run_end = np.repeat(bounds[1:], np.diff(bounds))
+    side_bounds = run_bounds(run_end, sides)
     first_partner = np.where(sides == 0, rows + 1, np.repeat(side_bounds[1:], np.diff(side_bounds)))
-    n_partners = cell_end - first_partner
+    n_partners = run_end - first_partner
     for low, high in pairwise(run_bounds(bounds_of(n_partners)[:-1] // _PAIRS_AT_ONCE)):
         some = slice(low, high)
         yield np.repeat(rows[some], n_partners[some]), ranges(first_partner[some], n_partners[some])
