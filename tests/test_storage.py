@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from pathlib import Path
 from threading import Barrier
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -106,12 +106,25 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     assert Path(file.removeprefix("file://")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_cluster_without_a_shared_warehouse_has_to_name_a_folder(spark):
-    context = SimpleNamespace(_jsc=SimpleNamespace(isLocal=bool), getCheckpointDir=lambda: None)
-    conf = {"spark.sql.warehouse.dir": "file:/warehouse"}
-    cluster = SimpleNamespace(conf=conf, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+def session_without_checkpoint_folder(spark, warehouse, is_local):
+    session = Mock(conf={"spark.sql.warehouse.dir": warehouse}, _jvm=spark._jvm, _jsc=spark._jsc)
+    session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext._jsc.isLocal.return_value = is_local
+    return session
+
+
+def test_a_single_machine_falls_back_on_its_warehouse(spark, tmp_path):
+    session = session_without_checkpoint_folder(spark, str(tmp_path), is_local=True)
+    folder = scratch.shared_folder(session)
+    assert Path(folder).parent == tmp_path and Path(folder).is_dir()
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+    assert spark.sparkContext._jsc.isLocal()
+
+
+def test_a_cluster_without_a_shared_warehouse_has_to_name_a_folder(spark, tmp_path):
+    session = session_without_checkpoint_folder(spark, str(tmp_path), is_local=False)
     with pytest.raises(StorageError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(cluster)
+        scratch.shared_folder(session)
 
 
 def test_a_temporary_table_is_gone_after_its_block(spark):
