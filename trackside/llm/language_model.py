@@ -98,13 +98,9 @@ def train_language_model(
     texts = docs.select(doc_id(), text())
     counted = texts.select("text").mapInArrow(_count_words, "word binary, n long")
     vocabulary = materialize(counted.groupBy("word").agg(F.sum("n").alias("n")))
-    frequent = (
-        vocabulary.where(F.length("word") <= _LONGEST_FREQUENT_WORD)
-        .orderBy(F.desc("n"), "word")
-        .limit(max(frequent_words, _OWN_SYMBOLS))
-        .toArrow()
-    )
-    alphabet, n_documents = Alphabet(frequent["word"]), docs.count()
+    sendable = vocabulary.where(F.length("word") <= _LONGEST_FREQUENT_WORD)
+    commonest = sendable.orderBy(F.desc("n"), "word").limit(_OWN_SYMBOLS).toArrow()
+    alphabet, n_documents = Alphabet(commonest["word"]), docs.count()
     tokens, distinct = _symbol_totals(vocabulary, alphabet)
     tokens[END], distinct[END] = n_documents, n_documents > 0
     # Each symbol keeps the smoothing of one more word for those that training did not see.
@@ -116,7 +112,8 @@ def train_language_model(
         learning_rate = _LEARNING_RATE * (1 - number / n_rounds)
         network = _train_round(share.select("text"), alphabet, network, learning_rate)
     totals = n_documents, int(tokens.sum()), int(distinct.sum())
-    return LanguageModel(vocabulary, frequent[:frequent_words], *totals, alphabet, masses, network)
+    frequent = _most_frequent(sendable, frequent_words)
+    return LanguageModel(vocabulary, frequent, *totals, alphabet, masses, network)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -168,6 +165,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": encoded.dictionary, "n": counts})
 
 
+def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
+    """All words above the lowest count that leaves at most `limit`, found without sorting them."""
+    histogram = vocabulary.groupBy("n").count().orderBy(F.desc("n")).limit(limit + 1).toArrow()
+    too_many = histogram.filter(np.cumsum(histogram["count"].to_numpy()) > limit)
+    return vocabulary.where(F.col("n") > (pc.max(too_many["n"]).as_py() or 0)).toArrow()
+
+
 def _symbol_totals(vocabulary: DataFrame, alphabet: Alphabet) -> np.ndarray:
     """By symbol, the number of training tokens and of distinct words."""
 
