@@ -41,7 +41,7 @@ _LEARNING_RATE = 0.02
 # Longer words are never sent to the tasks, which bounds the bytes of the frequent ones.
 _LONGEST_FREQUENT_WORD = 64
 # The network needs many documents side by side to be fast.
-_STREAM_BYTES = 8 << 20
+_STREAM_BYTES = 4 << 20
 
 
 class Alphabet:
