@@ -89,6 +89,16 @@ def test_lanes_and_windows_give_the_probabilities_of_a_plain_recurrence(network)
     assert log_probabilities(network, np.array(stream)) == pytest.approx(expected, rel=1e-5)
 
 
+def test_a_long_document_keeps_its_state_after_the_other_lanes_have_ended(network):
+    dice = np.random.default_rng(3)
+    texts = [np.append(dice.integers(1, 12, length), END) for length in (40, 20_000, 0, 3_000)]
+    stream = np.concatenate(texts)
+    in_one_window = Unrolled(network, np.roll(stream, 1)[:, None], network.blank_state(1))
+    expected = in_one_window.predict(stream[:, None], np.ones((len(stream), 1), bool))
+    found = log_probabilities(network, stream)[expected.order]
+    np.testing.assert_allclose(found, expected.log_probabilities, rtol=1e-5)
+
+
 def test_gradients_equal_finite_differences(network):
     dice = np.random.default_rng(2)
     inputs, targets = dice.integers(0, 12, (2, 6, 5))

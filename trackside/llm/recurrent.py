@@ -69,12 +69,16 @@ class Network(NamedTuple):
 
 
 def log_probabilities(network: Network, stream: np.ndarray) -> np.ndarray:
-    """The natural log probability of each symbol, given all before it in its document."""
+    """The natural log probability of each symbol, given all before it in its document.
+
+    Lanes hold whole documents, so the longest ones run on alone. Windows then grow longer, which
+    keeps the input and output layers working on full batches.
+    """
     document_starts = np.concatenate([[0], np.flatnonzero(stream == END) + 1])
     even_cuts = np.linspace(0, len(stream), MAX_LANES + 1)
     cuts = np.unique(document_starts[np.searchsorted(document_starts, even_cuts)])
     found, state = np.empty(len(stream), np.float32), network.blank_state(len(cuts))
-    for positions, is_real in _windows(cuts):
+    for positions, is_real in _windows(cuts, WINDOW_STEPS * MAX_LANES):
         window = Unrolled(network, stream[positions - 1], state[:, : positions.shape[1]])
         prediction = window.predict(stream[positions], is_real)
         found[positions.ravel()[prediction.order]] = prediction.log_probabilities
@@ -92,14 +96,18 @@ def train_on(network: Network, optimizer: Adam, stream: np.ndarray) -> None:
         state = window.states[-1]
 
 
-def _windows(cuts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions by step and lane, and which are within their lane. Lanes end from the right."""
+def _windows(cuts: np.ndarray, n_positions: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions by step and lane, and which are within their lane. Lanes end from the right.
+
+    A window has `WINDOW_STEPS` steps, or more if it takes more to hold about `n_positions`.
+    """
     longest_first = np.argsort(-np.diff(cuts), kind="stable")
     starts, ends = cuts[:-1][longest_first], cuts[1:][longest_first]
     while n_lanes := np.count_nonzero(starts < ends):
-        positions = starts[:n_lanes] + np.arange(WINDOW_STEPS)[:, None]
+        n_steps = max(WINDOW_STEPS, min(n_positions // n_lanes, ends[0] - starts[0]))
+        positions = starts[:n_lanes] + np.arange(n_steps)[:, None]
         yield np.minimum(positions, ends[:n_lanes] - 1), positions < ends[:n_lanes]
-        starts = starts + WINDOW_STEPS
+        starts = starts + n_steps
 
 
 class Unrolled:
@@ -114,18 +122,21 @@ class Unrolled:
         self._gates += network.gate_biases
         self._recalled = np.empty_like(self._gates)
         self._before, self.states = np.empty((2, len(inputs), *state.shape), state.dtype)
-        for step, gates in enumerate(self._gates):
-            before = np.multiply(state, self._continues[step], out=self._before[step])
-            recalled = np.matmul(network.state_weights, before, out=self._recalled[step])
+        # With few lanes, converting a Python number costs more than the arithmetic.
+        half = np.array(0.5, state.dtype)
+        steps = zip(self._gates, self._continues, self._before, self._recalled, self.states)
+        for gates, continues, before, recalled, after in steps:
+            np.multiply(state, continues, out=before)
+            np.matmul(network.state_weights, before, out=recalled)
             switches, candidate = gates[: 2 * n], gates[2 * n :]
             switches += recalled[: 2 * n]
-            switches *= 0.5
+            switches *= half
             np.tanh(switches, out=switches)
-            switches *= 0.5
-            switches += 0.5
+            switches *= half
+            switches += half
             candidate += switches[n:] * recalled[2 * n :]
             np.tanh(candidate, out=candidate)
-            state = np.add(candidate, switches[:n] * (before - candidate), out=self.states[step])
+            state = np.add(candidate, switches[:n] * (before - candidate), out=after)
 
     def predict(self, targets: np.ndarray, is_real: np.ndarray) -> "_Prediction":
         return _Prediction(self._network, self.states, targets, is_real)
