@@ -59,6 +59,20 @@ def test_the_draw_depends_on_the_seed_but_not_on_the_partitions(skewed, setting)
     assert first == draw(skewed.repartition(5), 0) != draw(skewed, 1)
 
 
+def test_rows_without_ids_are_drawn_alike_in_any_order(spark):
+    def draw(rows):
+        drawn = mix_sources(documents(spark, rows), budget=900, block_rows=8)
+        return sorted(drawn.select("text", "position").collect())
+
+    rows = [(None, prose(n, n)) for n in range(1, 61)]
+    assert draw(rows) == draw(rows[::-1]) != []
+
+
+def test_words_are_counted_once_in_the_pass_that_draws(odd_docs):
+    plan = resample_sources(odd_docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
 def test_odd_rows_are_drawn_unchanged(odd_docs):
     rows = odd_docs.collect()
     natural = resample_sources(odd_docs, target_entropy=0).collect()

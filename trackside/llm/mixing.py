@@ -88,8 +88,9 @@ def mix_sources(
 
     Documents are never cut, so a source meets its quota within half a document, and it repeats none
     before it has used all. Null is a source like any other, and repeated rows are documents of
-    their own. Null or negative tokens count as 0. Rows without tokens are drawn with their block,
-    and a source that has no others gets no weight. `docs` is read twice and must not change.
+    their own, as are rows with a null or shared id. Null or negative tokens count as 0. Rows
+    without tokens are drawn with their block, and a source that has no others gets no weight.
+    `docs` is read twice and must not change.
     """
     counted = word_count() if tokens is None else as_column(tokens)
     n_blocks = max(1, math.ceil(docs.count() / block_rows))
@@ -97,8 +98,12 @@ def mix_sources(
         docs,
         F.struct("source").alias("origin"),
         F.greatest(counted.cast("long"), F.lit(0)).alias("n_tokens"),
-        F.xxhash64(doc_id(), F.lit(seed)).alias("draw"),
-    ).withColumn("block", F.pmod("draw", F.lit(n_blocks)))
+        doc_id(),
+    )
+    # The size parts the rows of one id, however many. Rows that still tie spend the budget alike.
+    rows = rows.withColumn("draw", F.xxhash64("doc_id", "n_tokens", F.lit(seed)))
+    # A join key that might be null gets a filter, which would count all tokens once more.
+    rows = rows.withColumn("block", F.coalesce(F.pmod("draw", F.lit(n_blocks)), F.lit(0)))
     blocks = checkpoint(rows.groupBy("origin", "block").agg(F.sum("n_tokens").alias("size")))
 
     totals = blocks.groupBy("origin").agg(F.sum("size").alias("total")).where("total > 0")
