@@ -4,12 +4,13 @@ from fractions import Fraction
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from tests.llm.corpora import documents, prose
 from tests.support import sample_source
-from trackside.llm import jobs
+from trackside.llm import jobs, tokens
 from trackside.llm.packing import DeficitRoundRobin, assemble_sequences, pack_documents
 from trackside.llm.tokens import Vocabulary
 
@@ -115,5 +116,35 @@ def test_tokenizers_that_do_and_do_not_encode_spacing(spark, name, by_word):
     assert unpacked(pieces) == Counter(ids_of(docs.collect(), name))
 
 
+def test_words_of_plain_letters_go_straight_to_the_model(monkeypatch):
+    vocabulary, text = jobs.vocabulary(), "Railway CamelCase Été Straße ΟΔΟΣ поезд"
+    encoder = tokens._Encoder(vocabulary)
+    monkeypatch.setattr(tokens, "_encode", lambda *_: pytest.fail("the whole tokenizer ran"))
+    [found] = encoder.encode(pa.array([text])).to_pylist()
+    expected = vocabulary.load().encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(found, vocabulary.dtype).tolist() == expected
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: None,
+        lambda tokenizer: tokenizer.add_tokens(["ilw"]),
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.Replace("ilw", "x")),
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.NFKD()),
+    ],
+)
+def test_every_character_is_encoded_as_by_the_whole_tokenizer(tmp_path, change):
+    tokenizer, path = Tokenizer.from_file(tokenizer_path()), str(tmp_path / "tokenizer.json")
+    change(tokenizer)
+    tokenizer.save(path)
+    # The words are made up for the test.
+    texts = [f"{c} {c}é{c} x{c}{c}Y railway a<|endoftext|>b" for c in map(chr, range(0x600))]
+    vocabulary = Vocabulary(path, end_id=2)
+    found = tokens._Encoder(vocabulary).encode(pa.array(texts)).to_pylist()
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, vocabulary.dtype).tolist() for ids in found] == expected
+
+
 def test_no_documents(no_docs):
     assert pack_documents(no_docs, jobs.vocabulary()).collect() == []

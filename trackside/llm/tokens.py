@@ -1,9 +1,11 @@
 """Turning texts into token ids with a ready-made `tokenizers` file."""
 
 import json
+import re
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain, pairwise
+from itertools import batched, chain, compress, pairwise, product
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from trackside.llm.batches import from_blobs, text_slices, to_blobs
+from trackside.llm.batches import bounds_of, from_blobs, text_slices, to_blobs
 from trackside.llm.words import Words
 
 # A task remembers the ids of the first words that it meets, up to this many bytes of words.
@@ -27,6 +29,9 @@ _PROBES = (
 )
 _CLOSING_MARKS = bytes(byte in b".,;:!?" for byte in range(256))
 
+# The Latin, Greek and Cyrillic letters, no two of which Unicode composes into one.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+
 
 class Vocabulary:
     """A tokenizer file, read once where the job is launched and sent along with the tasks.
@@ -50,6 +55,7 @@ class Vocabulary:
 
         self.ignores_spacing = is_separable(_PROBES)
         self.parts_marks = is_separable(_with_marks_apart(pa.array(_PROBES)).to_pylist())
+        self.spellings = _spellings(tokenizer) if self.ignores_spacing else {}
 
     def load(self) -> Tokenizer:
         return Tokenizer.from_str(self._definition)
@@ -79,6 +85,42 @@ def _encode(tokenizer: Tokenizer, text: bytes) -> list[int]:
     return tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids
 
 
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the tokenizer's model sees each letter that is rewritten alone and never parts a word.
+
+    A word of such letters can go straight to the model. There are none if probes show that letters
+    affect each other, or if an added token could lie within such a word.
+    """
+
+    def seen(text: str) -> list[str]:
+        if tokenizer.normalizer is not None:
+            text = tokenizer.normalizer.normalize_str(text)
+        if tokenizer.pre_tokenizer is None:
+            return [text]
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def is_plain(word: str) -> bool:
+        return seen(word) == [word.translate(spellings)]
+
+    spellings = {ord(letter): "".join(seen(letter)) for letter in _LETTERS}
+    added = tokenizer.get_added_tokens_decoder().values()
+    has_added_words = any(token.content.isalpha() for token in added)
+    pairs = map("".join, product(ascii_letters, repeat=2))
+    if has_added_words or _replaces_text(tokenizer) or not all(map(is_plain, pairs)):
+        return {}
+    return {ord(c): spellings[ord(c)] for c in _LETTERS if is_plain(f"{c}a{c * 3}A{c}")}
+
+
+def _replaces_text(tokenizer: Tokenizer) -> bool:
+    """Whether the normalizer has a pattern that might match several letters."""
+
+    def replaces(step: dict) -> bool:
+        patterns = step.get("pattern", {}).values()
+        return any(p != r"\s+" for p in patterns) or any(map(replaces, step.get("normalizers", [])))
+
+    return replaces(json.loads(tokenizer.to_str())["normalizer"] or {})
+
+
 def _with_marks_apart(texts: pa.Array) -> pa.Array:
     """The texts with a space before each closing mark that follows an ASCII letter."""
     data, bounds = from_blobs(texts, np.uint8)
@@ -97,6 +139,8 @@ class _Encoder:
         self._dtype = vocabulary.dtype
         self._by_word, self._parts_marks = vocabulary.ignores_spacing, vocabulary.parts_marks
         self._divider_ids = self._ids(self._DIVIDER)
+        self._spellings = vocabulary.spellings
+        self._is_plain = re.compile(f"[ {''.join(map(chr, self._spellings))}]+").fullmatch
         self._words = self._pieces = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -108,13 +152,27 @@ class _Encoder:
         known = self._words
         encoded = pa.concat_arrays([known, words.as_array().cast(known.type)]).dictionary_encode()
         new = encoded.dictionary[len(known) :].to_numpy(zero_copy_only=False)
-        added = chain.from_iterable(map(self._ids_of_each, batched(new, _WORDS_PER_CALL)))
-        pieces = pa.concat_arrays([self._pieces, pa.array(added, known.type)])
+        pieces = pa.concat_arrays([self._pieces, self._pieces_of(new).cast(known.type)])
         if encoded.dictionary.nbytes <= _REMEMBERED_BYTES:
             self._words, self._pieces = encoded.dictionary, pieces
         in_order = pieces.take(encoded.indices[len(known) :]).cast(pa.binary())
         return pc.binary_join(pa.ListArray.from_arrays(words.bounds, in_order), b"")
 
+    def _pieces_of(self, words: np.ndarray) -> pa.Array:
+        """The ids of each word. Plain ones skip the steps before the model, which cost the most."""
+        texts = [word.decode(errors="replace") for word in words]
+        is_plain = np.fromiter(map(bool, map(self._is_plain, texts)), bool, len(texts))
+        tokenize_word, ids, sizes = self._tokenizer.model.tokenize, [], []
+        for text in compress(texts, is_plain.tolist()):
+            tokens = tokenize_word(text.translate(self._spellings))
+            ids += [token.id for token in tokens]
+            sizes.append(len(tokens))
+        plain = to_blobs(np.array(ids, self._dtype), bounds_of(np.array(sizes, np.int64)))
+        others = map(self._ids_of_each, batched(words[~is_plain], _WORDS_PER_CALL))
+        pieces = pa.concat_arrays([plain, pa.array(chain.from_iterable(others), pa.binary())])
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain))
+        return pieces.take(places - 1)
+
     def _ids(self, text: bytes) -> np.ndarray:
         return np.array(_encode(self._tokenizer, text), self._dtype)
 
