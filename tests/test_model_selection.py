@@ -12,7 +12,9 @@ from tests.support import TINY_SEARCH, write_source
 from trackside.domain import CLASSES, FEATURES, SPLIT, TARGET, TEST, TRAIN, VAL
 from trackside.learning.candidates import DEPTHWISE, FOREST, FULL_SEARCH, LEAFWISE, QUICK_SEARCH
 from trackside.learning.classifier import Classifier
-from trackside.learning.search import CrossValidation
+from trackside.learning.samples import fold_samples
+from trackside.learning.search import CrossValidation, _score_fold
+from trackside.operators.metrics import overall_measures
 from trackside.plans import database_route, file_route, model_selection, retraining
 from trackside.plans.training_data import TrainingData, stratified_folds
 from trackside.sources.versioned import VersionedTable, read_published_file
@@ -123,6 +125,17 @@ def test_trials_do_not_depend_on_how_many_settings_run_together(data):
     assert np.allclose([trial.means for trial in together], [trial.means for trial in apart])
 
 
+def test_trees_are_measured_once_per_cell_as_on_single_rows(data):
+    rows = data.rows(TRAIN).selectExpr("*", "int(pmod(row_id, 2)) as fold")
+    sample = fold_samples(rows, 2, n_bins=2)[0]
+    model = FOREST.fit(sample, {"n_trees": 3, "max_depth": 3, "min_split": 2, "min_leaf": 1})
+    scored = _score_fold(sample.left_out, [model])
+    n_cells = sample.left_out.select("cell", TARGET).distinct().count()
+    assert scored.count() == n_cells < sample.left_out.count()
+    by_row = overall_measures(model.predict(rows.where("fold = 0"))).first()
+    assert tuple(overall_measures(scored, copies="copies").first()) == pytest.approx(tuple(by_row))
+
+
 def test_the_library_defaults_to_the_full_search():
     def default(job, name):
         return inspect.signature(job).parameters[name].default
