@@ -4,7 +4,7 @@ from tests import brute_force
 from trackside.domain import PROBABILITIES, TRAIN, VAL
 from trackside.learning import linear, newton
 from trackside.learning.candidates import LOGISTIC
-from trackside.learning.samples import whole_sample
+from trackside.learning.samples import FOLD, fold_samples, whole_sample
 from trackside.plans.training_data import TrainingData
 
 
@@ -26,3 +26,19 @@ def test_a_tall_table_reaches_the_exact_optimum_in_few_passes(spark, odd_source,
         found = model.predict(data.rows(VAL)).toPandas().sort_values("row_id")
         assert found[list(PROBABILITIES)].to_numpy() == pytest.approx(exact, abs=1e-6)
         assert model.scorer.intercept.sum() == pytest.approx(0, abs=1e-6)
+
+
+def test_later_folds_reach_the_same_optimum_in_fewer_passes(spark, odd_source, monkeypatch):
+    train, passes = TrainingData.read(spark, odd_source).rows(TRAIN), []
+    rows = train.selectExpr("*", "explode(sequence(1, 2000)) as copy")
+    samples = fold_samples(rows.selectExpr("*", f"pmod(hash(row_id, copy), 2) as {FOLD}"), 2, 0)
+    summed, settings = newton.sum_over_batches, [{"c": 0.001}]
+    monkeypatch.setattr(newton, "sum_over_batches", lambda *a: passes.append(a[0]) or summed(*a))
+
+    [alone] = linear.fit_logistic(samples[1:2], settings)
+    n_alone = len(passes)
+    _, second = linear.fit_logistic(samples[:2], settings)
+
+    assert sum(blocks is passes[-1] for blocks in passes) < n_alone
+    assert second.coefficients == pytest.approx(alone.coefficients, abs=1e-6)
+    assert second.intercept == pytest.approx(alone.intercept, abs=1e-6)
